@@ -1,11 +1,18 @@
-"""Helpers for comparing results."""
+"""Helpers for building small frames and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from tillmark.frames import small_frame
+from tillmark.names import FEATURES, MEMBER
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -42,3 +49,27 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         expected = database.sql(sql)
         assert frame.columns == expected.columns, f"{frame.columns} instead of {expected.columns}"
         assert_same_rows(frame, expected.fetchall())
+
+
+def by_member(frame: DataFrame) -> pd.DataFrame:
+    """All rows in member order."""
+    return frame.toArrow().to_pandas().sort_values(MEMBER, ignore_index=True)
+
+
+def feature_matrix(members: DataFrame) -> np.ndarray:
+    """The four features in member order."""
+    return by_member(members)[list(FEATURES)].to_numpy(dtype=float)
+
+
+def members_at(spark: SparkSession, points: Iterable[Sequence[float]], partitions: int = 3) -> DataFrame:
+    """Members, numbered from 0, whose features are the given points."""
+    rows = [(number, *map(float, point)) for number, point in enumerate(points)]
+    schema = ", ".join([f"{MEMBER} bigint", *(f"{feature} double" for feature in FEATURES)])
+    return small_frame(spark, rows, schema).repartition(partitions, MEMBER)
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()

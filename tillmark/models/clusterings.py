@@ -1,12 +1,18 @@
-"""Fitted clusterings, and how each places a row. A row's result never depends on other rows."""
+"""Fitted clusterings, and how each places a row. A row's result never depends on other rows.
+
+One k-means or mixture model is a formula that runs inside the JVM. The formulas of several models, or
+of hundreds of tree leaves, outgrow the largest method that the JVM compiles and then run some twenty
+times slower. Those are placed with NumPy over Arrow batches, all models in one step.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.frames import require_columns
@@ -35,102 +41,159 @@ class Clustering(ABC):
         require_columns(rows, FEATURES, "customers")
         return self.assign(rows, self.scaler.coordinates())
 
+    @abstractmethod
     def assign(self, points: DataFrame, coordinates: Sequence[str] = POINT) -> DataFrame:
         """Place rows that are already scaled, adding `cluster` and the columns that the model names."""
-        reach = " + ".join(f"abs({axis}) * {number(1 / _HORIZON)}" for axis in coordinates)
-        pulled_in = points.withColumn("_pull", F.expr(f"if({reach} < double('inf'), greatest(1D, {reach}), NULL)"))
-        pulled_in = pulled_in.withColumns(
-            {name: F.expr(f"coalesce({axis} / _pull, 0D)") for name, axis in zip(_AXES, coordinates, strict=True)}
-        )
-        placed = self._place(pulled_in)
-        label = F.expr(f"try_element_at({array(self.labels)}, _position)")
-        return placed.withColumn("cluster", label).drop("_pull", "_scores", "_position", *_AXES)
-
-    @abstractmethod
-    def _place(self, points: DataFrame) -> DataFrame:
-        """Add the chosen centre's `_position` from 1, null where `_pull` is, and the model's own columns."""
-
 
-def _where_valid(value: str) -> F.Column:
-    return F.expr(f"if(_pull IS NULL, NULL, {value})")
+    def choose(self, points: np.ndarray) -> np.ndarray:
+        """The index of the centre that each scaled point goes to."""
+        return nearest(points, self.centres)
 
+    def label_at(self, position: str) -> str:
+        """SQL for the label of the centre at a position from 1, and null for a null position."""
+        return f"try_element_at({array(self.labels)}, {position})"
 
-class CentreModel(Clustering):
-    """k-means: the nearest of a few centres, ties to the earliest. Adds the Euclidean `distance`."""
 
-    def _place(self, points: DataFrame) -> DataFrame:
-        squared = array(squared_length(offsets(_AXES, centre)) for centre in self.centres)
-        return points.withColumn("_scores", F.expr(squared)).withColumns(
-            {
-                "_position": _where_valid("int(array_position(_scores, array_min(_scores)))"),
-                "distance": F.expr("_pull * sqrt(array_min(_scores))"),
-            }
+class _FormulaModel(Clustering):
+    def assign(self, points: DataFrame, coordinates: Sequence[str] = POINT) -> DataFrame:
+        reach = " + ".join(f"abs({axis}) * {number(1 / _HORIZON)}" for axis in _AXES)
+        best = "if(_pull IS NULL, NULL, int(array_position(_scores, _least)))"
+        return (
+            points.withColumns(dict(zip(_AXES, map(F.expr, coordinates), strict=True)))
+            .withColumn("_pull", F.expr(f"if({reach} < double('inf'), greatest(1D, {reach}), NULL)"))
+            .withColumns({axis: F.expr(f"coalesce({axis} / _pull, 0D)") for axis in _AXES})
+            .withColumn("_scores", F.expr(array(self._scores())))
+            .withColumn("_least", F.expr("array_min(_scores)"))
+            .withColumns({name: F.expr(sql) for name, sql in {"cluster": self.label_at(best), **self._details()}.items()})
+            .drop("_pull", "_scores", "_least", *_AXES)
         )
 
+    @abstractmethod
+    def _scores(self) -> list[str]:
+        """SQL for one score per centre. The least wins, and a tie goes to the earliest."""
 
-class LeafModel(Clustering):
-    """A cut Ward tree: the label of the nearest leaf, ties to the earliest. Adds `leaf_no`, from 1.
-
-    A formula over hundreds of leaves is too large for the JVM to compile, so the search is vectorised
-    over Arrow batches instead.
-    """
-
-    def _place(self, points: DataFrame) -> DataFrame:
-        centres = self.centres
+    @abstractmethod
+    def _details(self) -> dict[str, str]:
+        """SQL for the model's own columns, which are null where `_pull` is."""
 
-        @F.arrow_udf("int")
-        def nearest_leaf(*axes: pa.Array) -> pa.Array:
-            return pa.array(nearest(as_matrix(axes), centres) + 1, pa.int32())
 
-        found = points.withColumn("_position", nearest_leaf(*_AXES))
-        return found.withColumns(dict.fromkeys(("_position", "leaf_no"), _where_valid("_position")))
+class CentreModel(_FormulaModel):
+    """k-means: the nearest of a few centres. Adds the Euclidean `distance`."""
 
-    def has_leaves_of(self, other: Clustering) -> bool:
-        """Whether another model is a cut of the same tree, so that one search serves both."""
-        return isinstance(other, LeafModel) and self.scaler == other.scaler and np.array_equal(self.centres, other.centres)
+    def _scores(self) -> list[str]:
+        return [squared_length(offsets(_AXES, centre)) for centre in self.centres]
 
-    def label_of_leaf(self) -> F.Column:
-        """This cut's label for the `leaf_no` that any cut of the same tree found."""
-        return F.expr(f"try_element_at({array(self.labels)}, leaf_no)")
+    def _details(self) -> dict[str, str]:
+        return {"distance": "_pull * sqrt(_least)"}
 
 
 @dataclass(frozen=True, eq=False)
-class MixtureModel(Clustering):
-    """A Gaussian mixture: the most probable component, ties to the earliest.
+class MixtureModel(_FormulaModel):
+    """A Gaussian mixture: the most probable component.
 
-    Adds its posterior `probability`, all `posteriors` and the mixture's `log_density`. They are worked
-    out from logarithms, so they stay right where the densities are too small for a double.
+    Adds its posterior `probability`, the `odds` of all components relative to it, and the mixture's
+    `log_density`. They come from logarithms, so they stay right where densities are too small for a double.
     """
 
     weights: np.ndarray
     covariances: np.ndarray
 
-    def factors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per component, the matrix that whitens offsets from its centre, and its weighted log peak."""
+    def _components(self) -> list[tuple[np.ndarray, np.ndarray, float]]:
+        """Per component: its centre, the matrix that whitens offsets from it, and its weighted log peak."""
         roots = np.linalg.cholesky(self.covariances)
         log_volumes = np.log(roots.diagonal(axis1=1, axis2=2) * np.sqrt(2 * np.pi)).sum(axis=1)
-        return np.tril(np.linalg.inv(roots)), np.log(self.weights) - log_volumes
+        return list(zip(self.centres, np.tril(np.linalg.inv(roots)), np.log(self.weights) - log_volumes, strict=True))
 
-    def _place(self, points: DataFrame) -> DataFrame:
-        logs = array(
-            f"{number(peak)} - 0.5D * {squared_mahalanobis(_AXES, centre, whitening)}"
-            for centre, whitening, peak in zip(self.centres, *self.factors(), strict=True)
+    def log_densities(self, points: np.ndarray) -> np.ndarray:
+        """The logarithm of weight × density, with a row per component and a column per scaled point."""
+        return np.array(
+            [peak - np.square(whitening @ (points - centre).T).sum(axis=0) / 2 for centre, whitening, peak in self._components()]
         )
-        odds = [f"exp(_scores[{index}] - array_max(_scores))" for index in range(len(self.labels))]
+
+    def choose(self, points: np.ndarray) -> np.ndarray:
+        return self.log_densities(points).argmax(axis=0)
+
+    def _scores(self) -> list[str]:
+        return [
+            f"0.5D * {squared_mahalanobis(_AXES, centre, whitening)} - {number(peak)}"
+            for centre, whitening, peak in self._components()
+        ]
+
+    def _details(self) -> dict[str, str]:
+        odds = [f"exp(_least - _scores[{index}])" for index in range(len(self.labels))]
         total = f"({' + '.join(odds)})"
-        return points.withColumn("_scores", F.expr(logs)).withColumns(
-            {
-                "_position": _where_valid("int(array_position(_scores, array_max(_scores)))"),
-                "probability": _where_valid(f"1 / {total}"),
-                "posteriors": _where_valid(array(f"{odd} / {total}" for odd in odds)),
-                "log_density": _where_valid(f"array_max(_scores) + ln({total})"),
-            }
-        )
+        details = {"probability": f"1 / {total}", "odds": array(odds), "log_density": f"ln({total}) - _least"}
+        return {name: f"if(_pull IS NULL, NULL, {sql})" for name, sql in details.items()}
 
     def memberships(self, rows: DataFrame, negligible: float = 1e-9) -> DataFrame:
         """One row per input row and `cluster` with its posterior `probability`, 0 below `negligible`."""
-        shares = array(
-            f"named_struct('cluster', {label}, 'probability', if({posterior} < {number(negligible)}, 0D, {posterior}))"
-            for label, posterior in ((label, f"posteriors[{index}]") for index, label in enumerate(self.labels))
+        posterior = "_odds * probability"
+        return (
+            self.predict(rows)
+            .selectExpr("*", f"posexplode(coalesce(odds, array_repeat(1D, {len(self.labels)}))) AS (_index, _odds)")
+            .withColumn("cluster", F.expr(self.label_at("_index + 1")))
+            .withColumn("probability", F.expr(f"if({posterior} < {number(negligible)}, 0D, {posterior})"))
+            .select(*rows.columns, "cluster", "probability")
         )
-        return self.predict(rows).select(*rows.columns, F.expr(f"inline({shares})"))
+
+
+class LeafModel(Clustering):
+    """A cut Ward tree: the label of the nearest leaf, ties to the earliest. Adds `leaf_no`, from 1."""
+
+    def assign(self, points: DataFrame, coordinates: Sequence[str] = POINT) -> DataFrame:
+        found = points.withColumn("leaf_no", _positions([self], coordinates, scaled=True)[0])
+        return found.withColumn("cluster", F.expr(self.label_at("leaf_no")))
+
+
+def _positions(models: Sequence[Clustering], values: Sequence[str], scaled: bool) -> Column:
+    """An array with the position, from 1, of the centre that each model chooses. Cuts of one tree share a search."""
+
+    def search(model: Clustering, points: np.ndarray) -> np.ndarray:
+        with np.errstate(invalid="ignore", over="ignore"):
+            points = points if scaled else (points - model.scaler.means) / model.scaler.deviations
+            pull = np.maximum(np.abs(points / _HORIZON).sum(axis=1), 1)
+            return np.where(np.isfinite(pull), model.choose(np.nan_to_num(points / pull[:, None])) + 1, 0)
+
+    @F.arrow_udf("array<int>")
+    def positions(*columns: pa.Array) -> pa.Array:
+        points, searched, found = as_matrix(columns), {}, []
+        for model in models:
+            key = (model.scaler, model.centres.tobytes()) if isinstance(model, LeafModel) else model
+            if key not in searched:
+                searched[key] = search(model, points)
+            found.append(searched[key])
+        flat = np.column_stack(found).ravel()
+        starts = np.arange(0, flat.size + 1, len(models))
+        return pa.ListArray.from_arrays(starts, pa.array(flat, pa.int32(), mask=flat == 0))
+
+    return positions(*map(F.expr, values))
+
+
+def with_labels(rows: DataFrame, models: Mapping[str, Clustering], scaled: bool = False, positions: bool = False) -> DataFrame:
+    """Add one label column per model, under the name that `models` gives it.
+
+    Rows that are already `scaled` for all the models are placed by their POINT columns, others by
+    their features. With `positions`, `<name>_position` tells which centre or leaf gave the label.
+    """
+    require_columns(rows, POINT if scaled else FEATURES, "customers")
+    if not models:
+        return rows
+    values = POINT if scaled else [f"double({feature})" for feature in FEATURES]
+    added = {name: model.label_at(f"_positions[{index}]") for index, (name, model) in enumerate(models.items())}
+    if positions:
+        added |= {f"{name}_position": f"_positions[{index}]" for index, name in enumerate(models)}
+    searched = rows.withColumn("_positions", _positions(list(models.values()), values, scaled))
+    return searched.withColumns({name: F.expr(sql) for name, sql in added.items()}).drop("_positions")
+
+
+def distances_by_method(rows: DataFrame, key: str, models: Mapping[str, CentreModel]) -> DataFrame:
+    """One row per input row and k-means `method`, with the `cluster` and the `distance` to its centre."""
+    placed = (model.predict(rows).withColumn("method", F.lit(method)) for method, model in models.items())
+    return reduce(DataFrame.union, placed).select(key, "method", "cluster", "distance")
+
+
+def leaves_by_method(rows: DataFrame, key: str, models: Mapping[str, LeafModel]) -> DataFrame:
+    """One row per input row and tree `method`, with the nearest `leaf_no` and its `cluster`."""
+    entries = ", ".join(f"'{method}', `{method}_position`, `{method}`" for method in models)
+    placed = with_labels(rows, models, positions=True)
+    return placed.selectExpr(key, f"stack({len(models)}, {entries}) AS (method, leaf_no, cluster)")

@@ -25,12 +25,7 @@ _LONGEST_SAFE_MOVE = 30.0
 
 def _moments(model: MixtureModel, origins: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per component, the posterior-weighted sum of v·vᵀ for v = (1, log density, offset from its origin)."""
-    logs = np.array(
-        [
-            peak - np.square(whitening @ (points - centre).T).sum(axis=0) / 2
-            for centre, whitening, peak in zip(model.centres, *model.factors(), strict=True)
-        ]
-    )
+    logs = model.log_densities(points)
     highest = logs.max(axis=0)
     odds = np.exp(logs - highest)
     total = odds.sum(axis=0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.frames import small_frame
 from tillmark.models import store
-from tillmark.models.clusterings import Clustering, LeafModel
+from tillmark.models.clusterings import Clustering, with_labels
 from tillmark.models.kmeans import fit_kmeans, fit_single_runs
 from tillmark.models.mixture import fit_mixture
 from tillmark.models.points import PointSet
@@ -34,31 +34,9 @@ def fit_clusterings(
     }
 
 
-def with_labels(
-    rows: DataFrame, models: Mapping[str, Clustering], scaled: bool = False, details: Iterable[str] = ()
-) -> DataFrame:
-    """Add each method's label column, and `<detail>_<label column>` for each of the models' `details`.
-
-    Rows that are already `scaled` for all the models are placed by their POINT columns. Two cuts of
-    one tree in a row share the search for the nearest leaf.
-    """
-    kept, previous = rows.columns, None
-    for method, model in models.items():
-        if isinstance(model, LeafModel) and model.has_leaves_of(previous):
-            rows = rows.withColumn("cluster", model.label_of_leaf())
-        else:
-            rows = model.assign(rows) if scaled else model.predict(rows)
-        added = {METHODS[method]: "cluster", **{f"{detail}_{METHODS[method]}": detail for detail in details}}
-        rows = rows.withColumns({name: rows[source] for name, source in added.items()})
-        kept, previous = [*kept, *added], model
-    return rows.select(*dict.fromkeys(kept))
-
-
-def predictions(rows: DataFrame, key: str, models: Mapping[str, Clustering], detail: str) -> DataFrame:
-    """One row per input row and `method`, with the `cluster` and one more of the models' columns."""
-    entries = ", ".join(f"'{method}', {METHODS[method]}, {detail}_{METHODS[method]}" for method in models)
-    labelled = with_labels(rows, models, details=[detail])
-    return labelled.selectExpr(key, f"stack({len(models)}, {entries}) AS (method, cluster, {detail})")
+def by_label_column(models: Mapping[str, Clustering]) -> dict[str, Clustering]:
+    """The models of some methods under the names of their label columns."""
+    return {METHODS[method]: model for method, model in models.items()}
 
 
 @dataclass(frozen=True)
@@ -97,7 +75,7 @@ class Segmenter:
     def predict(self, rows: DataFrame, methods: Iterable[str] = METHODS) -> DataFrame:
         """Add the label column of each method; RFM also adds scores and tier. Unknown names are refused."""
         methods = [method_named(name) for name in methods]
-        labelled = with_labels(rows, {method: self.clusterings[method] for method in methods if method != "RFM"})
+        labelled = with_labels(rows, {METHODS[name]: self.clusterings[name] for name in methods if name != "RFM"})
         return self.rfm.predict(labelled) if "RFM" in methods else labelled
 
     def predict_one(self, spark: SparkSession, features: Mapping[str, float], method: str = "KMeans") -> int | None:

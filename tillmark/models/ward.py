@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.frames import small_frame
-from tillmark.models.clusterings import LeafModel
+from tillmark.models.clusterings import LeafModel, with_labels
 from tillmark.models.kmeans import lloyd
 from tillmark.models.points import PointSet, by_rising_spend, squared_distances
 from tillmark.models.scaler import Scaler
@@ -58,8 +58,7 @@ class WardTree:
 
     def nested_cuts(self, points: DataFrame, counts: Sequence[int]) -> DataFrame:
         """Every member's `cluster`, from 1, at each `k` in `counts`, from one search for its leaf."""
-        labels = {f"k_{count}": self.cut(count, first_label=1).label_of_leaf() for count in counts}
-        labelled = self.cut(1).assign(points).withColumns(labels)
+        labelled = with_labels(points, {f"k_{count}": self.cut(count, first_label=1) for count in counts}, scaled=True)
         stacked = stack_labels(labelled, {str(count): f"k_{count}" for count in counts}, [MEMBER], "k")
         return stacked.selectExpr(MEMBER, "int(k) AS k", "cluster")
 

@@ -4,58 +4,17 @@ This is the only step whose input is the whole line table, so it is one scan and
 fixed-width partial sums. A member with a third of all lines leaves one row per task in that shuffle.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillmark.frames import require_columns
 from tillmark.functions.dates import MICROS_PER_DAY, epoch_micros, parse_date
-from tillmark.functions.money import price_digits, spend
 from tillmark.functions.numbers import without_nan
-from tillmark.names import FEATURES, MEMBER
-from tillmark.operators.joins import lookup_join, row_bytes
-from tillmark.operators.lines import with_dates
+from tillmark.names import FEATURES, MEASURES, MEMBER
+from tillmark.operators.catalogue import FoldedCatalogue
+from tillmark.operators.lines import LINE_COLUMNS
 from tillmark.sources.storage import materialize
 
-MAX_BITMAP_CATEGORIES = 256
-
-_WORD_BITS = 64
-
-
-@dataclass(frozen=True)
-class _Offers:
-    """A catalogue folded for the join, the aggregate that counts its categories, and its size if known."""
-
-    rows: DataFrame
-    diversity: Column
-    size: int | None
-
-
-def _fold_catalogue(catalogue: DataFrame) -> _Offers:
-    """Fold the rows of each product into one, so that a repeated id multiplies sums instead of lines.
-
-    With few categories each becomes a bit, and counting a member's distinct categories is an OR that
-    needs no second shuffle. With many, the category stays a column for a plain distinct count.
-    """
-    require_columns(catalogue, ("product_id", "price", "category"), "catalogue")
-    digits = [column.alias(name) for name, column in price_digits("sum(price)").items()]
-    totals = [F.expr("count(*) AS matches"), *digits]
-    categories = catalogue.groupBy("category").count().take(MAX_BITMAP_CATEGORIES + 1)
-    names = sorted(name for name, _ in categories if name is not None)
-    if not names or len(categories) > MAX_BITMAP_CATEGORIES:
-        return _Offers(catalogue.groupBy("product_id", "category").agg(*totals), F.count_distinct("category"), None)
-
-    words = range(0, len(names), _WORD_BITS)
-    bitmaps = [
-        F.expr(f"bit_or(if(bit >= {first} AND bit < {first + _WORD_BITS}, shiftleft(1L, bit), 0L)) AS bits_{first}")
-        for first in words
-    ]
-    numbered = catalogue.withColumn("bit", F.array_position(F.lit(names), F.col("category")) - 1)
-    rows = numbered.groupBy("product_id").agg(*totals, *bitmaps)
-    diversity = F.expr(" + ".join(f"coalesce(bit_count(bit_or(bits_{first})), 0)" for first in words))
-    return _Offers(rows, diversity, row_bytes(rows) * sum(products for _, products in categories))
-
 
 def member_features(lines: DataFrame, catalogue: DataFrame, **extra: Column) -> DataFrame:
     """The four features of every member, stored so that later passes never touch the lines again.
@@ -67,20 +26,11 @@ def member_features(lines: DataFrame, catalogue: DataFrame, **extra: Column) ->
 
     Repeated lines count. `extra` names further aggregates over the member's dated, priced lines.
     """
-    dated = with_dates(lines)
-    offers = _fold_catalogue(catalogue)
-    totals = (
-        lookup_join(dated, offers.rows, "product_id", size=offers.size)
-        .groupBy(MEMBER)
-        .agg(
-            F.expr("max(purchase_date) AS last_seen"),
-            F.expr("sum(coalesce(matches, int(product_id IS NOT NULL))) AS frequency"),
-            spend().alias("monetary"),
-            offers.diversity.cast("int").alias("category_diversity"),
-            *(aggregate.alias(name) for name, aggregate in extra.items()),
-        )
-    )
-    return with_recency(totals, MEMBER).select(MEMBER, *FEATURES, *extra)
+    require_columns(lines, LINE_COLUMNS, "purchase lines")
+    folded = FoldedCatalogue.of(catalogue)
+    more = {"category_diversity": folded.diversity(), **extra}
+    totals = folded.totals(lines, [], [aggregate.alias(name) for name, aggregate in more.items()])
+    return with_recency(totals, MEMBER, "last_date").select(MEMBER, *FEATURES, *extra)
 
 
 def unmatched_lines() -> Column:
@@ -88,14 +38,14 @@ def unmatched_lines() -> Column:
     return F.expr("count_if(product_id IS NOT NULL AND matches IS NULL)")
 
 
-def with_recency(totals: DataFrame, customer: str, days_after: int = 0) -> DataFrame:
+def with_recency(totals: DataFrame, customer: str, last_seen: str, days_after: int = 0) -> DataFrame:
     """Store per-customer totals, and turn their `last_seen` date or timestamp into `recency`.
 
     Recency is the whole days until `days_after` days past the latest `last_seen`. The row without a
     customer helps to set that anchor and then drops out. Customers who were never seen at a valid
     time count as the most lapsed. Both ends are observed during the write and cost no extra pass.
     """
-    seen = epoch_micros("last_seen", totals.schema["last_seen"].dataType)
+    seen = epoch_micros(last_seen, totals.schema[last_seen].dataType)
     is_known = F.isnotnull(customer)
     span = Observation()
     stored = materialize(totals.observe(span, F.max(seen).alias("last"), F.min(F.when(is_known, seen)).alias("first")))
@@ -125,7 +75,7 @@ def rfm_snapshot(log: DataFrame, customer: str, time: str, counted: str, amount:
         frequency.alias("frequency"),
         monetary.alias("monetary"),
     )
-    return with_recency(totals, customer, days_after=1).select(customer, "recency", "frequency", "monetary")
+    return with_recency(totals, customer, "last_seen", days_after=1).select(customer, *MEASURES)
 
 
 def as_of_next_day(members: DataFrame) -> DataFrame:

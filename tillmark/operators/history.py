@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded
-from tillmark.functions.dates import year_month
+from tillmark.functions.dates import CALENDAR_MONTHS, year_month
 from tillmark.functions.geometry import array
 from tillmark.functions.money import spend
 from tillmark.names import MEASURES, MEMBER
@@ -18,8 +18,6 @@ from tillmark.operators.quartiles import exact_quartiles
 from tillmark.operators.scoring import quartile_codes, with_group_scores, with_scores
 from tillmark.sources.storage import materialize
 
-CALENDAR_MONTHS = 9999 * 12
-
 _EARLIER = tuple(f"earlier_{measure}" for measure in MEASURES)
 
 

@@ -1,82 +1,93 @@
 """Keeping member features up to date from new lines alone.
 
 Recency depends on the latest sale anywhere, so it is not stored. The table keeps what can be merged in
-any order: the last date, two sums and the set of categories, which the catalogue bounds.
+any order: the last date, two sums and the categories bought from.
 """
 
 from collections.abc import Mapping
+from dataclasses import asdict, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded
-from tillmark.functions.money import MONEY, spend
+from tillmark.functions.dates import CALENDAR_MONTHS
+from tillmark.functions.geometry import array
+from tillmark.functions.money import MONEY
 from tillmark.names import FEATURES, MEMBER
-from tillmark.operators.history import CALENDAR_MONTHS
-from tillmark.operators.lines import price_lines
+from tillmark.operators.catalogue import CategoryBits, FoldedCatalogue
 from tillmark.sources.running_table import RunningTable
 from tillmark.sources.storage import materialize
-
-LOAD_REPORT = {
+from tillmark.sources.tables import ddl
+
+_TOTALS = {
+    MEMBER: "bigint",
+    "last_date": "date",
+    "frequency": "bigint",
+    "monetary": MONEY,
+    "category_bits": "array<bigint>",
+    "other_categories": "array<string>",
+}
+_LOAD_REPORT = {
     "load_month": "string",
     **dict.fromkeys(("lines", "inserted", "updated", "members", "recency_sum", "frequency_sum"), "bigint"),
     "monetary_sum": MONEY,
     "diversity_sum": "bigint",
 }
 
-_TOTALS = f"{MEMBER} bigint, last_date date, frequency bigint, monetary {MONEY}, categories array<string>"
-_LOAD_NOTES = ", ".join([*(f"{name} {kind}" for name, kind in LOAD_REPORT.items()), "version bigint, anchor int, oldest int"])
-_TABLE_SUMS = (
-    "count(*) AS members",
-    "count(last_date) AS dated",
-    "coalesce(sum(unix_date(last_date)), 0) AS day_sum",
-    "unix_date(min(last_date)) AS oldest",
-    "coalesce(sum(frequency), 0) AS frequency_sum",
-    "string(coalesce(sum(monetary), 0)) AS monetary_sum",
-    "coalesce(sum(size(categories)), 0) AS diversity_sum",
-)
-
-
-def member_totals(lines: DataFrame, catalogue: DataFrame, *by: Column) -> DataFrame:
-    """The mergeable totals and the number of `lines` per member, cardless sales included, and group."""
-    return (
-        price_lines(lines, catalogue)
-        .groupBy(MEMBER, *by)
-        .agg(
-            F.expr("max(purchase_date) AS last_date"),
-            F.expr("count(product_id) AS frequency"),
-            spend().alias("monetary"),
-            F.expr("collect_set(category) AS categories"),
-            F.expr("count(*) AS lines"),
-        )
-    )
-
 
-def _combine(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(MEMBER).agg(
-        F.expr("max(last_date) AS last_date"),
-        F.expr("sum(frequency) AS frequency"),
-        F.expr("sum(monetary) AS monetary"),
-        F.expr("array_distinct(flatten(collect_list(categories))) AS categories"),
-    )
+class MemberTotals:
+    """A stored table of mergeable totals, one row per member. Its log names the category behind each bit."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = RunningTable(spark, path, ddl(_TOTALS), self._combine)
+        self._categories = CategoryBits(**self._table.notes.get("categories", {}))
+
+    def adopt(self, catalogue: DataFrame) -> FoldedCatalogue:
+        """Fix the catalogue that prices the coming lines. It may differ from the one of earlier lines."""
+        folded = FoldedCatalogue.of(catalogue, self._categories)
+        self._categories = folded.categories
+        return replace(folded, rows=materialize(folded.rows))
+
+    def upsert(self, version: int, lines: DataFrame, catalogue: FoldedCatalogue) -> None:
+        """Add a numbered batch of lines, priced by an adopted catalogue, unless it was added before."""
+        increment = self._increments(lines.where(F.isnotnull(MEMBER)), catalogue).drop("lines")
+        self._table.upsert(version, increment, {"categories": asdict(self._categories)})
+
+    def read(self) -> DataFrame:
+        """Every member's `last_date`, frequency, monetary value and category diversity."""
+        diversity = f"{self._diversity()} AS category_diversity"
+        return self._table.read().selectExpr(MEMBER, "last_date", "frequency", "monetary", diversity)
+
+    def _increments(self, lines: DataFrame, catalogue: FoldedCatalogue, *by: Column) -> DataFrame:
+        categories = self._gather(catalogue.categories.words, "collect_set(other_category)")
+        return catalogue.totals(lines, by, [*categories, F.expr("count(*) AS lines")])
+
+    def _combine(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(MEMBER).agg(
+            F.expr("max(last_date) AS last_date"),
+            F.expr("sum(frequency) AS frequency"),
+            F.expr("sum(monetary) AS monetary"),
+            *self._gather(self._stored_words(), "array_distinct(flatten(collect_list(other_categories)))"),
+        )
 
-def totals_table(spark: SparkSession, path: str) -> RunningTable:
-    """The stored totals, one row per member."""
-    return RunningTable(spark, path, _TOTALS, _combine)
-
+    def _gather(self, words: list[str], others: str) -> list[Column]:
+        """Aggregate categories. Names are collected only beyond the bits, and the catalogue bounds them."""
+        return [
+            F.expr(f"{array(f'coalesce(bit_or({word}), 0L)' for word in words)} AS category_bits"),
+            F.expr(f"cast({others if self._categories.has_others else 'array()'} AS array<string>) AS other_categories"),
+        ]
 
-def with_diversity(totals: DataFrame) -> DataFrame:
-    """Totals with their set of categories replaced by its size."""
-    return totals.withColumn("category_diversity", F.size("categories")).drop("categories")
+    def _stored_words(self) -> list[str]:
+        return [f"coalesce(get(category_bits, {index}), 0L)" for index in range(len(self._categories.words))]
 
+    def _diversity(self) -> str:
+        return " + ".join([*(f"bit_count({word})" for word in self._stored_words()), "size(other_categories)"])
 
-class FeatureTable:
-    """A stored feature table that takes in one load at a time: all lines received in a calendar month."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = totals_table(spark, path)
+class FeatureTable(MemberTotals):
+    """Member totals that take in one load at a time: all lines received in a calendar month."""
 
     def merge(self, lines: DataFrame, catalogue: DataFrame, through: str | None = None) -> None:
         """Apply, in rising order, the loads after the last one applied and up to the month `through` (yyyy-MM).
@@ -84,56 +95,58 @@ class FeatureTable:
         Earlier lines are excluded by a filter that reaches the scan. A load is applied once, so name
         the last complete month in `through` while the next is still arriving.
         """
-        if self._table.version is not None:
-            lines = lines.where(f"received_at >= {_end_of_month(*divmod(self._table.version, 100))}")
-        if through is not None:
-            last = datetime.strptime(through, "%Y-%m")
-            lines = lines.where(f"received_at < {_end_of_month(last.year, last.month)}")
+        if applied := self._table.notes.get("load_month"):
+            lines = lines.where(f"received_at >= '{_first_day_after(applied)}'")
+        if through:
+            lines = lines.where(f"received_at < '{_first_day_after(through)}'")
         by_load = F.expr("year(received_at) * 100 + month(received_at) AS load")
-        increments = materialize(member_totals(lines, catalogue, by_load), partition_by="load")
+        increments = materialize(self._increments(lines, self.adopt(catalogue), by_load), partition_by="load")
         loads = increments.groupBy("load").agg(
-            F.expr("sum(lines) AS lines"), F.expr(f"count({MEMBER}) AS members"), F.expr("unix_date(max(last_date)) AS last_day")
+            F.expr("sum(lines) AS lines"),
+            F.expr(f"count({MEMBER}) AS members"),
+            F.expr("unix_date(max(last_date)) AS last_day"),
         )
-        latest = self._latest_notes()
         for load in sorted(collect_bounded(loads, CALENDAR_MONTHS, "loads")):
-            increment = increments.where(f"load = {load.load} AND {MEMBER} IS NOT NULL").drop("load", "lines")
-            latest = self._apply(load, increment, latest)
-
-    def _apply(self, load: Row, increment: DataFrame, before: Mapping) -> dict:
-        sums, notes = Observation(), {}
-
-        def describe() -> dict:
-            notes.update(_load_notes(load, before, sums.get))
-            return notes
-
-        self._table.replace(load.load, self._table.merged_with(increment).observe(sums, *map(F.expr, _TABLE_SUMS)), describe)
-        return notes
-
-    def _latest_notes(self) -> dict:
-        if self._table.version is None:
-            return {"members": 0, "anchor": None, "oldest": None}
-        return self._table.notes(_LOAD_NOTES).where(f"version = {self._table.version}").first().asDict()
+            self._apply(load, increments.where(f"load = {load.load} AND {MEMBER} IS NOT NULL").drop("load", "lines"))
+
+    def _apply(self, load: Row, increment: DataFrame) -> None:
+        """Merge one load, measuring the new table while it is written."""
+        sums = Observation()
+        measures = (
+            "count(*) AS members",
+            "count(last_date) AS dated",
+            "sum(unix_date(last_date)) AS day_sum",
+            "unix_date(min(last_date)) AS oldest",
+            "coalesce(sum(frequency), 0) AS frequency_sum",
+            "string(coalesce(sum(monetary), 0)) AS monetary_sum",
+            f"coalesce(sum({self._diversity()}), 0) AS diversity_sum",
+        )
+        self._table.replace(
+            load.load,
+            self._table.merged_with(increment).observe(sums, *map(F.expr, measures)),
+            lambda: {**_load_notes(load, self._table.notes, sums.get), "categories": asdict(self._categories)},
+        )
 
     def loads(self) -> DataFrame:
         """One row per applied load: its lines, the members it inserted and updated, and the table's sums after it."""
-        return self._table.notes(_LOAD_NOTES).select(*LOAD_REPORT)
+        return self._table.history(ddl(_LOAD_REPORT))
 
     def features(self) -> DataFrame:
         """The features that `member_features` gives on all lines merged so far."""
-        latest = self._latest_notes()
-        last_day = F.coalesce(F.unix_date("last_date"), F.lit(latest["oldest"]))
-        members = with_diversity(self._table.read()).withColumn("recency", F.lit(latest["anchor"]).cast("int") - last_day)
+        anchor, oldest = (F.lit(self._table.notes.get(day)).cast("int") for day in ("anchor", "oldest"))
+        members = self.read().withColumn("recency", anchor - F.coalesce(F.unix_date("last_date"), oldest))
         return members.select(MEMBER, *FEATURES)
 
 
-def _end_of_month(year: int, month: int) -> str:
-    return f"'{date(year + month // 12, month % 12 + 1, 1)} 00:00:00'"
+def _first_day_after(year_month: str) -> date:
+    start = datetime.strptime(year_month, "%Y-%m")
+    return date(start.year + start.month // 12, start.month % 12 + 1, 1)
 
 
 def _load_notes(load: Row, before: Mapping, sums: Mapping) -> dict:
-    anchor = max((day for day in (before["anchor"], load.last_day) if day is not None), default=None)
+    anchor = max((day for day in (before.get("anchor"), load.last_day) if day is not None), default=None)
     members, undated = sums["members"], sums["members"] - sums["dated"]
-    inserted = members - before["members"]
+    inserted = members - before.get("members", 0)
     return {
         "load_month": f"{load.load // 100:04d}-{load.load % 100:02d}",
         "lines": load.lines,

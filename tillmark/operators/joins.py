@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillmark.sources.storage import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 
 _HOT_SHARE = 0.002
+_MIN_SALTS = 512
 _ROW_OVERHEAD = 24
 
 
@@ -16,10 +19,15 @@ def row_bytes(rows: DataFrame) -> int:
     return _ROW_OVERHEAD + sum(24 if kind.startswith("decimal") else 8 for _, kind in rows.dtypes)
 
 
-def table_bytes(rows: DataFrame) -> int:
-    """The measured size of a table of flat columns in a join's hash table."""
+def _total_bytes(rows: DataFrame) -> Column:
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return rows.selectExpr(f"coalesce(sum({' + '.join([f'{row_bytes(rows)}L', *texts])}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join([f'{row_bytes(rows)}L', *texts])}), 0) AS bytes")
+
+
+def stored_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store a costly lookup table, and measure its size for `lookup_join` during the write."""
+    size = Observation()
+    return materialize(rows.observe(size, _total_bytes(rows))), size.get["bytes"]
 
 
 def lookup_join(
@@ -31,7 +39,9 @@ def lookup_join(
     an upper bound on its `size`. A larger one is joined through a shuffle with the hot keys salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if (table_bytes(lookup) if size is None else size) <= BROADCAST_BYTES:
+    if size is None:
+        size = lookup.select(_total_bytes(lookup)).first().bytes
+    if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 
@@ -40,13 +50,15 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """A shuffle join that spreads each hot key, null included, over all reducers.
 
     One pass over the key columns finds the hot keys, of which there are at most 1 / _HOT_SHARE. Only
-    their lookup rows are copied. The salt is the input partition, so identical rows spread too.
+    their lookup rows are copied. The salt depends on the row and its input partition, so identical rows
+    spread too, and a task that is run again sends every row to the same reducer.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
     types = dict(facts.dtypes)
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
     hot_keys = facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key.isin(hot_keys)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

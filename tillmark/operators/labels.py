@@ -14,8 +14,8 @@ from tillmark.functions.dates import year_month
 from tillmark.functions.money import spend
 from tillmark.functions.numbers import percent
 from tillmark.names import MEMBER, METHODS, short_name
-from tillmark.operators.joins import lookup_join
-from tillmark.operators.lines import enrich, price_lines
+from tillmark.operators.joins import lookup_join, stored_lookup
+from tillmark.operators.lines import LINE_COLUMNS, price_lines, with_amounts, with_dates
 
 # The name of each labeling in a report, and the column that holds its labels.
 Labelings = Mapping[str, str]
@@ -71,9 +71,10 @@ def assignment_table(labelled: DataFrame) -> DataFrame:
 
 def tag_lines(lines: DataFrame, catalogue: DataFrame, labelled: DataFrame, labelings: Labelings) -> DataFrame:
     """Every line of a labelled member, with its date, amount and that member's labels."""
-    amounts = enrich(lines, catalogue).select(MEMBER, "purchase_date", "product_id", "amount")
-    labels = labelled.select(MEMBER, *labelings.values())
-    return lookup_join(amounts.where(F.isnotnull(MEMBER)), labels, MEMBER, "inner")
+    labels, size = stored_lookup(labelled.select(MEMBER, *labelings.values()))
+    carded = with_dates(lines).select(*LINE_COLUMNS).where(F.isnotnull(MEMBER))
+    tagged = with_amounts(lookup_join(carded, labels, MEMBER, "inner", size), catalogue.select("product_id", "price"))
+    return tagged.select(MEMBER, "purchase_date", "product_id", "amount", *labelings.values())
 
 
 def member_spend(lines: DataFrame, catalogue: DataFrame, by: Column | str) -> DataFrame:

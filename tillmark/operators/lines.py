@@ -30,20 +30,17 @@ def price_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     return lookup_join(with_dates(lines), prices, "product_id")
 
 
+def with_amounts(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the catalogue's columns and the exact `amount`. Unknown products keep their line, with nulls."""
+    return lookup_join(lines, catalogue, "product_id").withColumn("amount", F.expr(f"cast(item_count * price AS {MONEY})"))
+
+
 def enrich(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every line with its date, month, catalogue entry and amount. Unknown products keep their line."""
-    require_columns(catalogue, ("product_id", "product_name", "price", "category"), "catalogue")
-    return lookup_join(with_dates(lines), catalogue, "product_id").select(
-        MEMBER,
-        "purchase_date",
-        year_month("purchase_date").alias("year_month"),
-        "product_id",
-        "item_count",
-        "product_name",
-        "price",
-        "category",
-        F.expr(f"cast(item_count * price AS {MONEY}) AS amount"),
-    )
+    """Every line with its date, month, catalogue entry and amount."""
+    entry = ("product_name", "price", "category")
+    require_columns(catalogue, ("product_id", *entry), "catalogue")
+    priced = with_amounts(with_dates(lines), catalogue).withColumn("year_month", year_month("purchase_date"))
+    return priced.select(MEMBER, "purchase_date", "year_month", "product_id", "item_count", *entry, "amount")
 
 
 def from_orders(order_lines: DataFrame, orders: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:

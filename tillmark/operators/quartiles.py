@@ -13,17 +13,17 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from tillmark.operators.joins import lookup_join, table_bytes
-from tillmark.sources.storage import materialize
+from tillmark.operators.joins import lookup_join, stored_lookup
 
 # Relative width of a first-pass bucket, and the parts into which each later pass cuts a bucket.
 _BUCKET_WIDTH = 1 / 256
 _PARTS = 2048
 
+_DOUBLE_DIGITS = 15
 _EXACT = Context(prec=80)
 
 
@@ -60,9 +60,13 @@ def _comparable(edge: Decimal, kind: DataType) -> str:
     return f"{float(edge)!r}D"
 
 
-def _bucket(value: str) -> str:
-    """A bucket number that never falls as the value rises; a few thousand cover all likely values."""
-    return f"int(signum(double({value})) * ln(1 + abs(double({value}))) / {_BUCKET_WIDTH}D)"
+def _bucket(column: str) -> str:
+    """A bucket number that never falls as the value rises; null unless the value is finite.
+
+    A few thousand buckets cover all likely values, and 370,000 cover every double there is.
+    """
+    size = f"try_cast(ln(1 + abs(double(`{column}`))) * {1 / _BUCKET_WIDTH}D AS int)"
+    return f"if(`{column}` < 0, -1, 1) * {size}"
 
 
 class _Bucket(NamedTuple):
@@ -113,13 +117,29 @@ def exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Quarti
 
     Each pass brings back a bounded histogram, and each pass after the first narrows the search
     2048-fold; amounts of money take two. `rows` is read once per pass, so it should be stored.
+
+    All columns are searched together as doubles, which keep 15 digits. A column that turns out to have
+    more is searched again in its own type.
     """
-    types = dict(rows.dtypes)
-    first = {name: f"if(abs(double(`{name}`)) < double('inf'), {_bucket(f'`{name}`')}, NULL)" for name in columns}
-    rankings = {name: _Ranking(buckets) for name, buckets in _count_buckets(rows, first).items()}
+    found = _search(rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns)))
+    for name in columns:
+        kind = rows.schema[name].dataType
+        too_large = 10 ** (_DOUBLE_DIGITS - getattr(kind, "scale", 0))
+        if isinstance(kind, IntegralType | DecimalType) and any(abs(edge) >= too_large for edge in found[name].edges):
+            found |= _search(rows.select(name))
+    return found
+
+
+def _search(values: DataFrame) -> dict[str, Quartiles]:
+    """The quartiles of all columns, which have one type."""
+    kind = values.dtypes[0][1]
+    rankings = {
+        name: _Ranking(buckets)
+        for name, buckets in _count_buckets(values, {name: _bucket(name) for name in values.columns}).items()
+    }
     while unsettled := {name: ranking.unsettled() for name, ranking in rankings.items() if ranking.unsettled()}:
-        finer = {name: _part_of(name, types[name], buckets) for name, buckets in unsettled.items()}
-        for name, parts in _count_buckets(rows, finer).items():
+        finer = {name: _part_of(name, kind, buckets) for name, buckets in unsettled.items()}
+        for name, parts in _count_buckets(values, finer).items():
             rankings[name] = rankings[name].refined(parts)
     return {name: ranking.quartiles() for name, ranking in rankings.items()}
 
@@ -134,17 +154,17 @@ def _part_of(column: str, kind: str, buckets: Sequence[_Bucket]) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _count_buckets(rows: DataFrame, bucket_of: Mapping[str, str]) -> dict[str, list[_Bucket]]:
-    histograms = [
-        rows.selectExpr(f"`{name}` AS value", f"{bucket} AS bucket")
-        .groupBy("bucket")
-        .agg(*map(F.expr, (f"{index}", "string(min(value))", "string(max(value))", "count(*)")))
-        for index, (name, bucket) in enumerate(bucket_of.items())
-    ]
+def _count_buckets(values: DataFrame, bucket_of: Mapping[str, str]) -> dict[str, list[_Bucket]]:
+    entries = ", ".join(f"{index}, {bucket}, `{name}`" for index, (name, bucket) in enumerate(bucket_of.items()))
+    histograms = (
+        values.selectExpr(f"stack({len(bucket_of)}, {entries}) AS (measure, bucket, value)")
+        .where("bucket IS NOT NULL")
+        .groupBy("measure", "bucket")
+        .agg(*map(F.expr, ("min(value)", "max(value)", "count(*)")))
+    )
     found = [[] for _ in bucket_of]
-    for bucket, index, low, high, count in reduce(DataFrame.union, histograms).collect():
-        if bucket is not None:
-            found[index].append(_Bucket(Decimal(low), Decimal(high), count))
+    for index, _, low, high, count in histograms.collect():
+        found[index].append(_Bucket(Decimal(str(low)), Decimal(str(high)), count))
     return dict(zip(bucket_of, found, strict=True))
 
 
@@ -168,7 +188,7 @@ def with_group_codes(rows: DataFrame, group: str, codes: Mapping[str, str], flag
     lower neighbour gives the same code as comparing with the interpolated edge.
     """
     types = dict(rows.dtypes)
-    neighbours, size = _edge_neighbours(rows, group, list(codes))
+    neighbours = _edge_neighbours(rows, group, list(codes))
     bounds, spans, coded = [], [], {}
     for index, (measure, code) in enumerate(codes.items()):
         below = [f"max(if(measure = {index} AND {_holds(j, 0)}, value, NULL))" for j in range(4)]
@@ -176,9 +196,10 @@ def with_group_codes(rows: DataFrame, group: str, codes: Mapping[str, str], flag
         bounds += [f"cast({below[j]} AS {types[measure]}) AS _edge_{index}_{j}" for j in (1, 2, 3)]
         spans += [f"{low} < {high}" for low, high in zip(below, above, strict=True)]
         coded[code] = F.expr(" + ".join(f"int(`{measure}` > _edge_{index}_{j})" for j in (1, 2, 3)))
-    edges = neighbours.groupBy(group).agg(*map(F.expr, [*bounds, f"coalesce({' AND '.join(spans)}, false) AS {flag}"]))
-    joined = lookup_join(rows, materialize(edges), group, size=size * 2 * len(codes))
-    return joined.withColumns(coded).select(*rows.columns, *coded, flag)
+    coded[flag] = F.expr("coalesce(_distinct, false)")
+    bounds.append(f"{' AND '.join(spans)} AS _distinct")
+    edges, size = stored_lookup(neighbours.groupBy(group).agg(*map(F.expr, bounds)))
+    return lookup_join(rows, edges, group, size=size).withColumns(coded).select(*rows.columns, *coded)
 
 
 def _holds(edge: int, round_up: int) -> str:
@@ -187,32 +208,31 @@ def _holds(edge: int, round_up: int) -> str:
     return f"({rank} >= start AND {rank} < start + rows)"
 
 
-def _edge_neighbours(rows: DataFrame, group: str, measures: Sequence[str]) -> tuple[DataFrame, int]:
-    """The at most eight values per group and measure that lie next to an edge, and a bound on their bytes."""
-    entries = ", ".join(
-        f"{index}, {_bucket(f'`{name}`')}, cast(`{name}` AS decimal(38,2))" for index, name in enumerate(measures)
-    )
-    values = rows.selectExpr(group, f"stack({len(measures)}, {entries}) AS (measure, bucket, value)")
+def _edge_neighbours(rows: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
+    """The at most eight values per group and measure that lie next to an edge, with their ranks."""
+    entries = ", ".join(f"{index}, {_bucket(name)}" for index, name in enumerate(measures))
+    values = rows.select(group, *measures).selectExpr("*", f"stack({len(measures)}, {entries}) AS (measure, bucket)")
     values = values.where("bucket IS NOT NULL")
     bucket = [group, "measure", "bucket"]
     is_wanted = " OR ".join(_holds(edge, round_up) for edge in range(5) for round_up in (0, 3))
 
-    in_measure = Window.partitionBy(group, "measure")
-    wanted = materialize(
+    wanted, size = stored_lookup(
         values.groupBy(bucket)
         .agg(F.expr("count(*) AS rows"))
-        .withColumn("total", F.sum("rows").over(in_measure))
-        .withColumn("start", F.sum("rows").over(in_measure.orderBy("bucket")) - F.col("rows"))
+        .selectExpr(
+            "*",
+            f"sum(rows) OVER (PARTITION BY `{group}`, measure) AS total",
+            f"sum(rows) OVER (PARTITION BY `{group}`, measure ORDER BY bucket) - rows AS start",
+        )
         .where(is_wanted)
         .drop("rows")
     )
-    size = table_bytes(wanted)
-    earlier_in_bucket = F.sum("rows").over(Window.partitionBy(bucket).orderBy("value")) - F.col("rows")
-    neighbours = (
+    value = " ".join(f"WHEN {index} THEN `{name}`" for index, name in enumerate(measures))
+    earlier = f"sum(rows) OVER (PARTITION BY `{group}`, measure, bucket ORDER BY value) - rows"
+    return (
         lookup_join(values, wanted, bucket, "inner", size)
-        .groupBy(*bucket, "total", "start", "value")
+        .groupBy(*bucket, "total", "start", F.expr(f"CASE measure {value} END AS value"))
         .agg(F.expr("count(*) AS rows"))
-        .withColumn("start", F.col("start") + earlier_in_bucket)
+        .withColumn("start", F.expr(f"start + {earlier}"))
         .where(is_wanted)
     )
-    return neighbours, size

@@ -17,7 +17,7 @@ from tillmark.functions.money import spend
 from tillmark.functions.rules import Thresholds, score_segment, tier
 from tillmark.names import CODES, MEASURES, MEMBER, SCORES
 from tillmark.operators.features import member_features, rfm_snapshot
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import lookup_join, stored_lookup
 from tillmark.operators.lines import price_lines
 from tillmark.operators.quartiles import Quartiles, exact_quartiles, with_group_codes
 from tillmark.sources.storage import materialize
@@ -131,22 +131,29 @@ def scores_by_category(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     spans = totals.groupBy("category").agg(
         F.expr("max(last_date) AS anchor"), F.expr(f"min(last_date) FILTER (WHERE {MEMBER} IS NOT NULL) AS oldest")
     )
-    buyers = lookup_join(totals.where(F.isnotnull(MEMBER)), materialize(spans), "category")
+    spans, size = stored_lookup(spans)
+    buyers = lookup_join(totals.where(F.isnotnull(MEMBER)), spans, "category", size=size)
     buyers = buyers.withColumn("recency", F.expr("datediff(anchor, coalesce(last_date, oldest))"))
     return with_group_scores(buyers, "category").select("category", MEMBER, *MEASURES, *SCORES, "tier")
 
 
+def with_snapshot_codes(snapshot: DataFrame) -> DataFrame:
+    """Add the plain codes of the three measures as r, f and m.
+
+    If a measure cannot be cut into quartiles there are no rows, and a RepeatedEdgesWarning is issued.
+    """
+    edges = exact_quartiles(snapshot, MEASURES)
+    coded = snapshot.withColumns(dict(zip(SCORES, quartile_codes(snapshot, edges), strict=True)))
+    if problem := describe_repeats(edges):
+        warnings.warn(f"{problem}; nobody is coded", RepeatedEdgesWarning, stacklevel=2)
+        return coded.where(F.lit(False))
+    return coded
+
+
 def segment_without_prices(lines: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Both rule segments from lines alone, with frequency standing in for spend.
 
-    r, f and m are plain codes here and go into the score rule unchanged, so nobody reaches 'VIP'. If
-    a measure cannot be cut into quartiles there are no rows, and a RepeatedEdgesWarning is issued.
+    r, f and m are plain codes here and go into the score rule unchanged, so nobody reaches 'VIP' by it.
     """
-    members = rfm_snapshot(lines, MEMBER, "purchase_date", "product_id")
-    edges = exact_quartiles(members, MEASURES)
-    segmented = members.withColumns(dict(zip(SCORES, quartile_codes(members, edges), strict=True)))
-    segmented = segmented.withColumns({"segment": score_segment(), "segment_raw": thresholds.segment()})
-    if problem := describe_repeats(edges):
-        warnings.warn(f"{problem}; no member is segmented", RepeatedEdgesWarning, stacklevel=2)
-        return segmented.where(F.lit(False))
-    return segmented
+    coded = with_snapshot_codes(rfm_snapshot(lines, MEMBER, "purchase_date", "product_id"))
+    return coded.withColumns({"segment": score_segment(), "segment_raw": thresholds.segment()})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.frames import small_frame
-from tillmark.models.clusterings import CentreModel
+from tillmark.models.clusterings import CentreModel, with_labels
 from tillmark.models.kmeans import fit_single_runs, fit_sweep
 from tillmark.models.points import PointSet
 from tillmark.models.store import load_clustering
@@ -56,9 +56,7 @@ def _label_and_write(
 ) -> tuple[DataFrame, dict[str, str]]:
     """Label the points with each model, write the labels as one row per member and `key`, and name them."""
     labelings = {str(value): f"{key}_{value}" for value in models}
-    labelled = points.rows
-    for column, model in zip(labelings.values(), models.values(), strict=True):
-        labelled = model.assign(labelled).withColumnRenamed("cluster", column)
+    labelled = with_labels(points.rows, dict(zip(labelings.values(), models.values(), strict=True)), scaled=True)
     labelled = materialize(labelled.select(MEMBER, *POINT, *labelings.values()))
     labels = stack_labels(labelled, labelings, [MEMBER], key)
     results.table("member_labels", labels.withColumn(key, F.col(key).cast("int")))

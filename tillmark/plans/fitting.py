@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillmark.frames import small_frame
 from tillmark.models import kmeans
+from tillmark.models.clusterings import with_labels
 from tillmark.models.mixture import fit_mixture, refresh_mixture
 from tillmark.models.pca import Projection
 from tillmark.models.points import PointSet
-from tillmark.models.segmenter import with_labels
+from tillmark.models.segmenter import by_label_column
 from tillmark.models.store import load_clustering, save_clusterings
 from tillmark.models.ward import fit_ward
 from tillmark.names import DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES, MEANS, MEASURES, MEMBER
@@ -125,7 +126,7 @@ def ward_clusters(
     tree = fit_ward(points)
     models = {"Agglomerative": tree.cut(clusters), "Hierarchical": tree.cut(clusters, first_label=1)}
     save_clusterings(Output(spark, output, "ward"), models)
-    return with_labels(points.rows, models, scaled=True).select(MEMBER, "cluster_agg", "cluster_hier")
+    return with_labels(points.rows, by_label_column(models), scaled=True).select(MEMBER, "cluster_agg", "cluster_hier")
 
 
 def ward_linkage(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

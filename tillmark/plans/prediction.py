@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.models.clusterings import distances_by_method, leaves_by_method
 from tillmark.models.rfm import RfmModel
-from tillmark.models.segmenter import Segmenter, predictions
+from tillmark.models.segmenter import Segmenter
 from tillmark.models.store import load_clustering, load_clusterings, save_rfm
 from tillmark.names import MEASURES, MEMBER, METHODS, SCORES
 from tillmark.operators.labels import stack_labels, tag_lines
@@ -19,7 +20,7 @@ _PROSPECT = "prospect_id"
 def predict_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place new customers in the clusters of both saved k-means models, with their distance to the centre."""
     models = load_clusterings(spark, data_dir, ["KMeans", "SparkKMeans"])
-    return predictions(read_table(spark, data_dir, "new_customers"), _PROSPECT, models, "distance")
+    return distances_by_method(read_table(spark, data_dir, "new_customers"), _PROSPECT, models)
 
 
 def predict_gmm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,7 @@ def predict_gmm(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place new customers in both saved Ward clusterings by their nearest tree leaf."""
     models = load_clusterings(spark, data_dir, ["Agglomerative", "Hierarchical"])
-    placed = predictions(read_table(spark, data_dir, "new_customers"), _PROSPECT, models, "leaf_no")
-    return placed.select(_PROSPECT, "method", "leaf_no", "cluster")
+    return leaves_by_method(read_table(spark, data_dir, "new_customers"), _PROSPECT, models)
 
 
 def predict_rfm(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -32,6 +32,11 @@ def seven_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("request_id", *SCORES, "note", fine_segment().alias("segment"))
 
 
+def seven_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the finer scheme of seven segments to the members, and give each segment's size and spend."""
+    return segments.size_and_spend(scored_members(spark, data_dir).withColumn("segment", fine_segment()), "segment")
+
+
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the marketing segments by their number of members."""
     return segments.rank_segments(segments_by_scores(spark, data_dir))

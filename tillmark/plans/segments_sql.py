@@ -29,16 +29,20 @@ SELECT member_number, recency + 1 AS recency, frequency, monetary, {by_threshold
 FROM features
 """
 
-SEVEN_SEGMENTS = """
-SELECT request_id, r, f, m, note,
-       CASE WHEN r = 4 AND f = 4 AND m = 4 THEN 'Champions'
-            WHEN r = 1 THEN 'Lost Customers'
-            WHEN r >= 3 AND f >= 3 THEN 'Loyal Customers'
-            WHEN f = 4 THEN 'Frequent Buyers'
-            WHEN m = 4 THEN 'Big Spenders'
-            WHEN r = 2 AND f <= 2 AND m <= 2 THEN 'At Risk'
-            ELSE 'Regular' END AS segment
-FROM score_requests
+_FINE_SEGMENT = """
+CASE WHEN r = 4 AND f = 4 AND m = 4 THEN 'Champions'
+     WHEN r = 1 THEN 'Lost Customers'
+     WHEN r >= 3 AND f >= 3 THEN 'Loyal Customers'
+     WHEN f = 4 THEN 'Frequent Buyers'
+     WHEN m = 4 THEN 'Big Spenders'
+     WHEN r = 2 AND f <= 2 AND m <= 2 THEN 'At Risk'
+     ELSE 'Regular' END
+"""
+
+SEVEN_SEGMENTS = f"SELECT request_id, r, f, m, note, {_FINE_SEGMENT} AS segment FROM score_requests"
+
+SEVEN_SEGMENT_SIZES = f"""
+WITH {SCORED} SELECT {_FINE_SEGMENT} AS segment, count(*) AS members, sum(monetary) AS monetary FROM scored GROUP BY 1
 """
 
 SEGMENT_COUNTS = f"""

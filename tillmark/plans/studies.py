@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.frames import small_frame
+from tillmark.models.clusterings import with_labels
 from tillmark.models.points import PointSet
-from tillmark.models.segmenter import Segmenter, fit_clusterings, with_labels
+from tillmark.models.segmenter import Segmenter, by_label_column, fit_clusterings
 from tillmark.names import CLUSTERINGS, DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES, MEMBER, METHODS, SCORES
 from tillmark.operators.agreement import ari_grid, by_short_name, pair_agreement
 from tillmark.operators.features import member_features
@@ -94,8 +95,8 @@ def model_comparison_report(
     points = PointSet.standardised(member_features(*read_purchases(spark, data_dir, "uploaded_products")))
     models = fit_clusterings(points, clusters, seed)
     labelings = by_short_name(models)
-    labelled = with_labels(points.rows, models, scaled=True).select(MEMBER, *FEATURES, *labelings.values())
-    labelled = results.table("member_labels", labelled)
+    labelled = with_labels(points.rows, by_label_column(models), scaled=True)
+    labelled = results.table("member_labels", labelled.select(MEMBER, *FEATURES, *labelings.values()))
 
     def compare() -> DataFrame:
         pairs = materialize(pair_agreement(labelled, labelings))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tillmark.names import MEASURES, SCORES
 from tillmark.operators import records
+from tillmark.operators.scoring import segment_without_prices
 from tillmark.session import run_together
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_table
@@ -35,6 +36,16 @@ def ingest_purchase_files(spark: SparkSession, data_dir: str, *, output: str | N
     return Output(spark, output, "purchase-ingest").tables(tables)[0]
 
 
+def uploaded_member_segments(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Give measures, quartile codes and both rule segments for the members in the uploaded purchase files.
+
+    This is the rule dashboard for users who bring their own sales. It ingests the files on the way.
+    """
+    return segment_without_prices(ingest_purchase_files(spark, data_dir, output=output), thresholds)
+
+
 def ingest_catalogue_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load all uploaded catalogues into the typed table `ingested_products`, and list `rejected_files`."""
     uploads = _in_slot(spark, data_dir, "products")

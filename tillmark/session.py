@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A job generates about a hundred classes, which is all that the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

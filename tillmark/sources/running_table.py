@@ -29,42 +29,50 @@ class _Part(NamedTuple):
 
 
 class RunningTable:
-    """`combine` folds any rows of the table's schema into one row per key, in whatever order they came."""
+    """`combine` folds any rows of the table's schema into one row per key, in whatever order they came.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    `notes` holds what was logged with the current version.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
-        self._written_here: list[_Part] = []
-        file_system, log = hadoop_path(spark, f"{path}/log")
-        file_system.mkdirs(log)
-        names = (entry.getPath().getName() for entry in file_system.listStatus(log))
-        entries = (name.removesuffix(".json").split("-") for name in names if not name.startswith("_"))
+        self._files, self._folder = hadoop_path(spark, path)
         self._current: list[_Part] = []
+        self._written_here: set[_Part] = set()
+        self.notes: Mapping = {}
+
+        self._files.mkdirs(self._inside("log"))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._inside("log")))
+        entries = (name.removesuffix(".json").split("-") for name in names if not name.startswith(("_", ".")))
         for part in sorted(_Part(int(version), kind) for kind, version in entries):
             self._advance(part)
-
-    @property
-    def version(self) -> int | None:
-        """The number of the last increment applied."""
-        return self._current[-1].version if self._current else None
+        if self._current:
+            self.notes = json.loads(spark.read.text(f"{path}/log/{self._current[-1].name}.json").first().value)
 
     def has(self, version: int) -> bool:
         """Whether an increment is already part of the table. Increments come in rising order."""
-        return self.version is not None and version <= self.version
+        return bool(self._current) and version <= self._current[-1].version
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         rows = self._read(self._current)
         return self._combine(rows) if len(self._current) > 1 else rows
 
+    def history(self, schema: str) -> DataFrame:
+        """The logged notes, one row per version."""
+        return self._spark.read.schema(schema).json(f"{self._path}/log")
+
     def merged_with(self, increment: DataFrame) -> DataFrame:
         """The rows that the table would have after an increment."""
         return self._combine(self._read(self._current).unionByName(increment))
 
-    def upsert(self, version: int, increment: DataFrame) -> None:
+    def upsert(self, version: int, increment: DataFrame, notes: Mapping | None = None) -> None:
         """Insert the new keys of an increment with one row per key, and add to the known ones.
 
         The table is rewritten only when enough has changed to be worth it; until then `read` merges
-        the waiting increments. The cost per increment is so proportional to its size, not the table's.
+        the waiting increments. So a small increment costs little however large the table is.
         """
         if self.has(version):
             return
@@ -72,16 +80,15 @@ class RunningTable:
         stored, *waiting = [*self._current, part]
         if len(waiting) >= MAX_WAITING or sum(map(self._bytes, waiting)) > MERGE_AT_SHARE * self._bytes(stored):
             part = self._write(_Part(version, "table"), self._combine(self._read([stored, *waiting])))
-        self._commit(part, {})
+        self._commit(part, notes or {})
 
     def replace(self, version: int, rows: DataFrame, notes: Callable[[], Mapping] = dict) -> None:
         """Make `rows` the whole table. `notes` is called after the write and logged with the version."""
         if not self.has(version):
             self._commit(self._write(_Part(version, "table"), rows), notes())
 
-    def notes(self, schema: str) -> DataFrame:
-        """The logged notes, one row per version."""
-        return self._spark.read.schema(schema).json(f"{self._path}/log")
+    def _inside(self, name: str) -> object:
+        return self._folder.suffix(f"/{name}")
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -90,33 +97,30 @@ class RunningTable:
 
     def _write(self, part: _Part, rows: DataFrame) -> _Part:
         rows.write.parquet(f"{self._path}/{part.name}", mode="overwrite")
-        self._written_here.append(part)
+        self._written_here.add(part)
         return part
 
     def _bytes(self, part: _Part) -> int:
-        file_system, folder = hadoop_path(self._spark, f"{self._path}/{part.name}")
-        return file_system.getContentSummary(folder).getLength()
+        return self._files.getContentSummary(self._inside(part.name)).getLength()
 
     def _advance(self, part: _Part) -> None:
         self._current = [part] if part.kind == "table" else [*self._current, part]
 
     def _commit(self, part: _Part, notes: Mapping) -> None:
-        file_system, draft = hadoop_path(self._spark, f"{self._path}/log/_{part.name}.json")
-        stream = file_system.create(draft, True)
+        draft = self._inside(f"log/_{part.name}.json")
+        stream = self._files.create(draft, True)
         try:
-            stream.write(json.dumps({"version": part.version, **notes}, default=str).encode())
+            stream.write(json.dumps(notes).encode())
         finally:
             stream.close()
-        if not file_system.rename(draft, hadoop_path(self._spark, f"{self._path}/log/{part.name}.json")[1]):
+        if not self._files.rename(draft, self._inside(f"log/{part.name}.json")):
             raise OSError(f"could not commit {part.name} in {self._path}")
-        previous = self._current
+        self._discard_own_parts(keep={*self._current, part})
         self._advance(part)
-        if part.kind == "table":
-            self._discard_own_parts(keep=[*previous, part])
+        self.notes = notes
 
-    def _discard_own_parts(self, keep: list[_Part]) -> None:
+    def _discard_own_parts(self, keep: set[_Part]) -> None:
         """Remove outdated folders that this object wrote. The previous version stays for running readers."""
-        for part in set(self._written_here).difference(keep):
-            file_system, folder = hadoop_path(self._spark, f"{self._path}/{part.name}")
-            file_system.delete(folder, True)
-        self._written_here = [part for part in self._written_here if part in keep]
+        for part in self._written_here - keep:
+            self._files.delete(self._inside(part.name), True)
+        self._written_here &= keep

@@ -17,6 +17,14 @@ from tillmark.sources.csv_files import CSV_OPTIONS
 
 _log = logging.getLogger(__name__)
 
+# Tasks move their own files into place instead of leaving all the renames to the job's commit, and
+# files on a local disk get no checksum files beside them.
+_MANY_FILES = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -111,9 +119,7 @@ class Output:
 
     def text_files(self, name: str, lines: DataFrame, key: str, order: str) -> None:
         """Write one UTF-8 file per `key` to `<name>/<key>=<value>/`, holding its `line` texts in `order`."""
-        in_order = lines.repartition(self._writers(), key).sortWithinPartitions(key, order)
-        in_order.select(key, "line").write.partitionBy(key).mode("overwrite").text(self.path(name))
-
-    def _writers(self) -> int:
-        """Creating many small files is slow, so their writers are not merged the way small shuffles are."""
-        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        # The cost is in the number of files, so the writers must not be merged for having few bytes.
+        writers = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        in_order = lines.repartition(writers, key).sortWithinPartitions(key, order).select(key, "line")
+        in_order.write.options(**_MANY_FILES).partitionBy(key).mode("overwrite").text(self.path(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.money import MONEY
 from tillmark.names import MEMBER
-from tillmark.operators.incremental import member_totals, totals_table, with_diversity
+from tillmark.operators.incremental import MemberTotals
 from tillmark.operators.labels import spend_by_month
 from tillmark.sources.running_table import RunningTable
 from tillmark.sources.storage import Output
@@ -20,13 +20,10 @@ from tillmark.streaming.service import Service
 
 def keep_member_totals(lines: DataFrame, catalogue: DataFrame, output: Output) -> Service:
     """Keep each member's last date, frequency, spend and category diversity in `member_totals`."""
-    table = totals_table(output.spark, output.path("member_totals"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, member_totals(batch, catalogue).drop("lines"))
-
-    writer = lines.where(F.isnotnull(MEMBER)).writeStream.foreachBatch(upsert)
-    return Service("member_totals", output, writer, lambda: with_diversity(table.read()))
+    totals = MemberTotals(output.spark, output.path("member_totals"))
+    prices = totals.adopt(catalogue)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: totals.upsert(batch_id, batch, prices))
+    return Service("member_totals", output, writer, totals.read)
 
 
 def keep_monthly_spend(

@@ -55,5 +55,12 @@ def count_value_requests(requests: DataFrame, output: Output, thresholds: Thresh
         .agg(F.count("*").alias("requests"), F.count_if("has_gap").alias("incomplete"))
     )
     table = RunningTable(output.spark, output.path("daily_segments"), counts.schema.toDDL())
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda days, batch_id: table.replace(batch_id, days))
-    return Service("daily_segments", output, writer, table.read)
+
+    def publish(days: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # A batch that is offered again after a stop must still run, or its state would not be saved.
+            days.write.format("noop").mode("append").save()
+        else:
+            table.replace(batch_id, days)
+
+    return Service("daily_segments", output, counts.writeStream.outputMode("complete").foreachBatch(publish), table.read)
