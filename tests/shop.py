@@ -40,7 +40,7 @@ SCHEMAS = {
 }
 
 NOON = datetime(2025, 6, 30, 12)
-BAD_DATES = ["", " 2025-01-02", "2025-01-02\n", "2025-02-30", "2025-1-02", "0000-01-01", "２０２５-０１-０２", 'a,"b"']
+BAD_DATES = ["", " 2025-01-02", "2025-01-02\n", "2025-02-30", "2025-1-02", "0000-01-01", "２０２５-01-02", 'a,"b"']
 
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
@@ -119,7 +119,7 @@ def _raw_values(dice: random.Random) -> tuple:
     return (
         dice.choice([None, -1, 45, 46, 90, 270, 271, 9999, *dice.sample(range(300), 8)]),
         dice.choice([None, 0, 5, 10, *dice.sample(range(30), 8)]),
-        dice.choice([None, math.nan, math.inf, -50.0, 1000.0, 3000.0, 2e7, *(dice.uniform(0, 4000) for _ in range(12))]),
+        dice.choice([None, math.nan, math.inf, -50.0, 1e3, 3e3, 2e7, *(dice.uniform(0, 4000) for _ in range(12))]),
     )
 
 

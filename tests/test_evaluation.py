@@ -43,12 +43,14 @@ def test_agreement_follows_its_definition_also_for_trivial_labelings(spark):
         "apart": [0, 1, 2, 3],
     }
     found = rows_of(pair_agreement(labelled_points(spark, np.zeros((4, 4)), **labels), {name: name for name in labels}))
-    assert_same_rows(found, [(a, b, *brute_force.agreement(labels[a], labels[b]), 4) for a, b in combinations(labels, 2)])
+    expected = [(a, b, *brute_force.agreement(labels[a], labels[b]), 4) for a, b in combinations(labels, 2)]
+    assert_same_rows(found, expected)
     assert ("halves", "finer", 0.5714, 0.8, 4) in found and ("halves", "across", -0.5, 0.0, 4) in found
 
 
 def test_methods_are_ranked_by_plain_distances_and_a_null_never_wins(spark):
-    labels = {"one": [0] * 4, "apart": [0, 1, 2, 3], "pairs": [0, 0, 1, 1], "renamed": [2, 2, 1, 1], "lone": [0, 0, 0, 1]}
+    labels = {"one": [0] * 4, "apart": [0, 1, 2, 3], "pairs": [0, 0, 1, 1]}
+    labels |= {"renamed": [2, 2, 1, 1], "lone": [0, 0, 0, 1]}
     frame = labelled_points(spark, [(x, 0, 0, 0) for x in (0, 1, 4, 6)], **labels)
     expected = [
         ("one", None, 1, False),
@@ -89,7 +91,7 @@ def test_member_silhouettes_match_all_pair_distances(spark, shop_dir, members, p
 def test_method_performance_matches_all_pair_distances(spark, shop_dir, members, points):
     found = {row.method: row for row in evaluation.method_performance(spark, shop_dir).collect()}
     labels = by_member(members)
-    true = {method: brute_force.silhouettes(points, labels[column].values).mean() for method, column in CLUSTERINGS.items()}
+    true = {method: brute_force.silhouettes(points, labels[column]).mean() for method, column in CLUSTERINGS.items()}
     assert {method: found[method].silhouette for method in true} == pytest.approx(true, abs=0.002)
     assert [method for method, row in found.items() if row.is_best] == [max(true, key=true.get)]
     assert (found["RFM"].silhouette, found["RFM"].clusters) == (None, 4)

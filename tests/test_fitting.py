@@ -117,7 +117,8 @@ def test_personas_follow_behaviour(spark, tmp_path):
         for item in range(items)
     ]
     catalogue = [(item, None, 5, f"aisle {item}") for item in range(30)]
-    folder = shop.write_tables(tmp_path, purchase_lines=[*lines, (None, "junk", None, None, shop.NOON)], products=catalogue)
+    lines.append((None, "junk", None, None, shop.NOON))
+    folder = shop.write_tables(tmp_path, purchase_lines=lines, products=catalogue)
     found = fitting.cluster_personas(spark, folder).orderBy("cluster").toPandas()
     assert list(found.persona) == ["Fading customers", "Bargain seekers", "Growth prospects", "Loyal high spenders"]
     assert list(found.members) == [8] * 4 and found.spend_share.sum() == pytest.approx(1)
@@ -146,7 +147,7 @@ def test_ward_is_exact_while_every_distinct_point_is_a_leaf(spark, shop_dir, poi
 def test_the_ward_tree_is_exact_above_leaves_that_group_points(spark):
     values = np.random.default_rng(1).lognormal(size=(400, 2)) @ [[1, 0, 1, 2], [0, 1, 1, -1]]
     space, points = PointSet.standardised(members_at(spark, values)), brute_force.standardise(values)
-    tree = fit_ward(space, leaves=100)
+    tree = fit_ward(space, max_leaves=100)
     leaf = by_member(tree.cut(1).assign(space.rows)).leaf_no.values - 1
     nodes = tree.linkage(spark).toPandas()
     leaves, merges = nodes[nodes.left_node.isna()], nodes.dropna()
@@ -171,7 +172,8 @@ def test_ward_clusters_come_in_two_numberings_and_are_saved(spark, shop_dir, poi
     found = by_member(fitting.ward_clusters(spark, shop_dir, output=tmp_path))
     assert list(found.cluster_hier) == list(found.cluster_agg + 1)
     saved = load_clustering(spark, tmp_path, "Agglomerative")
-    assert [saved.labels[leaf] for leaf in brute_force.distances(points, saved.centres).argmin(axis=1)] == list(found.cluster_agg)
+    leaves = brute_force.distances(points, saved.centres).argmin(axis=1)
+    assert [saved.labels[leaf] for leaf in leaves] == list(found.cluster_agg)
 
 
 def test_the_dendrogram_accounts_for_all_members_and_all_scatter(spark, shop_dir, points, tmp_path):
@@ -180,7 +182,8 @@ def test_the_dendrogram_accounts_for_all_members_and_all_scatter(spark, shop_dir
     assert list(nodes.members[:30]) == list(np.bincount(branch))
     assert list(nodes.groupby("parent_node").members.sum()) == list(nodes.members[30:])
     assert nodes.height.is_monotonic_increasing and not nodes.height[:30].any()
-    assert np.square(nodes.height).sum() / 2 == pytest.approx(np.square(points).sum() - brute_force.cost(points, branch))
+    between_branches = np.square(points).sum() - brute_force.cost(points, branch)
+    assert np.square(nodes.height).sum() / 2 == pytest.approx(between_branches)
 
 
 def test_the_projection_matches_a_singular_value_decomposition(spark, shop_dir, points, tmp_path):
@@ -198,7 +201,8 @@ def test_warm_kmeans_equals_plain_iterations_from_the_saved_centres(spark, shop_
     saved = load_clustering(spark, shop_dir, "KMeans")
     means, deviations = saved.scaler.means, saved.scaler.deviations
     labels, centres = brute_force.kmeans((features - means) / deviations, saved.centres, iterations)
-    assert found == pytest.approx(np.column_stack([range(4), np.bincount(labels, minlength=4), centres * deviations + means]))
+    sizes = np.bincount(labels, minlength=4)
+    assert found == pytest.approx(np.column_stack([range(4), sizes, centres * deviations + means]))
     assert load_clustering(spark, tmp_path, "KMeans").centres == pytest.approx(centres)
 
 

@@ -3,10 +3,12 @@
 import csv
 import io
 import math
+import re
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -33,6 +35,19 @@ def test_only_exact_real_days_are_dates(spark):
     assert apply(spark, parse_date("x"), valid | invalid) == valid | invalid
 
 
+def test_no_two_wrong_characters_pass_for_a_date(spark):
+    def by_the_book(text):
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) else None
+
+    texts = {
+        "".join(dict(zip(places, wrong, strict=True)).get(i, right) for i, right in enumerate("2010-11-21"))
+        for places in combinations(range(10), 2)
+        for wrong in product(["", "0", "9", "-", "+", " ", "T", "\n", "\x7f", "é", "11"], repeat=2)
+    }
+    assert apply(spark, parse_date("x"), texts) == {text: by_the_book(text) for text in texts}
+
+
 def test_dates_in_a_named_layout(spark):
     expected = {"21-07-2015": date(2015, 7, 21), "31-02-2015": None, "2015-07-21": None, "21-07-2015 x": None}
     assert apply(spark, parse_date("x", "dd-MM-yyyy"), expected) == expected

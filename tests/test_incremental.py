@@ -15,7 +15,10 @@ from tillmark.sources.running_table import RunningTable
 
 
 def counters(spark, path):
-    return RunningTable(spark, str(path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return RunningTable(spark, str(path), "id bigint, n bigint", add_up)
 
 
 def ones(spark, start, stop):
@@ -34,7 +37,8 @@ def test_small_increments_wait_and_large_ones_are_merged(spark, tmp_path):
     for version in (2, 3):
         table.upsert(version, ones(spark, 0, 20_000))
     assert not list(tmp_path.glob("increment-*")) and len(list(tmp_path.glob("table-*"))) == 2
-    assert rows_of(spark.read.parquet(str(max(tmp_path.glob("table-*")))).selectExpr("count(*)", "sum(n)")) == [(20_001, 60_002)]
+    newest = spark.read.parquet(str(max(tmp_path.glob("table-*"))))
+    assert rows_of(newest.selectExpr("count(*)", "sum(n)")) == [(20_001, 60_002)]
 
 
 def test_versions_of_earlier_runs_are_never_removed(spark, tmp_path):
@@ -60,7 +64,8 @@ def test_the_catalogue_may_gain_any_number_of_categories_between_loads(spark, tm
     lines = [(None, "junk", 1, 1, datetime(2023, 11, 1)), (9, None, None, 1, datetime(2023, 12, 31, 23, 59))]
     for month, products in enumerate((3, 70, 300, 310), start=1):
         arrival = datetime(2024, month, 1)
-        lines += [(member, f"2024-0{month}-01", i, 1, arrival) for member in (1, 1 + month) for i in range(0, products, member)]
+        for member in (1, 1 + month):
+            lines += [(member, f"2024-0{month}-01", i, 1, arrival) for i in range(0, products, member)]
         catalogue = [(i, None, Decimal(1), f"kind {999 - i}") for i in range(products)]
         folder = shop.write_tables(tmp_path / f"data{month}", purchase_lines=lines, products=catalogue)
         loads = incremental_feature_merge(spark, folder, output=tmp_path)

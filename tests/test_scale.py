@@ -27,7 +27,9 @@ def test_lines_are_scanned_once_pruned_and_shuffled_once_as_partial_sums(spark,
     assert not {"ObjectHashAggregate", "SortAggregate", "Expand", "SortMergeJoin"} & set(operators(totals))
 
 
-@pytest.mark.parametrize("job", [scores.rfm_scores, prediction.predict_kmeans, prediction.predict_gmm, prediction.gmm_membership])
+@pytest.mark.parametrize(
+    "job", [scores.rfm_scores, prediction.predict_kmeans, prediction.predict_gmm, prediction.gmm_membership]
+)
 def test_scoring_is_compiled_arithmetic_without_shuffle_or_python(spark, shop_dir, job):
     result = job(spark, shop_dir)
     assert set(operators(result)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate", "Union"}
@@ -35,6 +37,11 @@ def test_scoring_is_compiled_arithmetic_without_shuffle_or_python(spark, shop_di
     assert 0 < max(map(int, method_sizes)) < 8000
 
 
+def test_a_filter_on_predictions_does_not_copy_the_formula(spark, shop_dir):
+    placed = prediction.predict_gmm(spark, shop_dir)
+    assert plan_of(placed.where("probability > 0.9 AND cluster = 1")).count("pow(") == plan_of(placed).count("pow(") > 0
+
+
 def test_a_report_on_all_methods_is_one_pass_over_the_members(spark, shop_dir):
     steps = operators(reports.cluster_profiles(spark, shop_dir))
     assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1

@@ -17,7 +17,8 @@ from tillmark.frames import small_frame
 from tillmark.functions.rules import Thresholds
 from tillmark.models.rfm import RfmModel
 from tillmark.names import MEASURES
-from tillmark.operators.quartiles import exact_quartiles, with_group_codes
+from tillmark.operators.group_quartiles import with_group_codes
+from tillmark.operators.quartiles import exact_quartiles
 from tillmark.operators.scoring import RepeatedEdgesError, RepeatedEdgesWarning
 from tillmark.plans import scores, scores_sql, segments, segments_sql
 from tillmark.sources.tables import read_stored
@@ -87,7 +88,9 @@ def test_the_dashboard_warns_and_stays_empty(spark, tied_dir):
         assert segments.rule_dashboard(spark, tied_dir).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["tier_migration", "monthly_tier_backfill", "rfm_codes_by_cohort", "rfm_scores_by_category"])
+@pytest.mark.parametrize(
+    "name", ["tier_migration", "monthly_tier_backfill", "rfm_codes_by_cohort", "rfm_scores_by_category"]
+)
 @pytest.mark.parametrize("dates", [[], [None, "junk"], ["2024-01-01", "2024-01-01", "2024-09-01"]], ids=str)
 def test_jobs_that_tolerate_repeated_edges(spark, tmp_path, name, dates):
     lines = [(member, day, 1, 1, shop.NOON) for member, day in enumerate(dates)]
@@ -106,7 +109,8 @@ def test_the_dashboard_takes_thresholds_and_writes_its_counts(spark, shop_dir, t
 
 def test_the_sweep_lists_refused_settings_and_takes_any_number_of_valid_ones(spark, shop_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tillmark.operators.segments.SETTINGS_PER_PASS", 2)
-    assert_matches_sql(segments.threshold_sweep(spark, shop_dir, output=tmp_path), segments_sql.THRESHOLD_SWEEP, shop_dir)
+    sweep = segments.threshold_sweep(spark, shop_dir, output=tmp_path)
+    assert_matches_sql(sweep, segments_sql.THRESHOLD_SWEEP, shop_dir)
     refused = read_stored(spark, tmp_path, "refused_settings").select("setting_id", "reason")
     assert_same_rows(refused, [(6, "r_thresh is below 1"), (7, "f_thresh is missing, m_thresh is below 1")])
 
@@ -122,7 +126,8 @@ def test_estimated_edges_keep_their_rank_error_and_drive_the_scores(spark, shop_
     members = by_member(scores.approx_rfm_scores(spark, shop_dir, output=tmp_path, rank_error=rank_error))
     edges = rows_of(scores.approx_quartile_edges(spark, shop_dir, rank_error=rank_error))
     assert [row[:2] for row in edges] == [(measure, j) for measure in MEASURES for j in (1, 2, 3)]
-    written = {row.measure: (row.q1, row.q2, row.q3) for row in read_stored(spark, tmp_path, "estimated_edges").collect()}
+    stored = read_stored(spark, tmp_path, "estimated_edges").collect()
+    written = {row.measure: (row.q1, row.q2, row.q3) for row in stored}
     for measure, quartile, returned, count in edges:
         values = members[measure].astype(float)
         assert count == len(values)

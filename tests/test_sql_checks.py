@@ -1,5 +1,6 @@
 """Every job that has SQL gives the same rows as DuckDB, on the sample data and on the odd little shop."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -16,12 +17,25 @@ CHECKS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_dir, sample_dir):
+    """The selected comparisons, started side by side, because small jobs leave most cores idle."""
+
+    def compare(name, folder):
+        data_dir = {"shop": shop_dir, "sample": sample_dir}[folder]
+        assert_matches_sql(JOBS[name](spark, data_dir), CHECKS[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["folder"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 def test_no_check_has_lost_its_job():
     assert len(CHECKS) == 52
 
 
-@pytest.mark.parametrize("folder", ["shop_dir", "sample_dir"])
+@pytest.mark.parametrize("folder", ["shop", "sample"])
 @pytest.mark.parametrize("name", CHECKS)
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), CHECKS[name], data_dir)
+def test_job_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()

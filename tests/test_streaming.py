@@ -12,12 +12,13 @@ from tests import brute_force, shop
 from tests.support import assert_same_rows, rows_of
 from tests.uploads import FILES
 from tillmark.functions.rules import DEFAULT_THRESHOLDS, score_segment
+from tillmark.models.moving_centres import MAX_PULL
 from tillmark.models.store import load_clustering
 from tillmark.plans import features, prediction, scores
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import Inbox, read_stored, read_table
 from tillmark.streaming import jobs
-from tillmark.streaming.customers import MAX_PULL, adapt_centres
+from tillmark.streaming.customers import adapt_centres
 
 
 @pytest.fixture
@@ -44,7 +45,8 @@ def stop_and_resume(spark, shop_dir, tmp_path):
 
 def test_member_totals(spark, shop_dir, stop_and_resume):
     totals = stop_and_resume(jobs.stream_member_totals, "purchase_lines", shop.purchase_lines())
-    last_dates = features.enrich_lines(spark, shop_dir).groupBy("member_number").agg(F.max("purchase_date").alias("last_date"))
+    lines = features.enrich_lines(spark, shop_dir)
+    last_dates = lines.groupBy("member_number").agg(F.max("purchase_date").alias("last_date"))
     expected = features.customer_features(spark, shop_dir).join(last_dates, "member_number")
     assert_same_rows(totals, expected.select(totals.columns))
 
@@ -80,6 +82,10 @@ def test_every_new_customer_is_advised_once(spark, shop_dir, stop_and_resume):
     assert_same_rows(answers, [(row.prospect_id, row.cluster, advice.get(row.cluster)) for row in placed])
 
 
+def test_without_an_inbox_the_table_itself_is_the_stream(spark, shop_dir):
+    assert jobs.stream_predict_kmeans(spark, shop_dir).count() == len(shop.tables()["new_customers"])
+
+
 def test_every_upload_is_delivered_or_quarantined_once(spark, stop_and_resume, tmp_path):
     ledger = stop_and_resume(jobs.stream_upload_inbox, "upload_files", [*FILES, (16, *FILES[0][1:])])
     accepted = {1: (1, 0, 1, 1), 2: (1, 0, 0, 2), 3: (0, 0, 0, 0), 13: (1, 0, 1, 1), 16: (1, 0, 1, 1)}

@@ -33,7 +33,8 @@ def test_a_stopped_study_is_marked_and_a_rerun_leaves_one_consistent_set(spark,
     expected = scores.scored_members(spark, shop_dir).drop("tier")
     assert_same_rows(result.select(expected.columns), expected)
     assert_same_rows(Segmenter.load(spark, tmp_path).predict(result).select(result.columns), result)
-    assert [set(members[column]) for column in METHODS.values()] == [{0, 1, 2, 3}] * 3 + [{1, 2, 3, 4}] + [{0, 1, 2, 3}] * 2
+    for method, column in METHODS.items():
+        assert set(members[column]) == ({1, 2, 3, 4} if method == "Hierarchical" else {0, 1, 2, 3})
 
     for name in ("members", "assignments"):
         exported = read_export(tmp_path, name).sort_values("member_number")

@@ -128,7 +128,8 @@ def test_value_files_follow_the_given_thresholds(spark, upload_dir, tmp_path):
 
 def test_a_large_file_keeps_every_record_in_order(spark, tmp_path):
     rows = [[str(i), "3", "3", str(i % 5)] for i in range(30 * RECORDS_PER_CHUNK + 1)]
-    folder = shop.write_tables(tmp_path, upload_files=[(1, "scores", "big.csv", shop.NOON, as_csv(["Ref", *"RFM"], rows))])
+    upload = (1, "scores", "big.csv", shop.NOON, as_csv(["Ref", *"RFM"], rows))
+    folder = shop.write_tables(tmp_path, upload_files=[upload])
     scored = uploads.bulk_score_files(spark, folder, output=tmp_path / "out")
     assert scored.where("m = (row_no - 1) % 5").select("row_no").distinct().count() == len(rows)
     assert [record[:-1] for record in written_back(tmp_path / "out", 1)[1:]] == rows
@@ -151,7 +152,8 @@ def test_a_folder_of_files_can_stand_in_for_the_table(spark, tmp_path):
 
 
 def test_every_record_of_the_sample_uploads_is_delivered(spark, sample_dir):
-    jobs = (uploads.ingest_purchase_files, uploads.ingest_catalogue_files, uploads.bulk_score_files, uploads.bulk_value_files)
+    jobs = [uploads.ingest_purchase_files, uploads.ingest_catalogue_files]
+    jobs += [uploads.bulk_score_files, uploads.bulk_value_files]
     delivered = [row for job in jobs for row in rows_of(job(spark, sample_dir).groupBy("file_id").count())]
     accepted = uploads.validate_uploads(spark, sample_dir).where("status = 'ok' AND data_rows > 0")
     assert_same_rows(accepted.select("file_id", "data_rows"), delivered)

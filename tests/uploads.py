@@ -18,9 +18,14 @@ def workbook(rows: str, shared: str = "") -> bytes:
     """An xlsx file whose first tab holds `rows` but is stored as the second sheet."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
+    def sheet(content: str) -> str:
+        return f'<worksheet xmlns="{_MAIN}"><sheetData>{content}</sheetData></worksheet>'
+
     tabs = '<sheet name="Data" r:id="r1"/><sheet name="Old" r:id="r0"/>'
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
@@ -29,8 +34,8 @@ def workbook(rows: str, shared: str = "") -> bytes:
             ("worksheet", "sheet1.xml"), ("worksheet", "/xl/sheet2.xml"), ("sharedStrings", "strings.xml")
         ),
         "xl/strings.xml": f'<sst xmlns="{_MAIN}">{shared}</sst>',
-        "xl/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData><row>{text_cell("A1", "old")}</row></sheetData></worksheet>',
-        "xl/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>',
+        "xl/sheet1.xml": sheet(f"<row>{text_cell('A1', 'old')}</row>"),
+        "xl/sheet2.xml": sheet(rows),
     }
     with zipfile.ZipFile(data := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
         for name, xml in parts.items():
@@ -48,8 +53,9 @@ SCORE_WORKBOOK = workbook(
     "<si><t>R</t></si><si><r><t>crè</t></r><r><t>me_x000D_</t></r><rPh><t>guide</t></rPh></si>",
 )
 
+_SALES = b"items,Date,productId,Member_number\n 2 ,2024-02-29,7.0,9000000000\n1.5, 2024-01-01,,guest\n"
 _FILES = [
-    ("scores", "a.csv", '﻿M,Segment,R,F,R\r\n4,"gold, ""old""\nnote",3,3,1\r\n\r\n1,,2,1e0\r\nNaN\r\n'.encode()),
+    ("scores", "a.csv", '\ufeffM,Segment,R,F,R\r\n4,"gold, ""old""\nnote",3,3,1\r\n\r\n1,,2,1e0\r\nNaN\r\n'.encode()),
     ("scores", "b.xlsx", SCORE_WORKBOOK),
     ("scores", "header only.csv", b"R,F,M"),
     ("scores", "padded.csv", b"r, F,M\n1,2,3\n"),
@@ -62,7 +68,7 @@ _FILES = [
     ("scores", "misnamed.CSV", b"R,F,M\n1,2,3\n"),
     ("scores", "no header.xlsx", workbook('<row r="2"><c r="AB2"><v>1E3</v></c></row>')),
     ("raw_values", "c.csv", b'Note,Recency,Frequency,Monetary\n"two\r\nlines",45,10,3000\n" x ",300,1,-5\n,n/a,9,1\n'),
-    ("purchases", "d.csv", b"items,Date,productId,Member_number\n 2 ,2024-02-29,7.0,9000000000\n1.5, 2024-01-01,,guest\n"),
+    ("purchases", "d.csv", _SALES),
     ("products", "e.csv", 'price,Category,productId,productName\n2.665,Café ,1,"9"" tray, big"\nfree,,x\n'.encode()),
 ]
 FILES = [(file_id, slot, name, NOON, data) for file_id, (slot, name, data) in enumerate(_FILES, start=1)]

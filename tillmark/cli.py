@@ -64,7 +64,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             name, help=purpose.splitlines()[0], description=purpose, formatter_class=argparse.RawTextHelpFormatter
         )
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
+        command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
         for option in _options(job):
             _add_option(command, option)
     return parser

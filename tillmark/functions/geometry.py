@@ -1,22 +1,10 @@
-"""SQL text for small linear algebra against fixed model parameters.
+"""SQL text for linear algebra against fixed model parameters, which compiles to plain arithmetic."""
 
-A model's formula has hundreds of terms. As text it reaches Spark in one call and compiles to plain
-arithmetic inside whole-stage code generation.
-"""
-
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
-
-def number(value: float) -> str:
-    """A double literal that keeps every bit."""
-    return f"{float(value)!r}D"
-
-
-def array(items: Iterable[object]) -> str:
-    """An array of SQL expressions or whole numbers."""
-    return f"array({', '.join(map(str, items))})"
+from tillmark.functions.literals import number
 
 
 def offsets(point: Sequence[str], centre: Sequence[float]) -> list[str]:

@@ -36,7 +36,7 @@ def parse_whole(text: ColumnOrName, kind: str = "bigint") -> Column:
 def parse_price(text: ColumnOrName) -> Column:
     """A number's exact decimal value rounded half to even to cents; null if it is none or too large.
 
-    Spark's cast sees every digit but rounds half up. The two differ only on an exact tie, which has
+    Spark's cast sees every digit but takes ties up. The two differ only on an exact tie, which has
     three decimals and so keeps all of its significant digits in a cast to thousandths.
     """
     text = F.trim(text)

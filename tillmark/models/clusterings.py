@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.frames import require_columns
-from tillmark.functions.geometry import array, number, offsets, squared_length, squared_mahalanobis
+from tillmark.functions.geometry import offsets, squared_length, squared_mahalanobis
+from tillmark.functions.literals import array, number
 from tillmark.models.points import as_matrix, nearest
 from tillmark.models.scaler import Scaler
 from tillmark.names import FEATURES, POINT
@@ -58,13 +59,17 @@ class _FormulaModel(Clustering):
     def assign(self, points: DataFrame, coordinates: Sequence[str] = POINT) -> DataFrame:
         reach = " + ".join(f"abs({axis}) * {number(1 / _HORIZON)}" for axis in _AXES)
         best = "if(_pull IS NULL, NULL, int(array_position(_scores, _least)))"
+        results = {"cluster": self.label_at(best), **self._details()}
+        # Spark pushes a filter on the results down by copying the formula into every place that uses
+        # it, which makes thousands of terms. It pushes nothing past a column that depends on the task.
+        scores = f"if(spark_partition_id() >= 0, {array(self._scores())}, NULL)"
         return (
             points.withColumns(dict(zip(_AXES, map(F.expr, coordinates), strict=True)))
             .withColumn("_pull", F.expr(f"if({reach} < double('inf'), greatest(1D, {reach}), NULL)"))
             .withColumns({axis: F.expr(f"coalesce({axis} / _pull, 0D)") for axis in _AXES})
-            .withColumn("_scores", F.expr(array(self._scores())))
+            .withColumn("_scores", F.expr(scores))
             .withColumn("_least", F.expr("array_min(_scores)"))
-            .withColumns({name: F.expr(sql) for name, sql in {"cluster": self.label_at(best), **self._details()}.items()})
+            .withColumns({name: F.expr(sql) for name, sql in results.items()})
             .drop("_pull", "_scores", "_least", *_AXES)
         )
 
@@ -107,7 +112,10 @@ class MixtureModel(_FormulaModel):
     def log_densities(self, points: np.ndarray) -> np.ndarray:
         """The logarithm of weight × density, with a row per component and a column per scaled point."""
         return np.array(
-            [peak - np.square(whitening @ (points - centre).T).sum(axis=0) / 2 for centre, whitening, peak in self._components()]
+            [
+                peak - np.square(whitening @ (points - centre).T).sum(axis=0) / 2
+                for centre, whitening, peak in self._components()
+            ]
         )
 
     def choose(self, points: np.ndarray) -> np.ndarray:
@@ -169,15 +177,17 @@ def _positions(models: Sequence[Clustering], values: Sequence[str], scaled: bool
     return positions(*map(F.expr, values))
 
 
-def with_labels(rows: DataFrame, models: Mapping[str, Clustering], scaled: bool = False, positions: bool = False) -> DataFrame:
+def with_labels(
+    rows: DataFrame, models: Mapping[str, Clustering], scaled: bool = False, positions: bool = False
+) -> DataFrame:
     """Add one label column per model, under the name that `models` gives it.
 
     Rows that are already `scaled` for all the models are placed by their POINT columns, others by
     their features. With `positions`, `<name>_position` tells which centre or leaf gave the label.
     """
-    require_columns(rows, POINT if scaled else FEATURES, "customers")
     if not models:
         return rows
+    require_columns(rows, POINT if scaled else FEATURES, "customers")
     values = POINT if scaled else [f"double({feature})" for feature in FEATURES]
     added = {name: model.label_at(f"_positions[{index}]") for index, (name, model) in enumerate(models.items())}
     if positions:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.frames import require_columns
-from tillmark.functions.geometry import number
+from tillmark.functions.literals import number
 from tillmark.names import FEATURES, POINT
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.frames import small_frame
+from tillmark.frames import MissingColumnsError, small_frame
 from tillmark.models import store
 from tillmark.models.clusterings import Clustering, with_labels
 from tillmark.models.kmeans import fit_kmeans, fit_single_runs
@@ -13,7 +13,7 @@ from tillmark.models.mixture import fit_mixture
 from tillmark.models.points import PointSet
 from tillmark.models.rfm import RfmModel
 from tillmark.models.ward import fit_ward
-from tillmark.names import DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES, METHODS, method_named
+from tillmark.names import DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES, MEASURES, METHODS, method_named
 from tillmark.session import run_together
 from tillmark.sources.storage import Output
 
@@ -81,8 +81,9 @@ class Segmenter:
     def predict_one(self, spark: SparkSession, features: Mapping[str, float], method: str = "KMeans") -> int | None:
         """The label of a single customer, given as a mapping from feature name to value."""
         method = method_named(method)
-        given = {name: None if features[name] is None else float(features[name]) for name in FEATURES if name in features}
-        if not given:
-            raise ValueError(f"a customer is described by {', '.join(FEATURES)}")
-        record = small_frame(spark, [list(given.values())], ", ".join(f"{name} double" for name in given))
+        needed = MEASURES if method == "RFM" else FEATURES
+        if missing := [name for name in needed if name not in features]:
+            raise MissingColumnsError(f"the customer lacks {', '.join(missing)}")
+        values = [None if features[name] is None else float(features[name]) for name in needed]
+        record = small_frame(spark, [values], ", ".join(f"{name} double" for name in needed))
         return self.predict(record, [method]).first()[METHODS[method]]

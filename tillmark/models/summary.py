@@ -6,7 +6,7 @@ spirit of BIRCH (Zhang, Ramakrishnan and Livny, 1996).
 """
 
 import heapq
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,27 +33,35 @@ class Summary:
     means: np.ndarray
     variances: np.ndarray
 
+    @property
+    def scatter(self) -> float:
+        """The sum of squared distances from the points to the means of their groups."""
+        return float(self.sizes @ self.variances)
+
     def total(self, statistic: Statistic) -> np.ndarray:
         """A statistic with every point moved to the mean of its group."""
         return statistic(self.means, self.sizes)
 
     def condensed(self, limit: int) -> "Summary":
-        """The same points in at most `limit` groups, found by halving the most scattered group each time."""
-        if len(self.sizes) <= limit:
-            return self
+        """The same points in at most `limit` groups."""
+        return self if len(self.sizes) <= limit else next(self.condensations([limit]))
+
+    def condensations(self, limits: Iterable[int]) -> Iterator["Summary"]:
+        """The same points in rising numbers of groups, found by halving the most scattered group each time."""
         heap = [self._entry(np.arange(len(self.sizes)))]
-        while len(heap) < limit:
-            _, _, cells, mean = heap[0]
-            offsets = self.means[cells] - mean
-            longest_axis = np.linalg.eigh((offsets.T * self.sizes[cells]) @ offsets).eigenvectors[:, -1]
-            beyond = offsets @ longest_axis > 0
-            if beyond.all() or not beyond.any():
-                break
-            heapq.heapreplace(heap, self._entry(cells[beyond]))
-            heapq.heappush(heap, self._entry(cells[~beyond]))
-        sizes = np.array([self.sizes[cells].sum() for _, _, cells, _ in heap])
-        scatter = np.array([self.sizes[cells] @ self.variances[cells] - rank for rank, _, cells, _ in heap])
-        return Summary(sizes, np.array([mean for *_, mean in heap]), scatter / sizes)
+        for limit in limits:
+            while len(heap) < limit:
+                _, _, cells, mean = heap[0]
+                offsets = self.means[cells] - mean
+                longest_axis = np.linalg.eigh((offsets.T * self.sizes[cells]) @ offsets).eigenvectors[:, -1]
+                beyond = offsets @ longest_axis > 0
+                if beyond.all() or not beyond.any():
+                    break
+                heapq.heapreplace(heap, self._entry(cells[beyond]))
+                heapq.heappush(heap, self._entry(cells[~beyond]))
+            sizes = np.array([self.sizes[cells].sum() for _, _, cells, _ in heap])
+            scatter = np.array([self.sizes[cells] @ self.variances[cells] - rank for rank, _, cells, _ in heap])
+            yield Summary(sizes, np.array([mean for *_, mean in heap]), scatter / sizes)
 
     def _entry(self, cells: np.ndarray) -> tuple[float, int, np.ndarray, np.ndarray]:
         """A heap entry, ranked by the negated scatter between the cells and then by the first of them."""

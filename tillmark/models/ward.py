@@ -1,8 +1,8 @@
 """Bottom-up clustering by Ward's criterion (Ward, 1963), without distances between members.
 
-Spark divides all members among at most LEAVES leaves and measures each leaf's exact size and mean.
-Ward's criterion depends on nothing else, so the tree above the leaves is exact; with no more distinct
-points than leaves, the whole tree is.
+Spark divides all members among a few hundred leaves and measures each leaf's exact size and mean.
+Ward's criterion depends on nothing else, so the tree above the leaves is exact; with at most MAX_LEAVES
+distinct points, the whole tree is.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,14 @@ from tillmark.models.clusterings import LeafModel, with_labels
 from tillmark.models.kmeans import lloyd
 from tillmark.models.points import PointSet, by_rising_spend, squared_distances
 from tillmark.models.scaler import Scaler
+from tillmark.models.summary import Summary
 from tillmark.names import MEMBER, POINT
 from tillmark.operators.labels import stack_labels
 
-LEAVES = 1024
+MAX_LEAVES = 1024
+
+# The share of the total sum of squares that may stay inside the leaves before more of them are used.
+_LEAF_SCATTER = 0.05
 
 
 @dataclass(frozen=True)
@@ -84,11 +88,30 @@ class WardTree:
         return small_frame(spark, rows, "node int, parent_node int, members bigint, height double")
 
 
-def fit_ward(points: PointSet, leaves: int = LEAVES) -> WardTree:
-    """Build the tree over all members in one pass beyond the grid summary."""
-    [run] = lloyd(points, [points.summary.condensed(leaves).means], max_iterations=1)
-    in_use = run.sizes > 0
-    return WardTree(points.scaler, run.centres[in_use], merge_leaves(run.sizes[in_use], run.means[in_use]))
+def fit_ward(points: PointSet, max_leaves: int = MAX_LEAVES) -> WardTree:
+    """Build the tree over all members in one pass beyond the grid summary.
+
+    Ward's merges are greedy, so slightly different leaves can change the cost of the top cuts by a
+    fifth. The pass therefore measures a few sets of leaves, and the tree with the best top is kept.
+    """
+    candidates = []
+    for run in lloyd(points, _anchor_sets(points.summary, max_leaves), max_iterations=1):
+        in_use = run.sizes > 0
+        nodes = merge_leaves(run.sizes[in_use], run.means[in_use])
+        costs = run.cost + np.cumsum([node.height**2 / 2 for node in nodes])
+        candidates.append((costs[-8:-1].prod(), WardTree(points.scaler, run.centres[in_use], nodes)))
+    return min(candidates, key=lambda candidate: candidate[0])[1]
+
+
+def _anchor_sets(summary: Summary, max_leaves: int) -> list[np.ndarray]:
+    if len(summary.sizes) <= max_leaves:
+        return [summary.means]
+    allowed = _LEAF_SCATTER * summary.condensed(1).scatter
+    for most in (max_leaves * 3 // 8, max_leaves):
+        groupings = list(summary.condensations(most * eighths // 8 for eighths in (5, 6, 7, 8)))
+        if groupings[0].scatter <= allowed:
+            break
+    return [grouping.means for grouping in groupings]
 
 
 def merge_leaves(sizes: np.ndarray, means: np.ndarray) -> list[Node]:

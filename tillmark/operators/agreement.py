@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.geometry import array
+from tillmark.functions.literals import array
 from tillmark.names import METHODS, short_name
 from tillmark.operators.labels import Labelings
 
@@ -73,6 +73,14 @@ def pair_agreement(labelled: DataFrame, labelings: Labelings) -> DataFrame:
     )
 
 
+def with_each_side(pairs: DataFrame, methods: DataFrame, figure: str) -> DataFrame:
+    """Add a `figure` from a table with one row per `method`, as `<figure>_a` and `<figure>_b`."""
+    for side in "ab":
+        own = methods.selectExpr(f"method AS method_{side}", f"{figure} AS {figure}_{side}")
+        pairs = pairs.join(F.broadcast(own), f"method_{side}")
+    return pairs
+
+
 def ari_grid(agreement: DataFrame, names: Sequence[str]) -> DataFrame:
     """The adjusted Rand indices as a matrix that is not mirrored and has no diagonal."""
     grid = agreement.groupBy("method_a").pivot("method_b", list(names[1:])).max("ari")

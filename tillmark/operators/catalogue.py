@@ -15,6 +15,7 @@ from tillmark.operators.lines import with_dates
 MAX_CATEGORY_BITS = 256
 
 _WORD_BITS = 64
+_ROWS_FOR_ONE_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,9 @@ class FoldedCatalogue:
         require_columns(catalogue, ("product_id", "price", "category"), "catalogue")
         counts = catalogue.groupBy("category").count().take(MAX_CATEGORY_BITS + 2)
         categories = (known or CategoryBits()).including(name for name, _ in counts)
+        listed = None if categories.has_others else sum(products for _, products in counts)
+        if listed is not None and listed <= _ROWS_FOR_ONE_TASK:
+            catalogue = catalogue.coalesce(1)
         rows = (
             categories.encode(catalogue)
             .groupBy("product_id", *(["other_category"] if categories.has_others else []))
@@ -71,8 +75,7 @@ class FoldedCatalogue:
                 *(F.expr(f"bit_or({word}) AS {word}") for word in categories.words),
             )
         )
-        size = None if categories.has_others else row_bytes(rows) * sum(products for _, products in counts)
-        return cls(rows, categories, size)
+        return cls(rows, categories, None if listed is None else listed * row_bytes(rows))
 
     def totals(self, lines: DataFrame, by: Sequence[Column], more: Sequence[Column]) -> DataFrame:
         """Per member, null included, and group: `last_date`, `frequency`, `monetary` and `more` aggregates."""

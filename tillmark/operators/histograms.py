@@ -6,7 +6,6 @@ from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillmark.frames import small_frame
 from tillmark.operators.labels import stack_labels

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded
 from tillmark.functions.dates import CALENDAR_MONTHS, year_month
-from tillmark.functions.geometry import array
+from tillmark.functions.literals import array
 from tillmark.functions.money import spend
 from tillmark.names import MEASURES, MEMBER
 from tillmark.operators.features import member_features
@@ -51,7 +51,8 @@ def monthly_tiers(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     Each month has its own exact quartiles, and later purchases never change it.
     """
     standings = _standings(lines, catalogue)
-    months = sorted(row.month for row in collect_bounded(standings.select("month").distinct(), CALENDAR_MONTHS, "months"))
+    with_sales = collect_bounded(standings.select("month").distinct(), CALENDAR_MONTHS, "months")
+    months = sorted(row.month for row in with_sales)
     calendar = f"cast({array(months)} AS array<int>)"
     start = f"array_position({calendar}, month)"
     stop = f"coalesce(array_position({calendar}, next_month), {len(months) + 1})"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded
 from tillmark.functions.dates import CALENDAR_MONTHS
-from tillmark.functions.geometry import array
+from tillmark.functions.literals import array
 from tillmark.functions.money import MONEY
 from tillmark.names import FEATURES, MEMBER
 from tillmark.operators.catalogue import CategoryBits, FoldedCatalogue
@@ -74,9 +74,10 @@ class MemberTotals:
 
     def _gather(self, words: list[str], others: str) -> list[Column]:
         """Aggregate categories. Names are collected only beyond the bits, and the catalogue bounds them."""
+        names = others if self._categories.has_others else "cast(array() AS array<string>)"
         return [
             F.expr(f"{array(f'coalesce(bit_or({word}), 0L)' for word in words)} AS category_bits"),
-            F.expr(f"cast({others if self._categories.has_others else 'array()'} AS array<string>) AS other_categories"),
+            F.expr(f"{names} AS other_categories"),
         ]
 
     def _stored_words(self) -> list[str]:

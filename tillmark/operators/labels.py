@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded
 from tillmark.functions.dates import year_month
+from tillmark.functions.literals import number
 from tillmark.functions.money import spend
 from tillmark.functions.numbers import percent
 from tillmark.names import MEMBER, METHODS, short_name
@@ -57,13 +58,12 @@ def with_tier_shares(scored: DataFrame) -> DataFrame:
 
 def assignment_table(labelled: DataFrame) -> DataFrame:
     """Every member's six labels, RFM score and tier, and the percent of members sharing each label."""
-    shares = cluster_totals(labelled, METHODS).select("method", "cluster", percent("members", "population").alias("percent"))
+    clusters = cluster_totals(labelled, METHODS).select("method", "cluster", percent("members", "population"))
     entries = {method: [] for method in METHODS}
-    for method, cluster, share in sorted(collect_bounded(shares.dropna(), MAX_CLUSTERS, "clusters")):
-        entries[method].append(f"WHEN {cluster} THEN {share}D")
+    for method, cluster, share in collect_bounded(clusters.where("cluster IS NOT NULL"), MAX_CLUSTERS, "clusters"):
+        entries[method].append(f"{cluster}, {number(share)}")
     percents = [
-        f"double(CASE {column} {' '.join(entries[method])} WHEN NULL THEN NULL END)"
-        f" AS {short_name(method).lower()}_percent"
+        f"cast(map({', '.join(entries[method])}) AS map<int, double>)[{column}] AS {short_name(method).lower()}_percent"
         for method, column in METHODS.items()
     ]
     return labelled.selectExpr(MEMBER, *METHODS.values(), "rfm_score", "tier", *percents)

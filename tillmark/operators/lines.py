@@ -32,7 +32,8 @@ def price_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def with_amounts(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the catalogue's columns and the exact `amount`. Unknown products keep their line, with nulls."""
-    return lookup_join(lines, catalogue, "product_id").withColumn("amount", F.expr(f"cast(item_count * price AS {MONEY})"))
+    amount = F.expr(f"cast(item_count * price AS {MONEY})")
+    return lookup_join(lines, catalogue, "product_id").withColumn("amount", amount)
 
 
 def enrich(lines: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_FLOOR, Context, Decimal, localcontext
-from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from tillmark.operators.joins import lookup_join, stored_lookup
-
 # Relative width of a first-pass bucket, and the parts into which each later pass cuts a bucket.
 _BUCKET_WIDTH = 1 / 256
 _PARTS = 2048
@@ -60,8 +57,8 @@ def _comparable(edge: Decimal, kind: DataType) -> str:
     return f"{float(edge)!r}D"
 
 
-def _bucket(column: str) -> str:
-    """A bucket number that never falls as the value rises; null unless the value is finite.
+def bucket_of(column: str) -> str:
+    """SQL for a bucket number that never falls as the value rises; null unless the value is finite.
 
     A few thousand buckets cover all likely values, and 370,000 cover every double there is.
     """
@@ -135,7 +132,7 @@ def _search(values: DataFrame) -> dict[str, Quartiles]:
     kind = values.dtypes[0][1]
     rankings = {
         name: _Ranking(buckets)
-        for name, buckets in _count_buckets(values, {name: _bucket(name) for name in values.columns}).items()
+        for name, buckets in _count_buckets(values, {name: bucket_of(name) for name in values.columns}).items()
     }
     while unsettled := {name: ranking.unsettled() for name, ranking in rankings.items() if ranking.unsettled()}:
         finer = {name: _part_of(name, kind, buckets) for name, buckets in unsettled.items()}
@@ -154,18 +151,18 @@ def _part_of(column: str, kind: str, buckets: Sequence[_Bucket]) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _count_buckets(values: DataFrame, bucket_of: Mapping[str, str]) -> dict[str, list[_Bucket]]:
-    entries = ", ".join(f"{index}, {bucket}, `{name}`" for index, (name, bucket) in enumerate(bucket_of.items()))
+def _count_buckets(values: DataFrame, buckets: Mapping[str, str]) -> dict[str, list[_Bucket]]:
+    entries = ", ".join(f"{index}, {bucket}, `{name}`" for index, (name, bucket) in enumerate(buckets.items()))
     histograms = (
-        values.selectExpr(f"stack({len(bucket_of)}, {entries}) AS (measure, bucket, value)")
+        values.selectExpr(f"stack({len(buckets)}, {entries}) AS (measure, bucket, value)")
         .where("bucket IS NOT NULL")
         .groupBy("measure", "bucket")
         .agg(*map(F.expr, ("min(value)", "max(value)", "count(*)")))
     )
-    found = [[] for _ in bucket_of]
+    found = [[] for _ in buckets]
     for index, _, low, high, count in histograms.collect():
         found[index].append(_Bucket(Decimal(str(low)), Decimal(str(high)), count))
-    return dict(zip(bucket_of, found, strict=True))
+    return dict(zip(buckets, found, strict=True))
 
 
 def estimated_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float) -> dict[str, Quartiles]:
@@ -175,64 +172,3 @@ def estimated_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: flo
         name: Quartiles(tuple(Decimal(repr(edge)) for edge in edges))
         for name, edges in zip(columns, estimates, strict=True)
     }
-
-
-def with_group_codes(rows: DataFrame, group: str, codes: Mapping[str, str], flag: str = "all_distinct") -> DataFrame:
-    """Add the quartile code of each measure within the row's group, as the column that `codes` names.
-
-    `flag` tells whether all these measures have five distinct edges in the group. The group column
-    must not be null; measures are whole numbers or amounts of money. There may be any number of
-    groups of any size: no window sees more than one group's buckets or one bucket's distinct values.
-
-    No value of a group lies strictly between the two neighbours of an edge, so comparing with the
-    lower neighbour gives the same code as comparing with the interpolated edge.
-    """
-    types = dict(rows.dtypes)
-    neighbours = _edge_neighbours(rows, group, list(codes))
-    bounds, spans, coded = [], [], {}
-    for index, (measure, code) in enumerate(codes.items()):
-        below = [f"max(if(measure = {index} AND {_holds(j, 0)}, value, NULL))" for j in range(4)]
-        above = [f"max(if(measure = {index} AND {_holds(j, 3)}, value, NULL))" for j in range(1, 5)]
-        bounds += [f"cast({below[j]} AS {types[measure]}) AS _edge_{index}_{j}" for j in (1, 2, 3)]
-        spans += [f"{low} < {high}" for low, high in zip(below, above, strict=True)]
-        coded[code] = F.expr(" + ".join(f"int(`{measure}` > _edge_{index}_{j})" for j in (1, 2, 3)))
-    coded[flag] = F.expr("coalesce(_distinct, false)")
-    bounds.append(f"{' AND '.join(spans)} AS _distinct")
-    edges, size = stored_lookup(neighbours.groupBy(group).agg(*map(F.expr, bounds)))
-    return lookup_join(rows, edges, group, size=size).withColumns(coded).select(*rows.columns, *coded)
-
-
-def _holds(edge: int, round_up: int) -> str:
-    """Whether the ranks from `start` on include the one just below (0) or just above (3) an edge."""
-    rank = f"((total - 1) * {edge} + {round_up}) div 4"
-    return f"({rank} >= start AND {rank} < start + rows)"
-
-
-def _edge_neighbours(rows: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
-    """The at most eight values per group and measure that lie next to an edge, with their ranks."""
-    entries = ", ".join(f"{index}, {_bucket(name)}" for index, name in enumerate(measures))
-    values = rows.select(group, *measures).selectExpr("*", f"stack({len(measures)}, {entries}) AS (measure, bucket)")
-    values = values.where("bucket IS NOT NULL")
-    bucket = [group, "measure", "bucket"]
-    is_wanted = " OR ".join(_holds(edge, round_up) for edge in range(5) for round_up in (0, 3))
-
-    wanted, size = stored_lookup(
-        values.groupBy(bucket)
-        .agg(F.expr("count(*) AS rows"))
-        .selectExpr(
-            "*",
-            f"sum(rows) OVER (PARTITION BY `{group}`, measure) AS total",
-            f"sum(rows) OVER (PARTITION BY `{group}`, measure ORDER BY bucket) - rows AS start",
-        )
-        .where(is_wanted)
-        .drop("rows")
-    )
-    value = " ".join(f"WHEN {index} THEN `{name}`" for index, name in enumerate(measures))
-    earlier = f"sum(rows) OVER (PARTITION BY `{group}`, measure, bucket ORDER BY value) - rows"
-    return (
-        lookup_join(values, wanted, bucket, "inner", size)
-        .groupBy(*bucket, "total", "start", F.expr(f"CASE measure {value} END AS value"))
-        .agg(F.expr("count(*) AS rows"))
-        .withColumn("start", F.expr(f"start + {earlier}"))
-        .where(is_wanted)
-    )

@@ -32,8 +32,9 @@ def typed_lines(records: DataFrame) -> DataFrame:
 
 def typed_products(records: DataFrame) -> DataFrame:
     """Catalogue rows from their records, with names and categories exactly as they were written."""
-    texts = records.select("file_id", "row_no", *(field(name).alias(column) for name, column in CATALOGUE_HEADERS.items()))
-    return texts.withColumns({"product_id": parse_whole("product_id"), "price": parse_price("price")})
+    texts = (field(header).alias(column) for header, column in CATALOGUE_HEADERS.items())
+    numbers = {"product_id": parse_whole("product_id"), "price": parse_price("price")}
+    return records.select("file_id", "row_no", *texts).withColumns(numbers)
 
 
 def _numbers(slot: str, columns: tuple[str, ...]) -> dict[str, Column]:

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tillmark.frames import small_frame
 from tillmark.functions.dates import year_month
-from tillmark.functions.geometry import number
+from tillmark.functions.literals import number
 from tillmark.functions.money import spend
 from tillmark.functions.rules import Thresholds, score_segment, tier
 from tillmark.names import CODES, MEASURES, MEMBER, SCORES
 from tillmark.operators.features import member_features, rfm_snapshot
+from tillmark.operators.group_quartiles import with_group_codes
 from tillmark.operators.joins import lookup_join, stored_lookup
 from tillmark.operators.lines import price_lines
-from tillmark.operators.quartiles import Quartiles, exact_quartiles, with_group_codes
+from tillmark.operators.quartiles import Quartiles, exact_quartiles
 from tillmark.sources.storage import materialize
 
 CODE_COLUMNS = (*CODES, "code_total", "cluster_rfm")

@@ -7,7 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.geometry import array, number
+from tillmark.functions.literals import array, number
 from tillmark.functions.money import MONEY
 from tillmark.functions.numbers import without_nan
 from tillmark.functions.rules import THRESHOLD_MULTIPLES, threshold_segment

@@ -1,19 +1,13 @@
-"""Jobs that judge clusterings: how tight they are, how far they agree and how stable they are."""
-
-from collections.abc import Mapping
+"""Jobs that assess clusterings: how tight they are, how far they agree and how stable they are."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.frames import small_frame
-from tillmark.models.clusterings import CentreModel, with_labels
-from tillmark.models.kmeans import fit_single_runs, fit_sweep
 from tillmark.models.points import PointSet
+from tillmark.models.selection import compare_counts, compare_seeds
 from tillmark.models.store import load_clustering
 from tillmark.names import CLUSTERINGS, DEFAULT_CLUSTERS, DEFAULT_SEED, MEMBER, METHODS, POINT
 from tillmark.operators import silhouette
 from tillmark.operators.agreement import ari_grid, by_short_name, pair_agreement
-from tillmark.operators.labels import stack_labels
 from tillmark.plans.features import customer_features
 from tillmark.plans.prediction import labelled_members
 from tillmark.sources.storage import Output, materialize
@@ -51,18 +45,6 @@ def ari_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ari_grid(method_agreement(spark, data_dir), list(by_short_name(CLUSTERINGS)))
 
 
-def _label_and_write(
-    points: PointSet, models: Mapping[int, CentreModel], key: str, results: Output
-) -> tuple[DataFrame, dict[str, str]]:
-    """Label the points with each model, write the labels as one row per member and `key`, and name them."""
-    labelings = {str(value): f"{key}_{value}" for value in models}
-    labelled = with_labels(points.rows, dict(zip(labelings.values(), models.values(), strict=True)), scaled=True)
-    labelled = materialize(labelled.select(MEMBER, *POINT, *labelings.values()))
-    labels = stack_labels(labelled, labelings, [MEMBER], key)
-    results.table("member_labels", labels.withColumn(key, F.col(key).cast("int")))
-    return labelled, labelings
-
-
 def kmeans_k_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -77,16 +59,9 @@ def kmeans_k_sweep(
     Every member's label for each k is written to `member_labels`.
     """
     points = PointSet.standardised(customer_features(spark, data_dir))
-    runs = fit_sweep(points, range(fewest, most + 1), seed)
-    models = {k: run.model(points.scaler) for k, run in runs.items()}
-    labelled, labelings = _label_and_write(points, models, "k", Output(spark, output, "k-sweep"))
-    fits = small_frame(
-        spark,
-        [(k, int(run.sizes.sum()), run.cost, int(run.sizes[run.sizes > 0].min())) for k, run in runs.items()],
-        "k int, members bigint, cost double, smallest_cluster bigint",
-    )
-    ranked = silhouette.rank_methods(labelled, labelings).withColumn("k", F.col("method").cast("int"))
-    return ranked.join(F.broadcast(fits), "k").select("k", "members", "cost", "silhouette", "smallest_cluster", "is_best")
+    comparison = compare_counts(points, range(fewest, most + 1), seed)
+    Output(spark, output, "k-sweep").table("member_labels", comparison.labels)
+    return comparison.report
 
 
 def kmeans_seed_stability(
@@ -103,16 +78,6 @@ def kmeans_seed_stability(
     Every member's label for each seed is written to `member_labels`.
     """
     points = PointSet.standardised(customer_features(spark, data_dir), sample=True)
-    seeds = range(seed, seed + runs)
-    models = dict(zip(seeds, fit_single_runs(points, clusters, seeds), strict=True))
-    labelled, labelings = _label_and_write(points, models, "seed", Output(spark, output, "seed-stability"))
-    costs = F.create_map(*(F.lit(value) for row in silhouette.partition_costs(labelled, labelings).take(runs) for value in row))
-    return pair_agreement(labelled, labelings).select(
-        F.col("method_a").cast("int").alias("seed_a"),
-        F.col("method_b").cast("int").alias("seed_b"),
-        "members",
-        "ari",
-        "nmi",
-        costs[F.col("method_a")].alias("cost_a"),
-        costs[F.col("method_b")].alias("cost_b"),
-    )
+    comparison = compare_seeds(points, clusters, range(seed, seed + runs))
+    Output(spark, output, "seed-stability").table("member_labels", comparison.labels)
+    return comparison.report

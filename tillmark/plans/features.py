@@ -102,7 +102,7 @@ def feature_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) ->
 
 
 def scale_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise the features by their population deviation: the space in which clusterings are judged."""
+    """Standardise the features by their population deviation: the space in which methods are compared."""
     return PointSet.standardised(customer_features(spark, data_dir)).rows.select(MEMBER, *POINT)
 
 

@@ -1,5 +1,7 @@
 """The results of the feature jobs in DuckDB's SQL, and the building blocks that the other checks share."""
 
+from tillmark import names
+
 FEATURE_COLUMNS = "member_number, recency, frequency, monetary, category_diversity"
 
 VALID_DAY = """
@@ -46,12 +48,11 @@ measure_values AS (
 
 def points_by(deviation: str) -> str:
     """The table expression `points`: the features standardised with the given deviation function."""
-    axes = {"recency": "recency_z", "frequency": "frequency_z", "monetary": "monetary_z", "category_diversity": "diversity_z"}
     scaled = ", ".join(
         f"""CASE WHEN min({name}) OVER () < max({name}) OVER ()
                  THEN ({name}::DOUBLE - avg({name}::DOUBLE) OVER ()) / {deviation}({name}::DOUBLE) OVER ()
                  ELSE 0 END AS {axis}"""
-        for name, axis in axes.items()
+        for name, axis in zip(names.FEATURES, names.POINT, strict=True)
     )
     return f"points AS (SELECT member_number, {scaled} FROM features)"
 

@@ -35,7 +35,8 @@ def placing(table: str, key: str) -> str:
         FROM saved_models
     ),
     pairs AS (
-        SELECT {key}, method, place, cluster_label, weight, covariance, CASE WHEN {usable} THEN [{offsets}] END AS offsets,
+        SELECT {key}, method, place, cluster_label, weight, covariance,
+               CASE WHEN {usable} THEN [{offsets}] END AS offsets,
                sqrt({" + ".join(f"offsets[{i}] ** 2" for i in range(1, 5))}) AS distance
         FROM {table}, model_parts
     ),
@@ -70,7 +71,9 @@ labels AS (
 ),
 labelled AS (SELECT * FROM labels JOIN scored USING (member_number))
 """
-LABEL_COLUMNS = ", ".join(f"max(cluster) FILTER (method = '{method}') AS {column}" for method, column in METHODS.items())
+LABEL_COLUMNS = ", ".join(
+    f"max(cluster) FILTER (method = '{method}') AS {column}" for method, column in METHODS.items()
+)
 
 PREDICT_KMEANS = f"""
 WITH {PLACED_CUSTOMERS}

@@ -15,7 +15,8 @@ def _half_even(numerator: str, denominator: str) -> str:
 _GROUPS = f"""
 {LABELLED},
 memberships AS (
-    SELECT method, cluster, 'Cluster ' || cluster AS label, recency, frequency, monetary, category_diversity FROM labelled
+    SELECT method, cluster, 'Cluster ' || cluster AS label, recency, frequency, monetary, category_diversity
+    FROM labelled
     UNION ALL SELECT 'Tiers', NULL, tier, recency, frequency, monetary, category_diversity FROM scored
 ),
 groups AS (
@@ -45,7 +46,8 @@ USING (position) GROUP BY 1
 
 CLUSTER_PROFILES = f"""
 WITH {_GROUPS}
-SELECT method, cluster, members, recency_mean, frequency_mean, monetary_mean, percent FROM clusters WHERE method != 'RFM'
+SELECT method, cluster, members, recency_mean, frequency_mean, monetary_mean, percent
+FROM clusters WHERE method != 'RFM'
 """
 
 STACKED_PROFILES = f"""
@@ -63,7 +65,8 @@ FROM labelled JOIN clusters USING (method, cluster) GROUP BY member_number, rfm_
 
 PROFILE_BUBBLES = f"""
 WITH {_GROUPS}
-SELECT method AS chart, label, recency_mean AS x, monetary_mean AS y, if(method = 'Tiers', 1, 3) * frequency_mean AS size
+SELECT method AS chart, label, recency_mean AS x, monetary_mean AS y,
+       if(method = 'Tiers', 1, 3) * frequency_mean AS size
 FROM groups WHERE method != 'RFM'
 """
 
@@ -83,7 +86,8 @@ FROM groups WHERE method != 'RFM'
 
 CLUSTER_TIER_OVERLAP = f"""
 WITH {LABELLED}
-SELECT method, cluster, tier, count(*) AS members, count(*) / sum(count(*)) OVER (PARTITION BY method, cluster) AS share,
+SELECT method, cluster, tier, count(*) AS members,
+       count(*) / sum(count(*)) OVER (PARTITION BY method, cluster) AS share,
        row_number() OVER (
            PARTITION BY method, cluster
            ORDER BY count(*) DESC, list_position(['VIP', 'Loyal Customers', 'Ordinary Buyers', 'Lost Customers'], tier)

@@ -19,7 +19,10 @@ def _edges_of(values: str) -> str:
         + sorted[((len(sorted) - 1) * j + 3) // 4 + 1] * (((len(sorted) - 1) * j % 4)::INT * 0.25)"""
     return f"""(
         SELECT part, measure, [{edge} FOR j IN range(5)] AS edges, len(list_distinct(edges)) = 5 AS all_distinct
-        FROM (SELECT part, measure, list(value ORDER BY value) AS sorted FROM {values} WHERE value IS NOT NULL GROUP BY ALL)
+        FROM (
+            SELECT part, measure, list(value ORDER BY value) AS sorted
+            FROM {values} WHERE value IS NOT NULL GROUP BY ALL
+        )
     )"""
 
 
@@ -37,7 +40,8 @@ SCORING = f"""
 {MEASURE_VALUES},
 edges AS {_edges_of("measure_values")},
 part_edges AS (
-    SELECT part, max(edges) FILTER (measure = 'recency') AS r_edges, max(edges) FILTER (measure = 'frequency') AS f_edges,
+    SELECT part, max(edges) FILTER (measure = 'recency') AS r_edges,
+           max(edges) FILTER (measure = 'frequency') AS f_edges,
            max(edges) FILTER (measure = 'monetary') AS m_edges, count(*) FILTER (all_distinct) = 3 AS measures_split
     FROM edges GROUP BY 1
 ),

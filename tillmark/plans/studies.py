@@ -11,7 +11,7 @@ from tillmark.models.clusterings import with_labels
 from tillmark.models.points import PointSet
 from tillmark.models.segmenter import Segmenter, by_label_column, fit_clusterings
 from tillmark.names import CLUSTERINGS, DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES, MEMBER, METHODS, SCORES
-from tillmark.operators.agreement import ari_grid, by_short_name, pair_agreement
+from tillmark.operators.agreement import ari_grid, by_short_name, pair_agreement, with_each_side
 from tillmark.operators.features import member_features
 from tillmark.operators.labels import assignment_table, spend_trend
 from tillmark.operators.lines import count_date_texts, misdated
@@ -68,8 +68,8 @@ def six_method_study(
 
 
 def _record_status(results: Output, status: str, clusters: int, seed: int) -> None:
-    row = (status, datetime.now(UTC), clusters, seed)
-    results.table("study_status", small_frame(results.spark, [row], "status string, since timestamp, clusters int, seed bigint"))
+    schema = "status string, since timestamp, clusters int, seed bigint"
+    results.table("study_status", small_frame(results.spark, [(status, datetime.now(UTC), clusters, seed)], schema))
 
 
 def _report_dates(lines: DataFrame, results: Output) -> None:
@@ -103,12 +103,10 @@ def model_comparison_report(
         results.table("ari_matrix", ari_grid(pairs, list(labelings)))
         return pairs
 
-    report, silhouettes = run_together(
-        spark, compare, lambda: results.table("silhouettes", rank_methods(points.scaler.transform(labelled), labelings))
-    )
-    for side in "ab":
-        own = silhouettes.selectExpr(f"method AS method_{side}", f"silhouette AS silhouette_{side}")
-        report = report.join(F.broadcast(own), f"method_{side}")
+    def score() -> DataFrame:
+        return results.table("silhouettes", rank_methods(points.scaler.transform(labelled), labelings))
+
+    report = with_each_side(*run_together(spark, compare, score), "silhouette")
     return report.select("method_a", "method_b", "ari", "nmi", "silhouette_a", "silhouette_b", "members")
 
 

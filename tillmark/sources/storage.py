@@ -120,6 +120,6 @@ class Output:
     def text_files(self, name: str, lines: DataFrame, key: str, order: str) -> None:
         """Write one UTF-8 file per `key` to `<name>/<key>=<value>/`, holding its `line` texts in `order`."""
         # The cost is in the number of files, so the writers must not be merged for having few bytes.
-        writers = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         in_order = lines.repartition(writers, key).sortWithinPartitions(key, order).select(key, "line")
         in_order.write.options(**_MANY_FILES).partitionBy(key).mode("overwrite").text(self.path(name))

@@ -99,11 +99,12 @@ class Inbox:
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """The arriving rows of table `name` as a stream with its declared schema."""
-        reader = spark.readStream.schema(ddl(TABLES[name]))
+        # By default the file source skips files that are a week older than the newest, however new to it.
+        reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default the file source skips files that are a week older than the newest, however new to it.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder or f"{data_dir}/{name}.parquet")
+        # As a pattern, the table's path may also be a single file.
+        return reader.parquet(self.folder or f"{data_dir}/{{{name}.parquet}}")
 
 
 DEFAULT_INBOX = Inbox()

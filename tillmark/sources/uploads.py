@@ -7,6 +7,7 @@ by file and the records of one very large file spread over many tasks.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillmark.frames import require_columns, spread
-from tillmark.functions.geometry import array
+from tillmark.functions.literals import array
 from tillmark.sources.csv_files import CATALOGUE_HEADERS, LINE_HEADERS
 from tillmark.sources.decoding import decode
 from tillmark.sources.storage import Stage
@@ -29,7 +30,7 @@ REQUIRED_HEADERS = {
 
 RECORDS_PER_CHUNK = 2000
 
-_RECORDS_PER_BATCH = 50_000
+_CHUNKS_PER_BATCH = 64
 _UPLOAD_COLUMNS = ("file_id", "slot", "file_name", "file_bytes")
 _CHUNK = pa.schema(
     {
@@ -66,32 +67,38 @@ def field(name: str) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
+def _chunks(upload: dict) -> Iterator[dict]:
+    """A file as at least one chunk. Only the first carries the bytes."""
+    sheet = decode(upload["file_name"], upload["file_bytes"])
+    width = max(map(len, [sheet.header, *sheet.records]))
+    for start in range(0, max(len(sheet.records), 1), RECORDS_PER_CHUNK):
+        yield upload | {
+            "file_bytes": None if start else upload["file_bytes"],
+            "problem": sheet.problem,
+            "header": sheet.header,
+            "width": width,
+            "data_rows": len(sheet.records),
+            "first_row": start + 1,
+            "records": sheet.records[start : start + RECORDS_PER_CHUNK],
+            "numeric": sheet.numeric[start : start + RECORDS_PER_CHUNK],
+        }
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        chunks, pending = [], 0
-        for upload in batch.to_pylist():
-            sheet = decode(upload["file_name"], upload["file_bytes"])
-            width = max(map(len, [sheet.header, *sheet.records]))
-            upload |= {"problem": sheet.problem, "header": sheet.header, "width": width, "data_rows": len(sheet.records)}
-            for start in range(0, max(len(sheet.records), 1), RECORDS_PER_CHUNK):
-                part = slice(start, start + RECORDS_PER_CHUNK)
-                chunks.append(upload | {"first_row": start + 1, "records": sheet.records[part], "numeric": sheet.numeric[part]})
-                upload["file_bytes"] = None
-                pending += len(chunks[-1]["records"])
-                if pending >= _RECORDS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(chunks, _CHUNK)
-                    chunks, pending = [], 0
-        yield pa.RecordBatch.from_pylist(chunks, _CHUNK)
+    chunks = (chunk for batch in batches for upload in batch.to_pylist() for chunk in _chunks(upload))
+    for group in batched(chunks, _CHUNKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(group, _CHUNK)
 
 
 def _with_verdict(chunks: DataFrame) -> DataFrame:
     """Add `missing`, `status` and `reason`, and keep the bytes only of files that are rejected."""
-    slots = " ".join(f"WHEN '{slot}' THEN {array(map(repr, sorted(names)))}" for slot, names in REQUIRED_HEADERS.items())
-    unreadable = "coalesce(problem, if(size(header) = 0, 'no header', NULL), if(missing IS NULL, 'unknown slot', NULL))"
-    status = f"CASE WHEN {unreadable} IS NOT NULL THEN 'unreadable' WHEN missing = '' THEN 'ok' ELSE 'missing_columns' END"
-    reason = f"coalesce({unreadable}, 'missing columns: ' || nullif(missing, ''))"
+    slots = (f"WHEN {slot!r} THEN {array(map(repr, sorted(names)))}" for slot, names in REQUIRED_HEADERS.items())
+    missing = f"array_join(array_except(CASE slot {' '.join(slots)} END, header), ',')"
+    fault = "coalesce(problem, if(size(header) = 0, 'no header', NULL), if(missing IS NULL, 'unknown slot', NULL))"
+    status = f"CASE WHEN {fault} IS NOT NULL THEN 'unreadable' WHEN missing = '' THEN 'ok' ELSE 'missing_columns' END"
+    reason = f"coalesce({fault}, 'missing columns: ' || nullif(missing, ''))"
     return (
-        chunks.withColumn("missing", F.expr(f"array_join(array_except(CASE slot {slots} END, header), ',')"))
+        chunks.withColumn("missing", F.expr(missing))
         .withColumns({"status": F.expr(status), "reason": F.expr(reason)})
         .withColumn("file_bytes", F.expr("if(status = 'ok', NULL, file_bytes)"))
     )
@@ -127,7 +134,7 @@ class Uploads:
 
     def rejected(self) -> DataFrame:
         """The files that are unreadable or lack a column, with the reason and their bytes."""
-        return self.files().where("status != 'ok'").select("file_id", "slot", "file_name", "status", "reason", "file_bytes")
+        return self.files().where("status != 'ok'").select(*_UPLOAD_COLUMNS, "status", "reason")
 
     def broken(self) -> DataFrame:
         """The files whose bytes could not be decoded at all, with the reason."""

@@ -1,26 +1,15 @@
 """Services on arriving new customers: placing them, and letting them move the centres."""
 
-from dataclasses import replace
-
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillmark.frames import small_frame
-from tillmark.functions.geometry import number
 from tillmark.models.clusterings import CentreModel
+from tillmark.models.moving_centres import STATE_SCHEMA, MovingCentres
 from tillmark.models.store import save_clusterings
-from tillmark.names import FEATURES
 from tillmark.operators.segments import with_advice
 from tillmark.sources.running_table import RunningTable
 from tillmark.sources.storage import Output
 from tillmark.streaming.service import Service, appending
 
-# No customer pulls on a centre harder than one this many deviations away, so typos cannot drag it off.
-MAX_PULL = 4.0
-
-_STATE = "cluster int, customers bigint, weight double, centre array<double>"
-
 
 def advise_new_customers(customers: DataFrame, model: CentreModel, playbook: DataFrame, output: Output) -> Service:
     """Append every customer's cluster under a fixed model, and its advice, to `customer_advice`."""
@@ -29,54 +18,26 @@ def advise_new_customers(customers: DataFrame, model: CentreModel, playbook: Dat
 
 
 def adapt_centres(
-    customers: DataFrame, model: CentreModel, output: Output, half_life: float = 100_000, prior_weight: float = 1000
+    customers: DataFrame, saved: CentreModel, output: Output, half_life: float = 100_000, prior_weight: float = 1000
 ) -> Service:
-    """Mini-batch k-means with forgetting (Sculley, 2010), which keeps the model's scaler and labels.
+    """Let the centres of a saved k-means model follow the arriving customers, in `adapting_centres`.
 
-    Each centre is a weighted mean of its saved position, which counts as `prior_weight` customers, and
-    of the customers placed in it since. Weights halve with every `half_life` later arrivals. The state
-    is kept in `adapting_centres`; reading the result also writes the current model to `saved_models`.
+    A saved centre counts as `prior_weight` customers, and all weights halve with every `half_life` later
+    arrivals. Reading the result also writes the current model to `saved_models`.
     """
     if half_life <= 0 or prior_weight <= 0:
         raise ValueError("half_life and prior_weight must be positive")
-    spark = output.spark
-    table = RunningTable(spark, output.path("adapting_centres"), _STATE)
-    start = {label: (0, float(prior_weight), centre) for label, centre in zip(model.labels, model.centres, strict=True)}
+    table = RunningTable(output.spark, output.path("adapting_centres"), STATE_SCHEMA)
 
-    def stored() -> tuple[dict[int, tuple], CentreModel]:
-        state = start | {row.cluster: (row.customers, row.weight, np.array(row.centre)) for row in table.read().take(len(start))}
-        return state, replace(model, centres=np.array([centre for *_, centre in state.values()]))
+    def current() -> MovingCentres:
+        return MovingCentres.resume(saved, table.read(), prior_weight)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        state, current = stored()
-        pulls = _pulls(current, batch)
-        kept = 0.5 ** (sum(count for count, _ in pulls.values()) / half_life)
-        rows = []
-        for label, (seen, weight, centre) in state.items():
-            count, pull = pulls.get(label, (0, 0.0))
-            weight = weight * kept + count
-            rows.append((label, seen + count, weight, (centre + pull / weight if count else centre).tolist()))
-        table.replace(batch_id, small_frame(spark, rows, _STATE))
-
-    def result() -> DataFrame:
-        state, current = stored()
-        save_clusterings(output, {"KMeans": current})
-        rows = [
-            (label, seen, weight, *model.scaler.unscale(centre), float(np.linalg.norm(centre - start[label][2])))
-            for label, (seen, weight, centre) in state.items()
-        ]
-        centre_columns = ", ".join(f"{feature} double" for feature in FEATURES)
-        return small_frame(spark, rows, f"cluster int, customers bigint, weight double, {centre_columns}, drift double")
-
-    return Service("adapting_centres", output, customers.writeStream.foreachBatch(absorb), result)
+        table.replace(batch_id, current().after(batch, half_life).state(output.spark))
 
+    def publish() -> DataFrame:
+        centres = current()
+        save_clusterings(output, {"KMeans": centres.model})
+        return centres.report(output.spark, saved)
 
-def _pulls(model: CentreModel, customers: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
-    """Per cluster, how many customers it gets and the sum of their offsets from it, each at most MAX_PULL long."""
-    share = f"({number(MAX_PULL)} / greatest(distance, {number(MAX_PULL)}))"
-    sums = ("count(*)", f"sum({share})", *(f"sum({share} * {axis})" for axis in model.scaler.coordinates()))
-    rows = model.predict(customers).groupBy("cluster").agg(*map(F.expr, sums)).take(len(model.labels) + 1)
-    centres = dict(zip(model.labels, model.centres, strict=True))
-    return {
-        label: (count, np.array(total) - shares * centres[label]) for label, count, shares, *total in rows if label is not None
-    }
+    return Service("adapting_centres", output, customers.writeStream.foreachBatch(absorb), publish)

@@ -63,4 +63,5 @@ def count_value_requests(requests: DataFrame, output: Output, thresholds: Thresh
         else:
             table.replace(batch_id, days)
 
-    return Service("daily_segments", output, counts.writeStream.outputMode("complete").foreachBatch(publish), table.read)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return Service("daily_segments", output, writer, table.read)

@@ -28,8 +28,12 @@ class Service:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Run in the background, with any trigger that `DataStreamWriter.trigger` takes."""
-        settings = self.output.spark.conf
-        added = {key: value for key, value in _STATE_SETTINGS.items() if settings.get(key, None) is None}
+        settings, context = self.output.spark.conf, self.output.spark.sparkContext
+        wanted = dict(_STATE_SETTINGS)
+        if context.master.startswith("local"):
+            # Every shuffle partition opens a state store, and Spark's default of 200 is meant for a cluster.
+            wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        added = {key: value for key, value in wanted.items() if settings.get(key, None) is None}
         writer = self.writer.option("checkpointLocation", self.output.path(f"{self.name}.checkpoint"))
         for key, value in added.items():
             settings.set(key, value)
