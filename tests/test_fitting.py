@@ -62,6 +62,10 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct):
     assert labels.mixture.notna().all()
 
 
+def test_a_single_member_is_a_single_cluster(spark):
+    assert fit_all(members_at(spark, [[1, 2, 3, 4]])).values.tolist() == [[0, 0, 0, 0]]
+
+
 def test_nothing_can_be_fitted_to_no_members(spark):
     with pytest.raises(ValueError, match="no members"):
         fit_all(members_at(spark, []))

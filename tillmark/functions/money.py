@@ -24,10 +24,9 @@ def price_digits(price: str = "price") -> dict[str, Column]:
 def spend(count: str = "item_count") -> Column:
     """Aggregate: the exact sum of count × price over lines that have both, 0 if there are none."""
     low, high = f"({count} * price_low)", f"({count} * price_high)"
-    digits_by_unit = {
-        "0.01": f"{low} % {_GROUP}",
-        f"{_GROUP // 100}BD": f"{low} div {_GROUP} + {high} % {_GROUP}",
-        f"{_GROUP**2 // 100}BD": f"{high} div {_GROUP}",
-    }
-    total = " + ".join(f"sum({digits}) * {unit}" for unit, digits in digits_by_unit.items())
+    ones = f"sum({low} % {_GROUP})"
+    billions = f"sum({low} div {_GROUP} + {high} % {_GROUP})"
+    quintillions = f"sum({high} div {_GROUP})"
+    upper = f"{billions} * {_GROUP // 100}BD + {quintillions} * {_GROUP**2 // 100}BD"
+    total = f"if({billions} = 0 AND {quintillions} = 0, {ones} * 0.01, {ones} * 0.01 + {upper})"
     return F.expr(f"cast(coalesce({total}, 0) AS {MONEY})")

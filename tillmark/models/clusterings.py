@@ -1,8 +1,8 @@
 """Fitted clusterings, and how each places a row. A row's result never depends on other rows.
 
 One k-means or mixture model is a formula that runs inside the JVM. The formulas of several models, or
-of hundreds of tree leaves, outgrow the largest method that the JVM compiles and then run some twenty
-times slower. Those are placed with NumPy over Arrow batches, all models in one step.
+of hundreds of tree leaves, outgrow the largest method that the JVM compiles and are then
+interpreted. Those are placed with NumPy over Arrow batches, all models in one step.
 """
 
 from abc import ABC, abstractmethod

@@ -162,17 +162,17 @@ def fit_single_runs(
     if not members:
         raise ValueError("there are no members to fit a model to")
     partitions = max(math.ceil(members / 1_000_000), min(math.ceil(members / 25_000), 16))
-    vectors = (
-        points.rows.repartition(partitions, MEMBER)
-        .sortWithinPartitions(MEMBER)
-        .select(array_to_vector(F.array(*POINT)).alias("features"))
-    )
+    laid_out = points.rows.repartition(partitions, MEMBER).sortWithinPartitions(MEMBER).select(*POINT).persist()
+    vectors = laid_out.select(array_to_vector(F.array(*POINT)).alias("features"))
 
     def fit(seed: int) -> CentreModel:
-        fitted = KMeans(k=clusters, seed=seed, maxIter=max_iterations).fit(vectors)
+        fitted = KMeans(k=clusters, seed=seed, maxIter=max_iterations, solver="row").fit(vectors)
         if np.count_nonzero(fitted.summary.clusterSizes) < clusters:
             return fit_restarts(points, clusters, seed, 1, max_iterations)[0].model(points.scaler)
         centres = np.array(fitted.clusterCenters())
         return CentreModel(points.scaler, tuple(range(clusters)), centres[by_rising_spend(centres)])
 
-    return run_together(vectors.sparkSession, *(partial(fit, seed) for seed in seeds))
+    try:
+        return run_together(vectors.sparkSession, *(partial(fit, seed) for seed in seeds))
+    finally:
+        laid_out.unpersist()

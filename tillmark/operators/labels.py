@@ -42,6 +42,7 @@ def cluster_totals(members: DataFrame, labelings: Labelings, summed: Sequence[st
         .groupBy("method", "cluster")
         .agg(F.expr("sum(members) AS members"), *sums)
         .withColumn("population", F.sum("members").over(Window.partitionBy("method")))
+        .sortWithinPartitions("method", "cluster")
     )
 
 

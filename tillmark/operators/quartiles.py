@@ -49,7 +49,7 @@ class Quartiles:
 
 
 def _comparable(edge: Decimal, kind: DataType) -> str:
-    """A literal of the column's own type that the same values exceed as exceed the exact edge."""
+    """The edge as a literal of the column's type. Cutting it down to that type's scale changes no comparison."""
     if isinstance(kind, IntegralType):
         return f"{edge.to_integral_value(ROUND_FLOOR):f}"
     if isinstance(kind, DecimalType):

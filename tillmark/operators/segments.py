@@ -29,7 +29,10 @@ def count_scores(scored: DataFrame) -> DataFrame:
 
 
 def rank_segments(members: DataFrame, segment: str = "segment") -> DataFrame:
-    """Members per rule segment, largest first, with its `position` from 1. Ties go by name."""
+    """Members per rule segment, largest first, with its `position` from 1. Ties go by name.
+
+    Only the handful of segment counts is ranked, never the members.
+    """
     sizes = members.groupBy(F.col(segment).alias("segment")).agg(F.count("*").alias("members"))
     return sizes.withColumn("position", F.row_number().over(Window.orderBy(F.desc("members"), "segment")))
 

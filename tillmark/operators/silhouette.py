@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.frames import collect_bounded, spread
+from tillmark.frames import spread
 from tillmark.models.points import as_matrix, blocks
 from tillmark.models.summary import Summary, summarise
 from tillmark.names import MEMBER, POINT
@@ -85,9 +85,9 @@ def _summaries(points: DataFrame, labels: list[str], squared: bool) -> dict[str,
 
 def _first_with_same_partition(points: DataFrame, labels: list[str]) -> dict[str, str]:
     """For each label column, the first that groups the members the same way, so that it is scored once."""
-    if len(labels) == 1:
-        return {labels[0]: labels[0]}
-    rows = collect_bounded(points.select(*labels).distinct(), _MAX_LABEL_COMBINATIONS, "combinations of labels")
+    rows = points.select(*labels).distinct().take(_MAX_LABEL_COMBINATIONS + 1) if len(labels) > 1 else []
+    if not 0 < len(rows) <= _MAX_LABEL_COMBINATIONS:
+        return {label: label for label in labels}
 
     def groups(*columns: str) -> int:
         return len({tuple(row[column] for column in columns) for row in rows})

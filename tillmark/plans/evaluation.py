@@ -8,24 +8,26 @@ from tillmark.models.store import load_clustering
 from tillmark.names import CLUSTERINGS, DEFAULT_CLUSTERS, DEFAULT_SEED, MEMBER, METHODS, POINT
 from tillmark.operators import silhouette
 from tillmark.operators.agreement import ari_grid, by_short_name, pair_agreement
+from tillmark.operators.labels import Labelings
 from tillmark.plans.features import customer_features
-from tillmark.plans.prediction import labelled_members
+from tillmark.plans.prediction import clustered_members, labelled_members
 from tillmark.sources.storage import Output, materialize
 
 
-def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = PointSet.standardised(labelled_members(spark, data_dir)).rows
-    return materialize(points.select(MEMBER, *POINT, *METHODS.values()))
+def _stored_points(members: DataFrame, labelings: Labelings) -> DataFrame:
+    return materialize(PointSet.standardised(members).rows.select(MEMBER, *POINT, *labelings.values()))
 
 
 def method_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the saved models by their mean Euclidean silhouette, and mark the best."""
-    return silhouette.rank_methods(_labelled_points(spark, data_dir), CLUSTERINGS, unscored={"RFM": METHODS["RFM"]})
+    points = _stored_points(labelled_members(spark, data_dir), METHODS)
+    return silhouette.rank_methods(points, CLUSTERINGS, unscored={"RFM": METHODS["RFM"]})
 
 
 def squared_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact silhouette under squared distances of every cluster of the saved models."""
-    return silhouette.cluster_silhouettes(_labelled_points(spark, data_dir), CLUSTERINGS, squared=True)
+    points = _stored_points(clustered_members(spark, data_dir), CLUSTERINGS)
+    return silhouette.cluster_silhouettes(points, CLUSTERINGS, squared=True)
 
 
 def member_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def member_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each pair of saved models agrees, by adjusted Rand index and mutual information."""
-    return pair_agreement(labelled_members(spark, data_dir), by_short_name(CLUSTERINGS)).drop("members")
+    return pair_agreement(clustered_members(spark, data_dir), by_short_name(CLUSTERINGS)).drop("members")
 
 
 def ari_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,28 @@ class InvalidDatesError(ValueError):
     """A strict load met date texts that are not valid."""
 
 
+def import_csv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    lines: str = "purchase_lines.csv",
+    catalogue: str = "products.csv",
+    date_layout: str | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Turn CSV exports of lines and products into a data folder on which the other jobs can run.
+
+    `lines` and `catalogue` name a headered file, or a folder of them, in `data_dir`. Returns the shapes
+    of the two tables written to `output`.
+    """
+    tables = {
+        "purchase_lines": read_lines_csv(spark, f"{data_dir}/{lines}", date_layout, line_breaks),
+        "products": read_catalogue_csv(spark, f"{data_dir}/{catalogue}"),
+    }
+    return table_shapes(dict(zip(tables, Output(spark, output).apart_from(data_dir).tables(tables), strict=True)))
+
+
 def input_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size and completeness of the lines and both catalogues, to catch a bad load early."""
     names = ("purchase_lines", "products", "uploaded_products")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models.clusterings import distances_by_method, leaves_by_method
-from tillmark.models.rfm import RfmModel
-from tillmark.models.segmenter import Segmenter
+from tillmark.models.clusterings import distances_by_method, leaves_by_method, with_labels
+from tillmark.models.rfm import RfmModel, score_members
+from tillmark.models.segmenter import by_label_column
 from tillmark.models.store import load_clustering, load_clusterings, save_rfm
 from tillmark.names import MEASURES, MEMBER, METHODS, SCORES
 from tillmark.operators.labels import stack_labels, tag_lines
@@ -49,12 +49,17 @@ def gmm_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.memberships(customer_features(spark, data_dir)).select(MEMBER, "cluster", "probability")
 
 
-def labelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every member's features, scores, tier and six labels under the saved models in one table."""
+def clustered_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every member's features and labels under the five saved clusterings in one table."""
     models, members = run_together(
         spark, lambda: load_clusterings(spark, data_dir), lambda: customer_features(spark, data_dir)
     )
-    return Segmenter(models, RfmModel.fit(members)).predict(members)
+    return with_labels(members, by_label_column(models))
+
+
+def labelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every member's features, scores, tier and labels under all six methods in one table."""
+    return score_members(clustered_members(spark, data_dir))
 
 
 def member_labels(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

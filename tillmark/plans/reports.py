@@ -7,7 +7,7 @@ from tillmark.models.store import load_clustering
 from tillmark.names import CLUSTERINGS, METHODS
 from tillmark.operators import labels, profiles
 from tillmark.operators.features import member_features
-from tillmark.plans.prediction import labelled_members
+from tillmark.plans.prediction import clustered_members, labelled_members
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_purchases
 
@@ -26,7 +26,7 @@ def method_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each cluster of the five models by size, share and mean recency, frequency and spend."""
-    return profiles.profiles(labelled_members(spark, data_dir), CLUSTERINGS).drop("diversity_mean")
+    return profiles.profiles(clustered_members(spark, data_dir), CLUSTERINGS).drop("diversity_mean")
 
 
 def stacked_profiles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

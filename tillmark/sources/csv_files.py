@@ -50,9 +50,16 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], line_brea
 def read_lines_csv(
     spark: SparkSession, path: str, date_layout: str | None = None, line_breaks: bool = True
 ) -> DataFrame:
-    """Purchase lines from CSV, with their dates parsed from `date_layout` (yyyy-MM-dd by default)."""
+    """Purchase lines from CSV, each received when its file was last changed.
+
+    Dates in another `date_layout` are rewritten as yyyy-MM-dd. Texts that do not fit it stay as they are,
+    so that the date check can report them.
+    """
     lines = _read_as(spark, path, LINE_HEADERS, TABLES["purchase_lines"], line_breaks)
-    return lines.withColumn("purchase_date", parse_date("purchase_date", date_layout))
+    if date_layout:
+        rewritten = parse_date("purchase_date", date_layout).cast("string")
+        lines = lines.withColumn("purchase_date", F.coalesce(rewritten, "purchase_date"))
+    return lines.withColumn("received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
