@@ -82,6 +82,15 @@ def test_silhouettes_of_many_points_are_close_and_squared_ones_exact(spark, shap
     assert squared == pytest.approx(brute_force.silhouettes(points, labels, power=2), abs=1e-8)
 
 
+def test_silhouettes_stay_close_when_nearly_all_points_share_one_grid_cell(spark):
+    dice = np.random.default_rng(1)
+    points = 0.08 + dice.uniform(-0.06, 0.06, size=(12_000, 1)) * [1, 1, 1, 1]
+    points[:400] = dice.normal(scale=0.3, size=(400, 4))
+    labels = (points[:, 0] > 0.08).astype(int)
+    found = by_member(with_silhouettes(labelled_points(spark, points, label=labels.tolist()), {"label": "s"}))
+    assert np.abs(found.s.values - brute_force.silhouettes(points, labels)).max() < 0.03
+
+
 def test_member_silhouettes_match_all_pair_distances(spark, shop_dir, members, points):
     found = by_member(evaluation.member_silhouettes(spark, shop_dir))
     assert list(found.cluster) == list(by_member(members).cluster_kmeans)

@@ -8,7 +8,7 @@ from tests.support import by_member, feature_matrix, members_at, rows_of
 from tillmark.models import summary
 from tillmark.models.clusterings import with_labels
 from tillmark.models.kmeans import fit_kmeans, fit_single_runs
-from tillmark.models.mixture import fit_mixture
+from tillmark.models.mixture import fit_mixture, refresh_mixture
 from tillmark.models.points import PointSet
 from tillmark.models.store import load_clustering
 from tillmark.models.ward import fit_ward
@@ -221,6 +221,18 @@ def test_the_warm_mixture_equals_ten_plain_iterations(spark, shop_dir, features)
     assert found == pytest.approx(expected, rel=1e-10, abs=1e-10)
 
 
+@pytest.mark.parametrize("size", [1e6, 1e8, 1e10])
+def test_giant_accounts_get_a_component_without_breaking_the_others(spark, shop_dir, features, size):
+    giants = [[1, size, 70 * size, 9], [2, 3 * size, 190 * size, 9]]
+    households = features[features[:, 1] < 100]
+    members = members_at(spark, [*households, *giants])
+    model = refresh_mixture(load_clustering(spark, shop_dir, "GMM"), members)
+    placed = by_member(model.predict(members))
+    assert np.isfinite(placed[["probability", "log_density"]].values).all()
+    with_last = placed.index[placed.cluster == placed.cluster.iloc[-1]]
+    assert list(with_last) == [len(households), len(households) + 1]
+
+
 def test_a_refresh_never_replaces_the_model_it_started_from(spark, shop_dir):
     with pytest.raises(ValueError, match="must differ"):
         fitting.kmeans_warm_start(spark, shop_dir, output=f"file://{shop_dir}/")

@@ -105,7 +105,7 @@ class MixtureModel(_FormulaModel):
 
     def _components(self) -> list[tuple[np.ndarray, np.ndarray, float]]:
         """Per component: its centre, the matrix that whitens offsets from it, and its weighted log peak."""
-        roots = np.linalg.cholesky(self.covariances)
+        roots = np.array([_square_root(covariance) for covariance in self.covariances])
         log_volumes = np.log(roots.diagonal(axis1=1, axis2=2) * np.sqrt(2 * np.pi)).sum(axis=1)
         return list(zip(self.centres, np.tril(np.linalg.inv(roots)), np.log(self.weights) - log_volumes, strict=True))
 
@@ -145,6 +145,14 @@ class MixtureModel(_FormulaModel):
         )
 
 
+def _square_root(covariance: np.ndarray) -> np.ndarray:
+    """The Cholesky factor. A component stretched between two giant accounts is singular to a double's precision."""
+    try:
+        return np.linalg.cholesky(covariance)
+    except np.linalg.LinAlgError:
+        return np.linalg.cholesky(covariance + 1e-12 * np.diag(covariance.diagonal()))
+
+
 class LeafModel(Clustering):
     """A cut Ward tree: the label of the nearest leaf, ties to the earliest. Adds `leaf_no`, from 1."""
 

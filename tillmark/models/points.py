@@ -14,6 +14,7 @@ from tillmark.names import POINT
 # Beyond this many tasks, their partial sums are added up by a shuffle before they are fetched.
 MAX_FETCHED_PARTIALS = 64
 
+_MIN_CELLS = 2048
 _BLOCK_DISTANCES = 2**16
 _FEW_CENTRES = 64
 
@@ -67,7 +68,7 @@ class PointSet:
     @cached_property
     def summary(self) -> Summary:
         """A grid summary that is fine enough to start any of the fits from."""
-        found = summarise(self._coordinates, (), min_cells=2048, width=1 / 8)
+        found = summarise(self._coordinates, (), 1 / 8, is_fine=lambda grid: len(grid.sizes) >= _MIN_CELLS)
         if not found:
             raise ValueError("there are no members to fit a model to")
         return found[()]

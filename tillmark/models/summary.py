@@ -38,6 +38,18 @@ class Summary:
         """The sum of squared distances from the points to the means of their groups."""
         return float(self.sizes @ self.variances)
 
+    @property
+    def is_exact(self) -> bool:
+        """Whether every group holds copies of a single point."""
+        return self.variances.max() <= _NEGLIGIBLE_VARIANCE
+
+    @property
+    def blur(self) -> float:
+        """The mean radius of the groups as a share of the mean distance from the middle of all points."""
+        offsets = self.means - np.average(self.means, axis=0, weights=self.sizes)
+        reach = np.sqrt(np.square(offsets).sum(axis=1) + self.variances)
+        return float(self.sizes @ np.sqrt(self.variances) / (self.sizes @ reach))
+
     def total(self, statistic: Statistic) -> np.ndarray:
         """A statistic with every point moved to the mean of its group."""
         return statistic(self.means, self.sizes)
@@ -70,29 +82,27 @@ class Summary:
         return -float(sizes @ np.square(means - mean).sum(axis=1)), int(cells[0]), cells, mean
 
 
-def summarise(points: DataFrame, keys: Sequence[str], min_cells: int, width: float) -> dict[tuple, Summary]:
-    """Summarise the POINT columns of each group in at least `min_cells` cells, or point by point.
+def summarise(
+    points: DataFrame, keys: Sequence[str], width: float, is_fine: Callable[[Summary], bool]
+) -> dict[tuple, Summary]:
+    """Summarise the POINT columns of each group on a grid that `is_fine` accepts, or else point by point.
 
     Cells are about `width` wide near the origin and grow with the distance from it, so long tails add
-    few of them. One aggregation is usually enough. The grid is coarsened if it yields more than
-    MAX_CELLS, and refined for just those groups that fall into too few cells.
+    few of them. One aggregation is usually enough. The grid is refined for just those groups that need
+    it, but never beyond MAX_CELLS cells in one aggregation.
     """
     summaries = {}
-    finest_refused = 0.0
+    too_fine = 0.0
     while True:
         found = _grid_cells(points, keys, width)
         if found is None:
             if width >= _WIDEST_CELL:
                 raise ValueError(f"too many groups to summarise in {MAX_CELLS} cells")
-            finest_refused, width = width, width * 2
+            too_fine, width = width, width * 2
             continue
         summaries |= found
-        coarse = [
-            group
-            for group, summary in found.items()
-            if len(summary.sizes) < min_cells and summary.variances.max() > _NEGLIGIBLE_VARIANCE
-        ]
-        if not coarse or (finest_refused == width / 2 and len(coarse) == len(found)):
+        coarse = [group for group, summary in found.items() if not (summary.is_exact or is_fine(summary))]
+        if not coarse or (too_fine == width / 2 and len(coarse) == len(found)):
             return summaries
         if len(coarse) < len(found):
             groups = small_frame(points.sparkSession, coarse, points.select(*keys).schema.toDDL())

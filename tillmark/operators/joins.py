@@ -43,22 +43,24 @@ def lookup_join(
         size = lookup.select(_total_bytes(lookup)).first().bytes
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
+    return _salted_join(facts, lookup, keys, how, size)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, size: int) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, over all reducers.
 
     One pass over the key columns finds the hot keys, of which there are at most 1 / _HOT_SHARE. Only
     their lookup rows are copied. The salt depends on the row and its input partition, so identical rows
-    spread too, and a task that is run again sends every row to the same reducer.
+    spread too, and a task that is run again sends every row to the same reducer. The facts are not
+    sorted as long as each reducer's share of the lookup fits in memory.
     """
-    salts = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    reducers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(reducers, _MIN_SALTS)
     types = dict(facts.dtypes)
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
-    hot_keys = facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = key.isin(hot_keys)
+    is_hot = key.isin(facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    strategy = "shuffle_hash" if size / reducers <= BROADCAST_BYTES else "merge"
+    return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")

@@ -28,6 +28,7 @@ GROUPS_PER_CLUSTER = 96
 # To second order, only the scatter across the line of sight adds to a mean distance.
 _ACROSS = 1 - 1 / len(POINT)
 
+_MAX_BLUR = 0.3
 _MAX_LABEL_COMBINATIONS = 100_000
 
 
@@ -73,8 +74,12 @@ def _silhouette(clusters: Mapping[int, Summary], label: str, squared: bool) -> C
 
 def _summaries(points: DataFrame, labels: list[str], squared: bool) -> dict[str, dict[int, Summary]]:
     stacked = stack_labels(points, {label: label for label in labels}, POINT).where("cluster IS NOT NULL")
-    groups, min_cells, width = (1, 1, 8.0) if squared else (GROUPS_PER_CLUSTER, GROUPS_PER_CLUSTER, 1 / 6)
-    found = summarise(stacked, ("method", "cluster"), min_cells, width)
+    groups, width = (1, 8.0) if squared else (GROUPS_PER_CLUSTER, 1 / 6)
+
+    def is_fine(grid: Summary) -> bool:
+        return squared or (len(grid.sizes) >= groups and grid.blur <= _MAX_BLUR)
+
+    found = summarise(stacked, ("method", "cluster"), width, is_fine)
     if len(found) > MAX_CLUSTERS:
         raise ValueError(f"more than {MAX_CLUSTERS} clusters")
     return {
