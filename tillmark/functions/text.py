@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.functions import ColumnOrName
+from tillmark.functions import ColumnOrName, as_column
+
+_NEEDS_QUOTES = '[",\r\n]'
 
 
 def csv_record(fields: ColumnOrName) -> Column:
     """An array of texts as one RFC 4180 record, quoted only where needed, with nulls left empty."""
 
     def quoted(field: Column) -> Column:
-        escaped = F.format_string('"%s"', F.regexp_replace(field, '"', '""'))
-        return F.when(field.rlike('[",\r\n]'), escaped).otherwise(field)
+        escaped = F.concat(F.lit('"'), F.regexp_replace(field, '"', '""'), F.lit('"'))
+        return F.when(field.rlike(_NEEDS_QUOTES), escaped).otherwise(field)
 
-    return F.array_join(F.transform(fields, quoted), ",", "")
+    any_special = F.array_join(fields, "").rlike(_NEEDS_QUOTES)
+    return F.array_join(F.when(any_special, F.transform(fields, quoted)).otherwise(as_column(fields)), ",", "")

@@ -73,6 +73,7 @@ def as_csv_lines(uploads: Uploads, segmented: DataFrame) -> DataFrame:
         .selectExpr("file_id", "0L AS row_no", "header", "width", "header AS fields", "'Segment' AS segment")
     )
     place = F.expr("int(coalesce(nullif(array_position(header, 'Segment'), 0) - 1, width))")
-    fields = F.expr("transform(sequence(0, greatest(width - 1, place)), i -> if(i = place, segment, get(fields, i)))")
-    rows = headers.unionByName(segmented.select(headers.columns)).withColumn("place", place)
-    return rows.select("file_id", "row_no", csv_record(fields).alias("line"))
+    padded = F.expr("concat(fields, array_repeat('', width - size(fields)))")
+    rows = headers.unionByName(segmented.select(headers.columns)).withColumns({"place": place, "fields": padded})
+    fields = F.expr("concat(slice(fields, 1, place), array(segment), slice(fields, place + 2, width))")
+    return rows.withColumn("fields", fields).select("file_id", "row_no", csv_record("fields").alias("line"))

@@ -71,8 +71,8 @@ def _write_back(uploads: Uploads, segmented: DataFrame, results: Output) -> None
 def bulk_score_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Classify every record of the uploaded files of R, F and M scores.
 
-    Each accepted file is written back as CSV to `scored_files/file_id=<id>/`, with its columns and row
-    order kept and Segment added or replaced. The others are listed in `rejected_files`.
+    Each accepted file is written back as headered CSV to `scored_files/file_id=<id>/part-*.txt`, with its
+    columns and row order kept and Segment added or replaced. The others are listed in `rejected_files`.
     """
     uploads = _in_slot(spark, data_dir, "scores")
     segmented = records.segment_scores(uploads.records())

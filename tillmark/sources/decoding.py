@@ -5,6 +5,7 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from xml.etree import ElementTree
 
@@ -15,17 +16,17 @@ _SHEET_ROWS = 1_048_576
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
-Record = list[str | None]
+Record = Sequence[str | None]
 
 
 @dataclass
 class Sheet:
-    """A file's header and data records, with empty fields as None, or the `problem` that hides them.
+    """A file's header and data records, with absent cells as None, or the `problem` that hides them.
 
     For workbooks, `numeric` lists per record the positions, from 0, of the cells that hold numbers.
     """
 
-    header: Record = field(default_factory=list)
+    header: Record = ()
     records: list[Record] = field(default_factory=list)
     numeric: list[list[int]] = field(default_factory=list)
     problem: str | None = None
@@ -42,7 +43,7 @@ def _decode_csv(data: bytes) -> Sheet:
     csv.field_size_limit(_MAX_FIELD_LENGTH)
     try:
         lines = csv.reader(io.TextIOWrapper(io.BytesIO(data), "utf-8-sig", newline=""), strict=True)
-        header, *records = [[value or None for value in line] for line in lines if line] or [[]]
+        header, *records = [tuple(line) for line in lines if line] or [()]
     except UnicodeDecodeError:
         return Sheet(problem="invalid UTF-8")
     except csv.Error:

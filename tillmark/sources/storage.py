@@ -17,13 +17,8 @@ from tillmark.sources.csv_files import CSV_OPTIONS
 
 _log = logging.getLogger(__name__)
 
-# Tasks move their own files into place instead of leaving all the renames to the job's commit, and
-# files on a local disk get no checksum files beside them.
-_MANY_FILES = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Files for users get no checksum files beside them on a local or mounted disk.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -122,4 +117,4 @@ class Output:
         # The cost is in the number of files, so the writers must not be merged for having few bytes.
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         in_order = lines.repartition(writers, key).sortWithinPartitions(key, order).select(key, "line")
-        in_order.write.options(**_MANY_FILES).partitionBy(key).mode("overwrite").text(self.path(name))
+        in_order.write.options(**_NO_CHECKSUM_FILES).partitionBy(key).mode("overwrite").text(self.path(name))

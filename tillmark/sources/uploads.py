@@ -64,7 +64,7 @@ def read_upload_folder(spark: SparkSession, path: str, slot: str) -> DataFrame:
 
 def field(name: str) -> Column:
     """In `Uploads.records`: the text under the first header of exactly this name, null if empty or absent."""
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
 
 
 def _chunks(upload: dict) -> Iterator[dict]:
@@ -140,15 +140,20 @@ class Uploads:
         """The files whose bytes could not be decoded at all, with the reason."""
         return self.files().where("problem IS NOT NULL").select("file_id", "slot", "file_name", "reason")
 
+    def _balanced_chunks(self) -> DataFrame:
+        """Only files of more than one chunk are shuffled, so that their records spread over all tasks."""
+        later = self._chunks.where("first_row > 1").repartition("file_id", "first_row")
+        return self._chunks.where("first_row = 1").union(later)
+
     def records(self) -> DataFrame:
         """One row per data record of each accepted file: `row_no` from 1, its `fields` and the `header`."""
-        accepted = spread(self._chunks.where("status = 'ok'"), "file_id", "first_row")
+        accepted = self._balanced_chunks().where("status = 'ok'")
         numbered = accepted.selectExpr("*", "posexplode(records) AS (offset, fields)")
         return numbered.selectExpr("file_id", "first_row + offset AS row_no", "slot", "header", "width", "fields")
 
     def cells(self) -> DataFrame:
         """One row per filled data cell of every decodable file, whatever its header."""
-        records = spread(self._chunks, "file_id", "first_row").selectExpr(
+        records = self._balanced_chunks().selectExpr(
             "file_id", "header", "first_row", "posexplode(arrays_zip(records, numeric)) AS (offset, record)"
         )
         cells = records.selectExpr("*", "posexplode(record.records) AS (position, value)").where("value IS NOT NULL")
