@@ -21,6 +21,10 @@ MAX_CELLS = 400_000
 # Maps points (one per row) and their weights to an array that adds up over any split of the points.
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Groups with this few points in all go straight to a grid that separates every point.
+_FEW_POINTS = 4096
+_POINT_WIDTH = 1e-12
+
 _WIDEST_CELL = 64
 _NEGLIGIBLE_VARIANCE = 1e-22
 
@@ -107,7 +111,8 @@ def summarise(
         if len(coarse) < len(found):
             groups = small_frame(points.sparkSession, coarse, points.select(*keys).schema.toDDL())
             points = points.join(F.broadcast(groups), list(keys), "left_semi")
-        width /= 8
+        are_few = sum(found[group].sizes.sum() for group in coarse) <= _FEW_POINTS
+        width = min(width / 8, _POINT_WIDTH) if are_few else width / 8
 
 
 def _grid_cells(points: DataFrame, keys: Sequence[str], width: float) -> dict[tuple, Summary] | None:
