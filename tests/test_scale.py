@@ -65,6 +65,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_checkpoint_folder_set_on_the_context_is_used_too():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared")
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == "hdfs:///shared"
+
+
 def test_writing_a_result_leaves_the_rest_of_the_output_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for size in (5, 2):

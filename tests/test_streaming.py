@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from datetime import date
 from itertools import count
 
 import numpy as np
@@ -19,6 +21,7 @@ from tillmark.sources.storage import Output
 from tillmark.sources.tables import Inbox, read_stored, read_table
 from tillmark.streaming import jobs
 from tillmark.streaming.customers import adapt_centres
+from tillmark.streaming.purchases import keep_member_totals
 
 
 @pytest.fixture
@@ -51,6 +54,25 @@ def test_member_totals(spark, shop_dir, stop_and_resume):
     assert_same_rows(totals, expected.select(totals.columns))
 
 
+def test_a_running_service_picks_up_new_files_and_leaves_the_session_as_it_was(spark, shop_dir, tmp_path):
+    inbox, settings = tmp_path / "inbox", spark.conf.getAll
+    inbox.mkdir()
+    lines = Inbox(str(inbox)).read(spark, shop_dir, "purchase_lines")
+    service = keep_member_totals(lines, read_table(spark, shop_dir, "products"), Output(spark, tmp_path / "out"))
+    query = service.start(processingTime="100 milliseconds")
+    try:
+        for arrived, day in enumerate(["2025-05-01", "2025-01-01"], start=1):
+            shop.write_table(draft := tmp_path / "draft.parquet", "purchase_lines", [(1, day, 31, 1, shop.NOON)])
+            draft.rename(inbox / f"{arrived}.parquet")
+            deadline = time.monotonic() + 120
+            while not any(tmp_path.glob(f"out/*.checkpoint/commits/{arrived - 1}")) and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert rows_of(service.result()) == [(1, date(2025, 5, 1), arrived, 250 * arrived, 0)]
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_monthly_spend_keeps_lines_of_members_who_joined_later(spark, shop_dir, stop_and_resume):
     newcomer = (77, "2031-01-01", 31, 2, shop.NOON)
     spend = stop_and_resume(jobs.stream_monthly_spend, "purchase_lines", [*shop.purchase_lines(), newcomer])
