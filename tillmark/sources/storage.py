@@ -7,7 +7,9 @@ executor costs a re-read of a small table instead of another pass over the purch
 import logging
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,25 +46,53 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-class Stage:
-    """A table computed once into a new folder, which is removed on `discard` or when the application ends."""
+_open_scope: ContextVar[list | None] = ContextVar("scratch folders of the open scope", default=None)
 
-    def __init__(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        spark = rows.sparkSession
-        path = new_folder(spark, "stage")
-        rows.write.parquet(path, partitionBy=partition_by)
-        self._file_system, self._folder = hadoop_path(spark, path)
+
+class Scratch:
+    """A new folder in the shared folder.
+
+    It is removed on `discard`, at the end of the enclosing `stage_scope`, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.path = new_folder(spark, purpose)
+        self._file_system, self._folder = hadoop_path(spark, self.path)
+        self._file_system.mkdirs(self._folder)
         self._file_system.deleteOnExit(self._folder)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        if (scope := _open_scope.get()) is not None:
+            scope.append(self)
 
     def discard(self) -> None:
-        """Free the space now, as a service that never ends must. `rows` cannot be read afterwards."""
+        """Free the space now, as a service that never ends must. Nothing in the folder can be read afterwards."""
         self._file_system.cancelDeleteOnExit(self._folder)
         self._file_system.delete(self._folder, True)
 
 
+class Stage(Scratch):
+    """A table computed once into a scratch folder."""
+
+    def __init__(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        super().__init__(rows.sparkSession, "stage")
+        rows.write.parquet(self.path, mode="append", partitionBy=partition_by)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+
+@contextmanager
+def stage_scope() -> Iterator[None]:
+    """Remove on exit every stage that was made inside. Write or collect the results before leaving."""
+    made: list[Scratch] = []
+    outer = _open_scope.set(made)
+    try:
+        yield
+    finally:
+        _open_scope.reset(outer)
+        for scratch in made:
+            scratch.discard()
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute a table once and cut its lineage, for the rest of the application."""
+    """Compute a table once and cut its lineage, for the enclosing `stage_scope` or else the whole application."""
     return Stage(rows, partition_by).rows
 
 
