@@ -94,6 +94,23 @@ def ward(means: np.ndarray, sizes: np.ndarray | None = None) -> tuple[list[float
     return heights, cuts
 
 
+def ward_costs(points: np.ndarray) -> dict[int, float]:
+    """The cost of exact Ward clustering at each number of clusters, by following chains of nearest neighbours."""
+    means, sizes, rises, chain = points.copy(), np.ones(len(points)), [], []
+    while len(rises) < len(points) - 1:
+        chain = chain or [int(sizes.argmax())]
+        last = chain[-1]
+        rise = np.square(means - means[last]).sum(axis=1) * sizes * sizes[last] / (sizes + sizes[last])
+        rise[sizes == 0] = rise[last] = np.inf
+        if len(chain) < 2 or rise.min() < rise[chain[-2]]:
+            chain.append(int(rise.argmin()))
+            continue
+        pair, chain = chain[-2:], chain[:-2]
+        rises.append(rise[pair[0]])
+        means[last], sizes[pair] = np.average(means[pair], axis=0, weights=sizes[pair]), (0, sizes[pair].sum())
+    return dict(enumerate(np.cumsum(sorted(rises))[::-1], start=1))
+
+
 def silhouettes(points: np.ndarray, labels: np.ndarray, power: int = 1) -> np.ndarray:
     """Every point's silhouette from its distances to all other points."""
     _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)

@@ -91,6 +91,17 @@ def test_silhouettes_stay_close_when_nearly_all_points_share_one_grid_cell(spark
     assert np.abs(found.s.values - brute_force.silhouettes(points, labels)).max() < 0.03
 
 
+@pytest.mark.parametrize("max_error", [0.05, 0.004])
+def test_groups_are_split_until_every_member_is_within_the_error(spark, monkeypatch, max_error):
+    monkeypatch.setattr("tillmark.operators.silhouette.FIRST_GROUPS", 8)
+    dice = np.random.default_rng(2)
+    points = dice.standard_t(2, size=(5000, 4)) * [1, 1, 0.01, 0]
+    labels = (np.linalg.norm(points, axis=1) > 1).astype(int)
+    frame = labelled_points(spark, points, label=labels.tolist())
+    found = by_member(with_silhouettes(frame, {"label": "s"}, max_error=max_error))
+    assert np.abs(found.s.values - brute_force.silhouettes(points, labels)).max() <= max_error
+
+
 def test_member_silhouettes_match_all_pair_distances(spark, shop_dir, members, points):
     found = by_member(evaluation.member_silhouettes(spark, shop_dir))
     assert list(found.cluster) == list(by_member(members).cluster_kmeans)

@@ -5,7 +5,6 @@ import pytest
 
 from tests import brute_force, shop
 from tests.support import by_member, feature_matrix, members_at, rows_of
-from tillmark.models import summary
 from tillmark.models.clusterings import with_labels
 from tillmark.models.kmeans import fit_kmeans, fit_single_runs
 from tillmark.models.mixture import fit_mixture, refresh_mixture
@@ -71,16 +70,44 @@ def test_nothing_can_be_fitted_to_no_members(spark):
         fit_all(members_at(spark, []))
 
 
-def test_the_summary_stays_bounded_and_loses_no_mass_or_scatter(spark, monkeypatch):
-    monkeypatch.setattr(summary, "MAX_CELLS", 300)
+def test_the_summary_stays_bounded_and_loses_no_mass_or_scatter(spark):
     values = np.random.default_rng(0).lognormal(size=(4000, 4))
-    grid = PointSet.standardised(members_at(spark, values)).summary
-    assert 16 < len(grid.sizes) <= 300
-    for groups in (grid, grid.condensed(16)):
+    summary = PointSet.standardised(members_at(spark, values)).in_groups(300)
+    assert len(summary.sizes) == 300
+    for groups in (summary, summary.condensed(16)):
         assert groups.sizes.sum() == 4000
         assert groups.sizes @ (np.square(groups.means).sum(axis=1) + groups.variances) == pytest.approx(4 * 4000)
 
 
+def test_members_that_a_giant_squeezes_into_one_cell_still_get_all_groups(spark):
+    values = np.vstack([np.random.default_rng(0).normal(size=(2000, 4)), [1e7] * 4])
+    summary = PointSet.standardised(members_at(spark, values)).in_groups(100)
+    assert len(summary.sizes) == 100 and summary.sizes.max() < 100
+
+
+@pytest.mark.parametrize("shape", ["shoppers", "cloud"])
+def test_fits_to_many_members_stay_near_the_exact_algorithms(spark, shape):
+    values = np.random.default_rng(3).normal(size=(5000, 4))
+    if shape == "shoppers":
+        lines = np.ceil(np.exp(2 + values[:, 1]))
+        spend = lines * np.exp(values[:, 2] / 2)
+        values = np.column_stack([np.abs(200 * values[:, 0]).round(), lines, spend, np.minimum(lines, 14)])
+    space, points = PointSet.standardised(members_at(spark, values)), brute_force.standardise(values)
+    tree, exact = fit_ward(space), brute_force.ward_costs(points)
+    models = {f"cut_{k}": tree.cut(k) for k in (*range(2, 9), 30, 5000)} | {"kmeans": fit_kmeans(space)}
+    labels = by_member(with_labels(space.rows, models, scaled=True))
+    costs = {name: brute_force.cost(points, labels[name].values) for name in models}
+    assert 64 <= len(tree.anchors) < 2500 and costs["cut_5000"] <= 0.1 * exact[1]
+    assert all(costs[f"cut_{k}"] <= 1.25 * exact[k] for k in range(2, 9)) and costs["cut_30"] <= 1.5 * exact[30]
+    assert costs["kmeans"] <= 1.05 * brute_force.best_kmeans_cost(points, 4)
+    assert brute_force.settled_share(points, labels.kmeans.values) >= 0.99
+
+
+def test_a_single_run_depends_on_its_own_seed_alone(spark, features):
+    space = PointSet.standardised(members_at(spark, features), sample=True)
+    assert fit_single_runs(space, seeds=[1, 2, 3])[1].centres == pytest.approx(fit_single_runs(space, seeds=[2])[0].centres)
+
+
 def test_best_of_ten_keeps_and_records_the_cheapest_start(spark, shop_dir, points, tmp_path):
     labels = by_member(fitting.kmeans_best_of_ten(spark, shop_dir, output=tmp_path)).cluster.values
     assert set(labels) == {0, 1, 2, 3}
@@ -151,7 +178,7 @@ def test_ward_is_exact_while_every_distinct_point_is_a_leaf(spark, shop_dir, poi
 def test_the_ward_tree_is_exact_above_leaves_that_group_points(spark):
     values = np.random.default_rng(1).lognormal(size=(400, 2)) @ [[1, 0, 1, 2], [0, 1, 1, -1]]
     space, points = PointSet.standardised(members_at(spark, values)), brute_force.standardise(values)
-    tree = fit_ward(space, max_leaves=100)
+    tree = fit_ward(space, leaves=100)
     leaf = by_member(tree.cut(1).assign(space.rows)).leaf_no.values - 1
     nodes = tree.linkage(spark).toPandas()
     leaves, merges = nodes[nodes.left_node.isna()], nodes.dropna()

@@ -1,8 +1,8 @@
 """Fitting k-means.
 
-A single run is MLlib's. MLlib cannot start from given centres or share a pass between runs, so
-restarts, sweeps over k and warm starts use Lloyd's iteration here, where one pass over the members
-advances all runs at once. Starting them from the grid summary leaves only a few such passes.
+MLlib cannot start from given centres or share a pass between runs, and its first centres depend on how
+the members are partitioned. So every fit here is Lloyd's iteration from k-means++ centres that are drawn
+from the summary, and one pass over the members advances all runs at once.
 """
 
 import math
@@ -11,17 +11,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillmark.models.clusterings import CentreModel
 from tillmark.models.points import PointSet, by_rising_spend, nearest, squared_distances
 from tillmark.models.scaler import Scaler
 from tillmark.models.summary import Summary
-from tillmark.names import DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES, MEMBER, POINT
-from tillmark.session import run_together
+from tillmark.names import DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES
 
 # A run has converged when the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-5
@@ -152,27 +148,6 @@ def refresh_kmeans(model: CentreModel, members: DataFrame, iterations: int = 20)
 def fit_single_runs(
     points: PointSet, clusters: int = DEFAULT_CLUSTERS, seeds: Sequence[int] = (DEFAULT_SEED,), max_iterations: int = 20
 ) -> list[CentreModel]:
-    """One MLlib k-means run per seed, side by side.
-
-    MLlib draws its first centres by partition and position, so the members are laid out in a way that
-    depends on nothing but their numbers. Its draw can find too few centres among very few distinct
-    points; such a run is started from the summary instead.
-    """
-    members = points.rows.count()
-    if not members:
-        raise ValueError("there are no members to fit a model to")
-    partitions = max(math.ceil(members / 1_000_000), min(math.ceil(members / 25_000), 16))
-    laid_out = points.rows.repartition(partitions, MEMBER).sortWithinPartitions(MEMBER).select(*POINT).persist()
-    vectors = laid_out.select(array_to_vector(F.array(*POINT)).alias("features"))
-
-    def fit(seed: int) -> CentreModel:
-        fitted = KMeans(k=clusters, seed=seed, maxIter=max_iterations, solver="row").fit(vectors)
-        if np.count_nonzero(fitted.summary.clusterSizes) < clusters:
-            return fit_restarts(points, clusters, seed, 1, max_iterations)[0].model(points.scaler)
-        centres = np.array(fitted.clusterCenters())
-        return CentreModel(points.scaler, tuple(range(clusters)), centres[by_rising_spend(centres)])
-
-    try:
-        return run_together(vectors.sparkSession, *(partial(fit, seed) for seed in seeds))
-    finally:
-        laid_out.unpersist()
+    """One run from one start per seed. The runs are independent, but share their passes over the members."""
+    starts = [trial_runs(points.summary, clusters, seed, starts=1)[0].means for seed in seeds]
+    return [run.model(points.scaler) for run in lloyd(points, starts, max_iterations)]

@@ -89,7 +89,7 @@ def fit_mixture(
 ) -> MixtureModel:
     """Fit to all members, with components numbered by rising spend.
 
-    The start is a mixture fitted to the grid summary, which leaves few passes over the members.
+    The start is a mixture fitted to the summary, which leaves few passes over the members.
     """
     start = maximise(points.summary, _from_kmeans(points, components, seed), max_iterations, min_gain / 10)
     fitted = maximise(points, start, max_iterations, min_gain)

@@ -14,7 +14,8 @@ from tillmark.names import POINT
 # Beyond this many tasks, their partial sums are added up by a shuffle before they are fetched.
 MAX_FETCHED_PARTIALS = 64
 
-_MIN_CELLS = 2048
+START_GROUPS = 2048
+
 _BLOCK_DISTANCES = 2**16
 _FEW_CENTRES = 64
 
@@ -65,14 +66,18 @@ class PointSet:
         """Members scaled by their own means and their population (or `sample`) deviations."""
         return cls(members, Scaler.fit(members, sample))
 
-    @cached_property
-    def summary(self) -> Summary:
-        """A grid summary that is fine enough to start any of the fits from."""
-        found = summarise(self._coordinates, (), 1 / 8, is_fine=lambda grid: len(grid.sizes) >= _MIN_CELLS)
+    def in_groups(self, groups: int) -> Summary:
+        """A summary in so many groups, or in one per distinct point if those are fewer."""
+        found = summarise(self._coordinates, (), groups)
         if not found:
             raise ValueError("there are no members to fit a model to")
         return found[()]
 
+    @cached_property
+    def summary(self) -> Summary:
+        """The summary that all the fits start from."""
+        return self.in_groups(START_GROUPS)
+
     @cached_property
     def _tasks(self) -> int:
         return self._coordinates.rdd.getNumPartitions()

@@ -1,32 +1,35 @@
-"""A bounded summary of any number of points: the count, mean and variance in each cell of a grid.
+"""Any number of points as a chosen number of groups, each with its exact count, mean and variance.
 
 Every point contributes, so unlike a sample the summary never misses a rare far-off account. It gives
 the fits their starting values, Ward's method its leaves and silhouettes their distances, in the
 spirit of BIRCH (Zhang, Ramakrishnan and Livny, 1996).
+
+The route is the same at every size. Spark counts the points in the cells of a grid and gathers the
+cells into groups. If the cells are too coarse for that, the most scattered ones get a finer grid of
+their own and the points are counted again. Only groups are fetched, never the grid.
 """
 
-import heapq
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.frames import small_frame
 from tillmark.names import POINT
 
-MAX_CELLS = 400_000
-
 # Maps points (one per row) and their weights to an array that adds up over any split of the points.
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# Groups with this few points in all go straight to a grid that separates every point.
-_FEW_POINTS = 4096
-_POINT_WIDTH = 1e-12
+NEGLIGIBLE_VARIANCE = 1e-22
+
+# Cells are this wide near the origin and grow with the distance from it, so long tails add few of them.
+_CELL_WIDTH = 1 / 8
 
-_WIDEST_CELL = 64
-_NEGLIGIBLE_VARIANCE = 1e-22
+# Cells are fine enough if no more than this share of the groups' scatter lies inside single cells.
+_SCATTER_IN_CELLS = 0.5
 
 
 @dataclass(frozen=True)
@@ -37,101 +40,102 @@ class Summary:
     means: np.ndarray
     variances: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "Summary":
+        """From the columns `_size`, `_variance` and POINT."""
+        means = np.column_stack([table[axis].to_numpy() for axis in POINT])
+        return cls(table["_size"].to_numpy(), means, table["_variance"].to_numpy())
+
     @property
     def scatter(self) -> float:
         """The sum of squared distances from the points to the means of their groups."""
         return float(self.sizes @ self.variances)
 
-    @property
-    def is_exact(self) -> bool:
-        """Whether every group holds copies of a single point."""
-        return self.variances.max() <= _NEGLIGIBLE_VARIANCE
-
-    @property
-    def blur(self) -> float:
-        """The mean radius of the groups as a share of the mean distance from the middle of all points."""
-        offsets = self.means - np.average(self.means, axis=0, weights=self.sizes)
-        reach = np.sqrt(np.square(offsets).sum(axis=1) + self.variances)
-        return float(self.sizes @ np.sqrt(self.variances) / (self.sizes @ reach))
-
     def total(self, statistic: Statistic) -> np.ndarray:
         """A statistic with every point moved to the mean of its group."""
         return statistic(self.means, self.sizes)
 
     def condensed(self, limit: int) -> "Summary":
         """The same points in at most `limit` groups."""
-        return self if len(self.sizes) <= limit else next(self.condensations([limit]))
+        return next(self.condensations([limit]))
 
     def condensations(self, limits: Iterable[int]) -> Iterator["Summary"]:
-        """The same points in rising numbers of groups, found by halving the most scattered group each time."""
-        heap = [self._entry(np.arange(len(self.sizes)))]
+        """The same points in rising numbers of groups, found by halving the most scattered ones again and again."""
+        owners, count = np.zeros(len(self.sizes), int), 1
         for limit in limits:
-            while len(heap) < limit:
-                _, _, cells, mean = heap[0]
-                offsets = self.means[cells] - mean
-                longest_axis = np.linalg.eigh((offsets.T * self.sizes[cells]) @ offsets).eigenvectors[:, -1]
-                beyond = offsets @ longest_axis > 0
-                if beyond.all() or not beyond.any():
+            while True:
+                sizes = np.bincount(owners, self.sizes)
+                means = np.column_stack([np.bincount(owners, self.sizes * axis) / sizes for axis in self.means.T])
+                offsets = self.means - means[owners]
+                between = np.bincount(owners, self.sizes * np.square(offsets).sum(axis=1))
+                splittable = np.where(between > NEGLIGIBLE_VARIANCE * sizes, between, 0)
+                wanted = min(limit - count, np.count_nonzero(splittable > splittable.max() / 2))
+                if wanted <= 0:
                     break
-                heapq.heapreplace(heap, self._entry(cells[beyond]))
-                heapq.heappush(heap, self._entry(cells[~beyond]))
-            sizes = np.array([self.sizes[cells].sum() for _, _, cells, _ in heap])
-            scatter = np.array([self.sizes[cells] @ self.variances[cells] - rank for rank, _, cells, _ in heap])
-            yield Summary(sizes, np.array([mean for *_, mean in heap]), scatter / sizes)
-
-    def _entry(self, cells: np.ndarray) -> tuple[float, int, np.ndarray, np.ndarray]:
-        """A heap entry, ranked by the negated scatter between the cells and then by the first of them."""
-        sizes, means = self.sizes[cells], self.means[cells]
-        mean = sizes @ means / sizes.sum()
-        return -float(sizes @ np.square(means - mean).sum(axis=1)), int(cells[0]), cells, mean
-
-
-def summarise(
-    points: DataFrame, keys: Sequence[str], width: float, is_fine: Callable[[Summary], bool]
-) -> dict[tuple, Summary]:
-    """Summarise the POINT columns of each group on a grid that `is_fine` accepts, or else point by point.
-
-    Cells are about `width` wide near the origin and grow with the distance from it, so long tails add
-    few of them. One aggregation is usually enough. The grid is refined for just those groups that need
-    it, but never beyond MAX_CELLS cells in one aggregation.
-    """
-    summaries = {}
-    too_fine = 0.0
+                self._halve(owners, offsets, np.argsort(-splittable.astype(np.float32), kind="stable")[:wanted])
+                count += wanted
+            yield Summary(sizes, means, (between + np.bincount(owners, self.sizes * self.variances)) / sizes)
+
+    def _halve(self, owners: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> None:
+        """Cut the chosen groups across their longest axes, and give the far halves new numbers in `owners`."""
+        slots = np.full(owners.max() + 1, -1)
+        slots[chosen] = np.arange(len(chosen))
+        cells = np.flatnonzero(slots[owners] >= 0)
+        own, offsets = slots[owners[cells]], offsets[cells]
+        moments = [[np.bincount(own, self.sizes[cells] * a * b) for a in offsets.T] for b in offsets.T]
+        scatters, axes = (part[..., -1] for part in np.linalg.eigh(np.transpose(moments)))
+        # Rounding must decide neither which way an axis points, nor the side of a cell right in the middle.
+        axes *= np.where(axes @ np.exp(np.arange(len(POINT))) < 0, -1, 1)[:, None]
+        margins = 1e-6 * np.sqrt(scatters) / np.bincount(own, self.sizes[cells]) ** 1.5
+        beyond = (offsets * axes[own]).sum(axis=1) > margins[own]
+        owners[cells[beyond]] = len(slots) + own[beyond]
+
+
+def summarise(points: DataFrame, keys: Sequence[str], groups: int) -> dict[tuple, Summary]:
+    """The POINT columns under each value of the `keys` in so many `groups`, or one per distinct point if fewer."""
+    grid = (F.expr(f"floor(asinh({axis}) / {_CELL_WIDTH!r}D)") for axis in POINT)
+    points = points.select(*keys, *POINT, F.xxhash64(*keys, *grid).alias("_cell"))
     while True:
-        found = _grid_cells(points, keys, width)
-        if found is None:
-            if width >= _WIDEST_CELL:
-                raise ValueError(f"too many groups to summarise in {MAX_CELLS} cells")
-            too_fine, width = width, width * 2
-            continue
-        summaries |= found
-        coarse = [group for group, summary in found.items() if not (summary.is_exact or is_fine(summary))]
-        if not coarse or (too_fine == width / 2 and len(coarse) == len(found)):
-            return summaries
-        if len(coarse) < len(found):
-            groups = small_frame(points.sparkSession, coarse, points.select(*keys).schema.toDDL())
-            points = points.join(F.broadcast(groups), list(keys), "left_semi")
-        are_few = sum(found[group].sizes.sum() for group in coarse) <= _FEW_POINTS
-        width = min(width / 8, _POINT_WIDTH) if are_few else width / 8
-
-
-def _grid_cells(points: DataFrame, keys: Sequence[str], width: float) -> dict[tuple, Summary] | None:
-    grid = {f"_cell_{axis}": f"floor(asinh({axis}) / {width!r}D)" for axis in POINT}
-    cells = (
-        points.groupBy(*keys, *(F.expr(f"{cell} AS {name}") for name, cell in grid.items()))
-        .agg(
-            F.expr("double(count(*)) AS _size"),
-            F.expr(f"{' + '.join(f'var_pop({axis})' for axis in POINT)} AS _variance"),
-            *(F.expr(f"avg({axis}) AS {axis}") for axis in POINT),
-        )
-        .limit(MAX_CELLS + 1)
-        .toArrow()
+        found = _groups_or_coarse_cells(points, keys, groups).toArrow()
+        coarse = found.filter(pc.is_valid(found["_cell"]))
+        if not len(coarse):
+            break
+        points = _in_finer_cells(points, coarse)
+    rows: dict[tuple, list[int]] = {}
+    for row, *values in zip(range(len(found)), *(found[key].to_pylist() for key in keys)):
+        rows.setdefault(tuple(values), []).append(row)
+    return {values: Summary.from_table(found.take(own)) for values, own in rows.items()}
+
+
+def _groups_or_coarse_cells(points: DataFrame, keys: Sequence[str], groups: int) -> DataFrame:
+    """At most `groups` rows per key: its finished groups, with a null `_cell`, or else the cells to refine."""
+    cells = points.groupBy(*keys, "_cell").agg(
+        F.expr("double(count(*)) AS _size"),
+        F.expr(f"{' + '.join(f'var_pop({axis})' for axis in POINT)} AS _variance"),
+        *(F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}") for axis in POINT),
     )
-    if len(cells) > MAX_CELLS:
-        return None
-    table = cells.sort_by([(name, "ascending") for name in (*keys, *grid)]).to_pandas()
-    return {
-        group: Summary(part["_size"].to_numpy(), part[list(POINT)].to_numpy(), part["_variance"].to_numpy())
-        for group, part in (table.groupby(list(keys)) if keys else [((), table)])
-        if len(part)
-    }
+
+    def gather(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_cell")
+        grid = Summary.from_table(table)
+        summary = grid.condensed(groups)
+        blurred = np.flatnonzero(grid.variances > NEGLIGIBLE_VARIANCE)
+        is_coarse = len(grid.sizes) < groups or grid.scatter > _SCATTER_IN_CELLS * summary.scatter
+        if is_coarse and len(blurred) and groups > 1:
+            return table.take(blurred[np.argsort(-(grid.sizes * grid.variances)[blurred], kind="stable")[:groups]])
+        count = len(summary.sizes)
+        measures = pa.nulls(count, pa.int64()), summary.sizes, summary.variances, *summary.means.T
+        return pa.table([*table.select(keys)[:count].columns, *measures], table.column_names)
+
+    return cells.groupBy(*keys).applyInArrow(gather, cells.schema.toNullable())
+
+
+def _in_finer_cells(points: DataFrame, coarse: pa.Table) -> DataFrame:
+    """Move the points of the coarse cells into a grid of five steps per axis, each half of the cell's radius."""
+    frames = {"_cell": coarse["_cell"], "_radius": pc.sqrt(coarse["_variance"])}
+    frames |= {f"_{axis}": coarse[axis] for axis in POINT}
+    # The odd shift keeps borders away from a cell's mean, where rounding would decide a point's side.
+    steps = (f"least(greatest(floor(2 * ({axis} - _{axis}) / _radius + 0.437), -2), 2)" for axis in POINT)
+    finer = F.expr(f"if(_radius IS NULL, _cell, xxhash64(_cell, {', '.join(steps)}))")
+    framed = points.join(F.broadcast(points.sparkSession.createDataFrame(pa.table(frames))), "_cell", "left")
+    return framed.withColumn("_cell", finer).select(points.columns)

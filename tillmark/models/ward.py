@@ -1,8 +1,8 @@
 """Bottom-up clustering by Ward's criterion (Ward, 1963), without distances between members.
 
 Spark divides all members among a few hundred leaves and measures each leaf's exact size and mean.
-Ward's criterion depends on nothing else, so the tree above the leaves is exact; with at most MAX_LEAVES
-distinct points, the whole tree is.
+Ward's criterion depends on nothing else, so the tree above the leaves is exact; where every distinct
+point gets a leaf, the whole tree is.
 """
 
 from collections.abc import Sequence
@@ -16,14 +16,14 @@ from tillmark.models.clusterings import LeafModel, with_labels
 from tillmark.models.kmeans import lloyd
 from tillmark.models.points import PointSet, by_rising_spend, squared_distances
 from tillmark.models.scaler import Scaler
-from tillmark.models.summary import Summary
+from tillmark.models.summary import NEGLIGIBLE_VARIANCE
 from tillmark.names import MEMBER, POINT
 from tillmark.operators.labels import stack_labels
 
-MAX_LEAVES = 1024
+LEAVES = 384
 
 # The share of the total sum of squares that may stay inside the leaves before more of them are used.
-_LEAF_SCATTER = 0.05
+MAX_LEAF_SCATTER = 0.05
 
 
 @dataclass(frozen=True)
@@ -88,32 +88,36 @@ class WardTree:
         return small_frame(spark, rows, "node int, parent_node int, members bigint, height double")
 
 
-def fit_ward(points: PointSet, max_leaves: int = MAX_LEAVES) -> WardTree:
-    """Build the tree over all members in one pass beyond the grid summary.
+def fit_ward(points: PointSet, leaves: int = LEAVES) -> WardTree:
+    """Build the tree over all members, doubling the `leaves` until they hold at most MAX_LEAF_SCATTER.
 
-    Ward's merges are greedy, so slightly different leaves can change the cost of the top cuts by a
-    fifth. The pass therefore measures a few sets of leaves, and the tree with the best top is kept.
+    That share is measured on the members, usually in a single pass. Ward's merges are greedy, so
+    slightly different leaves can change the cost of the top cuts by a fifth. A pass therefore measures
+    four sets of leaves. Of their trees an exact one is kept, and otherwise that with the best top.
     """
+    summary = points.summary
+    total = summary.condensed(1).scatter
+    rounding = NEGLIGIBLE_VARIANCE * summary.sizes.sum()
+    while True:
+        groupings = summary.condensations(max(leaves * eighths // 8, 1) for eighths in (5, 6, 7, 8))
+        anchor_sets = {len(grouping.means): grouping.means for grouping in groupings}
+        runs = lloyd(points, list(anchor_sets.values()), max_iterations=1)
+        if fine := [run for run in runs if run.cost <= MAX_LEAF_SCATTER * total + rounding]:
+            break
+        leaves *= 2
+        if leaves > len(summary.sizes):
+            summary = points.in_groups(leaves)
+
     candidates = []
-    for run in lloyd(points, _anchor_sets(points.summary, max_leaves), max_iterations=1):
+    for run in fine:
         in_use = run.sizes > 0
         nodes = merge_leaves(run.sizes[in_use], run.means[in_use])
         costs = run.cost + np.cumsum([node.height**2 / 2 for node in nodes])
-        candidates.append((costs[-8:-1].prod(), WardTree(points.scaler, run.centres[in_use], nodes)))
+        tree = WardTree(points.scaler, run.centres[in_use], nodes)
+        candidates.append(((run.cost > rounding, costs[-8:-1].prod()), tree))
     return min(candidates, key=lambda candidate: candidate[0])[1]
 
 
-def _anchor_sets(summary: Summary, max_leaves: int) -> list[np.ndarray]:
-    if len(summary.sizes) <= max_leaves:
-        return [summary.means]
-    allowed = _LEAF_SCATTER * summary.condensed(1).scatter
-    for most in (max_leaves * 3 // 8, max_leaves):
-        groupings = list(summary.condensations(most * eighths // 8 for eighths in (5, 6, 7, 8)))
-        if groupings[0].scatter <= allowed:
-            break
-    return [grouping.means for grouping in groupings]
-
-
 def merge_leaves(sizes: np.ndarray, means: np.ndarray) -> list[Node]:
     """Keep joining the two groups whose union adds least to the sum of squares, until one is left."""
     nodes = [Node(size, mean) for size, mean in zip(sizes, means, strict=True)]

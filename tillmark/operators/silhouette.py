@@ -6,111 +6,121 @@ against those. Nobody is sampled or left out on either side.
 
 Under squared distances the mean over a group is exactly |x − mean|² + variance, so one group per
 cluster gives the exact result. Under plain distances it lies between |x − mean| and the root of that
-sum, two bounds that differ by a few percent for small groups; the estimate between them is usually
-right to the third decimal, and exact for clusters with no more distinct points than groups.
+sum. These two bounds enclose every member's true silhouette, and the groups are split until no member's
+estimate can be off by more than MAX_ERROR. The actual error is usually in the third decimal.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillmark.frames import spread
+from tillmark.functions.literals import array
 from tillmark.models.points import as_matrix, blocks
 from tillmark.models.summary import Summary, summarise
 from tillmark.names import MEMBER, POINT
 from tillmark.operators.labels import MAX_CLUSTERS, Labelings, stack_labels
+from tillmark.sources.storage import Stage
 
-GROUPS_PER_CLUSTER = 96
+MAX_ERROR = 0.05
+FIRST_GROUPS = 128
 
 # To second order, only the scatter across the line of sight adds to a mean distance.
 _ACROSS = 1 - 1 / len(POINT)
 
-_MAX_BLUR = 0.3
-_MAX_LABEL_COMBINATIONS = 100_000
 
-
-def _mean_distance(points: np.ndarray, cluster: Summary, squared: bool) -> np.ndarray:
-    """Each point's mean distance to the members of a cluster."""
+def _distance_bounds(points: np.ndarray, cluster: Summary, squared: bool) -> np.ndarray:
+    """Two rows: the least and the most that each point's mean distance to a cluster's members can be."""
     shares = cluster.sizes / cluster.sizes.sum()
     middle = shares @ cluster.means
     means, offsets = cluster.means - middle, points - middle
     lengths = np.square(offsets).sum(axis=1)
     if squared:
-        return lengths + shares @ (np.square(means).sum(axis=1) + cluster.variances)
-    # One product gives |x|² − 2x·m + |m|² + the variance term for every point x and group mean m.
-    groups = np.vstack([-2 * means.T, np.ones(len(means)), np.square(means).sum(axis=1) + _ACROSS * cluster.variances])
+        return np.array([lengths + shares @ (np.square(means).sum(axis=1) + cluster.variances)] * 2)
+    # One product gives |x|² − 2x·m + |m|² for every point x and group mean m.
+    groups = np.vstack([-2 * means.T, np.ones(len(means)), np.square(means).sum(axis=1)])
     found = []
     for part in blocks(np.column_stack([offsets, lengths, np.ones(len(points))]), len(means)):
-        squares = part @ groups
-        found.append(np.sqrt(np.abs(squares, out=squares), out=squares) @ shares)
-    return np.concatenate(found)
+        squares = np.abs(part @ groups)
+        found.append([np.sqrt(squares) @ shares, np.sqrt(squares + cluster.variances) @ shares])
+    return np.concatenate(found, axis=1)
 
 
 def _silhouette(clusters: Mapping[int, Summary], label: str, squared: bool) -> Column:
-    """(b − a) / max(a, b); 0 for a member alone in its cluster, null without a second cluster or a label."""
+    """The `value` (b − a) / max(a, b) and a bound on its `error`.
+
+    It is 0 for a member alone in its cluster, and null without a second cluster or a label.
+    """
+    kind = "struct<value: double, error: double>"
     if len(clusters) < 2:
-        return F.lit(None).cast("double")
+        return F.lit(None).cast(kind)
     names = sorted(clusters)
     others = np.array([clusters[name].sizes.sum() - 1 for name in names])
 
-    @F.arrow_udf("double")
+    @F.arrow_udf(kind)
     def silhouette(labels: pa.Array, *axes: pa.Array) -> pa.Array:
         points = as_matrix(axes)
-        own = np.searchsorted(names, labels.fill_null(names[0]).to_numpy(zero_copy_only=False))
-        distances = np.array([_mean_distance(points, clusters[name], squared) for name in names])
-        own_cells = own, np.arange(len(own))
-        within = distances[own_cells] * (others[own] + 1) / np.maximum(others[own], 1)
-        distances[own_cells] = np.inf
-        between = distances.min(axis=0)
+        own, rows = np.searchsorted(names, labels.fill_null(names[0]).to_numpy()), np.arange(len(points))
+        bounds = np.stack([_distance_bounds(points, clusters[name], squared) for name in names], axis=1)
+        distances = np.array([bounds[0], bounds[0] + _ACROSS * (bounds[1] - bounds[0]), bounds[1]])
+        within = distances[:, own, rows] * (others[own] + 1) / np.maximum(others[own], 1)
+        distances[:, own, rows] = np.inf
+        between = distances.min(axis=1)[::-1]
         larger = np.maximum(within, between)
-        scores = np.divide(between - within, larger, out=np.zeros(len(own)), where=(larger > 0) & (others[own] > 0))
-        return pa.array(scores, mask=labels.is_null().to_numpy(zero_copy_only=False))
+        is_defined = (larger > 0) & (others[own] > 0)
+        highest, value, lowest = np.divide(between - within, larger, out=np.zeros_like(larger), where=is_defined)
+        error = np.maximum(highest - value, value - lowest)
+        return pa.StructArray.from_arrays([value, error], ["value", "error"], mask=labels.is_null())
 
     return silhouette(label, *POINT)
 
 
-def _summaries(points: DataFrame, labels: list[str], squared: bool) -> dict[str, dict[int, Summary]]:
+def _summaries(points: DataFrame, labels: list[str], groups: int) -> dict[str, dict[int, Summary]]:
     stacked = stack_labels(points, {label: label for label in labels}, POINT).where("cluster IS NOT NULL")
-    groups, width = (1, 8.0) if squared else (GROUPS_PER_CLUSTER, 1 / 6)
-
-    def is_fine(grid: Summary) -> bool:
-        return squared or (len(grid.sizes) >= groups and grid.blur <= _MAX_BLUR)
-
-    found = summarise(stacked, ("method", "cluster"), width, is_fine)
-    if len(found) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    found = summarise(stacked, ("method", "cluster"), groups)
     return {
-        label: {cluster: summary.condensed(groups) for (owner, cluster), summary in found.items() if owner == label}
-        for label in labels
+        label: {cluster: summary for (owner, cluster), summary in found.items() if owner == label} for label in labels
     }
 
 
 def _first_with_same_partition(points: DataFrame, labels: list[str]) -> dict[str, str]:
     """For each label column, the first that groups the members the same way, so that it is scored once."""
-    rows = points.select(*labels).distinct().take(_MAX_LABEL_COMBINATIONS + 1) if len(labels) > 1 else []
-    if not 0 < len(rows) <= _MAX_LABEL_COMBINATIONS:
-        return {label: label for label in labels}
-
-    def groups(*columns: str) -> int:
-        return len({tuple(row[column] for column in columns) for row in rows})
-
-    return {a: next(b for b in labels if groups(a) == groups(b) == groups(a, b)) for a in labels}
+    pairs = (f"named_struct('a', '{a}', 'b', '{b}', 'x', `{a}`, 'y', `{b}`)" for a in labels for b in labels)
+    values = points.select(*labels).distinct().selectExpr(f"inline({array(pairs)})").repartition("a", "b").distinct()
+    groups = Counter({(a, b): count for a, b, count in values.groupBy("a", "b").count().collect()})
+    if sum(groups[label, label] for label in labels) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    return {a: next(b for b in labels if groups[a, a] == groups[b, b] == groups[a, b]) for a in labels}
 
 
-def with_silhouettes(points: DataFrame, scores: Mapping[str, str], squared: bool = False) -> DataFrame:
+def with_silhouettes(
+    points: DataFrame, scores: Mapping[str, str], squared: bool = False, max_error: float = MAX_ERROR
+) -> DataFrame:
     """Add each member's silhouette under each label column, as the column that `scores` names for it.
 
-    `points` has the POINT columns and is read up to three times, so costly labels should be stored.
+    Every value is proven to be within `max_error` of the true one: the bounds are watched while the
+    result is stored, and a labeling that fails is scored again with more groups. `points` has the POINT
+    columns and is read at least three times, so costly labels should be stored.
     """
+    if max_error < 1e-6:
+        raise ValueError("max_error must be at least 1e-6")
     same_as = _first_with_same_partition(points, list(scores))
-    summaries = _summaries(points, list(dict.fromkeys(same_as.values())), squared)
-    scored = spread(points, MEMBER).withColumns(
-        {scores[label]: _silhouette(clusters, label, squared) for label, clusters in summaries.items()}
-    )
-    return scored.withColumns({scores[label]: scored[scores[first]] for label, first in same_as.items()})
+    unproven, groups, columns = list(dict.fromkeys(same_as.values())), 1 if squared else FIRST_GROUPS, {}
+    while True:
+        for label, clusters in _summaries(points, unproven, groups).items():
+            columns[scores[label]] = _silhouette(clusters, label, squared)
+        errors = Observation()
+        worst = (F.expr(f"coalesce(max(`{scores[label]}`.error), 0) AS `{label}`") for label in unproven)
+        stage = Stage(spread(points, MEMBER).withColumns(columns).observe(errors, *worst))
+        if not (unproven := [label for label, error in errors.get.items() if error > max_error]):
+            break
+        stage.discard()
+        groups *= 3
+    return stage.rows.withColumns({scores[label]: stage.rows[scores[first]].value for label, first in same_as.items()})
 
 
 def cluster_silhouettes(

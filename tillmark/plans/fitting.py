@@ -55,7 +55,7 @@ def kmeans_single_run(
     clusters: int = DEFAULT_CLUSTERS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Cluster all members with one MLlib k-means run, and write the model to `saved_models`."""
+    """Cluster all members with a single k-means run, and write the model to `saved_models`."""
     points = _points(spark, data_dir, sample=True)
     [model] = kmeans.fit_single_runs(points, clusters, [seed])
     save_clusterings(Output(spark, output, "single-kmeans"), {"SparkKMeans": model})
