@@ -61,8 +61,8 @@ class _FormulaModel(Clustering):
         best = "if(_pull IS NULL, NULL, int(array_position(_scores, _least)))"
         results = {"cluster": self.label_at(best), **self._details()}
         # Spark pushes a filter on the results down by copying the formula into every place that uses
-        # it, which makes thousands of terms. It pushes nothing past a column that depends on the task.
-        scores = f"if(spark_partition_id() >= 0, {array(self._scores())}, NULL)"
+        # it, which makes thousands of terms. A one-row generator stops just those filters and no others.
+        scores = f"explode(array({array(self._scores())}))"
         return (
             points.withColumns(dict(zip(_AXES, map(F.expr, coordinates), strict=True)))
             .withColumn("_pull", F.expr(f"if({reach} < double('inf'), greatest(1D, {reach}), NULL)"))
@@ -130,7 +130,8 @@ class MixtureModel(_FormulaModel):
     def _details(self) -> dict[str, str]:
         odds = [f"exp(_least - _scores[{index}])" for index in range(len(self.labels))]
         total = f"({' + '.join(odds)})"
-        details = {"probability": f"1 / {total}", "odds": array(odds), "log_density": f"ln({total}) - _least"}
+        log_density = f"ln({total}) - _least * _pull * _pull"
+        details = {"probability": f"1 / {total}", "odds": array(odds), "log_density": log_density}
         return {name: f"if(_pull IS NULL, NULL, {sql})" for name, sql in details.items()}
 
     def memberships(self, rows: DataFrame, negligible: float = 1e-9) -> DataFrame:
