@@ -4,6 +4,7 @@ import os
 import random
 import time
 from datetime import date
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -14,7 +15,6 @@ from tests import brute_force, shop
 from tests.support import assert_same_rows, rows_of
 from tests.uploads import FILES
 from tillmark.functions.rules import DEFAULT_THRESHOLDS, score_segment
-from tillmark.models.moving_centres import MAX_PULL
 from tillmark.models.store import load_clustering
 from tillmark.plans import features, prediction, scores
 from tillmark.sources.storage import Output
@@ -23,6 +23,8 @@ from tillmark.streaming import jobs
 from tillmark.streaming.customers import adapt_centres
 from tillmark.streaming.purchases import keep_member_totals
 
+MAX_PULL = 4.0
+
 
 @pytest.fixture
 def stop_and_resume(spark, shop_dir, tmp_path):
@@ -119,12 +121,14 @@ def test_every_upload_is_delivered_or_quarantined_once(spark, stop_and_resume, t
 
 
 def test_the_refresh_absorbs_every_usable_customer_once(spark, shop_dir, stop_and_resume):
-    centres = stop_and_resume(jobs.stream_kmeans_refresh, "new_customers", shop.tables()["new_customers"])
+    refresh = partial(jobs.stream_kmeans_refresh, max_pull=MAX_PULL)
+    centres = stop_and_resume(refresh, "new_customers", shop.tables()["new_customers"])
     usable = prediction.predict_gmm(spark, shop_dir).dropna().count()
     assert rows_of(centres.selectExpr("count(*)", "sum(customers)", "max(drift) < 1")) == [(4, usable, True)]
 
 
-def test_centres_follow_a_shift_but_not_a_typo(spark, shop_dir, tmp_path):
+@pytest.mark.parametrize("clipping", [{"max_pull": MAX_PULL}, {}])
+def test_centres_follow_a_shift_and_ignore_a_typo_only_if_asked_to(spark, shop_dir, tmp_path, clipping):
     model = load_clustering(spark, shop_dir, "KMeans")
     means, deviations = np.array(model.scaler.means), np.array(model.scaler.deviations)
     targets = np.rint((model.centres + 0.2) * deviations + means).astype(int)
@@ -134,14 +138,17 @@ def test_centres_follow_a_shift_but_not_a_typo(spark, shop_dir, tmp_path):
         rows = [(next(numbers), shop.NOON, *values) for values in [*batch, [None, 1, 1, 1]]]
         shop.write_table(tmp_path / "inbox" / f"{name}.parquet", "new_customers", rows)
     arrivals = Inbox(str(tmp_path / "inbox"), 1).read(spark, shop_dir, "new_customers")
-    adapt_centres(arrivals, model, Output(spark, tmp_path), half_life=len(batch), prior_weight=20).catch_up()
+    service = adapt_centres(arrivals, model, Output(spark, tmp_path), half_life=len(batch), prior_weight=20, **clipping)
+    service.start(availableNow=True).awaitTermination()
 
     points, centres, weights = (np.array(batch) - means) / deviations, model.centres.copy(), np.full(4, 20.0)
     for _ in range(3):
         owner = brute_force.distances(points, centres).argmin(axis=1)
         weights = weights / 2 + np.bincount(owner)
         offsets = points - centres[owner]
-        offsets *= MAX_PULL / np.maximum(np.linalg.norm(offsets, axis=1, keepdims=True), MAX_PULL)
+        if clipping:
+            offsets *= MAX_PULL / np.maximum(np.linalg.norm(offsets, axis=1, keepdims=True), MAX_PULL)
         np.add.at(centres, owner, offsets / weights[owner, None])
     assert load_clustering(spark, tmp_path, "KMeans").centres == pytest.approx(centres)
-    assert np.abs(centres - (targets - means) / deviations).max() < 0.12
+    assert (np.abs(centres - (targets - means) / deviations).max() < 0.12) == bool(clipping)
+    assert rows_of(service.result().selectExpr("sum(clipped)")) == [(3 if clipping else 0,)]

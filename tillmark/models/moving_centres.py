@@ -1,5 +1,6 @@
 """Mini-batch k-means with forgetting (after Sculley, 2010), which keeps a model's scaler and labels."""
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -7,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded, small_frame
-from tillmark.functions.literals import array, number
+from tillmark.functions.literals import array
 from tillmark.models.clusterings import CentreModel
 from tillmark.names import FEATURES
 
-# No customer pulls on a centre harder than one this many deviations away, so typos cannot drag it off.
-MAX_PULL = 4.0
-
-STATE_SCHEMA = "cluster int, customers bigint, weight double, centre array<double>"
+STATE_SCHEMA = "cluster int, customers bigint, clipped bigint, weight double, centre array<double>"
 
 
 @dataclass(frozen=True)
 class MovingCentres:
-    """A model whose centres are weighted means: the `customers` each has seen and the `weights` left of them."""
+    """A model whose centres are weighted means.
+
+    Each centre knows the `customers` it has seen, how many of them were `clipped`, and the `weights` left of them.
+    """
 
     model: CentreModel
     customers: np.ndarray
+    clipped: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -31,38 +33,42 @@ class MovingCentres:
         clusters = len(saved.labels)
         stored = {row.cluster: row for row in collect_bounded(state, clusters, "stored centres")}
         if not stored:
-            return cls(saved, np.zeros(clusters, dtype=int), np.full(clusters, float(prior_weight)))
-        _, customers, weights, centres = map(np.array, zip(*(stored[label] for label in saved.labels), strict=True))
-        return cls(replace(saved, centres=centres), customers, weights)
+            return cls(saved, *np.zeros((2, clusters), dtype=int), np.full(clusters, float(prior_weight)))
+        _, *tallies, centres = map(np.array, zip(*(stored[label] for label in saved.labels), strict=True))
+        return cls(replace(saved, centres=centres), *tallies)
+
+    def after(self, batch: DataFrame, half_life: float, max_pull: float = math.inf) -> "MovingCentres":
+        """Absorb a batch. Earlier weights halve with every `half_life` usable customers.
 
-    def after(self, batch: DataFrame, half_life: float) -> "MovingCentres":
-        """Absorb a batch. Earlier weights halve with every `half_life` usable customers."""
-        counts, pulls = self._pulls(batch)
+        A customer more than `max_pull` deviations from its centre is clipped: it pulls like one at that distance.
+        """
+        counts, clipped, pulls = self._pulls(batch, max_pull)
         weights = self.weights * 0.5 ** (counts.sum() / half_life) + counts
-        centres = self.model.centres + pulls / np.maximum(weights, 1)[:, None]
-        return MovingCentres(replace(self.model, centres=centres), self.customers + counts, weights)
+        moved = replace(self.model, centres=self.model.centres + pulls / np.maximum(weights, 1)[:, None])
+        return MovingCentres(moved, self.customers + counts, self.clipped + clipped, weights)
 
-    def _pulls(self, batch: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Per centre, the customers nearest to it and the sum of their offsets, each at most MAX_PULL long."""
+    def _pulls(self, batch: DataFrame, max_pull: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per centre: the customers nearest to it, the clipped ones among them, and the sum of their offsets."""
         labels, centres = self.model.labels, self.model.centres
-        share = f"({number(MAX_PULL)} / greatest(distance, {number(MAX_PULL)}))"
-        point = array(f"sum({share} * {axis})" for axis in self.model.scaler.coordinates())
-        sums = self.model.predict(batch).groupBy("cluster").agg(*map(F.expr, ("count(*)", f"sum({share})", point)))
-        counts, pulls = np.zeros_like(self.customers), np.zeros_like(centres)
-        for label, count, shares, total in collect_bounded(sums.where("cluster IS NOT NULL"), len(labels), "clusters"):
+        is_far = F.col("distance") > max_pull
+        placed = self.model.predict(batch).withColumn("share", F.when(is_far, max_pull / F.col("distance")).otherwise(1))
+        point = F.expr(array(f"sum(share * {axis})" for axis in self.model.scaler.coordinates()))
+        sums = placed.groupBy("cluster").agg(F.count("*"), F.count_if(is_far), F.sum("share"), point).dropna()
+        (counts, clipped), pulls = np.zeros((2, len(labels)), dtype=int), np.zeros_like(centres)
+        for label, count, far, shares, total in collect_bounded(sums, len(labels), "clusters"):
             index = labels.index(label)
-            counts[index], pulls[index] = count, total - shares * centres[index]
-        return counts, pulls
+            counts[index], clipped[index], pulls[index] = count, far, total - shares * centres[index]
+        return counts, clipped, pulls
 
     def state(self, spark: SparkSession) -> DataFrame:
         """The table that `resume` reads."""
-        rows = zip(self.model.labels, self.customers, self.weights, self.model.centres, strict=True)
+        rows = zip(self.model.labels, self.customers, self.clipped, self.weights, self.model.centres, strict=True)
         return small_frame(spark, rows, STATE_SCHEMA)
 
     def report(self, spark: SparkSession, saved: CentreModel) -> DataFrame:
         """Each cluster's centre in unscaled units, and its `drift` from the saved centre in deviations."""
         unscaled = np.array([saved.scaler.unscale(centre) for centre in self.model.centres])
         drifts = np.linalg.norm(self.model.centres - saved.centres, axis=1)
-        rows = zip(saved.labels, self.customers, self.weights, *unscaled.T, drifts, strict=True)
+        rows = zip(saved.labels, self.customers, self.clipped, self.weights, *unscaled.T, drifts, strict=True)
         doubles = ", ".join(f"{name} double" for name in ("weight", *FEATURES, "drift"))
-        return small_frame(spark, rows, f"cluster int, customers bigint, {doubles}")
+        return small_frame(spark, rows, f"cluster int, customers bigint, clipped bigint, {doubles}")

@@ -1,5 +1,7 @@
 """Services on arriving new customers: placing them, and letting them move the centres."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tillmark.models.clusterings import CentreModel
@@ -10,6 +12,9 @@ from tillmark.sources.running_table import RunningTable
 from tillmark.sources.storage import Output
 from tillmark.streaming.service import Service, appending
 
+HALF_LIFE = 100_000
+PRIOR_WEIGHT = 1000
+
 
 def advise_new_customers(customers: DataFrame, model: CentreModel, playbook: DataFrame, output: Output) -> Service:
     """Append every customer's cluster under a fixed model, and its advice, to `customer_advice`."""
@@ -18,26 +23,32 @@ def advise_new_customers(customers: DataFrame, model: CentreModel, playbook: Dat
 
 
 def adapt_centres(
-    customers: DataFrame, saved: CentreModel, output: Output, half_life: float = 100_000, prior_weight: float = 1000
+    customers: DataFrame,
+    saved: CentreModel,
+    output: Output,
+    half_life: float = HALF_LIFE,
+    prior_weight: float = PRIOR_WEIGHT,
+    max_pull: float = math.inf,
 ) -> Service:
     """Let the centres of a saved k-means model follow the arriving customers, in `adapting_centres`.
 
     A saved centre counts as `prior_weight` customers, and all weights halve with every `half_life` later
-    arrivals. Reading the result also writes the current model to `saved_models`.
+    arrivals. With a `max_pull`, nobody pulls harder than a customer so many deviations away, which keeps
+    typing errors from dragging a centre off. After every batch the model is written to `saved_models`.
     """
-    if half_life <= 0 or prior_weight <= 0:
-        raise ValueError("half_life and prior_weight must be positive")
+    if min(half_life, prior_weight, max_pull) <= 0:
+        raise ValueError("half_life, prior_weight and max_pull must be positive")
     table = RunningTable(output.spark, output.path("adapting_centres"), STATE_SCHEMA)
 
     def current() -> MovingCentres:
         return MovingCentres.resume(saved, table.read(), prior_weight)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch_id, current().after(batch, half_life).state(output.spark))
-
-    def publish() -> DataFrame:
         centres = current()
+        if not table.has(batch_id):
+            centres = centres.after(batch, half_life, max_pull)
+            table.replace(batch_id, centres.state(output.spark))
         save_clusterings(output, {"KMeans": centres.model})
-        return centres.report(output.spark, saved)
 
-    return Service("adapting_centres", output, customers.writeStream.foreachBatch(absorb), publish)
+    writer = customers.writeStream.foreachBatch(absorb)
+    return Service("adapting_centres", output, writer, lambda: current().report(output.spark, saved))

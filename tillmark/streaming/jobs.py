@@ -3,6 +3,8 @@
 Run a job again with the same `output` and it takes only the files that have arrived since.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.rules import DEFAULT_THRESHOLDS, Thresholds
@@ -10,7 +12,7 @@ from tillmark.models.store import load_clustering
 from tillmark.plans.scores import rfm_scores
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import DEFAULT_INBOX, Inbox, read_table
-from tillmark.streaming.customers import adapt_centres, advise_new_customers
+from tillmark.streaming.customers import HALF_LIFE, PRIOR_WEIGHT, adapt_centres, advise_new_customers
 from tillmark.streaming.inbox import score_uploads
 from tillmark.streaming.purchases import keep_member_totals, keep_monthly_spend
 from tillmark.streaming.requests import answer_score_requests, count_value_requests
@@ -67,16 +69,26 @@ def stream_predict_kmeans(
 
 
 def stream_kmeans_refresh(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: Inbox = DEFAULT_INBOX
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    inbox: Inbox = DEFAULT_INBOX,
+    half_life: float = HALF_LIFE,
+    prior_weight: float = PRIOR_WEIGHT,
+    max_pull: float = math.inf,
 ) -> DataFrame:
     """Let the saved k-means centres follow the arriving customers.
 
     Returns each cluster's customers so far, its centre in unscaled units and its `drift` from the saved
     centre in deviations. A large drift says that the playbook may no longer describe the cluster.
+    Every customer counts in full, unless `max_pull` clips those farther than so many deviations from
+    their centre; `clipped` counts them. Try 4 where the input has typing errors.
     """
     customers = inbox.read(spark, data_dir, "new_customers")
     results = Output(spark, output, "adapting-centres").apart_from(data_dir)
-    return adapt_centres(customers, load_clustering(spark, data_dir, "KMeans"), results).catch_up()
+    saved = load_clustering(spark, data_dir, "KMeans")
+    return adapt_centres(customers, saved, results, half_life, prior_weight, max_pull).catch_up()
 
 
 def stream_upload_inbox(
