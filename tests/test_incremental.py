@@ -71,3 +71,29 @@ def test_the_catalogue_may_gain_any_number_of_categories_between_loads(spark, tm
         loads = incremental_feature_merge(spark, folder, output=tmp_path)
     assert_matches_sql(loads, INCREMENTAL_FEATURE_MERGE, folder)
     assert_same_rows(FeatureTable(spark, f"{tmp_path}/member_features").features(), customer_features(spark, folder))
+
+
+def test_a_month_that_was_merged_while_open_takes_in_its_later_lines(spark, tmp_path):
+    arrivals = [(1, 2023, 12, 30), (2, 2024, 1, 6), (3, 2024, 1, 21), (1, 2024, 1, 21), (4, 2024, 1, 31), (2, 2024, 2, 3)]
+    lines = [(member, f"{datetime(*day):%Y-%m-%d}", i, 1, datetime(*day)) for i, (member, *day) in enumerate(arrivals)]
+
+    def merge(received):
+        folder = shop.write_tables(tmp_path / f"data{received}", purchase_lines=lines[:received], products=shop.products())
+        assert_matches_sql(incremental_feature_merge(spark, folder, output=tmp_path), INCREMENTAL_FEATURE_MERGE, folder)
+        assert_same_rows(FeatureTable(spark, f"{tmp_path}/member_features").features(), customer_features(spark, folder))
+        return sorted(tmp_path.glob("member_features/**/*"))
+
+    merge(2)
+    assert merge(4) == merge(4)
+    with pytest.raises(ValueError, match="lacks some of the 3 lines"):
+        merge(3)
+    merge(6)
+
+
+def test_small_loads_do_not_rewrite_the_table(spark, tmp_path):
+    lines = [(member, "2024-01-01", 1, member, datetime(2024, 1, 2)) for member in range(5000)]
+    lines += [(month, f"2024-0{month}-01", 2, 1, datetime(2024, month, 2)) for month in (2, 3, 4)]
+    folder = shop.write_tables(tmp_path / "data", purchase_lines=lines, products=shop.products())
+    assert_matches_sql(incremental_feature_merge(spark, folder, output=tmp_path), INCREMENTAL_FEATURE_MERGE, folder)
+    stored = sorted(path.name for path in tmp_path.glob("member_features/*-*"))
+    assert stored == ["increment-000000202402", "increment-000000202403", "table-000000202401"]

@@ -1,7 +1,9 @@
 """Properties of plans and storage that only matter at scale, and that small results would not reveal."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,8 +11,10 @@ from tests.support import plan_of
 from tillmark.frames import collect_bounded
 from tillmark.operators.catalogue import FoldedCatalogue
 from tillmark.plans import prediction, reports, scores, segments
-from tillmark.sources.storage import Output, materialize, shared_folder
+from tillmark.session import run_together
+from tillmark.sources.storage import Output, materialize, shared_folder, stage_scope
 from tillmark.sources.tables import read_purchases
+from tillmark.streaming.purchases import batch_spend
 
 
 def operators(frame):
@@ -42,6 +46,11 @@ def test_a_filter_on_predictions_does_not_copy_the_formula(spark, shop_dir):
     assert plan_of(placed.where("probability > 0.9 AND cluster = 1")).count("pow(") == plan_of(placed).count("pow(") > 0
 
 
+@pytest.mark.parametrize("job", [prediction.predict_kmeans, prediction.predict_gmm])
+def test_a_filter_on_the_key_reaches_the_scan_below_a_prediction(spark, shop_dir, job):
+    assert "EqualTo(prospect_id,7)" in plan_of(job(spark, shop_dir).where("prospect_id = 7 AND cluster = 1"))
+
+
 def test_a_report_on_all_methods_is_one_pass_over_the_members(spark, shop_dir):
     steps = operators(reports.cluster_profiles(spark, shop_dir))
     assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1
@@ -52,6 +61,14 @@ def test_no_rows_are_paired_with_all_others(spark, shop_dir, job):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(operators(job(spark, shop_dir)))
 
 
+def test_a_small_batch_does_not_shuffle_the_tier_table(spark, shop_dir):
+    lines, catalogue = read_purchases(spark, shop_dir)
+    tiers = spark.range(10**12).selectExpr("id AS member_number", "'VIP' AS tier")
+    steps = plan_of(batch_spend(lines, FoldedCatalogue.of(catalogue).stored(), tiers), "simple").splitlines()
+    [scan] = [number for number, step in enumerate(steps) if "Range" in step]
+    assert "BroadcastHashJoin" in next(step for step in reversed(steps[:scan]) if "Project" not in step)
+
+
 def test_intermediate_tables_and_default_outputs_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
@@ -59,6 +76,19 @@ def test_intermediate_tables_and_default_outputs_go_to_the_shared_folder(spark):
     assert Output(spark, None).folder != Output(spark, None).folder
 
 
+def test_closing_a_scope_removes_its_stages_and_no_others(spark):
+    def folder():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parent
+
+    before = folder()
+    with stage_scope():
+        outer = run_together(spark, folder, folder)
+        with stage_scope():
+            inner = folder()
+        assert not inner.exists() and all(path.exists() for path in outer)
+    assert before.exists() and not any(path.exists() for path in outer)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

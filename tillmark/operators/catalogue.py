@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillmark.frames import require_columns
 from tillmark.functions.money import price_digits, spend
 from tillmark.names import MEMBER
-from tillmark.operators.joins import lookup_join, row_bytes
+from tillmark.operators.joins import HotKeys, lookup_join, row_bytes, stored_lookup
 from tillmark.operators.lines import with_dates
 
 MAX_CATEGORY_BITS = 256
@@ -77,10 +77,17 @@ class FoldedCatalogue:
         )
         return cls(rows, categories, None if listed is None else listed * row_bytes(rows))
 
-    def totals(self, lines: DataFrame, by: Sequence[Column], more: Sequence[Column]) -> DataFrame:
+    def stored(self) -> "FoldedCatalogue":
+        """This catalogue computed once, for pricing many batches."""
+        rows, size = stored_lookup(self.rows)
+        return FoldedCatalogue(rows, self.categories, size)
+
+    def totals(
+        self, lines: DataFrame, by: Sequence[Column], more: Sequence[Column], hot: HotKeys | None = None
+    ) -> DataFrame:
         """Per member, null included, and group: `last_date`, `frequency`, `monetary` and `more` aggregates."""
         return (
-            lookup_join(with_dates(lines), self.rows, "product_id", size=self.size)
+            lookup_join(with_dates(lines), self.rows, "product_id", size=self.size, hot=hot)
             .groupBy(MEMBER, *by)
             .agg(
                 F.expr("max(purchase_date) AS last_date"),

@@ -12,11 +12,12 @@ from tillmark.functions.dates import MICROS_PER_DAY, epoch_micros, parse_date
 from tillmark.functions.numbers import without_nan
 from tillmark.names import FEATURES, MEASURES, MEMBER
 from tillmark.operators.catalogue import FoldedCatalogue
+from tillmark.operators.joins import HotKeys
 from tillmark.operators.lines import LINE_COLUMNS
 from tillmark.sources.storage import materialize
 
 
-def member_features(lines: DataFrame, catalogue: DataFrame, **extra: Column) -> DataFrame:
+def member_features(lines: DataFrame, catalogue: DataFrame, hot: HotKeys | None = None, **extra: Column) -> DataFrame:
     """The four features of every member, stored so that later passes never touch the lines again.
 
     - recency: days from the member's last valid date to the last valid date of all lines
@@ -25,11 +26,12 @@ def member_features(lines: DataFrame, catalogue: DataFrame, **extra: Column) ->
     - category_diversity: distinct categories, compared exactly
 
     Repeated lines count. `extra` names further aggregates over the member's dated, priced lines.
+    Pass `hot` where the lines are costly to scan, as those that come from a join are.
     """
     require_columns(lines, LINE_COLUMNS, "purchase lines")
     folded = FoldedCatalogue.of(catalogue)
     more = {"category_diversity": folded.diversity(), **extra}
-    totals = folded.totals(lines, [], [aggregate.alias(name) for name, aggregate in more.items()])
+    totals = folded.totals(lines, [], [aggregate.alias(name) for name, aggregate in more.items()], hot)
     return with_recency(totals, MEMBER, "last_date").select(MEMBER, *FEATURES, *extra)
 
 
@@ -58,12 +60,26 @@ def with_recency(totals: DataFrame, customer: str, last_seen: str, days_after: i
     )
 
 
-def rfm_snapshot(log: DataFrame, customer: str, time: str, counted: str, amount: str | None = None) -> DataFrame:
+def recovered_recency(lines: DataFrame) -> DataFrame:
+    """Each member's last date and recency by `date_read`, and the lines that gained a date or still lack one."""
+    totals = lines.groupBy(MEMBER).agg(
+        F.expr("max(date_read) AS last_date"),
+        F.count_if(F.isnotnull("date_read") & parse_date("purchase_date").isNull()).alias("recovered_lines"),
+        F.expr("count_if(date_read IS NULL) AS undated_lines"),
+    )
+    members = with_recency(totals, MEMBER, "last_date")
+    return members.select(MEMBER, "last_date", "recency", "recovered_lines", "undated_lines")
+
+
+def rfm_snapshot(
+    log: DataFrame, customer: str, time: str, counted: str, amount: str | None = None, date_layout: str | None = None
+) -> DataFrame:
     """Recency, frequency and monetary value from any timestamped log, without a catalogue.
 
     The snapshot is taken 24 hours after the log's last moment, so recency is at least 1. Frequency
     counts the rows where `counted` is filled. If `amount` is not named or not a column of the log,
-    frequency stands in for monetary value. `time` is a date, a timestamp or yyyy-MM-dd text.
+    frequency stands in for monetary value. `time` is a date, a timestamp, or text in
+    `date_layout`, by default yyyy-MM-dd; text that does not fit counts as no time.
     """
     require_columns(log, (customer, time, counted), "log")
     types = dict(log.dtypes)
@@ -71,7 +87,7 @@ def rfm_snapshot(log: DataFrame, customer: str, time: str, counted: str, amount:
     if amount in types:
         monetary = F.coalesce(F.sum(without_nan(amount) if types[amount] in ("float", "double") else amount), F.lit(0))
     totals = log.groupBy(customer).agg(
-        F.max(parse_date(time) if types[time] == "string" else time).alias("last_seen"),
+        F.max(parse_date(time, date_layout) if types[time] == "string" else time).alias("last_seen"),
         frequency.alias("frequency"),
         monetary.alias("monetary"),
     )

@@ -4,21 +4,24 @@ Recency depends on the latest sale anywhere, so it is not stored. The table keep
 any order: the last date, two sums and the categories bought from.
 """
 
-from collections.abc import Mapping
-from dataclasses import asdict, replace
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from datetime import date, datetime
+from decimal import Context, Decimal, localcontext
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.frames import collect_bounded
+from tillmark.frames import collect_bounded, small_frame
 from tillmark.functions.dates import CALENDAR_MONTHS
 from tillmark.functions.literals import array
 from tillmark.functions.money import MONEY
 from tillmark.names import FEATURES, MEMBER
 from tillmark.operators.catalogue import CategoryBits, FoldedCatalogue
+from tillmark.operators.joins import lookup_join, row_bytes
 from tillmark.sources.running_table import RunningTable
-from tillmark.sources.storage import materialize
+from tillmark.sources.storage import materialize, stage_scope
 from tillmark.sources.tables import ddl
 
 _TOTALS = {
@@ -48,7 +51,7 @@ class MemberTotals:
         """Fix the catalogue that prices the coming lines. It may differ from the one of earlier lines."""
         folded = FoldedCatalogue.of(catalogue, self._categories)
         self._categories = folded.categories
-        return replace(folded, rows=materialize(folded.rows))
+        return folded.stored()
 
     def upsert(self, version: int, lines: DataFrame, catalogue: FoldedCatalogue) -> None:
         """Add a numbered batch of lines, priced by an adopted catalogue, unless it was added before."""
@@ -58,7 +61,10 @@ class MemberTotals:
     def read(self) -> DataFrame:
         """Every member's `last_date`, frequency, monetary value and category diversity."""
         diversity = f"{self._diversity()} AS category_diversity"
-        return self._table.read().selectExpr(MEMBER, "last_date", "frequency", "monetary", diversity)
+        return self._totals().selectExpr(MEMBER, "last_date", "frequency", "monetary", diversity)
+
+    def _totals(self) -> DataFrame:
+        return self._table.read()
 
     def _increments(self, lines: DataFrame, catalogue: FoldedCatalogue, *by: Column) -> DataFrame:
         categories = self._gather(catalogue.categories.words, "collect_set(other_category)")
@@ -88,53 +94,112 @@ class MemberTotals:
 
 
 class FeatureTable(MemberTotals):
-    """Member totals that take in one load at a time: all lines received in a calendar month."""
+    """Member totals that take in one load at a time: all lines received in a calendar month.
+
+    The newest load stays *open*, because more of its lines may arrive. It is stored beside the table and
+    replaced whenever it has grown, until a later load closes it. Closed loads are appended as increments,
+    and the table is rewritten only when those have outgrown it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._spark, self._open = spark, RunningTable(spark, f"{path}/open_load", ddl(_TOTALS))
+        self._categories = CategoryBits(**self._notes.get("categories", {}))
+
+    @property
+    def _has_open_load(self) -> bool:
+        return self._open.notes.get("load_month", "") > self._table.notes.get("load_month", "")
+
+    @property
+    def _notes(self) -> Mapping:
+        return (self._open if self._has_open_load else self._table).notes
+
+    def _totals(self) -> DataFrame:
+        return self._table.merged_with(self._open.read()) if self._has_open_load else self._table.read()
 
     def merge(self, lines: DataFrame, catalogue: DataFrame, through: str | None = None) -> None:
-        """Apply, in rising order, the loads after the last one applied and up to the month `through` (yyyy-MM).
+        """Apply, in rising order, the open load and the later ones up to the month `through` (yyyy-MM).
 
-        Earlier lines are excluded by a filter that reaches the scan. A load is applied once, so name
-        the last complete month in `through` while the next is still arriving.
+        The lines of closed loads are excluded by a filter that reaches the scan. Those of the open load
+        are read again, so `lines` must still hold all of them.
         """
-        if applied := self._table.notes.get("load_month"):
-            lines = lines.where(f"received_at >= '{_first_day_after(applied)}'")
+        if closed := self._table.notes.get("load_month"):
+            lines = lines.where(f"received_at >= '{_first_day_after(closed)}'")
         if through:
             lines = lines.where(f"received_at < '{_first_day_after(through)}'")
         by_load = F.expr("year(received_at) * 100 + month(received_at) AS load")
-        increments = materialize(self._increments(lines, self.adopt(catalogue), by_load), partition_by="load")
-        loads = increments.groupBy("load").agg(
-            F.expr("sum(lines) AS lines"),
-            F.expr(f"count({MEMBER}) AS members"),
-            F.expr("unix_date(max(last_date)) AS last_day"),
-        )
-        for load in sorted(collect_bounded(loads, CALENDAR_MONTHS, "loads")):
-            self._apply(load, increments.where(f"load = {load.load} AND {MEMBER} IS NOT NULL").drop("load", "lines"))
-
-    def _apply(self, load: Row, increment: DataFrame) -> None:
-        """Merge one load, measuring the new table while it is written."""
-        sums = Observation()
-        measures = (
-            "count(*) AS members",
-            "count(last_date) AS dated",
-            "sum(unix_date(last_date)) AS day_sum",
-            "unix_date(min(last_date)) AS oldest",
-            "coalesce(sum(frequency), 0) AS frequency_sum",
-            "string(coalesce(sum(monetary), 0)) AS monetary_sum",
-            f"coalesce(sum({self._diversity()}), 0) AS diversity_sum",
-        )
-        self._table.replace(
-            load.load,
-            self._table.merged_with(increment).observe(sums, *map(F.expr, measures)),
-            lambda: {**_load_notes(load, self._table.notes, sums.get), "categories": asdict(self._categories)},
+        with stage_scope():
+            increments = materialize(self._increments(lines, self.adopt(catalogue), by_load), partition_by="load")
+            loads = increments.groupBy("load").agg(
+                F.expr("printf('%04d-%02d', load div 100, load % 100) AS month"),
+                F.expr("sum(lines) AS lines"),
+                F.expr(f"count({MEMBER}) AS members"),
+                F.expr("unix_date(max(last_date)) AS last_day"),
+            )
+            if loads := sorted(collect_bounded(loads, CALENDAR_MONTHS, "loads")):
+                self._apply(loads, increments.where(F.isnotnull(MEMBER)).drop("lines"))
+
+    def _apply(self, loads: Sequence[Row], increments: DataFrame) -> None:
+        if self._has_open_load:
+            month, applied = self._open.notes["load_month"], self._open.notes["lines"]
+            offered = {load.month: load.lines for load in loads}
+            if offered.get(month, 0) < applied:
+                raise ValueError(f"the input lacks some of the {applied} lines that were merged for {month}")
+            if offered == {month: applied}:
+                return
+        effects = self._effects(increments, members=sum(load.members for load in loads))
+        for load in loads:
+            increment = increments.where(f"load = {load.load}").drop("load")
+            notes = _load_notes(load, self._table.notes, effects[load.load]) | {"categories": asdict(self._categories)}
+            if load is loads[-1]:
+                revision = self._open.notes.get("revision", 0) + 1
+                self._open.replace(revision, increment, notes | {"revision": revision})
+            else:
+                self._table.upsert(load.load, increment, notes, merge_at=1)
+
+    def _effects(self, increments: DataFrame, members: int) -> Mapping[int, list[Row]]:
+        """What each load adds to the table's sums, split by the members' last day. Only its own members are read.
+
+        A member that a load touches is taken out of the sums as it was before, and put in as it is after.
+        """
+        touched = increments.select(MEMBER).distinct()
+        known = lookup_join(self._table.unmerged(), touched, MEMBER, "inner", members * row_bytes(touched))
+        history = increments.unionByName(known.withColumn("load", F.lit(0)))
+
+        def state(sign: int) -> str:
+            end = "CURRENT ROW" if sign > 0 else "1 PRECEDING"
+            so_far = f"OVER (PARTITION BY {MEMBER} ORDER BY load ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+            categories = [f"bit_count(bit_or({word}) {so_far})" for word in self._stored_words()]
+            if self._categories.has_others:
+                categories.append(f"size(array_distinct(flatten(collect_list(other_categories) {so_far})))")
+            return f"""struct(
+                unix_date(max(last_date) {so_far}) AS day,
+                {sign} * int(count(*) {so_far} > 0) AS members,
+                {sign} * coalesce({" + ".join(categories)}, 0) AS diversity
+            )"""
+
+        states = history.selectExpr("load", "frequency", "monetary", f"array({state(1)}, {state(-1)}) AS states")
+        sums = states.selectExpr("*", "inline(states)").groupBy("load", "day").agg(
+            F.expr("sum(members) AS members"),
+            F.expr("sum(diversity) AS diversity_sum"),
+            F.expr("sum(if(members > 0, frequency, 0)) AS frequency_sum"),
+            F.expr("sum(if(members > 0, monetary, 0)) AS monetary_sum"),
         )
+        effects = defaultdict(list)
+        for row in collect_bounded(sums, 31 * CALENDAR_MONTHS, "last days in these loads"):
+            effects[row.load].append(row)
+        return effects
 
     def loads(self) -> DataFrame:
         """One row per applied load: its lines, the members it inserted and updated, and the table's sums after it."""
-        return self._table.history(ddl(_LOAD_REPORT))
+        logged = {**_LOAD_REPORT, "monetary_sum": "string"}
+        newest = [[self._open.notes[name] for name in logged]] if self._has_open_load else []
+        report = self._table.history(ddl(logged)).union(small_frame(self._spark, newest, ddl(logged)))
+        return report.withColumn("monetary_sum", F.col("monetary_sum").cast(MONEY))
 
     def features(self) -> DataFrame:
         """The features that `member_features` gives on all lines merged so far."""
-        anchor, oldest = (F.lit(self._table.notes.get(day)).cast("int") for day in ("anchor", "oldest"))
+        anchor, oldest = (F.lit(self._notes.get(day)).cast("int") for day in ("anchor", "oldest"))
         members = self.read().withColumn("recency", anchor - F.coalesce(F.unix_date("last_date"), oldest))
         return members.select(MEMBER, *FEATURES)
 
@@ -144,16 +209,27 @@ def _first_day_after(year_month: str) -> date:
     return date(start.year + start.month // 12, start.month % 12 + 1, 1)
 
 
-def _load_notes(load: Row, before: Mapping, sums: Mapping) -> dict:
+def _load_notes(load: Row, before: Mapping, effects: Sequence[Row]) -> dict:
+    """The table's sums after a load. `last_days` counts the members by their last day, which gives the recencies."""
+    sums = {
+        name: before.get(name, 0) + sum(effect[name] for effect in effects)
+        for name in ("members", "frequency_sum", "diversity_sum")
+    }
+    with localcontext(Context(prec=40)):
+        monetary = Decimal(before.get("monetary_sum", 0)) + sum(effect.monetary_sum for effect in effects)
+    last_days = Counter(dict(before.get("last_days", ())))
+    last_days += Counter({effect.day: effect.members for effect in effects if effect.day is not None})
     anchor = max((day for day in (before.get("anchor"), load.last_day) if day is not None), default=None)
-    members, undated = sums["members"], sums["members"] - sums["dated"]
-    inserted = members - before.get("members", 0)
-    return {
-        "load_month": f"{load.load // 100:04d}-{load.load % 100:02d}",
+    oldest, undated = min(last_days, default=None), sums["members"] - last_days.total()
+    inserted = sums["members"] - before.get("members", 0)
+    return sums | {
+        "load_month": load.month,
         "lines": load.lines,
         "inserted": inserted,
         "updated": load.members - inserted,
-        "recency_sum": members * anchor - sums["day_sum"] - undated * sums["oldest"] if sums["dated"] else 0,
+        "monetary_sum": str(monetary),
+        "recency_sum": sum((anchor - day) * (count + undated * (day == oldest)) for day, count in last_days.items()),
         "anchor": anchor,
-        **{name: sums[name] for name in ("members", "frequency_sum", "monetary_sum", "diversity_sum", "oldest")},
+        "oldest": oldest,
+        "last_days": sorted(last_days.items()),
     }

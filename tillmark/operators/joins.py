@@ -1,8 +1,9 @@
 """Joining a large table to a lookup table when a single key may hold much of it."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillmark.sources.storage import materialize
@@ -30,35 +31,63 @@ def stored_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(size, _total_bytes(rows))), size.get["bytes"]
 
 
+class HotKeys:
+    """The keys, null included, that may hold more than _HOT_SHARE of a table, for one or more joins.
+
+    The table is scanned when the first of those joins turns out to need a shuffle, and only once for all of them.
+    """
+
+    def __init__(self, facts: DataFrame, *joins: Sequence[str]) -> None:
+        self._facts, self._joins = facts, [tuple(keys) for keys in joins]
+
+    def _hash(self, keys: Sequence[str]) -> Column:
+        types = dict(self._facts.dtypes)
+        return F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
+
+    @cached_property
+    def _found(self) -> Row:
+        hashes = self._facts.select(*(self._hash(keys).alias(f"key_{n}") for n, keys in enumerate(self._joins)))
+        return hashes.freqItems(hashes.columns, _HOT_SHARE).first()
+
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        """Whether a row of either side of the join on `keys` has a hot key."""
+        return self._hash(keys).isin(self._found[self._joins.index(tuple(keys))])
+
+
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", size: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    size: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A left or inner equi-join that stays balanced however skewed the facts are.
 
     The lookup is broadcast if it is at most BROADCAST_BYTES; it is measured unless the caller knows
     an upper bound on its `size`. A larger one is joined through a shuffle with the hot keys salted.
+    Finding those takes a pass over the facts, unless `hot` finds them in a cheaper table.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if size is None:
         size = lookup.select(_total_bytes(lookup)).first().bytes
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how, size)
+    return _salted_join(facts, lookup, keys, how, size, (hot or HotKeys(facts, keys)).is_hot(keys))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, size: int) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, size: int, is_hot: Column
+) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, over all reducers.
 
-    One pass over the key columns finds the hot keys, of which there are at most 1 / _HOT_SHARE. Only
-    their lookup rows are copied. The salt depends on the row and its input partition, so identical rows
+    There are at most 1 / _HOT_SHARE hot keys, and only their lookup rows are copied.
+    The salt depends on the row and its input partition, so identical rows
     spread too, and a task that is run again sends every row to the same reducer. The facts are not
     sorted as long as each reducer's share of the lookup fits in memory.
     """
     reducers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = max(reducers, _MIN_SALTS)
-    types = dict(facts.dtypes)
-    key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
-    is_hot = key.isin(facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

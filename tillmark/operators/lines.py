@@ -11,7 +11,7 @@ from tillmark.functions.dates import parse_date, year_month
 from tillmark.functions.money import MONEY, price_digits
 from tillmark.functions.numbers import finite
 from tillmark.names import MEMBER
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import HotKeys, lookup_join
 
 LINE_COLUMNS = (MEMBER, "purchase_date", "product_id", "item_count")
 
@@ -44,22 +44,24 @@ def enrich(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     return priced.select(MEMBER, "purchase_date", "year_month", "product_id", "item_count", *entry, "amount")
 
 
-def from_orders(order_lines: DataFrame, orders: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def from_orders(order_lines: DataFrame, orders: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys]:
     """Purchase lines and a catalogue from a TPC-H style schema, where customer and date sit on the order.
 
-    Lines without an order are left out. A part's brand is its category.
+    Lines without an order are left out. A part's brand is its category. The hot keys of both
+    joins come from the order lines alone, so that the large join with the orders runs only once.
     """
     heads = orders.selectExpr(
         "o_orderkey AS order_key", f"o_custkey AS {MEMBER}", "to_date(o_orderdate) AS purchase_date"
     )
     items = order_lines.selectExpr("l_orderkey AS order_key", "l_partkey AS product_id", "l_quantity")
-    lines = lookup_join(items, heads, "order_key", "inner")
+    hot = HotKeys(items, ["order_key"], ["product_id"])
+    lines = lookup_join(items, heads, "order_key", "inner", hot=hot)
     catalogue = parts.select(
         F.col("p_partkey").alias("product_id"),
         finite("p_retailprice").cast("decimal(18,2)").alias("price"),
         F.col("p_brand").alias("category"),
     )
-    return lines.withColumn("item_count", finite("l_quantity").cast("bigint")).select(*LINE_COLUMNS), catalogue
+    return lines.withColumn("item_count", finite("l_quantity").cast("bigint")).select(*LINE_COLUMNS), catalogue, hot
 
 
 def misdated(lines: DataFrame) -> DataFrame:

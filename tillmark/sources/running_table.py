@@ -57,18 +57,24 @@ class RunningTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        rows = self._read(self._current)
+        rows = self.unmerged()
         return self._combine(rows) if len(self._current) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """The current rows without a shuffle; a key comes once more for each increment that is waiting."""
+        return self._read(self._current)
+
     def history(self, schema: str) -> DataFrame:
         """The logged notes, one row per version."""
         return self._spark.read.schema(schema).json(f"{self._path}/log")
 
     def merged_with(self, increment: DataFrame) -> DataFrame:
         """The rows that the table would have after an increment."""
-        return self._combine(self._read(self._current).unionByName(increment))
+        return self._combine(self.unmerged().unionByName(increment))
 
-    def upsert(self, version: int, increment: DataFrame, notes: Mapping | None = None) -> None:
+    def upsert(
+        self, version: int, increment: DataFrame, notes: Mapping | None = None, merge_at: float = MERGE_AT_SHARE
+    ) -> None:
         """Insert the new keys of an increment with one row per key, and add to the known ones.
 
         The table is rewritten only when enough has changed to be worth it; until then `read` merges
@@ -78,14 +84,14 @@ class RunningTable:
             return
         part = self._write(_Part(version, "increment" if self._current else "table"), increment)
         stored, *waiting = [*self._current, part]
-        if len(waiting) >= MAX_WAITING or sum(map(self._bytes, waiting)) > MERGE_AT_SHARE * self._bytes(stored):
+        if len(waiting) >= MAX_WAITING or sum(map(self._bytes, waiting)) > merge_at * self._bytes(stored):
             part = self._write(_Part(version, "table"), self._combine(self._read([stored, *waiting])))
         self._commit(part, notes or {})
 
-    def replace(self, version: int, rows: DataFrame, notes: Callable[[], Mapping] = dict) -> None:
-        """Make `rows` the whole table. `notes` is called after the write and logged with the version."""
+    def replace(self, version: int, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Make `rows` the whole table, and log the `notes` with the version."""
         if not self.has(version):
-            self._commit(self._write(_Part(version, "table"), rows), notes())
+            self._commit(self._write(_Part(version, "table"), rows), notes or {})
 
     def _inside(self, name: str) -> object:
         return self._folder.suffix(f"/{name}")

@@ -9,12 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.dates import year_month
 from tillmark.functions.money import MONEY
 from tillmark.names import MEMBER
+from tillmark.operators.catalogue import FoldedCatalogue
 from tillmark.operators.incremental import MemberTotals
-from tillmark.operators.labels import spend_by_month
+from tillmark.operators.joins import lookup_join, stored_lookup
 from tillmark.sources.running_table import RunningTable
-from tillmark.sources.storage import Output
+from tillmark.sources.storage import Output, stage_scope
 from tillmark.streaming.service import Service
 
 
@@ -39,12 +41,27 @@ def keep_monthly_spend(
         tiers.replace(0, score_members().select(MEMBER, "tier"))
     schema = f"year_month string, tier string, lines bigint, amount {MONEY}"
     table = RunningTable(output.spark, output.path("monthly_spend"), schema, _add_months)
+    prices = FoldedCatalogue.of(catalogue).stored()
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch_id, table.merged_with(spend_by_month(batch, catalogue, tiers.read(), ["tier"])))
+        if not table.has(batch_id):
+            with stage_scope():
+                table.replace(batch_id, table.merged_with(batch_spend(batch, prices, tiers.read())))
 
     return Service("monthly_spend", output, lines.writeStream.foreachBatch(add), table.read)
 
 
+def batch_spend(lines: DataFrame, prices: FoldedCatalogue, tiers: DataFrame) -> DataFrame:
+    """One batch's `lines` and `amount` per member and month, under the member's tier.
+
+    The tier table is first cut down to the batch's members, so a small batch scans it but does not shuffle it.
+    """
+    month, count = year_month("purchase_date").alias("year_month"), F.expr("sum(coalesce(matches, 1)) AS lines")
+    totals = prices.totals(lines.where(F.isnotnull(MEMBER)), [month], [count])
+    totals, size = stored_lookup(totals.selectExpr(MEMBER, "year_month", "lines", "monetary AS amount"))
+    own_tiers = lookup_join(tiers, totals.select(MEMBER).distinct(), MEMBER, "inner", size)
+    return totals.join(own_tiers, MEMBER, "left").drop(MEMBER)
+
+
 def _add_months(months: DataFrame) -> DataFrame:
     return months.groupBy("year_month", "tier").agg(F.expr("sum(lines) AS lines"), F.expr("sum(amount) AS amount"))
