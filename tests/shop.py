@@ -35,7 +35,7 @@ SCHEMAS = {
     "threshold_settings": {"setting_id": LONG, "r_thresh": INT, "f_thresh": INT, "m_thresh": INT},
     "events": {"ts": TIME, "user_id": LONG, "event_type": TEXT, "value": DOUBLE},
     "lineitem": {"l_orderkey": LONG, "l_partkey": LONG, "l_quantity": DOUBLE},
-    "orders": {"o_orderkey": LONG, "o_custkey": LONG, "o_orderdate": TIME},
+    "orders": {"o_orderkey": LONG, "o_custkey": LONG, "o_orderdate": TIME, "o_totalprice": DOUBLE},
     "part": {"p_partkey": LONG, "p_name": TEXT, "p_brand": TEXT, "p_retailprice": DOUBLE},
 }
 
@@ -162,7 +162,10 @@ def tables() -> dict[str, list[tuple]]:
             for _ in range(300)
         ]
         + [(None, 500, None, math.nan), (datetime(2025, 3, 9, 2, 30), 501, "view", 1.0)],
-        "orders": [(i, sometimes(dice.randint(0, 120)), sometimes(moment() + timedelta(i % 90))) for i in range(400)],
+        "orders": [
+            (i, sometimes(dice.randint(0, 120)), sometimes(moment() + timedelta(i % 90)), price)
+            for i, price in enumerate([None, math.nan, math.inf, -2.675, *(7.125 * n for n in range(396))])
+        ],
         "lineitem": [
             (dice.randint(20, 420), sometimes(dice.randint(0, 22)), sometimes(dice.uniform(-2, 9), math.nan, math.inf))
             for _ in range(1200)

@@ -34,3 +34,8 @@ def test_a_bad_threshold_is_a_usage_error(shop_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["rule_dashboard", shop_dir, "--thresholds", "0", "4", "100"])
     assert "recency threshold" in capsys.readouterr().err
+
+
+def test_an_option_may_take_several_values(shop_dir, capsys):
+    cli.main(["recover_purchase_dates", shop_dir, "--layouts", "yyyy-MM-dd", "dd.MM.yyyy"])
+    assert "recovered_lines" in capsys.readouterr().out

@@ -1,6 +1,6 @@
 """Member features, the input checks before them and the joins beneath them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -97,6 +97,27 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_keys_are_spread(spark, monk
     assert loads.agg(F.max("count")).first()[0] < 1.3 * 60_000 / 8
 
 
+def test_the_join_with_the_orders_runs_once_when_nothing_fits_a_broadcast(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    frame, scanned = type(spark.range(0)), []
+    find_hot_keys = frame.freqItems
+    monkeypatch.setattr(frame, "freqItems", lambda rows, *how: scanned.append(plan_of(rows)) or find_hot_keys(rows, *how))
+    assert_matches_sql(scores.order_tier_report(spark, shop_dir), scores_sql.ORDER_TIER_REPORT, shop_dir)
+    assert len(scanned) == 1 and "Join" not in scanned[0]
+
+
+def test_dates_are_recovered_only_by_layouts_that_fit_exactly(spark, tmp_path):
+    fitting = [" 2024-02-29 ", "29/02/2024", "29-02-2024", "20240229", "2024-02-29 23:59"]
+    others = ["29/02/2023", "9/02/2024", "29/02-2024", "2024-02-29 24:00", "00000101", "20240229\n", "\t20240229", ""]
+    lines = [(1, text, 1, 1) for text in (*fitting, "2024-01-01")] + [(2, text, 1, 1) for text in (*others, None)]
+    folder = folder_with(tmp_path, [*lines, (None, "02/03/2024", 1, 1)])
+    found = features.recover_purchase_dates(spark, folder, output=tmp_path / "out")
+    assert_same_rows(found, [(1, date(2024, 2, 29), 2, 5, 0), (2, None, 2, 0, 9)])
+    assert {row.date_text for row in spark.read.parquet(f"{tmp_path}/out/unread_dates.parquet").collect()} == set(others)
+    american = features.recover_purchase_dates(spark, folder, layouts=["MM/dd/yyyy", "yyyy-MM-dd"])
+    assert rows_of(american.where("member_number = 1")) == [(1, date(2024, 2, 29), 0, 1, 4)]
+
+
 def test_invalid_dates_are_quarantined_and_can_stop_the_load(spark, shop_dir, tmp_path):
     with pytest.raises(features.InvalidDatesError, match=f"{3 * len(shop.BAD_DATES)} lines"):
         features.strict_date_check(spark, shop_dir, output=tmp_path, strict=True)

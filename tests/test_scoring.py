@@ -121,6 +121,25 @@ def test_a_backfill_rerun_replaces_its_months(spark, tied_dir, tmp_path):
     assert len(list(tmp_path.glob("tier_history.parquet/year_month=*"))) == 9
 
 
+def test_a_backfill_forgets_a_month_that_a_corrected_date_has_emptied(spark, tmp_path):
+    for day in ("2042-01-05", "2024-01-05"):
+        lines = [(1, "2024-01-01", 1, 1, shop.NOON), (2, day, 1, 1, shop.NOON)]
+        folder = shop.write_tables(tmp_path / day, purchase_lines=lines, products=shop.products())
+        history = scores.monthly_tier_backfill(spark, folder, output=tmp_path)
+    assert rows_of(history.select("year_month").distinct()) == [("2024-01",)]
+    assert [path.name for path in tmp_path.glob("tier_history.parquet/year_month=*")] == ["year_month=2024-01"]
+
+
+def test_any_log_can_be_scored_with_its_own_names_layout_and_amounts(spark, tmp_path):
+    rows = [(1, "31.01.2024", "a", 1.005), (1, "2024-02-05", "b", float("inf")), (2, "01.01.2024", "c", -2.675)]
+    small_frame(spark, rows, "who bigint, day string, what string, paid double").write.parquet(f"{tmp_path}/log.parquet")
+    names = {"table": "log", "customer": "who", "time": "day", "counted": "what", "date_layout": "dd.MM.yyyy"}
+    scored = segments.scored_order_snapshot(spark, str(tmp_path), amount="paid", thresholds=Thresholds(2, 2, 1), **names)
+    found = [(*row[:3], str(row[3]), *row[4:7], row[8]) for row in rows_of(scored)]
+    assert_same_rows(found, [(1, 1, 2, "1.01", 0, 3, 3, "Loyal Customers"), (2, 31, 1, "-2.68", 3, 0, 0, "At Risk/ Lost")])
+    assert_same_rows(segments.scored_order_snapshot(spark, str(tmp_path), **names).select("monetary"), [(2,), (1,)])
+
+
 @pytest.mark.parametrize("rank_error", [0.001, 0.05])
 def test_estimated_edges_keep_their_rank_error_and_drive_the_scores(spark, shop_dir, tmp_path, rank_error):
     members = by_member(scores.approx_rfm_scores(spark, shop_dir, output=tmp_path, rank_error=rank_error))

@@ -17,25 +17,24 @@ CHECKS = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, shop_dir, sample_dir):
-    """The selected comparisons, started side by side, because small jobs leave most cores idle."""
+@pytest.fixture(scope="module", params=["shop_dir", "sample_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one data folder, started side by side, because small jobs leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
 
-    def compare(name, folder):
-        data_dir = {"shop": shop_dir, "sample": sample_dir}[folder]
+    def compare(name):
         assert_matches_sql(JOBS[name](spark, data_dir), CHECKS[name], data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["name"], case["folder"]): pool.submit(compare, **case) for case in selected}
+        yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
         pool.shutdown(cancel_futures=True)
 
 
 def test_no_check_has_lost_its_job():
-    assert len(CHECKS) == 52
+    assert len(CHECKS) == 58
 
 
-@pytest.mark.parametrize("folder", ["shop", "sample"])
 @pytest.mark.parametrize("name", CHECKS)
-def test_job_matches_its_sql(comparisons, name, folder):
-    comparisons[name, folder].result()
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

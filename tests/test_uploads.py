@@ -2,6 +2,8 @@
 
 import csv
 import io
+import tracemalloc
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
@@ -9,12 +11,12 @@ import pytest
 
 from tests import shop
 from tests.support import assert_same_rows, rows_of
-from tests.uploads import FILES, SCORE_WORKBOOK
+from tests.uploads import FILES, SCORE_WORKBOOK, workbook
 from tillmark.functions.rules import SEGMENTS, Thresholds
 from tillmark.plans import segments, uploads
-from tillmark.sources.decoding import decode
+from tillmark.sources.decoding import UnreadableFileError, decode
 from tillmark.sources.tables import read_stored
-from tillmark.sources.uploads import RECORDS_PER_CHUNK, Uploads, read_upload_folder
+from tillmark.sources.uploads import RECORDS_PER_CHUNK, Uploads, chunks_of, read_upload_folder
 
 VIP, LOYAL, AT_RISK, REGULAR = SEGMENTS
 
@@ -24,10 +26,15 @@ def upload_dir(tmp_path_factory):
     return shop.write_tables(tmp_path_factory.mktemp("uploads"), upload_files=FILES)
 
 
+def written_parts(output, file_id):
+    paths = sorted(output.glob(f"scored_files/file_id={file_id}/*"))
+    assert {path.suffix for path in paths} == {".csv"}
+    return [list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in paths]
+
+
 def written_back(output, file_id):
-    [path] = output.glob(f"scored_files/file_id={file_id}/part-*")
-    with path.open(newline="", encoding="utf-8") as file:
-        return list(csv.reader(file))
+    [records] = written_parts(output, file_id)
+    return records
 
 
 def as_csv(header, rows):
@@ -56,13 +63,39 @@ def test_every_upload_gets_a_verdict_and_bad_ones_are_quarantined(spark, upload_
     ]
 
 
-def test_no_damage_to_a_workbook_raises_or_changes_its_cells():
-    whole = decode("b.xlsx", SCORE_WORKBOOK)
+def test_damage_to_a_workbook_is_reported_or_changes_no_cell():
+    whole = list(decode("b.xlsx", SCORE_WORKBOOK))
     for position in range(len(SCORE_WORKBOOK)):
         damaged = bytearray(SCORE_WORKBOOK)
         damaged[position] ^= 0xFF
-        sheet = decode("b.xlsx", bytes(damaged))
-        assert sheet.problem or sheet == whole
+        with suppress(UnreadableFileError):
+            assert list(decode("b.xlsx", bytes(damaged))) == whole
+
+
+def test_only_a_line_feed_ends_a_record():
+    records = decode("a.csv", b'R,Note\r\n4,a\rb\n3,"c\rd\r\n"\n2,e\r\r\n1,f\r')
+    assert [record.fields[1] for record in records] == ["Note", "a\rb", "c\rd\r\n", "e\r", "f\r"]
+    with pytest.raises(UnreadableFileError, match="after a closing quote"):
+        list(decode("a.csv", b'R\n"a"b\n'))
+
+
+@pytest.mark.parametrize("name", ["far column.xlsx", "long.csv"])
+def test_decoding_needs_memory_for_one_chunk_of_filled_cells(name):
+    rows = 20 * RECORDS_PER_CHUNK
+    far_cells = "".join(f'<row r="{row}"><c r="XFD{row}"><v>1</v></c></row>' for row in range(2, rows + 2))
+    data = workbook(far_cells) if name.endswith(".xlsx") else as_csv("ABCDEF", [["some text"] * 6] * rows)
+    tracemalloc.start()
+    try:
+        assert sum(len(chunk["records"]) for chunk in chunks_of({"file_name": name, "file_bytes": data})) == rows
+        assert tracemalloc.get_traced_memory()[1] < 10 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_fault_in_the_last_record_rejects_a_file_of_many_chunks():
+    data = as_csv("RFM", [[1, 2, 3]] * 3 * RECORDS_PER_CHUNK) + b'"'
+    [chunk] = chunks_of({"file_name": "a.csv", "file_bytes": data})
+    assert (chunk["problem"], chunk["records"]) == ("unclosed quote", [])
 
 
 def test_workbook_cells_keep_their_place_type_and_text(spark, upload_dir, tmp_path):
@@ -132,7 +165,9 @@ def test_a_large_file_keeps_every_record_in_order(spark, tmp_path):
     folder = shop.write_tables(tmp_path, upload_files=[upload])
     scored = uploads.bulk_score_files(spark, folder, output=tmp_path / "out")
     assert scored.where("m = (row_no - 1) % 5").select("row_no").distinct().count() == len(rows)
-    assert [record[:-1] for record in written_back(tmp_path / "out", 1)[1:]] == rows
+    parts = written_parts(tmp_path / "out", 1)
+    assert [part[0] for part in parts] == [["Ref", *"RFM", "Segment"]] * 2
+    assert [record[:-1] for part in parts for record in part[1:]] == rows
 
 
 def test_uploaded_sales_are_segmented_like_stored_ones(spark, shop_dir, tmp_path):

@@ -8,14 +8,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillmark.functions.rules import Thresholds
-from tillmark.plans import evaluation, features, fitting, prediction, reports, scores, segments, studies, uploads
+from tillmark.plans import (
+    evaluation,
+    features,
+    fitting,
+    offers,
+    prediction,
+    reports,
+    scores,
+    segments,
+    studies,
+    uploads,
+)
+from tillmark.plans.prediction import Stored
 from tillmark.session import start_session
 from tillmark.sources.tables import Inbox
 from tillmark.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (features, scores, segments, uploads, fitting, prediction, reports, evaluation, studies, streams)
+_JOB_MODULES = (features, scores, segments, uploads, fitting, prediction, reports, evaluation, studies, offers, streams)
 
 
 def all_jobs() -> dict[str, Job]:
@@ -39,6 +51,11 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     elif option.annotation is Inbox:
         command.add_argument(flag, metavar="FOLDER", help="where new files arrive (default: the table's folder)")
         command.add_argument("--files-per-batch", type=int)
+    elif option.annotation is Stored:
+        command.add_argument("--models", metavar="FOLDER", help="a fit's or study's output (default: the data folder)")
+        command.add_argument("--features", metavar="TABLE", help="stored member features (default: from the lines)")
+    elif option.annotation == Sequence[str]:
+        command.add_argument(flag, nargs="+", default=option.default, help="default: %(default)s")
     elif option.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
     elif option.default is option.empty:
@@ -49,6 +66,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
 
 
 def _value(arguments: argparse.Namespace, option: inspect.Parameter) -> object:
+    if option.annotation is Stored:
+        return Stored(arguments.models, arguments.features)
     given = getattr(arguments, option.name)
     if option.annotation is Thresholds:
         return Thresholds(*given)

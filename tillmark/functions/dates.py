@@ -1,5 +1,8 @@
 """Parsing dates and measuring time."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType
@@ -8,6 +11,17 @@ from tillmark.functions import ColumnOrName, as_column
 
 MICROS_PER_DAY = 86_400_000_000
 CALENDAR_MONTHS = 9999 * 12
+ISO_LAYOUT = "yyyy-MM-dd"
+
+# The fields of an exact layout, and the digits that each one takes.
+_FIELD_DIGITS = {
+    "yyyy": "[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 
 
 def parse_date(text: ColumnOrName, layout: str | None = None) -> Column:
@@ -18,7 +32,7 @@ def parse_date(text: ColumnOrName, layout: str | None = None) -> Column:
     datetime pattern such as 'dd-MM-yyyy' for exports in another layout.
     """
     text = as_column(text)
-    if layout:
+    if layout and layout != ISO_LAYOUT:
         return F.try_to_date(text, layout)
     # Spark's cast also takes signs, padding, short fields and a trailing time. Checking a few bytes
     # rules those out at a quarter of the cost of a regular expression, which matters on every line.
@@ -28,6 +42,26 @@ def parse_date(text: ColumnOrName, layout: str | None = None) -> Column:
     return F.when(is_plain, text.try_cast("date"))
 
 
+def parse_first_fitting(text: ColumnOrName, layouts: Sequence[str]) -> Column:
+    """The day by the first of the `layouts` that fits the whole text, after trimming spaces; or null.
+
+    A layout has yyyy, MM and dd once each, optionally HH, mm and ss, and any other characters as they stand.
+    Every field must have exactly its width in ASCII digits, and a time must exist but is dropped.
+    """
+    if not layouts:
+        raise ValueError("at least one date layout is needed")
+    text, days = F.trim(text), []
+    for layout in layouts:
+        parts = re.split(f"({'|'.join(_FIELD_DIGITS)})", layout)
+        if any(parts.count(field) != 1 for field in ISO_LAYOUT.split("-")):
+            raise ValueError(f"the date layout {layout!r} must have yyyy, MM and dd once each")
+        shape = "".join(_FIELD_DIGITS.get(part, rf"\Q{part}\E") for part in parts if part)
+        fields = (F.substring(text, layout.index(field) + 1, len(field)) for field in ISO_LAYOUT.split("-"))
+        reordered = F.when(text.rlike(rf"\A{shape}\z"), parse_date(F.concat_ws("-", *fields)))
+        days.append(parse_date(text) if layout == ISO_LAYOUT else reordered)
+    return F.coalesce(*days)
+
+
 def year_month(day: ColumnOrName) -> Column:
     """The yyyy-MM of a date."""
     return F.substring(as_column(day).cast("string"), 1, 7)

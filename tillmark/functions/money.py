@@ -13,6 +13,11 @@ MONEY = "decimal(38,2)"
 _GROUP = 10**9
 
 
+def in_cents(amount: str) -> Column:
+    """An amount rounded half up to cents; null for NaN, an infinity or text that is no number."""
+    return F.col(amount).try_cast(MONEY)
+
+
 def price_digits(price: str = "price") -> dict[str, Column]:
     """The catalogue columns that `spend` reads: the upper and lower digits of a price in cents."""
     return {

@@ -16,6 +16,7 @@ from tillmark.functions.numbers import without_nan
 # The tiers and the marketing segments, best first.
 TIERS = ("VIP", "Loyal Customers", "Ordinary Buyers", "Lost Customers")
 SEGMENTS = ("VIP", "Loyal Customers", "At Risk/ Lost", "New/ Regular Customers")
+AT_RISK = SEGMENTS[2]
 
 # The multiples of each threshold at which `threshold_segment` can change its answer.
 THRESHOLD_MULTIPLES = {"recency": (0.5, 1, 3), "frequency": (0.5, 1), "monetary": (0.5, 1.5)}

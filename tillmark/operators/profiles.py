@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import nearest_whole, percent
 from tillmark.functions.rules import TIERS
-from tillmark.names import DEFAULT_CLUSTERS, FEATURES, MEANS, MEASURES
+from tillmark.names import CLUSTERINGS, DEFAULT_CLUSTERS, FEATURES, MEANS, MEASURES, METHODS
 from tillmark.operators.labels import Labelings, cluster_totals, stack_labels
 
 _TIER_CHART = "Tiers"
+_CLUSTER_BUBBLE = 3
 
 # Each persona and what to do about it.
 PERSONAS = {
@@ -26,6 +27,10 @@ def _percent() -> Column:
     return percent("members", "population").cast("double").alias("percent")
 
 
+def _position() -> Column:
+    return F.row_number().over(Window.partitionBy("method").orderBy("cluster")) - 1
+
+
 def profiles(labelled: DataFrame, labelings: Labelings) -> DataFrame:
     """Per method and cluster: `members`, the four unrounded means and the two-decimal `percent`."""
     return _with_means(labelled, labelings).select("method", "cluster", "members", *MEANS, _percent())
@@ -53,12 +58,28 @@ def share_matrix(labelled: DataFrame, labelings: Labelings, positions: int = DEF
 
     Clusters are aligned by position only. There are at least `positions` rows.
     """
-    position = F.row_number().over(Window.partitionBy("method").orderBy("cluster")) - 1
     blanks = labelled.sparkSession.range(0, positions, numPartitions=1).selectExpr("int(id) AS position")
-    cells = shares(labelled, labelings).withColumn("position", position).unionByName(blanks, allowMissingColumns=True)
+    cells = shares(labelled, labelings).withColumn("position", _position())
+    cells = cells.unionByName(blanks, allowMissingColumns=True)
     return cells.groupBy("position").pivot("method", list(labelings)).max("percent")
 
 
+def summaries(labelled: DataFrame) -> DataFrame:
+    """The `shares` of all six methods, with the labels as text."""
+    return shares(labelled, METHODS).withColumn("cluster", F.col("cluster").cast("string"))
+
+
+def share_table(labelled: DataFrame) -> DataFrame:
+    """The `share_matrix` of all six methods, with plain column names."""
+    names = "position", "kmeans", "gmm", "agglomerative", "hierarchical", "rfm", "spark_kmeans"
+    return share_matrix(labelled, METHODS).toDF(*names)
+
+
+def model_profiles(labelled: DataFrame) -> DataFrame:
+    """The `profiles` of the five clusterings over recency, frequency and spend."""
+    return profiles(labelled, CLUSTERINGS).drop("diversity_mean")
+
+
 def profile_file(labelled: DataFrame, labelings: Labelings) -> DataFrame:
     """The feature means of all methods in one table, where each method fills only its own label column."""
     method, cluster = F.col("method"), F.col("cluster")
@@ -74,24 +95,41 @@ def _chart_groups(labelled: DataFrame, labelings: Labelings) -> DataFrame:
 
 def bubbles(labelled: DataFrame, labelings: Labelings) -> DataFrame:
     """A point per tier and cluster: mean recency, mean spend, and a size from mean frequency."""
-    size = f"if(chart = '{_TIER_CHART}', 1, 3) * frequency_mean AS size"
+    size = f"if(chart = '{_TIER_CHART}', 1, {_CLUSTER_BUBBLE}) * frequency_mean AS size"
     return _chart_groups(labelled, labelings).selectExpr(
         "chart", "label", "recency_mean AS x", "monetary_mean AS y", size
     )
 
 
-def captions(labelled: DataFrame, labelings: Labelings) -> DataFrame:
-    """A treemap tile per tier and cluster: its `members` and a five-line `caption`."""
+def _caption(of_tier: bool) -> Column:
     share = percent("members", "population")
     figures = ["label", *(nearest_whole(measure, "members").cast("string") for measure in MEASURES), "members"]
-    for_tier = F.format_string("%s\n%s days\n%s orders\n%s $\n%s customers (%s%%)", *figures, share.cast("string"))
-    for_cluster = F.format_string(
-        "%s\n%s days\n%s orders\n$%s\n%s customers (%s%%)", *figures, F.bround(share, 1).cast("string")
-    )
-    caption = F.when(F.col("chart") == _TIER_CHART, for_tier).otherwise(for_cluster)
+    spend, share = ("%s $", share) if of_tier else ("$%s", F.bround(share, 1))
+    return F.format_string(f"%s\n%s days\n%s orders\n{spend}\n%s customers (%s%%)", *figures, share.cast("string"))
+
+
+def captions(labelled: DataFrame, labelings: Labelings) -> DataFrame:
+    """A treemap tile per tier and cluster: its `members` and a five-line `caption`."""
+    caption = F.when(F.col("chart") == _TIER_CHART, _caption(of_tier=True)).otherwise(_caption(of_tier=False))
     return _chart_groups(labelled, labelings).select("chart", "label", "members", caption.alias("caption"))
 
 
+def cluster_report(labelled: DataFrame, labelings: Labelings, charted: Labelings) -> DataFrame:
+    """Per method and cluster: position, size, share and means, and for `charted` methods bubble size and caption."""
+    groups = _with_means(labelled, labelings).withColumn("label", F.expr("concat('Cluster ', string(cluster))"))
+    is_charted = F.col("method").isin(*charted)
+    return groups.select(
+        "method",
+        "cluster",
+        _position().alias("position"),
+        "members",
+        _percent(),
+        *MEANS,
+        F.when(is_charted, _CLUSTER_BUBBLE * F.col("frequency_mean")).alias("bubble_size"),
+        F.when(is_charted, _caption(of_tier=False)).alias("caption"),
+    )
+
+
 def tier_overlap(labelled: DataFrame, labelings: Labelings) -> DataFrame:
     """How each cluster divides among the tiers, and its main tier. A tie goes to the better tier."""
     combinations = labelled.groupBy("tier", *labelings.values()).count()

@@ -8,20 +8,24 @@ from tillmark.functions.numbers import parse_number, parse_price, parse_whole
 from tillmark.functions.rules import DEFAULT_THRESHOLDS, SEGMENTS, Thresholds, score_segment
 from tillmark.functions.text import csv_record
 from tillmark.names import MEASURES, SCORES
+from tillmark.operators.joins import lookup_join, stored_lookup
 from tillmark.sources.csv_files import CATALOGUE_HEADERS, LINE_HEADERS
-from tillmark.sources.uploads import REQUIRED_HEADERS, Uploads, field
+from tillmark.sources.storage import Output
+from tillmark.sources.uploads import REQUIRED_HEADERS, Uploads, dense_fields, field
+
+RECORDS_PER_PART = 50_000
 
 _LEDGER_COLUMNS = dict(zip(SEGMENTS, ("vip", "loyal", "at_risk", "regular"), strict=True))
 LEDGER_SCHEMA = ", ".join(["file_id bigint, status string", *(f"{name} bigint" for name in _LEDGER_COLUMNS.values())])
 
 
-def typed_lines(records: DataFrame) -> DataFrame:
+def typed_lines(records: DataFrame, date_layout: str | None = None) -> DataFrame:
     """Purchase lines from their records, with a count of the `bad_fields` that were filled but unusable."""
     texts = records.withColumns({f"{column}_text": field(header) for header, column in LINE_HEADERS.items()})
     typed = texts.withColumns(
         {
             "member_number": parse_whole("member_number_text"),
-            "purchase_date": parse_date("purchase_date_text"),
+            "purchase_date": parse_date("purchase_date_text", date_layout),
             "product_id": parse_whole("product_id_text"),
             "item_count": parse_whole("item_count_text", "int"),
         }
@@ -65,15 +69,30 @@ def segment_ledger(uploads: Uploads, segmented: DataFrame) -> DataFrame:
     return entries.fillna({"status": "ok"}).groupBy("file_id", "status").agg(*counts)
 
 
-def as_csv_lines(uploads: Uploads, segmented: DataFrame) -> DataFrame:
-    """Each accepted file as lines of CSV text, the header at `row_no` 0, with Segment added or replaced."""
-    headers = (
-        uploads.files()
-        .where("status = 'ok'")
-        .selectExpr("file_id", "0L AS row_no", "header", "width", "header AS fields", "'Segment' AS segment")
+def write_back(uploads: Uploads, segmented: DataFrame, results: Output, name: str) -> None:
+    """Write each accepted file as CSV with Segment added or replaced, in headered parts of RECORDS_PER_PART."""
+    headers = uploads.files().where("status = 'ok'")
+    headers = headers.selectExpr(
+        "file_id",
+        f"explode(sequence(0, (data_rows - 1) div {RECORDS_PER_PART})) AS part",
+        "0L AS row_no",
+        "header",
+        "width",
+        "header AS fields",
+        "cast(NULL AS array<int>) AS positions",
+        "'Segment' AS segment",
     )
+    records = segmented.withColumn("part", F.expr(f"(row_no - 1) div {RECORDS_PER_PART}")).select(headers.columns)
     place = F.expr("int(coalesce(nullif(array_position(header, 'Segment'), 0) - 1, width))")
-    padded = F.expr("concat(fields, array_repeat('', width - size(fields)))")
-    rows = headers.unionByName(segmented.select(headers.columns)).withColumns({"place": place, "fields": padded})
+    rows = headers.union(records).withColumns({"place": place, "fields": dense_fields()})
     fields = F.expr("concat(slice(fields, 1, place), array(segment), slice(fields, place + 2, width))")
-    return rows.withColumn("fields", fields).select("file_id", "row_no", csv_record("fields").alias("line"))
+    lines = rows.withColumn("fields", fields).select("file_id", "part", "row_no", csv_record("fields").alias("line"))
+    results.csv_parts(name, lines, "file_id", "row_no", most_parts=uploads.most_rows // RECORDS_PER_PART + 1)
+
+
+def latest_products(products: DataFrame, files: DataFrame) -> DataFrame:
+    """One catalogue from many: each product's rows in the latest of the `files` that lists it."""
+    dated = lookup_join(products.where("product_id IS NOT NULL"), files.select("file_id", "uploaded_at"), "file_id")
+    latest = dated.groupBy("product_id").agg(F.expr("max_by(file_id, (uploaded_at, file_id)) AS file_id"))
+    latest, size = stored_lookup(latest)
+    return lookup_join(products, latest, ["product_id", "file_id"], "inner", size).select(*CATALOGUE_HEADERS.values())

@@ -151,10 +151,14 @@ def with_snapshot_codes(snapshot: DataFrame) -> DataFrame:
     return coded
 
 
+def segment_snapshot(snapshot: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Add the plain codes, the `segment` by those codes and `segment_raw` by the thresholds."""
+    return with_snapshot_codes(snapshot).withColumns({"segment": score_segment(), "segment_raw": thresholds.segment()})
+
+
 def segment_without_prices(lines: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Both rule segments from lines alone, with frequency standing in for spend.
 
     r, f and m are plain codes here and go into the score rule unchanged, so nobody reaches 'VIP' by it.
     """
-    coded = with_snapshot_codes(rfm_snapshot(lines, MEMBER, "purchase_date", "product_id"))
-    return coded.withColumns({"segment": score_segment(), "segment_raw": thresholds.segment()})
+    return segment_snapshot(rfm_snapshot(lines, MEMBER, "purchase_date", "product_id"), thresholds)

@@ -3,14 +3,16 @@
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import islice
+from operator import and_
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillmark.frames import require_columns, small_frame
 from tillmark.functions.literals import array, number
 from tillmark.functions.money import MONEY
-from tillmark.functions.numbers import without_nan
-from tillmark.functions.rules import THRESHOLD_MULTIPLES, threshold_segment
+from tillmark.functions.numbers import finite, without_nan
+from tillmark.functions.rules import DEFAULT_THRESHOLDS, THRESHOLD_MULTIPLES, Thresholds, threshold_segment
 from tillmark.names import MEASURES, SCORES
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.labels import stack_labels
@@ -47,6 +49,36 @@ def with_actions(members: DataFrame, playbook: DataFrame) -> DataFrame:
     return lookup_join(members, playbook, "segment").select(*members.columns, "action_no", "action_text")
 
 
+def answer_requests(requests: DataFrame, playbook: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Add to rows of raw measures whether they are `in_range`, their `segment`, its `actions` and their count.
+
+    NaN becomes null. Values that are missing, negative or infinite are out of range, but still get an answer.
+    """
+    require_columns(requests, MEASURES, "requests")
+    plans = playbook.groupBy("segment").agg(
+        F.expr("array_join(sort_array(collect_list((action_no, action_text))).action_text, ' & ') AS actions"),
+        F.expr("int(count(*)) AS action_count"),
+    )
+    in_range = F.coalesce(reduce(and_, (finite(measure) >= 0 for measure in MEASURES)), F.lit(False))
+    cleaned = {measure: F.when(~F.isnan(measure), F.col(measure)) for measure in MEASURES}
+    segmented = requests.withColumns({**cleaned, "in_range": in_range, "segment": thresholds.segment()})
+    answered = lookup_join(segmented, plans, "segment").select(*segmented.columns, "actions", "action_count")
+    return answered.fillna({"action_count": 0})
+
+
+def answer_request(
+    playbook: DataFrame,
+    recency: float | None,
+    frequency: float | None,
+    monetary: float | None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> Row:
+    """`answer_requests` for a single triple."""
+    values = [None if value is None else float(value) for value in (recency, frequency, monetary)]
+    request = small_frame(playbook.sparkSession, [values], ", ".join(f"{measure} double" for measure in MEASURES))
+    return answer_requests(request, playbook, thresholds).first()
+
+
 def with_advice(rows: DataFrame, playbook: DataFrame, labels: Sequence[int]) -> DataFrame:
     """Add the playbook's `advice` for each row's `cluster`, null if there is none.
 

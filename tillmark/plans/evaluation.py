@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models.points import PointSet
 from tillmark.models.selection import compare_counts, compare_seeds
-from tillmark.models.store import load_clustering
 from tillmark.names import CLUSTERINGS, DEFAULT_CLUSTERS, DEFAULT_SEED, MEMBER, METHODS, POINT
 from tillmark.operators import silhouette
 from tillmark.operators.agreement import ari_grid, by_short_name, pair_agreement
 from tillmark.operators.labels import Labelings
 from tillmark.plans.features import customer_features
-from tillmark.plans.prediction import clustered_members, labelled_members
+from tillmark.plans.prediction import NOTHING_STORED, Stored, clustered_members, labelled_members
 from tillmark.sources.storage import Output, materialize
 
 
@@ -18,33 +17,33 @@ def _stored_points(members: DataFrame, labelings: Labelings) -> DataFrame:
     return materialize(PointSet.standardised(members).rows.select(MEMBER, *POINT, *labelings.values()))
 
 
-def method_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_performance(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Score the saved models by their mean Euclidean silhouette, and mark the best."""
-    points = _stored_points(labelled_members(spark, data_dir), METHODS)
+    points = _stored_points(labelled_members(spark, data_dir, stored=stored), METHODS)
     return silhouette.rank_methods(points, CLUSTERINGS, unscored={"RFM": METHODS["RFM"]})
 
 
-def squared_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+def squared_silhouettes(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give the exact silhouette under squared distances of every cluster of the saved models."""
-    points = _stored_points(clustered_members(spark, data_dir), CLUSTERINGS)
+    points = _stored_points(clustered_members(spark, data_dir, stored=stored), CLUSTERINGS)
     return silhouette.cluster_silhouettes(points, CLUSTERINGS, squared=True)
 
 
-def member_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_silhouettes(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Measure how well each member fits their saved k-means cluster; values near 0 mark borderline members."""
-    model = load_clustering(spark, data_dir, "KMeans")
-    points = model.predict(PointSet.standardised(customer_features(spark, data_dir)).rows)
+    model = stored.clustering(spark, data_dir, "KMeans")
+    points = model.predict(PointSet.standardised(stored.members(spark, data_dir)).rows)
     return silhouette.with_silhouettes(points, {"cluster": "silhouette"}).select(MEMBER, "cluster", "silhouette")
 
 
-def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_agreement(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Measure how far each pair of saved models agrees, by adjusted Rand index and mutual information."""
-    return pair_agreement(clustered_members(spark, data_dir), by_short_name(CLUSTERINGS)).drop("members")
+    return pair_agreement(clustered_members(spark, data_dir, stored=stored), by_short_name(CLUSTERINGS)).drop("members")
 
 
-def ari_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def ari_matrix(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Lay out the adjusted Rand indices as the matrix behind the agreement heat map."""
-    return ari_grid(method_agreement(spark, data_dir), list(by_short_name(CLUSTERINGS)))
+    return ari_grid(method_agreement(spark, data_dir, stored=stored), list(by_short_name(CLUSTERINGS)))
 
 
 def kmeans_k_sweep(

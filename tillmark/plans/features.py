@@ -1,10 +1,13 @@
 """Jobs that check the inputs and reduce them to member features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.functions.dates import ISO_LAYOUT, parse_first_fitting
 from tillmark.models.points import PointSet
 from tillmark.names import MEASURES, MEMBER, POINT
-from tillmark.operators.features import member_features, rfm_snapshot, unmatched_lines
+from tillmark.operators.features import member_features, recovered_recency, rfm_snapshot, unmatched_lines
 from tillmark.operators.histograms import histograms
 from tillmark.operators.incremental import FeatureTable
 from tillmark.operators.lines import count_date_texts, enrich, misdated, table_shapes
@@ -12,6 +15,9 @@ from tillmark.sources.csv_files import read_catalogue_csv, read_lines_csv
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_purchases, read_stored, read_table
 
+# The layouts in which the shops' tills are known to write dates, likeliest first.
+TILL_LAYOUTS = (ISO_LAYOUT, "dd/MM/yyyy", "dd-MM-yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm")
+
 
 class InvalidDatesError(ValueError):
     """A strict load met date texts that are not valid."""
@@ -25,7 +31,6 @@ def import_csv(
     lines: str = "purchase_lines.csv",
     catalogue: str = "products.csv",
     date_layout: str | None = None,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Turn CSV exports of lines and products into a data folder on which the other jobs can run.
 
@@ -33,7 +38,7 @@ def import_csv(
     of the two tables written to `output`.
     """
     tables = {
-        "purchase_lines": read_lines_csv(spark, f"{data_dir}/{lines}", date_layout, line_breaks),
+        "purchase_lines": read_lines_csv(spark, f"{data_dir}/{lines}", date_layout),
         "products": read_catalogue_csv(spark, f"{data_dir}/{catalogue}"),
     }
     return table_shapes(dict(zip(tables, Output(spark, output).apart_from(data_dir).tables(tables), strict=True)))
@@ -59,6 +64,20 @@ def strict_date_check(
     return count_date_texts(quarantined)
 
 
+def recover_purchase_dates(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, layouts: Sequence[str] = TILL_LAYOUTS
+) -> DataFrame:
+    """Read every date by the first of the `layouts` that fits, and give each member's corrected recency.
+
+    All lines go to `dated_lines`, with the `date_read` beside the original text. The texts that no layout
+    fits are listed in `unread_dates`.
+    """
+    lines, results = read_table(spark, data_dir, "purchase_lines"), Output(spark, output, "date-recovery")
+    dated = results.table("dated_lines", lines.withColumn("date_read", parse_first_fitting("purchase_date", layouts)))
+    results.table("unread_dates", count_date_texts(dated.where("date_read IS NULL AND purchase_date IS NOT NULL")))
+    return recovered_recency(dated)
+
+
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every purchase line its parsed date, month, catalogue entry and amount."""
     return enrich(*read_purchases(spark, data_dir))
@@ -80,13 +99,12 @@ def features_from_csv(
     *,
     output: str | None = None,
     date_layout: str | None = None,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Build the features from `purchase_lines.csv` and `products.csv`, and export them as CSV.
 
     Each input is a headered file or a folder of them. Returns the rows of `customer_features.csv`.
     """
-    lines = read_lines_csv(spark, f"{data_dir}/purchase_lines.csv", date_layout, line_breaks)
+    lines = read_lines_csv(spark, f"{data_dir}/purchase_lines.csv", date_layout)
     catalogue = read_catalogue_csv(spark, f"{data_dir}/products.csv")
     return Output(spark, output, "features").csv("customer_features", member_features(lines, catalogue))
 
@@ -96,8 +114,8 @@ def incremental_feature_merge(
 ) -> DataFrame:
     """Merge each new month of arrivals into the stored table `member_features`, and report on every load.
 
-    A rerun with the same `output` goes on after the last complete load. `FeatureTable.features` reads
-    the result.
+    A rerun with the same `output` goes on after the last complete load, and takes in the lines that the
+    newest month has gained since. `FeatureTable.features` reads the result.
     """
     table = FeatureTable(spark, Output(spark, output, "feature-merge").path("member_features"))
     table.merge(read_table(spark, data_dir, "purchase_lines"), read_table(spark, data_dir, "products"), through)
@@ -113,9 +131,10 @@ def rfm_snapshot_events(
     time: str = "ts",
     counted: str = "event_type",
     amount: str | None = "value",
+    date_layout: str = ISO_LAYOUT,
 ) -> DataFrame:
     """Take recency, frequency and monetary value from any timestamped log by naming four of its columns."""
-    return rfm_snapshot(read_stored(spark, data_dir, table), customer, time, counted, amount)
+    return rfm_snapshot(read_stored(spark, data_dir, table), customer, time, counted, amount, date_layout)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:

@@ -132,3 +132,21 @@ FROM (SELECT *, unnest(range(1, 21)) AS bin FROM ranges) LEFT JOIN counts USING
 SCALE_POPULATION = f"WITH {FEATURES}, {points_by('stddev_pop')} SELECT * FROM points"
 
 SCALE_SAMPLE = f"WITH {FEATURES}, {points_by('stddev_samp')} SELECT * FROM points"
+
+RECOVER_PURCHASE_DATES = rf"""
+WITH reordered AS (
+    SELECT member_number, day AS strict_day, (trim(purchase_date, ' '))
+           .regexp_replace('^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1')
+           .regexp_replace('^(\d\d)-(\d\d)-(\d\d\d\d)$', '\3-\2-\1')
+           .regexp_replace('^(\d\d\d\d)(\d\d)(\d\d)$', '\1-\2-\3')
+           .regexp_replace(' ([01]\d|2[0-3]):[0-5]\d$', '') AS purchase_date
+    FROM {DATED_LINES}
+),
+members AS (
+    SELECT member_number, max(day) AS last_date, max(max(day)) OVER () - max(day) AS idle,
+           count(day) - count(strict_day) AS recovered_lines, count(*) - count(day) AS undated_lines
+    FROM (SELECT *, {VALID_DAY} AS day FROM reordered) GROUP BY 1
+)
+SELECT member_number, last_date, coalesce(idle, max(idle) OVER ()) AS recency, recovered_lines, undated_lines
+FROM members WHERE member_number IS NOT NULL
+"""

@@ -1,12 +1,16 @@
 """Jobs that place new customers and members with saved models, without refitting."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models.clusterings import distances_by_method, leaves_by_method, with_labels
+from tillmark.frames import require_columns
+from tillmark.models.clusterings import Clustering, distances_by_method, leaves_by_method, with_labels
 from tillmark.models.rfm import RfmModel, score_members
 from tillmark.models.segmenter import by_label_column
-from tillmark.models.store import load_clustering, load_clusterings, save_rfm
-from tillmark.names import MEASURES, MEMBER, METHODS, SCORES
+from tillmark.models.store import load_clusterings, save_rfm
+from tillmark.names import CLUSTERINGS, FEATURES, MEASURES, MEMBER, METHODS, SCORES
 from tillmark.operators.labels import stack_labels, tag_lines
 from tillmark.operators.segments import with_advice
 from tillmark.plans.features import customer_features
@@ -17,21 +21,52 @@ from tillmark.sources.tables import read_purchases, read_table
 _PROSPECT = "prospect_id"
 
 
-def predict_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class Stored:
+    """What a job may take from earlier runs instead of from the data folder.
+
+    `models` is the output folder of a fit or a study, and `features` the path of a Parquet table with the
+    members' features, such as a study's `member_table.parquet`. With it, the lines are not aggregated again.
+    """
+
+    models: str | None = None
+    features: str | None = None
+
+    def clusterings(self, spark: SparkSession, data_dir: str, methods: Iterable[str]) -> dict[str, Clustering]:
+        """The saved models of some methods."""
+        return load_clusterings(spark, self.models or data_dir, methods)
+
+    def clustering(self, spark: SparkSession, data_dir: str, method: str) -> Clustering:
+        """The saved model of one method."""
+        return self.clusterings(spark, data_dir, [method])[method]
+
+    def members(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Every member's four features."""
+        if not self.features:
+            return customer_features(spark, data_dir)
+        members = spark.read.parquet(str(self.features))
+        require_columns(members, (MEMBER, *FEATURES), str(self.features))
+        return members.select(MEMBER, *FEATURES)
+
+
+NOTHING_STORED = Stored()
+
+
+def predict_kmeans(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Place new customers in the clusters of both saved k-means models, with their distance to the centre."""
-    models = load_clusterings(spark, data_dir, ["KMeans", "SparkKMeans"])
+    models = stored.clusterings(spark, data_dir, ["KMeans", "SparkKMeans"])
     return distances_by_method(read_table(spark, data_dir, "new_customers"), _PROSPECT, models)
 
 
-def predict_gmm(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_gmm(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Place new customers in the most probable component of the saved mixture."""
-    placed = load_clustering(spark, data_dir, "GMM").predict(read_table(spark, data_dir, "new_customers"))
+    placed = stored.clustering(spark, data_dir, "GMM").predict(read_table(spark, data_dir, "new_customers"))
     return placed.select(_PROSPECT, "cluster", "probability")
 
 
-def predict_ward(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ward(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Place new customers in both saved Ward clusterings by their nearest tree leaf."""
-    models = load_clusterings(spark, data_dir, ["Agglomerative", "Hierarchical"])
+    models = stored.clusterings(spark, data_dir, ["Agglomerative", "Hierarchical"])
     return leaves_by_method(read_table(spark, data_dir, "new_customers"), _PROSPECT, models)
 
 
@@ -43,39 +78,41 @@ def predict_rfm(spark: SparkSession, data_dir: str, *, output: str | None = None
     return model.predict(customers).select(_PROSPECT, *SCORES, "rfm_score", "cluster_rfm", "tier")
 
 
-def gmm_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmm_membership(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give every member's probability of belonging to each component of the saved mixture."""
-    model = load_clustering(spark, data_dir, "GMM")
-    return model.memberships(customer_features(spark, data_dir)).select(MEMBER, "cluster", "probability")
+    model = stored.clustering(spark, data_dir, "GMM")
+    return model.memberships(stored.members(spark, data_dir)).select(MEMBER, "cluster", "probability")
 
 
-def clustered_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustered_members(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give every member's features and labels under the five saved clusterings in one table."""
     models, members = run_together(
-        spark, lambda: load_clusterings(spark, data_dir), lambda: customer_features(spark, data_dir)
+        spark, lambda: stored.clusterings(spark, data_dir, CLUSTERINGS), lambda: stored.members(spark, data_dir)
     )
     return with_labels(members, by_label_column(models))
 
 
-def labelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_members(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give every member's features, scores, tier and labels under all six methods in one table."""
-    return score_members(clustered_members(spark, data_dir))
+    return score_members(clustered_members(spark, data_dir, stored=stored))
 
 
-def member_labels(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def member_labels(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, stored: Stored = NOTHING_STORED
+) -> DataFrame:
     """Relabel all members under the six methods, one row each, and write them to `member_labels`."""
-    labels = stack_labels(labelled_members(spark, data_dir), METHODS, [MEMBER])
+    labels = stack_labels(labelled_members(spark, data_dir, stored=stored), METHODS, [MEMBER])
     return Output(spark, output, "member-labels").table("member_labels", labels)
 
 
-def member_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_advice(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Attach the playbook's advice to every member through their cluster under the saved k-means model."""
     playbook = read_table(spark, data_dir, "cluster_playbook")
-    model = load_clustering(spark, data_dir, "KMeans")
-    placed = model.predict(customer_features(spark, data_dir)).select(MEMBER, *MEASURES, "cluster")
+    model = stored.clustering(spark, data_dir, "KMeans")
+    placed = model.predict(stored.members(spark, data_dir)).select(MEMBER, *MEASURES, "cluster")
     return with_advice(placed, playbook, model.labels)
 
 
-def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_lines(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Tag every member's purchase lines with that member's six labels, for analysis at line level."""
-    return tag_lines(*read_purchases(spark, data_dir), labelled_members(spark, data_dir), METHODS)
+    return tag_lines(*read_purchases(spark, data_dir), labelled_members(spark, data_dir, stored=stored), METHODS)

@@ -1,68 +1,66 @@
 """Jobs that describe the clusters of the saved models, side by side with the RFM clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.models.store import load_clustering
 from tillmark.names import CLUSTERINGS, METHODS
 from tillmark.operators import labels, profiles
-from tillmark.operators.features import member_features
-from tillmark.plans.prediction import clustered_members, labelled_members
+from tillmark.plans.prediction import NOTHING_STORED, Stored, clustered_members, labelled_members
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_purchases
 
 
-def method_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_summaries(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """List the labels in use under each method, with their sizes and shares."""
-    sizes = profiles.shares(labelled_members(spark, data_dir), METHODS)
-    return sizes.withColumn("cluster", F.col("cluster").cast("string"))
+    return profiles.summaries(labelled_members(spark, data_dir, stored=stored))
 
 
-def method_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_share_matrix(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Compare how evenly the six methods divide the members, in one matrix of shares."""
-    matrix = profiles.share_matrix(labelled_members(spark, data_dir), METHODS)
-    return matrix.toDF("position", "kmeans", "gmm", "agglomerative", "hierarchical", "rfm", "spark_kmeans")
+    return profiles.share_table(labelled_members(spark, data_dir, stored=stored))
 
 
-def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profiles(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Profile each cluster of the five models by size, share and mean recency, frequency and spend."""
-    return profiles.profiles(clustered_members(spark, data_dir), CLUSTERINGS).drop("diversity_mean")
+    return profiles.model_profiles(clustered_members(spark, data_dir, stored=stored))
 
 
-def stacked_profiles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stacked_profiles(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, stored: Stored = NOTHING_STORED
+) -> DataFrame:
     """Stack the feature means of all six methods, and export them to `profiles.csv`."""
-    stacked = profiles.profile_file(labelled_members(spark, data_dir), METHODS)
+    stacked = profiles.profile_file(labelled_members(spark, data_dir, stored=stored), METHODS)
     return Output(spark, output, "profiles").csv("profiles", stacked)
 
 
-def export_assignments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def export_assignments(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, stored: Stored = NOTHING_STORED
+) -> DataFrame:
     """Export every member's six labels, tier and cluster shares to `assignments.csv`, and read it back."""
-    assignments = labels.assignment_table(labelled_members(spark, data_dir))
+    assignments = labels.assignment_table(labelled_members(spark, data_dir, stored=stored))
     return Output(spark, output, "assignments").csv("assignments", assignments)
 
 
-def profile_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_bubbles(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give the bubble-chart points that compare tiers and clusters by recency, spend and frequency."""
-    return profiles.bubbles(labelled_members(spark, data_dir), CLUSTERINGS)
+    return profiles.bubbles(labelled_members(spark, data_dir, stored=stored), CLUSTERINGS)
 
 
-def profile_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_captions(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give the tile sizes and captions for the treemaps of tiers and clusters."""
-    return profiles.captions(labelled_members(spark, data_dir), CLUSTERINGS)
+    return profiles.captions(labelled_members(spark, data_dir, stored=stored), CLUSTERINGS)
 
 
-def cluster_tier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_tier_overlap(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Explain each method's clusters by the RFM tiers that their members fall in."""
-    return profiles.tier_overlap(labelled_members(spark, data_dir), METHODS)
+    return profiles.tier_overlap(labelled_members(spark, data_dir, stored=stored), METHODS)
 
 
-def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_spend_trend(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give each cluster's spend per purchase month under all six methods."""
-    return labels.spend_trend(*read_purchases(spark, data_dir), labelled_members(spark, data_dir), METHODS)
+    return labels.spend_trend(*read_purchases(spark, data_dir), labelled_members(spark, data_dir, stored=stored), METHODS)
 
 
-def cluster_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_category_spend(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Show which categories each saved k-means cluster spends on, so that offers reach the right group."""
-    lines, catalogue = read_purchases(spark, data_dir)
-    placed = load_clustering(spark, data_dir, "KMeans").predict(member_features(lines, catalogue))
-    return labels.spend_by_category(lines, catalogue, placed)
+    placed = stored.clustering(spark, data_dir, "KMeans").predict(stored.members(spark, data_dir))
+    return labels.spend_by_category(*read_purchases(spark, data_dir), placed)

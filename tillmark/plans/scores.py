@@ -89,10 +89,11 @@ def tier_migration(spark: SparkSession, data_dir: str, *, days: int = 90) -> Dat
 def monthly_tier_backfill(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild tier sizes and spend as they stood at the end of every month.
 
-    The table `tier_history` is partitioned by month, and a rerun replaces the months that it computes.
+    The table `tier_history` is partitioned by month, and a rerun replaces all of it, so a month that
+    a corrected date has emptied goes too.
     """
     months = history.monthly_tiers(*read_purchases(spark, data_dir))
-    return Output(spark, output, "tier-history").partitions("tier_history", months, "year_month")
+    return Output(spark, output, "tier-history").table("tier_history", months, partition_by="year_month")
 
 
 def approx_quartile_edges(spark: SparkSession, data_dir: str, *, rank_error: float = DEFAULT_RANK_ERROR) -> DataFrame:

@@ -1,16 +1,19 @@
 """Jobs that put customers into marketing segments by rule."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmark.functions.dates import ISO_LAYOUT
+from tillmark.functions.money import MONEY, in_cents
 from tillmark.functions.rules import DEFAULT_THRESHOLDS, Thresholds, fine_segment, score_segment
 from tillmark.names import MEASURES, MEMBER, SCORES
 from tillmark.operators import segments
-from tillmark.operators.features import as_of_next_day
+from tillmark.operators.features import as_of_next_day, rfm_snapshot
 from tillmark.operators.scoring import segment_without_prices
 from tillmark.plans.features import customer_features
 from tillmark.plans.scores import scored_members
 from tillmark.sources.storage import Output
-from tillmark.sources.tables import read_lines, read_table
+from tillmark.sources.tables import read_lines, read_stored, read_table
 
 
 def segments_by_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +80,38 @@ def rule_dashboard(
         {"score_counts": segments.count_scores(members), "segment_counts": segments.rank_segments(members)}
     )
     return members
+
+
+def scored_order_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "orders",
+    customer: str = "o_custkey",
+    time: str = "o_orderdate",
+    counted: str = "o_orderkey",
+    amount: str | None = "o_totalprice",
+    date_layout: str = ISO_LAYOUT,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Give measures, quartile codes and both rule segments for the customers of any log with real amounts.
+
+    Each amount is rounded to cents before the exact sum. Without an amount column, frequency stands in for
+    spend. If ties leave a measure without four bins, there is a warning and no row.
+    """
+    log = read_stored(spark, data_dir, table)
+    if amount in log.columns:
+        log, amount = log.withColumn("_cents", in_cents(amount)), "_cents"
+    snapshot = rfm_snapshot(log, customer, time, counted, amount, date_layout).toDF("customer_id", *MEASURES)
+    return segment_snapshot(snapshot.withColumn("monetary", F.col("monetary").cast(MONEY)), thresholds)
+
+
+def answer_value_requests(
+    spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Answer every submitted triple of raw values, once however often it was sent, with its segment and actions.
+
+    `operators.segments.answer_request` does the same for a single triple.
+    """
+    requests = read_table(spark, data_dir, "value_requests", without=("requested_at",)).distinct()
+    return segments.answer_requests(requests, read_table(spark, data_dir, "segment_playbook"), thresholds)

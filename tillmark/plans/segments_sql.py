@@ -79,3 +79,35 @@ FROM (
     FROM coded WHERE measures_split
 )
 """
+
+SCORED_ORDER_SNAPSHOT = f"""
+WITH customers AS (
+    SELECT o_custkey, (epoch_us(max(max(o_orderdate)) OVER ()) - epoch_us(max(o_orderdate))) // 86400000000 + 1 AS idle,
+           count(o_orderkey) AS frequency, coalesce(sum(try_cast(o_totalprice::TEXT AS DECIMAL(38, 2))), 0) AS monetary
+    FROM orders GROUP BY 1
+),
+features AS (
+    SELECT 0 AS part, o_custkey AS customer_id, coalesce(idle, max(idle) OVER ()) AS recency, frequency, monetary
+    FROM customers WHERE o_custkey IS NOT NULL
+),
+{SCORING}
+SELECT *, {SCORE_SEGMENT} AS segment, {by_thresholds("recency")} AS segment_raw
+FROM (
+    SELECT customer_id, recency, frequency, monetary, r_code AS r, f_code AS f, m_code AS m
+    FROM coded WHERE measures_split
+)
+"""
+
+ANSWER_VALUE_REQUESTS = f"""
+WITH requests AS (
+    SELECT DISTINCT request_id, recency, frequency, if(isnan(monetary), NULL, monetary) AS monetary, note
+    FROM value_requests
+),
+segmented AS (
+    SELECT *, coalesce(recency >= 0 AND frequency >= 0 AND monetary >= 0 AND isfinite(monetary), false) AS in_range,
+           {by_thresholds("recency")} AS segment
+    FROM requests
+)
+SELECT segmented.*, string_agg(action_text, ' & ' ORDER BY action_no) AS actions, count(action_no) AS action_count
+FROM segmented LEFT JOIN segment_playbook USING (segment) GROUP BY ALL
+"""

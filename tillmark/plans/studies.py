@@ -1,27 +1,35 @@
 """End-to-end jobs that fit several methods to the members and compare or apply them."""
 
 import warnings
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.frames import small_frame
+from tillmark.frames import collect_bounded, small_frame
+from tillmark.functions.dates import ISO_LAYOUT
 from tillmark.models.clusterings import with_labels
 from tillmark.models.points import PointSet
 from tillmark.models.segmenter import Segmenter, by_label_column, fit_clusterings
+from tillmark.models.selection import Comparison
 from tillmark.names import CLUSTERINGS, DEFAULT_CLUSTERS, DEFAULT_SEED, FEATURES, MEMBER, METHODS, SCORES
+from tillmark.operators import profiles
 from tillmark.operators.agreement import ari_grid, by_short_name, pair_agreement, with_each_side
-from tillmark.operators.features import member_features
+from tillmark.operators.features import member_features, unmatched_lines
 from tillmark.operators.labels import assignment_table, spend_trend
 from tillmark.operators.lines import count_date_texts, misdated
-from tillmark.operators.profiles import profile_file
+from tillmark.operators.records import latest_products, typed_lines, typed_products
+from tillmark.operators.scoring import with_codes_or_zeros
 from tillmark.operators.silhouette import rank_methods
 from tillmark.plans.features import customer_features
 from tillmark.session import run_together
 from tillmark.sources.storage import Output, materialize
-from tillmark.sources.tables import read_purchases, read_table
+from tillmark.sources.tables import read_purchases, read_stored, read_table
+from tillmark.sources.uploads import Uploads
 
+_MEMBER_TABLE = "member_table"
+_DEFAULT_TABLES = {"purchases": "purchase_lines", "products": "products"}
 _STUDY_COLUMNS = (MEMBER, *FEATURES, *SCORES, "rfm_score", *METHODS.values())
 
 
@@ -39,6 +47,7 @@ def six_method_study(
 
     - `invalid_dates`: the date texts that were ignored, reported before anything is fitted
     - `saved_models` and `rfm_edges`: the models, for `Segmenter.load`
+    - `member_table`: the result with the tiers, for `report_study` and for the reports' `features` option
     - `members.csv`, `assignments.csv`, `agreement.csv` and `profiles.csv`
     - `monthly_spend` per method and cluster, and `performance` with the silhouettes and the best method
     - `study_status`, which says 'running' from the first write and 'complete' after the last
@@ -51,7 +60,7 @@ def six_method_study(
     members, _ = run_together(spark, lambda: member_features(lines, catalogue), lambda: _report_dates(lines, results))
 
     segmenter = Segmenter.fit(members, clusters, seed)
-    labelled = materialize(segmenter.predict(members).select(*_STUDY_COLUMNS, "tier"))
+    labelled = _store_members(segmenter, members, results)
     points = segmenter.clusterings["KMeans"].scaler.transform(labelled)
     run_together(
         spark,
@@ -61,12 +70,49 @@ def six_method_study(
         lambda: results.csv("members", labelled.select(*_STUDY_COLUMNS)),
         lambda: results.csv("assignments", assignment_table(labelled)),
         lambda: results.csv("agreement", pair_agreement(labelled, by_short_name(CLUSTERINGS)).drop("members")),
-        lambda: results.csv("profiles", profile_file(labelled, METHODS)),
+        lambda: results.csv("profiles", profiles.profile_file(labelled, METHODS)),
     )
     _record_status(results, "complete", clusters, seed)
     return labelled.select(*_STUDY_COLUMNS)
 
 
+def study_cluster_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    clusters: int = DEFAULT_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit all six methods, store the models and the labelled `member_table`, and run `report_study` on them."""
+    results, members = Output(spark, output, "study-report"), customer_features(spark, data_dir)
+    segmenter = Segmenter.fit(members, clusters, seed)
+    run_together(spark, lambda: _store_members(segmenter, members, results), lambda: segmenter.save(results))
+    return report_study(spark, results.folder, output=results.folder)
+
+
+def report_study(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Describe every cluster of the study whose output folder is `data_dir`, without refitting or reading lines.
+
+    Returns each cluster's position, size, share, means, bubble size and caption. Writes `method_summaries`,
+    `share_matrix` and `cluster_profiles`, and with the tiers included, `bubbles` and `captions`.
+    """
+    labelled = read_stored(spark, data_dir, _MEMBER_TABLE)
+    tables = {
+        "cluster_report": profiles.cluster_report(labelled, METHODS, charted=CLUSTERINGS),
+        "method_summaries": profiles.summaries(labelled),
+        "share_matrix": profiles.share_table(labelled),
+        "cluster_profiles": profiles.model_profiles(labelled),
+        "bubbles": profiles.bubbles(labelled, CLUSTERINGS),
+        "captions": profiles.captions(labelled, CLUSTERINGS),
+    }
+    return Output(spark, output, "study-report").tables(tables)[0]
+
+
+def _store_members(segmenter: Segmenter, members: DataFrame, results: Output) -> DataFrame:
+    return results.table(_MEMBER_TABLE, segmenter.predict(members).select(*_STUDY_COLUMNS, "tier"))
+
+
 def _record_status(results: Output, status: str, clusters: int, seed: int) -> None:
     schema = "status string, since timestamp, clusters int, seed bigint"
     results.table("study_status", small_frame(results.spark, [(status, datetime.now(UTC), clusters, seed)], schema))
@@ -89,25 +135,69 @@ def model_comparison_report(
     """Fit four clusterings with the user's uploaded catalogue, and compare each pair of them.
 
     Returns every pair's agreement beside both silhouettes. Writes `member_labels` with the features
-    and the four labels, `silhouettes` with one row per method, and `ari_matrix`.
+    and the four labels, `silhouettes` with one row per method, `agreement` and `ari_matrix`.
+    """
+    members = member_features(*read_purchases(spark, data_dir, "uploaded_products"))
+    return _compare_methods(members, Output(spark, output, "model-comparison"), clusters, seed).report
+
+
+def uploaded_files_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    date_layout: str = ISO_LAYOUT,
+    clusters: int = DEFAULT_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Run the whole comparison on the purchase files and catalogues that a user uploaded.
+
+    Each product is taken from the latest catalogue that lists it. A slot without an accepted file falls back
+    to the stored table, and `input_sources` says which were used. Returns the members with their features,
+    the lines that the catalogue cannot match and five labels. Also writes `rejected_files` and the tables of
+    `model_comparison_report`.
     """
-    results = Output(spark, output, "model-comparison")
-    points = PointSet.standardised(member_features(*read_purchases(spark, data_dir, "uploaded_products")))
+    results = Output(spark, output, "upload-comparison")
+    files = read_table(spark, data_dir, "upload_files").where(F.col("slot").isin(*_DEFAULT_TABLES))
+    with Uploads(files) as uploads:
+        verdicts = uploads.files().where("status = 'ok'").groupBy("slot").count()
+        accepted = dict(collect_bounded(verdicts, len(_DEFAULT_TABLES), "slots"))
+        sources = [
+            (slot, "uploads" if slot in accepted else "default", accepted.get(slot, 0)) for slot in _DEFAULT_TABLES
+        ]
+        sources = small_frame(spark, sources, "input string, source string, accepted_files bigint")
+        results.tables({"rejected_files": uploads.rejected(), "input_sources": sources})
+
+        def slot_input(slot: str, from_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            if slot in accepted:
+                return from_records(uploads.records().where(F.col("slot") == slot))
+            return read_table(spark, data_dir, _DEFAULT_TABLES[slot], without=("received_at",))
+
+        lines = slot_input("purchases", lambda records: typed_lines(records, date_layout))
+        catalogue = slot_input("products", lambda records: materialize(latest_products(typed_products(records), files)))
+        members = member_features(lines, catalogue, unmatched_lines=unmatched_lines())
+    coded = with_codes_or_zeros(members).select(*members.columns, METHODS["RFM"])
+    return _compare_methods(coded, results, clusters, seed).labels
+
+
+def _compare_methods(members: DataFrame, results: Output, clusters: int, seed: int) -> Comparison:
+    points = PointSet.standardised(members)
     models = fit_clusterings(points, clusters, seed)
     labelings = by_short_name(models)
     labelled = with_labels(points.rows, by_label_column(models), scaled=True)
-    labelled = results.table("member_labels", labelled.select(MEMBER, *FEATURES, *labelings.values()))
+    labelled = results.table("member_labels", labelled.select(*members.columns, *labelings.values()))
 
     def compare() -> DataFrame:
-        pairs = materialize(pair_agreement(labelled, labelings))
+        pairs = results.table("agreement", pair_agreement(labelled, labelings))
         results.table("ari_matrix", ari_grid(pairs, list(labelings)))
         return pairs
 
     def score() -> DataFrame:
         return results.table("silhouettes", rank_methods(points.scaler.transform(labelled), labelings))
 
-    report = with_each_side(*run_together(spark, compare, score), "silhouette")
-    return report.select("method_a", "method_b", "ari", "nmi", "silhouette_a", "silhouette_b", "members")
+    report = with_each_side(*run_together(results.spark, compare, score), "silhouette")
+    columns = "method_a", "method_b", "ari", "nmi", "silhouette_a", "silhouette_b", "members"
+    return Comparison(report.select(*columns), labelled)
 
 
 def predict_saved(spark: SparkSession, data_dir: str, *, models: str) -> DataFrame:

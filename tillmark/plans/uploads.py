@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.dates import ISO_LAYOUT
 from tillmark.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tillmark.names import MEASURES, SCORES
 from tillmark.operators import records
@@ -29,21 +30,29 @@ def validate_uploads(spark: SparkSession, data_dir: str, *, output: str | None =
     return uploads.shapes()
 
 
-def ingest_purchase_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def ingest_purchase_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, date_layout: str = ISO_LAYOUT
+) -> DataFrame:
     """Load all uploaded purchase files into the typed table `ingested_lines`, and list `rejected_files`."""
     uploads = _in_slot(spark, data_dir, "purchases")
-    tables = {"ingested_lines": records.typed_lines(uploads.records()), _REJECTED: uploads.rejected()}
+    tables = {"ingested_lines": records.typed_lines(uploads.records(), date_layout), _REJECTED: uploads.rejected()}
     return Output(spark, output, "purchase-ingest").tables(tables)[0]
 
 
 def uploaded_member_segments(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    date_layout: str = ISO_LAYOUT,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Give measures, quartile codes and both rule segments for the members in the uploaded purchase files.
 
     This is the rule dashboard for users who bring their own sales. It ingests the files on the way.
     """
-    return segment_without_prices(ingest_purchase_files(spark, data_dir, output=output), thresholds)
+    lines = ingest_purchase_files(spark, data_dir, output=output, date_layout=date_layout)
+    return segment_without_prices(lines, thresholds)
 
 
 def ingest_catalogue_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, *, output: str | None =
 def _write_back(uploads: Uploads, segmented: DataFrame, results: Output) -> None:
     run_together(
         results.spark,
-        lambda: results.text_files("scored_files", records.as_csv_lines(uploads, segmented), "file_id", "row_no"),
+        lambda: records.write_back(uploads, segmented, results, "scored_files"),
         lambda: results.table(_REJECTED, uploads.rejected()),
     )
 
@@ -71,8 +80,9 @@ def _write_back(uploads: Uploads, segmented: DataFrame, results: Output) -> None
 def bulk_score_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Classify every record of the uploaded files of R, F and M scores.
 
-    Each accepted file is written back as headered CSV to `scored_files/file_id=<id>/part-*.txt`, with its
-    columns and row order kept and Segment added or replaced. The others are listed in `rejected_files`.
+    Each accepted file is written back as headered CSV to `scored_files/file_id=<id>/part-*.csv`, with its
+    columns and row order kept and Segment added or replaced. A large file comes in several parts, each with
+    the header, in the order of their names. The other files are listed in `rejected_files`.
     """
     uploads = _in_slot(spark, data_dir, "scores")
     segmented = records.segment_scores(uploads.records())

@@ -1,6 +1,11 @@
 """Headered UTF-8 CSV folders: the shops' exports going in and the reports going out."""
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,42 +38,64 @@ CATALOGUE_HEADERS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
-    """A CSV file or folder, with the declared `types` matched to columns by header name.
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
-    Other columns stay as text. A missing column stops the job at once; so does, when it is read, a
-    value of the wrong type or a file whose header differs from the others'. Files that may hold
-    `line_breaks` inside quotes are read by one task each, so turn that off for a few huge files.
+
+def _alike_files(spark: SparkSession, path: str, names: Iterable[str]) -> list[tuple[list[str], bool]]:
+    """The files grouped by their header and by whether a quoted field spans lines, from one splittable scan."""
+    line = F.col("value")
+    is_header = reduce(and_, (line.contains(name) for name in names), F.col("_metadata.file_block_start") == 0)
+    has_open_quote = line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+    lines = spark.read.text(path).select(
+        "_metadata.file_path",
+        F.when(is_header, F.xxhash64(line)).alias("header"),
+        F.when(is_header, F.monotonically_increasing_id()).alias("place"),
+        has_open_quote.alias("spans"),
+    )
+    groups = defaultdict(list)
+    for file in lines.groupBy("file_path").agg(F.min_by("header", "place"), F.bool_or("spans")).collect():
+        groups[file[1:]].append(literal_path(unquote(file.file_path)))
+    return sorted((sorted(files), spans) for (_, spans), files in groups.items()) or [([path], False)]
+
+
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The columns with the declared `types` of a CSV file or folder, and when each row's file was `modified_at`.
+
+    Columns are matched by header name, so files may differ in their order and in other columns. A missing
+    column stops the job at once; so does, when it is read, a value of the wrong type. Files are split over
+    tasks, except those that have a line break inside quotes.
     """
-    options = {**CSV_OPTIONS, "multiLine": line_breaks, "enforceSchema": False, "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(path)
-    require_columns(header, types, path)
-    schema = ddl({name: types.get(name, "string") for name in header.columns})
-    return spark.read.options(**options).schema(schema).csv(path)
+    parts = []
+    for files, line_breaks in _alike_files(spark, path, types):
+        options = {**CSV_OPTIONS, "multiLine": line_breaks, "enforceSchema": False, "mode": "FAILFAST"}
+        header = spark.read.options(**options).csv(files[0])
+        require_columns(header, types, files[0])
+        schema = ddl({name: types.get(name, "string") for name in header.columns})
+        rows = spark.read.options(**options).schema(schema).csv(files)
+        parts.append(rows.select(*types, F.col("_metadata.file_modification_time").alias("modified_at")))
+    return reduce(DataFrame.union, parts)
 
 
-def read_lines_csv(
-    spark: SparkSession, path: str, date_layout: str | None = None, line_breaks: bool = True
-) -> DataFrame:
+def read_lines_csv(spark: SparkSession, path: str, date_layout: str | None = None) -> DataFrame:
     """Purchase lines from CSV, each received when its file was last changed.
 
     Dates in another `date_layout` are rewritten as yyyy-MM-dd. Texts that do not fit it stay as they are,
     so that the date check can report them.
     """
-    lines = _read_as(spark, path, LINE_HEADERS, TABLES["purchase_lines"], line_breaks)
+    lines = _read_as(spark, path, LINE_HEADERS, TABLES["purchase_lines"])
     if date_layout:
         rewritten = parse_date("purchase_date", date_layout).cast("string")
         lines = lines.withColumn("purchase_date", F.coalesce(rewritten, "purchase_date"))
-    return lines.withColumn("received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    return lines.withColumn("received_at", F.col("modified_at").cast("timestamp_ntz")).drop("modified_at")
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     """A product catalogue from CSV."""
-    return _read_as(spark, path, CATALOGUE_HEADERS, TABLES["products"], line_breaks=True)
+    return _read_as(spark, path, CATALOGUE_HEADERS, TABLES["products"]).drop("modified_at")
 
 
-def _read_as(
-    spark: SparkSession, path: str, headers: Mapping[str, str], table: Mapping[str, str], line_breaks: bool
-) -> DataFrame:
-    rows = read_csv(spark, path, {header: table[column] for header, column in headers.items()}, line_breaks)
-    return rows.select(*(F.col(header).alias(column) for header, column in headers.items()))
+def _read_as(spark: SparkSession, path: str, headers: Mapping[str, str], table: Mapping[str, str]) -> DataFrame:
+    rows = read_csv(spark, path, {header: table[column] for header, column in headers.items()})
+    return rows.toDF(*headers.values(), "modified_at")

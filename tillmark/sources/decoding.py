@@ -1,74 +1,100 @@
-"""Splitting the bytes of one uploaded file into records. Everything after that is done by Spark."""
+"""Streaming the records out of one uploaded file. Everything after that is done by Spark.
+
+Nothing here holds more than one record, and a workbook's record holds only its filled cells.
+"""
 
 import csv
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 _MAX_FIELD_LENGTH = 2**31 - 1
 
+# The csv module ends a record at any carriage return. While it reads, one that no line feed follows is
+# disguised as a surrogate, which valid UTF-8 cannot hold.
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+_DISGUISE = "\ud800"
+
 # The limits and the escape for control characters that the xlsx format defines.
 _SHEET_ROWS = 1_048_576
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
-Record = Sequence[str | None]
 
+class UnreadableFileError(Exception):
+    """The bytes of an upload are damaged; the message says how."""
 
-@dataclass
-class Sheet:
-    """A file's header and data records, with absent cells as None, or the `problem` that hides them.
 
-    For workbooks, `numeric` lists per record the positions, from 0, of the cells that hold numbers.
+class Record(NamedTuple):
+    """The header, at `row_no` 0, or a data record.
+
+    A workbook's `fields` are its filled cells. They stand in the columns that `positions` lists, from 0,
+    and `numeric` lists the columns that hold numbers.
     """
 
-    header: Record = ()
-    records: list[Record] = field(default_factory=list)
-    numeric: list[list[int]] = field(default_factory=list)
-    problem: str | None = None
+    row_no: int
+    fields: Sequence[str]
+    positions: Sequence[int] | None = None
+    numeric: Sequence[int] = ()
+
+    @property
+    def width(self) -> int:
+        """The number of columns up to the last field."""
+        return self.positions[-1] + 1 if self.positions else len(self.fields)
 
+    def dense(self) -> list[str | None]:
+        """One entry per column, None for an absent cell."""
+        cells = dict(zip(self.positions or range(self.width), self.fields, strict=True))
+        return [cells.get(position) for position in range(self.width)]
 
-def decode(file_name: str, data: bytes | None) -> Sheet:
-    """Read a name ending in '.csv' as CSV and any other as an xlsx workbook. Bad bytes never raise."""
+
+def decode(file_name: str, data: bytes | None) -> Iterator[Record]:
+    """Read a name ending in '.csv' as CSV and any other as an xlsx workbook.
+
+    Bad bytes raise UnreadableFileError, possibly after some records, and nothing else.
+    """
     if data is None:
-        return Sheet(problem="no content")
+        raise UnreadableFileError("no content")
     return _decode_csv(data) if file_name.endswith(".csv") else _decode_workbook(data)
 
 
-def _decode_csv(data: bytes) -> Sheet:
+def _decode_csv(data: bytes) -> Iterator[Record]:
     csv.field_size_limit(_MAX_FIELD_LENGTH)
+    lines = io.TextIOWrapper(io.BytesIO(data), "utf-8-sig", newline="\n")
+    if disguised := data.count(b"\r") > data.count(b"\r\n"):
+        lines = (_LONE_RETURN.sub(_DISGUISE, line) for line in lines)
+    columns = 0
     try:
-        lines = csv.reader(io.TextIOWrapper(io.BytesIO(data), "utf-8-sig", newline=""), strict=True)
-        header, *records = [tuple(line) for line in lines if line] or [()]
-    except UnicodeDecodeError:
-        return Sheet(problem="invalid UTF-8")
-    except csv.Error:
-        return Sheet(problem="unclosed quote")
-    for number, record in enumerate(records, start=1):
-        if len(record) > len(header):
-            return Sheet(problem=f"record {number} is longer than the header")
-    return Sheet(header, records)
-
-
-def _decode_workbook(data: bytes) -> Sheet:
+        for number, fields in enumerate(filter(None, csv.reader(lines, strict=True))):
+            if len(fields) > (columns := columns or len(fields)):
+                raise UnreadableFileError(f"record {number} is longer than the header")
+            yield Record(number, [field.replace(_DISGUISE, "\r") for field in fields] if disguised else fields)
+    except UnicodeDecodeError as error:
+        raise UnreadableFileError("invalid UTF-8") from error
+    except csv.Error as error:
+        is_cut_off = "end of data" in str(error)
+        raise UnreadableFileError("unclosed quote" if is_cut_off else "text after a closing quote") from error
+
+
+def _decode_workbook(data: bytes) -> Iterator[Record]:
+    """The filled rows, and after them the empty ones that lie above the last filled row."""
+    is_filled = bytearray(1)
     # Damage surfaces as almost any exception of the zip, zlib and XML modules.
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            rows = _first_sheet(archive)
-    except MemoryError:
-        raise
+            for record in _first_sheet(archive):
+                is_filled.extend(bytes(max(record.row_no + 1 - len(is_filled), 0)))
+                if is_filled[record.row_no]:
+                    raise ValueError(f"row {record.row_no + 1} comes twice")
+                is_filled[record.row_no] = True
+                yield record
     except Exception as error:
-        return Sheet(problem=f"broken workbook: {error}")
-    records, numeric = [], []
-    for number in range(1, max(rows, default=1) + 1):
-        cells = rows.get(number, {})
-        records.append([cells.get(position, (None,))[0] for position in range(max(cells, default=-1) + 1)])
-        numeric.append([position for position, (_, is_number) in cells.items() if is_number])
-    return Sheet(records[0], records[1:], numeric[1:])
+        raise UnreadableFileError(f"broken workbook: {error!r}") from error
+    yield from (Record(number, ()) for number in range(1, len(is_filled)) if not is_filled[number])
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -81,29 +107,36 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> dict[int, dict[int, tuple[str, bool]]]:
-    """The filled cells of the first tab, by row number and position: their text and whether it is a number."""
+def _first_sheet(archive: zipfile.ZipFile) -> Iterator[Record]:
+    """The rows of the first tab that have a filled cell."""
     workbook = _links(archive, "")["officeDocument"] if "_rels/.rels" in archive.namelist() else "xl/workbook.xml"
     links = _links(archive, workbook)
     tab = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
     [link] = [value for name, value in tab.attrib.items() if name.endswith("}id")]
     shared = []
     if "sharedStrings" in links:
-        shared = [_text(item) for item in ElementTree.fromstring(archive.read(links["sharedStrings"]))]
+        shared = [_text(item) for item in _elements(archive, links["sharedStrings"], "si")]
 
-    rows, number = {}, 0
-    for _, row in ElementTree.iterparse(archive.open(links[link])):
-        if _name(row) != "row":
-            continue
-        number, position = int(row.get("r", number + 1)), -1
+    number = 0
+    for row in _elements(archive, links[link], "row"):
+        number, position, cells = int(row.get("r", number + 1)), -1, {}
         if not 1 <= number <= _SHEET_ROWS:
             raise ValueError(f"no sheet has a row {number}")
         for cell in row:
             position = _position(cell.attrib["r"]) if "r" in cell.attrib else position + 1
             if value := _cell_text(cell, shared):
-                rows.setdefault(number, {})[position] = value, cell.get("t", "n") == "n"
-        row.clear()
-    return rows
+                cells[position] = value, cell.get("t", "n") == "n"
+        if positions := sorted(cells):
+            numeric = [position for position in positions if cells[position][1]]
+            yield Record(number - 1, [cells[position][0] for position in positions], positions, numeric)
+
+
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name in a part. Each is emptied when the next is asked for."""
+    for _, element in ElementTree.iterparse(archive.open(part)):
+        if _name(element) == name:
+            yield element
+            element.clear()
 
 
 def _name(element: ElementTree.Element) -> str:

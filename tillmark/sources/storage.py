@@ -13,9 +13,10 @@ from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.session import run_together
-from tillmark.sources.csv_files import CSV_OPTIONS
+from tillmark.sources.csv_files import CSV_OPTIONS, literal_path
 
 _log = logging.getLogger(__name__)
 
@@ -120,31 +121,35 @@ class Output:
         """The location of a result."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write `<name>.parquet` and return the stored rows."""
+    def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write `<name>.parquet`, keeping no partition of an earlier one, and return the stored rows."""
         path = self.path(f"{name}.parquet")
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
     def tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write several tables side by side and return their stored rows in order."""
         return run_together(self.spark, *(partial(self.table, name, rows) for name, rows in tables.items()))
 
-    def partitions(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Replace only those partitions of `<name>.parquet` that `rows` has, and return the whole table."""
-        path = self.path(f"{name}.parquet")
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=key)
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
-
     def csv(self, name: str, rows: DataFrame, line_breaks: bool = False) -> DataFrame:
         """Write the folder `<name>.csv`, with a header in every file, and read it back in the same types."""
         path = self.path(f"{name}.csv")
         rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
         return self.spark.read.options(**CSV_OPTIONS).csv(path, rows.schema, multiLine=line_breaks, mode="FAILFAST")
 
-    def text_files(self, name: str, lines: DataFrame, key: str, order: str) -> None:
-        """Write one UTF-8 file per `key` to `<name>/<key>=<value>/`, holding its `line` texts in `order`."""
+    def csv_parts(self, name: str, lines: DataFrame, key: str, order: str, most_parts: int) -> None:
+        """Write one UTF-8 file per `key` and `part` to `<name>/<key>=<value>/`, holding its `line` texts in `order`.
+
+        Parts count from 0. Those of one key go to consecutive tasks, so the files' names sort as they do.
+        """
         # The cost is in the number of files, so the writers must not be merged for having few bytes.
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        in_order = lines.repartition(writers, key).sortWithinPartitions(key, order).select(key, "line")
+        dealt = lines.repartitionById(writers + most_parts - 1, F.expr(f"int(pmod(hash({key}), {writers}) + part)"))
+        in_order = dealt.sortWithinPartitions(key, order).select(key, "line")
         in_order.write.options(**_NO_CHECKSUM_FILES).partitionBy(key).mode("overwrite").text(self.path(name))
+        # Spark's CSV writer needs one layout for all files, and its text writer has no say in the extension.
+        file_system, pattern = hadoop_path(self.spark, f"{literal_path(self.path(name))}/*/*.txt")
+        path_of = self.spark._jvm.org.apache.hadoop.fs.Path
+        for written in (status.getPath() for status in file_system.globStatus(pattern)):
+            if not file_system.rename(written, path_of(f"{written.toString().removesuffix('.txt')}.csv")):
+                raise OSError(f"could not rename {written}")

@@ -1,7 +1,7 @@
 """Many uploaded CSV files and workbooks as tables of files, records and cells.
 
 Spark's CSV source needs one layout for all files and fails as a whole, while uploads each have their
-own header and must fail one by one. So files are decoded in parallel, once, into chunks of records.
+own header and must fail one by one. So files are decoded in parallel into a stream of chunks of records.
 Each chunk carries its file's header and verdict, which means that nothing is ever joined or grouped
 by file and the records of one very large file spread over many tasks.
 """
@@ -10,14 +10,14 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillmark.frames import require_columns, spread
 from tillmark.functions.literals import array
 from tillmark.sources.csv_files import CATALOGUE_HEADERS, LINE_HEADERS
-from tillmark.sources.decoding import decode
+from tillmark.sources.decoding import UnreadableFileError, decode
 from tillmark.sources.storage import Stage
 
 # The header names that each upload slot requires.
@@ -30,8 +30,10 @@ REQUIRED_HEADERS = {
 
 RECORDS_PER_CHUNK = 2000
 
-_CHUNKS_PER_BATCH = 64
+_CHUNKS_PER_BATCH = 16
 _UPLOAD_COLUMNS = ("file_id", "slot", "file_name", "file_bytes")
+_COLUMNS = pa.list_(pa.int32())
+_RECORD = pa.struct({"row_no": pa.int64(), "fields": pa.list_(pa.string()), "positions": _COLUMNS, "numeric": _COLUMNS})
 _CHUNK = pa.schema(
     {
         "file_id": pa.int64(),
@@ -42,9 +44,8 @@ _CHUNK = pa.schema(
         "header": pa.list_(pa.string()),
         "width": pa.int32(),
         "data_rows": pa.int64(),
-        "first_row": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
-        "numeric": pa.list_(pa.list_(pa.int32())),
+        "chunk_no": pa.int32(),
+        "records": pa.list_(_RECORD),
     }
 )
 
@@ -64,28 +65,47 @@ def read_upload_folder(spark: SparkSession, path: str, slot: str) -> DataFrame:
 
 def field(name: str) -> Column:
     """In `Uploads.records`: the text under the first header of exactly this name, null if empty or absent."""
-    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
-
-
-def _chunks(upload: dict) -> Iterator[dict]:
-    """A file as at least one chunk. Only the first carries the bytes."""
-    sheet = decode(upload["file_name"], upload["file_bytes"])
-    width = max(map(len, [sheet.header, *sheet.records]))
-    for start in range(0, max(len(sheet.records), 1), RECORDS_PER_CHUNK):
-        yield upload | {
-            "file_bytes": None if start else upload["file_bytes"],
-            "problem": sheet.problem,
-            "header": sheet.header,
-            "width": width,
-            "data_rows": len(sheet.records),
-            "first_row": start + 1,
-            "records": sheet.records[start : start + RECORDS_PER_CHUNK],
-            "numeric": sheet.numeric[start : start + RECORDS_PER_CHUNK],
-        }
+    column = F.array_position("header", name).cast("int") - 1
+    index = F.coalesce(F.array_position("positions", column).cast("int") - 1, column)
+    return F.nullif(F.get("fields", index), F.lit(""))
+
+
+def dense_fields() -> Column:
+    """In `Uploads.records`: one text for each of the file's columns, null where a record has none."""
+    cells = "map_from_arrays(positions, fields)"
+    columns = "map_from_arrays(sequence(0, width - 1), array_repeat('', width))"
+    spread_out = f"map_values(map_zip_with({columns}, {cells}, (position, blank, cell) -> cell))"
+    return F.expr(f"if(positions IS NULL, concat(fields, array_repeat(NULL, width - size(fields))), {spread_out})")
+
+
+def chunks_of(upload: dict) -> Iterator[dict]:
+    """A file as at least one chunk, of which only the first carries the bytes.
+
+    The verdict is known only after the last record. So a file of more than one chunk is read twice,
+    which takes time but no memory.
+    """
+    name, data = upload["file_name"], upload["file_bytes"]
+    header, width, data_rows, first_chunk, problem = [], 0, 0, [], None
+    try:
+        for record in decode(name, data):
+            width = max(width, record.width)
+            if not record.row_no:
+                header = record.dense()
+            elif (data_rows := data_rows + 1) <= RECORDS_PER_CHUNK:
+                first_chunk.append(record)
+    except UnreadableFileError as error:
+        header, width, data_rows, first_chunk, problem = [], 0, 0, [], str(error)
+
+    chunks = [first_chunk]
+    if data_rows > RECORDS_PER_CHUNK:
+        chunks = batched((record for record in decode(name, data) if record.row_no), RECORDS_PER_CHUNK)
+    described = upload | {"problem": problem, "header": header, "width": width, "data_rows": data_rows}
+    for number, records in enumerate(chunks):
+        yield described | {"file_bytes": None if number else data, "chunk_no": number, "records": records}
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = (chunk for batch in batches for upload in batch.to_pylist() for chunk in _chunks(upload))
+    chunks = (chunk for batch in batches for upload in batch.to_pylist() for chunk in chunks_of(upload))
     for group in batched(chunks, _CHUNKS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(group, _CHUNK)
 
@@ -107,14 +127,15 @@ def _with_verdict(chunks: DataFrame) -> DataFrame:
 class Uploads:
     """Decoded uploads. Creating this reads every file once and stores the result for all views of it.
 
-    Used in a `with` block, it frees that storage at the end.
+    `most_rows` is the number of records of the largest file. Used in a `with` block, it frees that storage at the end.
     """
 
     def __init__(self, uploads: DataFrame) -> None:
         require_columns(uploads, _UPLOAD_COLUMNS, "uploads")
         files = spread(uploads.select(*_UPLOAD_COLUMNS), "file_id")
-        self._stage = Stage(_with_verdict(files.mapInArrow(_decode_batches, from_arrow_schema(_CHUNK))))
-        self._chunks = self._stage.rows
+        chunks, sizes = _with_verdict(files.mapInArrow(_decode_batches, from_arrow_schema(_CHUNK))), Observation()
+        self._stage = Stage(chunks.observe(sizes, F.expr("coalesce(max(data_rows), 0) AS most_rows")))
+        self._chunks, self.most_rows = self._stage.rows, sizes.get["most_rows"]
 
     def __enter__(self) -> "Uploads":
         return self
@@ -124,7 +145,7 @@ class Uploads:
 
     def files(self) -> DataFrame:
         """One row per file: its `status` and `reason`, its `header`, and the `width` of its widest record."""
-        return self._chunks.where("first_row = 1").drop("first_row", "records", "numeric")
+        return self._chunks.where("chunk_no = 0").drop("chunk_no", "records")
 
     def shapes(self) -> DataFrame:
         """Each file's status and, if it is readable, its missing names, data rows and header columns."""
@@ -142,25 +163,26 @@ class Uploads:
 
     def _balanced_chunks(self) -> DataFrame:
         """Only files of more than one chunk are shuffled, so that their records spread over all tasks."""
-        later = self._chunks.where("first_row > 1").repartition("file_id", "first_row")
-        return self._chunks.where("first_row = 1").union(later)
+        later = self._chunks.where("chunk_no > 0").repartition("file_id", "chunk_no")
+        return self._chunks.where("chunk_no = 0").union(later)
 
     def records(self) -> DataFrame:
-        """One row per data record of each accepted file: `row_no` from 1, its `fields` and the `header`."""
-        accepted = self._balanced_chunks().where("status = 'ok'")
-        numbered = accepted.selectExpr("*", "posexplode(records) AS (offset, fields)")
-        return numbered.selectExpr("file_id", "first_row + offset AS row_no", "slot", "header", "width", "fields")
+        """One row per data record of each accepted file: `row_no` from 1, the `header` and its `fields`.
+
+        A workbook's fields are only its filled cells, at `positions`. Read them with `field` or `dense_fields`.
+        """
+        records = self._balanced_chunks().where("status = 'ok'").selectExpr("*", "inline(records)")
+        return records.select("file_id", "row_no", "slot", "header", "width", "fields", "positions")
 
     def cells(self) -> DataFrame:
         """One row per filled data cell of every decodable file, whatever its header."""
-        records = self._balanced_chunks().selectExpr(
-            "file_id", "header", "first_row", "posexplode(arrays_zip(records, numeric)) AS (offset, record)"
-        )
-        cells = records.selectExpr("*", "posexplode(record.records) AS (position, value)").where("value IS NOT NULL")
-        is_number = "array_contains(record.numeric, position)"
-        return cells.withColumn("number_value", F.expr(f"if({is_number}, try_cast(value AS double), NULL)")).selectExpr(
+        records = self._balanced_chunks().selectExpr("file_id", "header", "inline(records)")
+        cells = records.selectExpr("*", "posexplode(fields) AS (index, value)")
+        cells = cells.withColumn("position", F.expr("coalesce(get(positions, index), index)"))
+        number = F.expr("if(array_contains(numeric, position), try_cast(value AS double), NULL)")
+        return cells.withColumn("number_value", number).selectExpr(
             "file_id",
-            "first_row + offset AS row_no",
+            "row_no",
             "position + 1 AS column_no",
             "get(header, position) AS header",
             "number_value",
