@@ -41,13 +41,14 @@ def test_hash_arrays_give_the_recursive_kneser_ney_probabilities():
 
 def test_held_out_texts_are_identified_and_only_foreign_ones_rejected(spark):
     misleading = [(i, text, lang if i < 200 else "wrong") for i, text, lang in ROWS]
-    others = [(500, "αβγ δεζ ηθι κλμ " * 9), (501, prose(1, 60) + prose(2, 25, "bb"))]
+    others = [(500, "αβγ δεζ ηθι κλμ " * 9), (501, prose(1, 60) + prose(2, 25, "bb")), (502, "Ok?")]
     docs = documents(spark, misleading + others + odd_rows())
     result = LanguageIdentifier(sample_bytes=30_000).identify(docs, learn_from=F.col("doc_id") < 200)
     found = {row.doc_id: row for row in result.collect()}
     assert all(found[i].lang_pred == lang and 0.5 < found[i].score <= 1 and not found[i].rejected for i, _, lang in ROWS)
     assert found[500].rejected and found[500].lang_pred in ("aa", "bb", "cc")
     assert [(found[i].lang_pred, found[i].rejected) for i in (501, 1011)] == [("aa", False)] * 2
+    assert not found[502].rejected
     assert {i for i, row in found.items() if row[1:] == ("und", 0, None, True)} == {1000, 1001, 1002, 1007}
 
 

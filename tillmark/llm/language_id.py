@@ -29,13 +29,17 @@ UNDETERMINED = "und"
 ORDER = 4
 SAMPLE_BYTES = 4 * MIB
 MAX_LANGUAGES = 1024
-TOLERANCE = 0.75
+TOLERANCE = 0.9
+
+# A text must exceed the limit by this many bits in all, so that one odd word does not condemn a short one.
+MIN_EVIDENCE_BITS = 64
 
 _CODE_POINTS = 0x110000
 _FOLDS = 2
 _ENTRY = np.dtype([("hash", "<u8"), ("value", "<f4")])
 _TABLES = "label string, judged_fold int, grams array<binary>, contexts array<binary>"
-_SCORED = "doc_id bigint, key string, label string, lang_pred string, score double, bits double, rival_bits double"
+_SCORED = """doc_id bigint, key string, label string, characters int,
+    lang_pred string, score double, bits double, rival_bits double"""
 
 
 def _gram_hashes(grams: np.ndarray) -> np.ndarray:
@@ -161,7 +165,7 @@ class LanguageIdentifier:
         texts = texts.withColumns({"label": F.expr("if(lettered, label, NULL)"), "fold": F.expr("hash(text) & 1")})
         scored = materialize(_score(texts, self._fit(texts.where("label IS NOT NULL"))))
         judged = scored.join(F.broadcast(self._limits(scored)), "lang_pred", "left")
-        rejected = F.expr("bits IS NULL OR coalesce(bits > most_bits, false) AS rejected")
+        rejected = F.expr(f"bits IS NULL OR ((bits - most_bits) * characters > {MIN_EVIDENCE_BITS}) IS TRUE AS rejected")
         return judged.select("doc_id", "lang_pred", "score", F.col("bits").alias("bits_per_char"), rejected, "key")
 
     def _fit(self, labelled: DataFrame) -> list[LanguageModels]:
@@ -216,6 +220,7 @@ def _score(texts: DataFrame, models: Sequence[LanguageModels]) -> DataFrame:
             yield pa.record_batch(
                 {
                     **{name: block[name] for name in ("doc_id", "key", "label")},
+                    "characters": pc.utf8_length(block["text"]),
                     "lang_pred": pa.array(np.where(lettered, names[bits.argmin(axis=1)], UNDETERMINED), pa.string()),
                     "score": (lettered & bool(languages)) / np.exp2(best[:, None] - bits).sum(axis=1),
                     "bits": pa.array(best, mask=~lettered),
