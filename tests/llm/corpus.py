@@ -23,7 +23,8 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Sentences and lines of invented words."""
     draw = random.Random(seed)
     ends = [" "] * 12 + [", ", ". ", ".\n"]
-    return "".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) + draw.choice(ends) for _ in range(words))
+    made = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    return "".join(word + draw.choice(ends) for word in made)
 
 
 def edited(text: str, changes: int, seed: int) -> str:

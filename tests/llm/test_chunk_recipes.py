@@ -32,7 +32,8 @@ def test_recipes_rebuild_the_texts_and_survive_an_insertion(spark):
     rows = [*ROWS, (-1, "An opening. " + prose(0, 900))]
     chunked = with_chunks(texts_of(documents(spark, rows)))
     store, listed = dict(rows_of(chunk_store(chunked, 12))), dict(rows_of(recipes(chunked, 12)))
-    assert {i: b"".join(map(store.get, recipe)).decode() for i, recipe in listed.items()} == {i: t or "" for i, t in rows}
+    rebuilt = {i: b"".join(map(store.get, recipe)).decode() for i, recipe in listed.items()}
+    assert rebuilt == {i: t or "" for i, t in rows}
     assert len(listed[0]) > 3 and listed[-1][-3:] == listed[0][-3:]
 
 

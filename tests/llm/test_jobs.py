@@ -13,14 +13,17 @@ from tillmark.sources.tables import read_stored
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"), [(jobs.exact_copies, jobs_sql.EXACT_COPIES), (jobs.archive_pages, jobs_sql.ARCHIVED_PAGES)], ids=["copies", "pages"]
+    ("job", "sql"),
+    [(jobs.exact_copies, jobs_sql.EXACT_COPIES), (jobs.archive_pages, jobs_sql.ARCHIVED_PAGES)],
+    ids=["copies", "pages"],
 )
 def test_job_matches_its_sql(spark, sample_dir, job, sql):
     assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
 
 
 def test_languages_of_the_held_out_third_are_right(spark, sample_dir):
-    rows = jobs.document_languages(spark, sample_dir).join(read_stored(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = read_stored(spark, sample_dir, "documents")
+    rows = jobs.document_languages(spark, sample_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     verdicts = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(verdicts) >= 0.95 * len(verdicts)

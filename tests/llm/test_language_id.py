@@ -45,7 +45,8 @@ def test_held_out_texts_are_identified_and_only_foreign_ones_rejected(spark):
     docs = documents(spark, misleading + others + odd_rows())
     result = LanguageIdentifier(sample_bytes=30_000).identify(docs, learn_from=F.col("doc_id") < 200)
     found = {row.doc_id: row for row in result.collect()}
-    assert all(found[i].lang_pred == lang and 0.5 < found[i].score <= 1 and not found[i].rejected for i, _, lang in ROWS)
+    for i, _, lang in ROWS:
+        assert found[i].lang_pred == lang and 0.5 < found[i].score <= 1 and not found[i].rejected
     assert found[500].rejected and found[500].lang_pred in ("aa", "bb", "cc")
     assert [(found[i].lang_pred, found[i].rejected) for i in (501, 1011)] == [("aa", False)] * 2
     assert not found[502].rejected
@@ -58,7 +59,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_the_filter_keeps_repeated_rows_and_null_ids_with_their_columns(spark):
-    assert_same_rows(LanguageIdentifier().drop_rejected(documents(spark, repeated_rows())), documents(spark, repeated_rows()[:4]))
+    kept = LanguageIdentifier().drop_rejected(documents(spark, repeated_rows()))
+    assert_same_rows(kept, documents(spark, repeated_rows()[:4]))
 
 
 def test_tables_without_labels_or_rows(spark):

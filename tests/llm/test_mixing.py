@@ -48,7 +48,8 @@ def test_the_mix_repeats_odd_rows_as_planned(spark):
     plan, mixed = plan_mix(docs, **settings).collect(), mix_documents(docs, **settings)
     assert len(plan) == docs.count() and all((row.copies == 0) == (row.size == 0) for row in plan)
     assert mixed.columns == docs.columns and mixed.subtract(docs).isEmpty()
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -33,7 +33,8 @@ def brute_force(rows):
 
 
 @pytest.mark.parametrize(
-    "texts", [("a " * 5 + "b", "a " * 6 + "b b c"), ("a " * 700, "a " * 1000), (prose(1, 900), prose(2, 700)), ("a", "b")]
+    "texts",
+    [("a " * 5 + "b", "a " * 6 + "b b c"), ("a " * 700, "a " * 1000), (prose(1, 900), prose(2, 700)), ("a", "b")],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(texts):
     left, right = signatures(Bags.of(pa.array(texts), 1), 8192)

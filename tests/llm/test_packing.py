@@ -58,13 +58,15 @@ def test_sequences_give_back_every_documents_ids(spark):
     pieces = pieces.collect()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(found[piece.doc_id])
-        found[piece.doc_id] += np.frombuffer(sequences[piece.sequence_id].ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        sequence = sequences[piece.sequence_id]
+        found[piece.doc_id] += np.frombuffer(sequence.ids, "<u4", piece.length, 4 * piece.offset).tolist()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and piece.doc_tokens == len(found[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     assert found == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in rows}
-    assert all(len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 256) for row in sequences.values())
+    for row in sequences.values():
+        assert len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 256)
     assert sorted(filled) == list(range(len(filled))) and len(filled) <= filled.total() / 256 + 3
 
 

@@ -23,13 +23,15 @@ PAIRS = [
 
 def digests(text):
     counts = Counter(filter(None, (line.strip() for line in (text or "").encode().split(b"\n"))))
-    return {int.from_bytes(xxh3_64_digest(line, n), signed=True) for line, count in counts.items() for n in range(count)}
+    hashes = (xxh3_64_digest(line, n) for line, count in counts.items() for n in range(count))
+    return {int.from_bytes(digest, signed=True) for digest in hashes}
 
 
 def compared(spark, pairs):
     rows = small_frame(spark, pairs, "likeness string, cells string").selectExpr("*", "likeness AS old", "cells AS new")
     prints = rows.withColumns({"before": fingerprint("old"), "after": fingerprint("new")})
-    return prints.withColumns({"full": paragraph_changes("old", "new"), "quick": fingerprint_changes("before", "after")})
+    changes = {"full": paragraph_changes("old", "new"), "quick": fingerprint_changes("before", "after")}
+    return prints.withColumns(changes)
 
 
 def test_peeling_recovers_exactly_the_changed_paragraphs(spark):

@@ -24,7 +24,8 @@ def test_induced_order_and_common_prefixes_match_plain_sorting(data, depth):
     prefixes = [data[i : i + depth] for i in order]
     padded = [prefix.ljust(depth, b"\0") for prefix in prefixes]
     assert sorted(order) == list(range(len(data))) and padded == sorted(padded)
-    assert common_prefixes(text, order, depth).tolist() == [len(commonprefix(pair)) for pair in zip([b"", *prefixes], prefixes)]
+    shared = [len(commonprefix(pair)) for pair in zip([b"", *prefixes], prefixes)]
+    assert common_prefixes(text, order, depth).tolist() == shared
 
 
 def brute_force(rows, length):
@@ -43,9 +44,11 @@ def brute_force(rows, length):
 def planted():
     passage = prose(0, 60)
     rows = [(i, prose(i, 30) + passage[: 60 + 3 * i] + prose(i + 500, 30, "bb")) for i in range(1, 60)]
-    edges = [(-1, "#" + passage[:99] + "#"), (70, prose(70, 50)[:100]), (71, prose(70, 50)[:100]), (72, prose(70, 50)[:99])]
+    short = prose(70, 50)
+    edges = [(-1, "#" + passage[:99] + "#"), (70, short[:100]), (71, short[:100]), (72, short[:99])]
     halves = [(73, prose(73, 50)[:60]), (74, prose(73, 50)[60:120]), (75, prose(73, 50)[:120])]
-    within = [(76, "q" * 101), (77, "0123456" * 16), (78, prose(78, 40) * 3), (2**62, prose(99, 60_000)[130_000:133_000])]
+    excerpt = prose(99, 60_000)[130_000:133_000]
+    within = [(76, "q" * 101), (77, "0123456" * 16), (78, prose(78, 40) * 3), (2**62, excerpt)]
     return rows + edges + halves + within + odd_rows()
 
 

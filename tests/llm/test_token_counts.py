@@ -2,6 +2,7 @@
 
 import functools
 import math
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -22,7 +23,8 @@ def viterbi(pieces):
         best = [(0.0, 0)]
         for end in range(1, len(data) + 1):
             steps = [(start, scores.get(data[start:end], -math.inf)) for start in range(max(0, end - 48), end)]
-            best.append(max((best[start][0] + score, best[start][1] - 1) for start, score in [*steps, (end - 1, fallback)]))
+            steps.append((end - 1, fallback))
+            best.append(max((best[start][0] + score, best[start][1] - 1) for start, score in steps))
         return -best[-1][1], best[-1][0]
 
     return segment
@@ -50,7 +52,7 @@ def test_documents_add_up_their_words(spark):
     segment, expected = viterbi(pieces), []
     for i, text, *_ in rows:
         words = [b" " + word for word in (text or "").encode().split()]
-        parts = [segment(word[at : at + PRE_TOKEN_BYTES]) for word in words for at in range(0, len(word), PRE_TOKEN_BYTES)]
+        parts = [segment(bytes(part)) for word in words for part in batched(word, PRE_TOKEN_BYTES)]
         expected.append((i, len(words), sum(count for count, _ in parts), math.fsum(score for _, score in parts)))
     assert_same_rows(count_tokens(documents(spark, rows), pieces), expected)
 

@@ -40,7 +40,8 @@ def test_every_page_comes_back_and_only_long_copies_are_revisits(archive):
     index, folder = archive
     assert_same_rows(read_pages(index, str(folder)).drop("url"), [(i, html or "") for i, _, html in PAGES])
     records = read_records(index, str(folder))
-    assert_same_rows(records.where("record_type != 'response'").select("page_id", "refers_to", "payload"), [(3, 2, None)])
+    revisits = records.where("record_type != 'response'")
+    assert_same_rows(revisits.select("page_id", "refers_to", "payload"), [(3, 2, None)])
     urls = [("about:blank",), ("about:blank",), ("http://example.com/%C3%A9%20%0D%0AWARC-Type:%20x",)]
     assert_same_rows(records.where("page_id IN (6, 7, 8)").select("url"), urls)
 

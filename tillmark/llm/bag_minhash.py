@@ -29,7 +29,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     longer = np.arange(len(starts))
     for done in range(8, _LONG_WORD, 8):
         longer = longer[lengths[longer] > done]
-        hashes[longer] = mix(hashes[longer] ^ loads[starts[longer] + done] & _LOW_BYTES[(lengths[longer] - done).clip(max=8)])
+        following = loads[starts[longer] + done] & _LOW_BYTES[(lengths[longer] - done).clip(max=8)]
+        hashes[longer] = mix(hashes[longer] ^ following)
     for word in longer[lengths[longer] > _LONG_WORD]:
         hashes[word] = xxh3_64_intdigest(data[starts[word] : ends[word]])
     return hashes, np.searchsorted(starts, offsets)
@@ -88,7 +89,8 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
         times = times[-1] - np.cumsum(np.log(arrays.uniform(bits)), axis=0) / widths
         bits = mix(bits)
         values = owners * size + ((bits >> 32) * size >> 32).view(np.int64)
-        np.minimum.at(earliest.reshape(-1), values.ravel(), np.where(bits & widths - 1 < reached, times, np.inf).ravel())
+        levels = bits & (widths - 1)
+        np.minimum.at(earliest.reshape(-1), values.ravel(), np.where(levels < reached, times, np.inf).ravel())
         alive = np.flatnonzero(times[-1] < earliest.max(axis=1)[owners])
         seeds, owners, widths, reached = seeds[alive], owners[alive], widths[alive], reached[alive]
         times, drawn = times[-1:, alive], drawn + count

@@ -27,7 +27,8 @@ def with_chunks(texts: DataFrame, sentences_per_chunk: int = SENTENCES_PER_CHUNK
     sentences, cuts = F.col("_sentences"), F.col("_cuts")
 
     def cut_after(sentence: Column, index: Column) -> Column:
-        return F.when((F.pmod(F.hash(sentence), sentences_per_chunk) == 0) | (index + 1 == F.size(sentences)), index + 1)
+        is_chosen = F.pmod(F.hash(sentence), sentences_per_chunk) == 0
+        return F.when(is_chosen | (index + 1 == F.size(sentences)), index + 1)
 
     def chunk_until(cut: Column, index: Column) -> Column:
         start = F.coalesce(F.get(cuts, index - 1), F.lit(0))
@@ -62,7 +63,8 @@ def verified_id_bytes(chunked: DataFrame, id_bytes: int = ID_BYTES) -> int:
 
 def recipes(chunked: DataFrame, id_bytes: int) -> DataFrame:
     """Replace `chunks` by `recipe`, their identifiers in order."""
-    return chunked.withColumn("recipe", F.transform("chunks", lambda chunk: _identifier(chunk, id_bytes))).drop("chunks")
+    identifiers = F.transform("chunks", lambda chunk: _identifier(chunk, id_bytes))
+    return chunked.withColumn("recipe", identifiers).drop("chunks")
 
 
 def find_copies(docs: DataFrame, id_bytes: int = ID_BYTES, **carried: Column) -> DataFrame:

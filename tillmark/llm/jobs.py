@@ -41,7 +41,8 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
-    return pack_pieces(checksummed_pieces(_documents(spark, data_dir), tokenizer_dir).drop("ids")).select(*PIECE_COLUMNS)
+    pieces = checksummed_pieces(_documents(spark, data_dir), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids")).select(*PIECE_COLUMNS)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The words and tokens of every document, for budgeting a training run."""
-    return count_tokens(_documents(spark, data_dir), read_piece_scores(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)))
+    piece_scores = read_piece_scores(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
+    return count_tokens(_documents(spark, data_dir), piece_scores)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,8 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
     measured = F.octet_length("payload").cast("bigint").alias("bytes"), F.sha2("payload", 256).alias("sha256")
     records = materialize(records.select("page_id", "record_type", "refers_to", "digest", *measured))
     # A revisit has no payload of its own, and takes the measures of the response with its digest.
-    full = with_group_totals(records, "digest", ["page_id"], payload_bytes=(F.max, "bytes"), payload_digest=(F.max, "sha256"))
+    measures = {"payload_bytes": (F.max, "bytes"), "payload_digest": (F.max, "sha256")}
+    full = with_group_totals(records, "digest", ["page_id"], **measures)
     return full.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

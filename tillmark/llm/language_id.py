@@ -165,12 +165,14 @@ class LanguageIdentifier:
         texts = texts.withColumns({"label": F.expr("if(lettered, label, NULL)"), "fold": F.expr("hash(text) & 1")})
         scored = materialize(_score(texts, self._fit(texts.where("label IS NOT NULL"))))
         judged = scored.join(F.broadcast(self._limits(scored)), "lang_pred", "left")
-        rejected = F.expr(f"bits IS NULL OR ((bits - most_bits) * characters > {MIN_EVIDENCE_BITS}) IS TRUE AS rejected")
+        is_foreign = f"(bits - most_bits) * characters > {MIN_EVIDENCE_BITS}"
+        rejected = F.expr(f"bits IS NULL OR ({is_foreign}) IS TRUE AS rejected")
         return judged.select("doc_id", "lang_pred", "score", F.col("bits").alias("bits_per_char"), rejected, "key")
 
     def _fit(self, labelled: DataFrame) -> list[LanguageModels]:
         """The models that judge each fold."""
-        labelled = labelled.selectExpr("*", f"pmod(xxhash64(text), {2**52}) / {2**52} AS draw", "octet_length(text) size")
+        draw = f"pmod(xxhash64(text), {2**52}) / {2**52} AS draw"
+        labelled = labelled.selectExpr("*", draw, "octet_length(text) size")
         totals = labelled.groupBy("label").agg(F.sum("size").alias("bytes"), F.expr("min_by(draw, (size, draw)) sure"))
         languages = collect_bounded(totals, MAX_LANGUAGES, "languages")
         share, order = self.sample_bytes // (_FOLDS * max(len(languages), 1)), self.order

@@ -81,7 +81,8 @@ class _SplitTable:
             least = own_grade
         is_frequent = is_short & (grade >= least)
         frequent = items.where(is_frequent).select("item", "value").toArrow().combine_chunks()
-        return cls(items.sparkSession.sparkContext.broadcast(frequent), items.where(~is_frequent).select("item", "value"))
+        rare = items.where(~is_frequent).select("item", "value")
+        return cls(items.sparkSession.sparkContext.broadcast(frequent), rare)
 
     def rare_sums(self, partial: DataFrame, items: str, *sums: str) -> DataFrame:
         """Sums over the values of the rare items that each row lists."""
@@ -166,7 +167,8 @@ def score_texts(
     partial = materialize(_partial_scores(texts, words.frequent, grams.frequent, depth))
     ends = partial.where("NOT held_out").count()
     tokens, vocabulary = totals.get["words"] + ends, totals.get["distinct_words"] + bool(ends)
-    word_rest = words.rare_sums(partial, "rare_words", "count_if(value > 0) known_rest", "sum(log10(value + 1)) word_rest")
+    word_sums = "count_if(value > 0) AS known_rest", "sum(log10(value + 1)) AS word_rest"
+    word_rest = words.rare_sums(partial, "rare_words", *word_sums)
     gram_rest = grams.rare_sums(partial, "rare_grams", "sum(value) gram_rest")
     summed = partial.join(word_rest, "row", "left").join(gram_rest, "row", "left")
 

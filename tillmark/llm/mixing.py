@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded, require_columns, small_frame
-from tillmark.llm.arrays import GOLDEN, MIB, blocks, changes, flat_bytes, mix, numbers, uniform, whole_groups, word_bounds
+from tillmark.llm.arrays import (
+    GOLDEN,
+    MIB,
+    blocks,
+    changes,
+    flat_bytes,
+    mix,
+    numbers,
+    uniform,
+    whole_groups,
+    word_bounds,
+)
 from tillmark.llm.documents import row_key, texts_of, unused_name
 from tillmark.operators.joins import lookup_join
 from tillmark.sources.storage import materialize
@@ -76,7 +87,8 @@ def _settle_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             undecided[start + duel(sizes[start:end].tolist(), own, draws.tolist())] = True
             settled += own
         rest = batch.drop_columns(["mass", "node"])
-        yield rest.append_column("mass", pa.array(settled, pa.float64())).append_column("undecided", pa.array(undecided))
+        played = rest.append_column("mass", pa.array(settled, pa.float64()))
+        yield played.append_column("undecided", pa.array(undecided))
 
 
 def _round_masses(rows: DataFrame, leaves: int, fan_in: int, seed: int) -> DataFrame:

@@ -87,7 +87,8 @@ class NearDuplicates:
             for block in blocks(batches, MIB // 4):
                 bags = Bags.of(block["text"], shingle_words)
                 packed = binary_array(signatures(bags, size).ravel(), np.arange(len(block) + 1) * size * _VALUE_BYTES)
-                yield pa.record_batch({"doc_id": block["doc_id"], "load": bags.sizes().clip(least_load), "signature": packed})
+                loads = bags.sizes().clip(least_load)
+                yield pa.record_batch({"doc_id": block["doc_id"], "load": loads, "signature": packed})
 
         return spread(texts).mapInArrow(sign, "doc_id bigint, load bigint, signature binary")
 

@@ -61,7 +61,8 @@ class _Digests(NamedTuple):
 
     def lists(self, texts: int) -> pa.Array:
         signed = self.values.view(np.int64)
-        return list_array(signed[np.lexsort([signed, self.owners])], offsets_of(np.bincount(self.owners, minlength=texts)))
+        offsets = offsets_of(np.bincount(self.owners, minlength=texts))
+        return list_array(signed[np.lexsort([signed, self.owners])], offsets)
 
 
 def _tags(digests: np.ndarray) -> np.ndarray:

@@ -97,7 +97,8 @@ def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
             homes = np.where(speaks, runs["anchor"], runs["anchor"] + np.arange(len(numbered))) % shards
             order = np.argsort(homes, kind="stable")
             firsts = np.flatnonzero(changes(homes[order]))
-            parcels = (b"".join(runs[name][own].tobytes() for name in _RUN_FIELDS) for own in np.split(order, firsts)[1:])
+            shares = np.split(order, firsts)[1:]
+            parcels = (b"".join(runs[name][own].tobytes() for name in _RUN_FIELDS) for own in shares)
             packed = pa.array([zstandard.compress(parcel, 1) for parcel in parcels], pa.binary())
             yield pa.record_batch({"shard": homes[order[firsts]], "parcel": packed})
 

@@ -42,7 +42,8 @@ class UnigramVocabulary:
         """
         scored = {piece.encode(): score for piece, score in pieces.items()}
         prefixes = {piece[:end] for piece in scored for end in range(len(piece) + 1)}
-        states = {prefix: state for state, prefix in enumerate(sorted(prefixes, key=lambda prefix: (len(prefix), prefix)))}
+        by_depth = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
+        states = {prefix: state for state, prefix in enumerate(by_depth)}
         edges = np.array([256 * states[prefix[:-1]] + prefix[-1] for prefix in states if prefix])
         scores = np.array([scored.get(prefix, -np.inf) for prefix in states])
         return cls(edges, scores, min(pieces.values()) - _FALLBACK_PENALTY)
@@ -108,7 +109,8 @@ class _Level:
 
         running = np.bincount(nodes, minlength=len(parents))
         ends = np.cumsum(running)
-        started = np.insert(states, ends, 0), np.insert(began_scores, ends, scores), np.insert(began_counts, ends, counts)
+        pairs = (states, 0), (began_scores, scores), (began_counts, counts)
+        started = (np.insert(under_way, ends, fresh) for under_way, fresh in pairs)
         return _Level(scores, counts, offsets_of(running + 1), *started)
 
 

@@ -50,9 +50,11 @@ def _classify(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     require_columns(pages, ("page_id", "url", "html"), "pages")
     payload = whole_text("html").cast("binary")
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
-    rows = pages.select(F.col("page_id").cast("bigint"), url, payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    rows = pages.select(F.col("page_id").cast("bigint"), url, payload.alias("payload"), digest)
     eligible = rows.where(F.col("page_id").isNotNull() & (F.octet_length("payload") >= min_revisit_bytes))
-    firsts = eligible.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("pages"))
+    first = F.min(F.struct("page_id", "url")).alias("first")
+    firsts = eligible.groupBy("digest").agg(first, F.count("*").alias("pages"))
     repeated = firsts.where("pages > 1").selectExpr("digest", "first.page_id AS first_id", "first.url AS refers_to_url")
     repeated, size = stored_lookup(repeated)
     return lookup_join(rows, repeated, "digest", size=size).selectExpr(
@@ -117,7 +119,9 @@ def coalesce_ranges(entries: Iterable[Mapping], max_gap: int, max_bytes: int) ->
         yield run
 
 
-def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP, stripe_bytes: int = STRIPE_BYTES) -> DataFrame:
+def read_records(
+    selected: DataFrame, folder: str, max_gap: int = MAX_GAP, stripe_bytes: int = STRIPE_BYTES
+) -> DataFrame:
     """The record of every `selected` index row: `page_id`, `url`, `record_type`, `refers_to`, `digest`, `payload`.
 
     All values come from the archives, and payloads are verified. That of a revisit is null; see `read_pages`.
@@ -138,7 +142,8 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP, strip
 
     # Index rows are tiny beside their records, so the readers must not be merged for having few bytes.
     readers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stripes = selected.select("file", "offset", "length").repartition(readers, "file", F.expr(f"offset div {stripe_bytes}"))
+    stripe = F.expr(f"offset div {stripe_bytes}")
+    stripes = selected.select("file", "offset", "length").repartition(readers, "file", stripe)
     return stripes.sortWithinPartitions("file", "offset").mapInArrow(read, _RECORDS)
 
 
@@ -148,6 +153,7 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     revisits = read_records(selected.where("record_type = 'revisit'"), folder).select("page_id", "url", "digest")
     wanted = selected.where("record_type = 'revisit'").select(F.col("refers_to").alias("page_id"), "digest").distinct()
     originals = read_index(selected.sparkSession, folder).join(wanted, ["page_id", "digest"], "semi")
-    payloads, size = stored_lookup(read_records(originals.dropDuplicates(["digest"]), folder).select("digest", "payload"))
+    payloads = read_records(originals.dropDuplicates(["digest"]), folder)
+    payloads, size = stored_lookup(payloads.select("digest", "payload"))
     pages = responses.unionByName(lookup_join(revisits, payloads, "digest", size=size).drop("digest"))
     return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))

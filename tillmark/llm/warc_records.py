@@ -23,7 +23,8 @@ def _target(url: str | None) -> str:
 
 
 def _member(fields: Mapping[str, object], block: bytes) -> bytes:
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     header = "\r\n".join([_VERSION, *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     return gzip.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE, compresslevel=1, mtime=0)
 
