@@ -101,7 +101,12 @@ def test_the_join_with_the_orders_runs_once_when_nothing_fits_a_broadcast(spark,
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     frame, scanned = type(spark.range(0)), []
     find_hot_keys = frame.freqItems
-    monkeypatch.setattr(frame, "freqItems", lambda rows, *how: scanned.append(plan_of(rows)) or find_hot_keys(rows, *how))
+
+    def watched(rows, *how):
+        scanned.append(plan_of(rows))
+        return find_hot_keys(rows, *how)
+
+    monkeypatch.setattr(frame, "freqItems", watched)
     assert_matches_sql(scores.order_tier_report(spark, shop_dir), scores_sql.ORDER_TIER_REPORT, shop_dir)
     assert len(scanned) == 1 and "Join" not in scanned[0]
 
@@ -113,7 +118,8 @@ def test_dates_are_recovered_only_by_layouts_that_fit_exactly(spark, tmp_path):
     folder = folder_with(tmp_path, [*lines, (None, "02/03/2024", 1, 1)])
     found = features.recover_purchase_dates(spark, folder, output=tmp_path / "out")
     assert_same_rows(found, [(1, date(2024, 2, 29), 2, 5, 0), (2, None, 2, 0, 9)])
-    assert {row.date_text for row in spark.read.parquet(f"{tmp_path}/out/unread_dates.parquet").collect()} == set(others)
+    unread = spark.read.parquet(f"{tmp_path}/out/unread_dates.parquet")
+    assert {row.date_text for row in unread.collect()} == set(others)
     american = features.recover_purchase_dates(spark, folder, layouts=["MM/dd/yyyy", "yyyy-MM-dd"])
     assert rows_of(american.where("member_number = 1")) == [(1, date(2024, 2, 29), 0, 1, 4)]
 

@@ -105,7 +105,8 @@ def test_fits_to_many_members_stay_near_the_exact_algorithms(spark, shape):
 
 def test_a_single_run_depends_on_its_own_seed_alone(spark, features):
     space = PointSet.standardised(members_at(spark, features), sample=True)
-    assert fit_single_runs(space, seeds=[1, 2, 3])[1].centres == pytest.approx(fit_single_runs(space, seeds=[2])[0].centres)
+    alone = fit_single_runs(space, seeds=[2])[0]
+    assert fit_single_runs(space, seeds=[1, 2, 3])[1].centres == pytest.approx(alone.centres)
 
 
 def test_best_of_ten_keeps_and_records_the_cheapest_start(spark, shop_dir, points, tmp_path):

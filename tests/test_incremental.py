@@ -74,13 +74,16 @@ def test_the_catalogue_may_gain_any_number_of_categories_between_loads(spark, tm
 
 
 def test_a_month_that_was_merged_while_open_takes_in_its_later_lines(spark, tmp_path):
-    arrivals = [(1, 2023, 12, 30), (2, 2024, 1, 6), (3, 2024, 1, 21), (1, 2024, 1, 21), (4, 2024, 1, 31), (2, 2024, 2, 3)]
+    arrivals = [(1, 2023, 12, 30), (2, 2024, 1, 6), (3, 2024, 1, 21), (1, 2024, 1, 21)]
+    arrivals += [(4, 2024, 1, 31), (2, 2024, 2, 3)]
     lines = [(member, f"{datetime(*day):%Y-%m-%d}", i, 1, datetime(*day)) for i, (member, *day) in enumerate(arrivals)]
 
     def merge(received):
-        folder = shop.write_tables(tmp_path / f"data{received}", purchase_lines=lines[:received], products=shop.products())
+        so_far = lines[:received]
+        folder = shop.write_tables(tmp_path / f"data{received}", purchase_lines=so_far, products=shop.products())
         assert_matches_sql(incremental_feature_merge(spark, folder, output=tmp_path), INCREMENTAL_FEATURE_MERGE, folder)
-        assert_same_rows(FeatureTable(spark, f"{tmp_path}/member_features").features(), customer_features(spark, folder))
+        table = FeatureTable(spark, f"{tmp_path}/member_features")
+        assert_same_rows(table.features(), customer_features(spark, folder))
         return sorted(tmp_path.glob("member_features/**/*"))
 
     merge(2)

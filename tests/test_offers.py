@@ -15,8 +15,10 @@ MONDAY, TUESDAY = "2024-01-01", "2024-01-02"
 
 
 def inputs(spark, lines, products=6):
-    catalogue = spark.range(products).selectExpr("id AS product_id", "'' AS product_name", "1 AS price", "'' AS category")
-    return small_frame(spark, lines, "member_number bigint, purchase_date string, product_id bigint, item_count int"), catalogue
+    columns = "id AS product_id", "'' AS product_name", "1 AS price", "'' AS category"
+    catalogue = spark.range(products).selectExpr(*columns)
+    schema = "member_number bigint, purchase_date string, product_id bigint, item_count int"
+    return small_frame(spark, lines, schema), catalogue
 
 
 def test_recommendations_skip_own_products_and_break_ties_by_id(spark):
@@ -49,7 +51,8 @@ def test_a_favourite_is_net_of_returns_and_ties_go_to_the_later_purchase(spark):
 
 
 def test_a_single_request_gets_its_segment_and_actions_in_order(spark):
-    playbook = small_frame(spark, [("VIP", 10, "Call"), ("VIP", 9, "Gift")], "segment string, action_no int, action_text string")
+    actions = [("VIP", 10, "Call"), ("VIP", 9, "Gift")]
+    playbook = small_frame(spark, actions, "segment string, action_no int, action_text string")
     assert answer_request(playbook, 45, 10, 3000)[3:] == (True, "VIP", "Gift & Call", 2)
     assert answer_request(playbook, -1, 1, 1.5, Thresholds(1, 1, 1))[3:5] == (False, "VIP")
     assert answer_request(playbook, 45, 10, math.nan)[2:] == (None, False, "Loyal Customers", None, 0)

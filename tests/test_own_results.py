@@ -28,7 +28,8 @@ def test_each_product_comes_from_the_latest_catalogue_that_lists_it(spark, shop_
     folder = shop.write_tables(tmp_path / "data", upload_files=files, purchase_lines=shop.purchase_lines())
     found = studies.uploaded_files_comparison(spark, folder, output=tmp_path)
     assert_same_rows(found.select(found.columns[:6]), features.features_uploaded_catalogue(spark, shop_dir))
-    assert_same_rows(read_stored(spark, tmp_path, "input_sources"), [("purchases", "default", 0), ("products", "uploads", 3)])
+    sources = read_stored(spark, tmp_path, "input_sources")
+    assert_same_rows(sources, [("purchases", "default", 0), ("products", "uploads", 3)])
     assert rows_of(read_stored(spark, tmp_path, "rejected_files").select("file_id")) == [(4,)]
 
     labels, points = by_member(found), brute_force.standardise(feature_matrix(found))
@@ -47,7 +48,8 @@ def test_uploaded_sales_in_their_own_date_layout_meet_the_default_catalogue(spar
         "member_number", "date_format(purchase_date, 'dd/MM/yyyy')", "product_id", "item_count"
     )
     sales = as_csv(["Member_number", "Date", "productId", "items"], rows_of(dated))
-    folder = shop.write_tables(tmp_path, upload_files=[(1, "purchases", "a.csv", shop.NOON, sales)], products=shop.products())
+    upload = (1, "purchases", "a.csv", shop.NOON, sales)
+    folder = shop.write_tables(tmp_path, upload_files=[upload], products=shop.products())
     found = studies.uploaded_files_comparison(spark, folder, date_layout="dd/MM/yyyy")
     assert_same_rows(found.select(found.columns[:5]), features.customer_features(spark, shop_dir))
     clusters = "member_number", "cluster_rfm"
@@ -64,7 +66,8 @@ def test_a_studys_report_agrees_with_its_stored_labels_and_models(spark, shop_di
         assert list(own.position) == list(range(len(own)))
         assert own[list(MEANS)].values == pytest.approx(brute_force.cluster_means(values, labels[column].values))
     charted = report.dropna()
-    assert set(charted.method) == set(METHODS) - {"RFM"} and np.allclose(charted.bubble_size, 3 * charted.frequency_mean)
+    assert set(charted.method) == set(METHODS) - {"RFM"}
+    assert np.allclose(charted.bubble_size, 3 * charted.frequency_mean)
     assert set(charted.caption) < {row.caption for row in read_stored(spark, tmp_path, "captions").collect()}
 
     stored = Stored(models=str(tmp_path), features=f"{tmp_path}/member_table.parquet")

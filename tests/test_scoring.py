@@ -132,11 +132,14 @@ def test_a_backfill_forgets_a_month_that_a_corrected_date_has_emptied(spark, tmp
 
 def test_any_log_can_be_scored_with_its_own_names_layout_and_amounts(spark, tmp_path):
     rows = [(1, "31.01.2024", "a", 1.005), (1, "2024-02-05", "b", float("inf")), (2, "01.01.2024", "c", -2.675)]
-    small_frame(spark, rows, "who bigint, day string, what string, paid double").write.parquet(f"{tmp_path}/log.parquet")
+    log = small_frame(spark, rows, "who bigint, day string, what string, paid double")
+    log.write.parquet(f"{tmp_path}/log.parquet")
     names = {"table": "log", "customer": "who", "time": "day", "counted": "what", "date_layout": "dd.MM.yyyy"}
-    scored = segments.scored_order_snapshot(spark, str(tmp_path), amount="paid", thresholds=Thresholds(2, 2, 1), **names)
+    limits = Thresholds(2, 2, 1)
+    scored = segments.scored_order_snapshot(spark, str(tmp_path), amount="paid", thresholds=limits, **names)
     found = [(*row[:3], str(row[3]), *row[4:7], row[8]) for row in rows_of(scored)]
-    assert_same_rows(found, [(1, 1, 2, "1.01", 0, 3, 3, "Loyal Customers"), (2, 31, 1, "-2.68", 3, 0, 0, "At Risk/ Lost")])
+    expected = [(1, 1, 2, "1.01", 0, 3, 3, "Loyal Customers"), (2, 31, 1, "-2.68", 3, 0, 0, "At Risk/ Lost")]
+    assert_same_rows(found, expected)
     assert_same_rows(segments.scored_order_snapshot(spark, str(tmp_path), **names).select("monetary"), [(2,), (1,)])
 
 

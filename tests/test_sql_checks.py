@@ -27,7 +27,8 @@ def comparisons(request, spark):
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
+        names = [case["name"] for case in cases if case["comparisons"] == request.param]
+        yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

@@ -223,7 +223,7 @@ def results(request, spark, tmp_path_factory):
     items = [(i, product, count + 0.9 * np.sign(count)) for i, (_, _, product, count, _) in enumerate(LINES)]
     folder = shop.write_tables(
         tmp_path_factory.mktemp("worked"),
-        purchase_lines=[(member, day and str(day), product, count, shop.NOON) for member, day, product, count, _ in LINES],
+        purchase_lines=[(member, day and str(day), *sold, shop.NOON) for member, day, *sold, _ in LINES],
         products=[(BREAD, "Bread", 10, "Bakery"), (WINE, "Wine", 500, "Drinks"), (UNPRICED, None, None, None)],
         uploaded_products=[],
         orders=[*orders, (100, 7, shop.NOON, 1.0)],

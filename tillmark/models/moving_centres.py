@@ -51,7 +51,8 @@ class MovingCentres:
         """Per centre: the customers nearest to it, the clipped ones among them, and the sum of their offsets."""
         labels, centres = self.model.labels, self.model.centres
         is_far = F.col("distance") > max_pull
-        placed = self.model.predict(batch).withColumn("share", F.when(is_far, max_pull / F.col("distance")).otherwise(1))
+        share = F.when(is_far, max_pull / F.col("distance")).otherwise(1)
+        placed = self.model.predict(batch).withColumn("share", share)
         point = F.expr(array(f"sum(share * {axis})" for axis in self.model.scaler.coordinates()))
         sums = placed.groupBy("cluster").agg(F.count("*"), F.count_if(is_far), F.sum("share"), point).dropna()
         (counts, clipped), pulls = np.zeros((2, len(labels)), dtype=int), np.zeros_like(centres)

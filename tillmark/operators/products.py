@@ -30,7 +30,8 @@ def cluster_recommendations(lines: DataFrame, catalogue: DataFrame, members: Dat
     """
     if count < 1:
         raise ValueError("a member needs at least one recommendation")
-    bought = _listed(lines.where("item_count > 0"), catalogue).groupBy(MEMBER).agg(F.collect_set("product_id").alias("own"))
+    sold = _listed(lines.where("item_count > 0"), catalogue)
+    bought = sold.groupBy(MEMBER).agg(F.collect_set("product_id").alias("own"))
     members = materialize(members.select(MEMBER, "cluster").join(bought, MEMBER, "left"))
     owned = members.select(MEMBER, "cluster", F.explode_outer("own").alias("product_id"))
 

@@ -57,7 +57,8 @@ def cluster_tier_overlap(spark: SparkSession, data_dir: str, *, stored: Stored =
 
 def monthly_spend_trend(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:
     """Give each cluster's spend per purchase month under all six methods."""
-    return labels.spend_trend(*read_purchases(spark, data_dir), labelled_members(spark, data_dir, stored=stored), METHODS)
+    labelled = labelled_members(spark, data_dir, stored=stored)
+    return labels.spend_trend(*read_purchases(spark, data_dir), labelled, METHODS)
 
 
 def cluster_category_spend(spark: SparkSession, data_dir: str, *, stored: Stored = NOTHING_STORED) -> DataFrame:

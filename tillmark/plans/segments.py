@@ -9,7 +9,7 @@ from tillmark.functions.rules import DEFAULT_THRESHOLDS, Thresholds, fine_segmen
 from tillmark.names import MEASURES, MEMBER, SCORES
 from tillmark.operators import segments
 from tillmark.operators.features import as_of_next_day, rfm_snapshot
-from tillmark.operators.scoring import segment_without_prices
+from tillmark.operators.scoring import segment_snapshot, segment_without_prices
 from tillmark.plans.features import customer_features
 from tillmark.plans.scores import scored_members
 from tillmark.sources.storage import Output

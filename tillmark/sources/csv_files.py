@@ -47,7 +47,8 @@ def _alike_files(spark: SparkSession, path: str, names: Iterable[str]) -> list[t
     """The files grouped by their header and by whether a quoted field spans lines, from one splittable scan."""
     line = F.col("value")
     is_header = reduce(and_, (line.contains(name) for name in names), F.col("_metadata.file_block_start") == 0)
-    has_open_quote = line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    has_open_quote = line.contains('"') & (quotes % 2 == 1)
     lines = spark.read.text(path).select(
         "_metadata.file_path",
         F.when(is_header, F.xxhash64(line)).alias("header"),
