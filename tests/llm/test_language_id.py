@@ -1,6 +1,7 @@
 """Kneser-Ney models, held-out accuracy and rejection."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -16,8 +17,8 @@ ROWS = [(i, prose(i, 15 + i % 60, "abc"[i % 3] * 2), "abc"[i % 3] * 2) for i in
 
 
 def test_hash_arrays_give_the_recursive_kneser_ney_probabilities():
-    text = prose(1, 200)
-    grams, counted, _ = character_grams(pa.array([text]), 3)
+    text = re.sub("[^a-z]+", " ", prose(1, 200))
+    grams, counted, _ = character_grams(pa.array([prose(1, 200)]), 3)
     models = LanguageModels({"aa": kneser_ney_tables(grams[counted])}, 3)
     counts = {3: Counter(f"  {text}"[i : i + 3] for i in range(len(text)))}
     for length in (2, 1):
@@ -32,9 +33,9 @@ def test_hash_arrays_give_the_recursive_kneser_ney_probabilities():
             return probability(gram[1:])
         return (max(own[gram] - discount, 0) + discount * len(followers) * probability(gram[1:])) / sum(followers)
 
-    probes = ["Then, zq 漢 erha", "a"]
-    expected = [-np.mean([math.log2(probability(f"  {p.lower()}"[i : i + 3])) for i in range(len(p))]) for p in probes]
-    assert models.bits_per_character(pa.array(probes))[:, 0] == pytest.approx(expected)
+    probes = {"then zq 漢 erha": "Then, zq 漢 erha", "a ": "1. a $$$"}
+    expected = [-np.mean([math.log2(probability(f"  {p}"[i : i + 3])) for i in range(len(p))]) for p in probes]
+    assert models.bits_per_character(pa.array(probes.values()))[:, 0] == pytest.approx(expected)
     every_next = np.column_stack([np.full((0x110000, 2), [ord("t"), ord("h")]), np.arange(0x110000)]).astype("u4")
     assert models.probabilities(every_next).sum() == pytest.approx(1)
 

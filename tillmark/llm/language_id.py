@@ -20,7 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.frames import collect_bounded, require_columns, small_frame, spread
-from tillmark.llm.arrays import GOLDEN, MIB, blocks, flat_bytes, numbers, offsets_of, part_sums, ranges, strides
+from tillmark.llm.arrays import (
+    GOLDEN,
+    MIB,
+    binary_array,
+    blocks,
+    flat_bytes,
+    numbers,
+    offsets_of,
+    part_sums,
+    ranges,
+    strides,
+)
 from tillmark.llm.documents import row_key, unicode_texts_of, without_rows
 from tillmark.llm.sharing import broadcast_model
 from tillmark.sources.storage import materialize
@@ -34,6 +45,9 @@ TOLERANCE = 0.9
 # A text must exceed the limit by this many bits in all, so that one odd word does not condemn a short one.
 MIN_EVIDENCE_BITS = 64
 
+# Wrong languages in other scripts lie so far off that any text would pass. They count as this far at most.
+MAX_MARGIN_BITS = 10
+
 _CODE_POINTS = 0x110000
 _FOLDS = 2
 _ENTRY = np.dtype([("hash", "<u8"), ("value", "<f4")])
@@ -83,12 +97,22 @@ def kneser_ney_tables(grams: np.ndarray) -> list[tuple[bytes, bytes]]:
     return tables
 
 
+def _spelling(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with one space for each run of ASCII digits, signs and blanks after a word."""
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    is_gap = (data < ord("a")) | ((data > ord("z")) & (data < 0x80))
+    follows_gap = np.append(True, is_gap)
+    follows_gap[offsets] = True
+    kept = ~(is_gap & follows_gap[:-1])
+    return binary_array(np.where(is_gap, ord(" "), data)[kept], offsets_of(part_sums(kept, offsets))).view(pa.string())
+
+
 def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-grams of the lower-cased texts as rows of code points, which of the rows count, and the offsets.
+    """The n-grams of the texts' words as rows of code points, which of the rows count, and the offsets.
 
     Spaces stand before each text. The rows that count are those that end at a character of the text itself.
     """
-    padded = pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, " " * order)
+    padded = pc.binary_replace_slice(_spelling(texts), 0, 0, " " * order)
     offsets = offsets_of(pc.utf8_length(padded).to_numpy())
     characters = " " * (order - 1) + str(flat_bytes(padded)[0].data, "utf-8")
     counted = np.ones(offsets[-1], bool)
@@ -200,7 +224,7 @@ class LanguageIdentifier:
     def _limits(self, scored: DataFrame) -> DataFrame:
         """At most one row per language: the most bits per character that are accepted."""
         own, rival = (F.percentile_approx(F.round(name, 2), 0.5) for name in ("bits", "rival_bits"))
-        limit = own + self.tolerance * (rival - own)
+        limit = own + self.tolerance * F.least(rival - own, F.lit(MAX_MARGIN_BITS))
         # Related languages lie close together; the limit must still let their own texts pass.
         floor = 2 * F.percentile_approx(F.round("bits", 2), 0.9) - own + 0.5
         return scored.where("label = lang_pred").groupBy("lang_pred").agg(F.greatest(limit, floor).alias("most_bits"))
