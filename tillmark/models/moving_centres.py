@@ -52,9 +52,9 @@ class MovingCentres:
         labels, centres = self.model.labels, self.model.centres
         is_far = F.col("distance") > max_pull
         share = F.when(is_far, max_pull / F.col("distance")).otherwise(1)
-        placed = self.model.predict(batch).withColumn("share", share)
+        placed = self.model.predict(batch).where("cluster IS NOT NULL").withColumn("share", share)
         point = F.expr(array(f"sum(share * {axis})" for axis in self.model.scaler.coordinates()))
-        sums = placed.groupBy("cluster").agg(F.count("*"), F.count_if(is_far), F.sum("share"), point).dropna()
+        sums = placed.groupBy("cluster").agg(F.count("*"), F.count_if(is_far), F.sum("share"), point)
         (counts, clipped), pulls = np.zeros((2, len(labels)), dtype=int), np.zeros_like(centres)
         for label, count, far, shares, total in collect_bounded(sums, len(labels), "clusters"):
             index = labels.index(label)
