@@ -2,13 +2,16 @@
 
 import zlib
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, odd_rows, prose, repeated_rows
 from tests.support import assert_matches_sql
+from tillmark import cli
 from tillmark.llm import jobs, jobs_sql
+from tillmark.session import run_together
 from tillmark.sources.tables import read_stored
 
 
@@ -21,6 +24,20 @@ def test_job_matches_its_sql(spark, sample_dir, job, sql):
     assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
 
 
+def test_every_job_runs_from_the_command_line_and_covers_all_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "start_session", lambda: spark)
+    docs = documents(spark, repeated_rows() + odd_rows()[:9])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html").write.parquet(f"{tmp_path}/pages.parquet")
+
+    def saved_ids(name):
+        cli.main([name, str(tmp_path), "--save", f"{tmp_path}/{name}"], jobs.JOBS)
+        return Counter(row[0] for row in spark.read.parquet(f"{tmp_path}/{name}").collect())
+
+    found = run_together(spark, *(partial(saved_ids, name) for name in jobs.JOBS))
+    assert found == [Counter(row.doc_id for row in docs.collect())] * 10
+
+
 def test_languages_of_the_held_out_third_are_right(spark, sample_dir):
     docs = read_stored(spark, sample_dir, "documents")
     rows = jobs.document_languages(spark, sample_dir).join(docs, "doc_id").collect()

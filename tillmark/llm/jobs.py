@@ -11,6 +11,7 @@ from tillmark.llm.lm_scoring import score_texts
 from tillmark.llm.mixing import plan_mix
 from tillmark.llm.near_duplicates import NearDuplicates
 from tillmark.llm.packing import cut_pieces, pack_pieces
+from tillmark.llm.paragraph_sketch import fingerprint
 from tillmark.llm.repeated_spans import remove_repeats
 from tillmark.llm.token_counts import count_tokens, read_piece_scores
 from tillmark.llm.warc import read_records, write_archive
@@ -73,6 +74,11 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
     return full.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, to store so that the next crawl can tell which paragraphs have changed."""
+    return _documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 100 bytes or more of earlier text, and the digest of what is left."""
     return remove_repeats(_documents(spark, data_dir)).selectExpr(
@@ -99,3 +105,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(1, 3).eqNullSafe(True)
     languages = LanguageIdentifier().identify(_documents(spark, data_dir), learn_from=~held_out)
     return languages.select("doc_id", held_out.alias("held_out"), *languages.columns[1:])
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        exact_copies,
+        near_copies,
+        repeated_passages,
+        document_fingerprints,
+        language_model_scores,
+        unigram_token_counts,
+        source_mix,
+        packing_manifest,
+        archive_pages,
+    )
+}
