@@ -36,6 +36,51 @@ def _joined(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return lookup_join(rows, stored, key, "inner", size)
 
 
+def _signature_parts(signed: DataFrame, values: int, name: str) -> DataFrame:
+    """Replace `signature` by one row for each run of so many of its `values`: a hash of the run and its place."""
+    step = values * _VALUE_BYTES
+    starts = signed.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("signature"), F.lit(step))))
+    part = F.xxhash64("start", F.substring("signature", "start", step))
+    return starts.withColumn(name, part).drop("signature", "start")
+
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Groups of a leader on one side and, on the other, the documents that share most bands with it."""
+    votes = members.where("doc_id != leader").repartition("doc_id").groupBy("doc_id", "load", "leader").count()
+    followers = votes.groupBy("doc_id", "load").agg(F.expr("min_by(leader, (-count, leader)) AS bucket"))
+    leaders = members.where("doc_id = leader").selectExpr("doc_id", "load", "leader AS bucket").distinct()
+    return followers.union(leaders).withColumn("side", F.expr("bigint(doc_id = bucket)"))
+
+
+def _layouts(groups: DataFrame, block_load: float) -> DataFrame:
+    """For each bucket of several sides: the `heaviest`, its `heavy` blocks and the `light` blocks of all others."""
+    sides = groups.groupBy("bucket", "side").agg(F.sum("load").alias("load"))
+    layouts = sides.groupBy("bucket").agg(
+        F.expr("max_by(side, (load, side)) AS heaviest"),
+        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("light"),
+        F.ceil(F.max("load") / block_load).alias("heavy"),
+    )
+    return layouts.where("light > 0")
+
+
+def _tiles(groups: DataFrame, block_load: float) -> DataFrame:
+    """Rows of `tile` and `doc_id`, such that any two documents on different sides of a bucket share a tile.
+
+    A tile is two blocks, at least one of them light. Buckets of the same documents give the same tile, which is
+    verified once.
+    """
+    groups = materialize(groups)
+    dealt = _joined(groups, _layouts(groups, block_load), "bucket").selectExpr(
+        "bucket",
+        "doc_id",
+        "if(side = heaviest, light + pmod(xxhash64(doc_id), heavy), pmod(xxhash64(doc_id), light)) AS block",
+        "explode(sequence(0, if(side = heaviest, light, light + heavy) - 1)) AS other",
+    )
+    pairs = dealt.where("block != other").groupBy("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    tiles = pairs.agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
+    return tiles.withColumn("tile", F.xxhash64("ids")).select("tile", F.explode("ids").alias("doc_id"))
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """Links documents whose bags of `shingle_words` words have a weighted Jaccard similarity of `threshold` or more.
@@ -72,11 +117,11 @@ class NearDuplicates:
 
     def _components(self, texts: DataFrame) -> Components:
         signed = materialize(self._sign(texts))
-        banded = self._parts(signed, self.band_size, "bucket")
+        banded = _signature_parts(signed, self.band_size, "bucket")
         buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
         members = materialize(_joined(banded, buckets.where("leader < last").drop("last"), "bucket"))
-        found = Components().linked(self._verify(texts, self._with_leaders(members)))
-        return found.linked(self._verify(texts, self._unsettled(members, signed, found)))
+        found = Components().linked(self._verify(texts, _tiles(_with_leaders(members), self.block_shingles / 4)))
+        return found.linked(self._verify(texts, _tiles(self._unsettled(members, signed, found), self.block_shingles)))
 
     def _sign(self, texts: DataFrame) -> DataFrame:
         """Each text's `signature`, and its `load` on a tile: its shingles, and a minimum that bounds their number."""
@@ -92,59 +137,26 @@ class NearDuplicates:
 
         return spread(texts).mapInArrow(sign, "doc_id bigint, load bigint, signature binary")
 
-    def _parts(self, signed: DataFrame, values: int, name: str) -> DataFrame:
-        """Replace `signature` by one row for each run of so many of its `values`: a hash of the run and its place."""
-        step = values * _VALUE_BYTES
-        starts = signed.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("signature"), F.lit(step))))
-        return starts.withColumn(name, F.xxhash64("start", F.substring("signature", "start", step))).drop("signature", "start")
-
-    def _with_leaders(self, members: DataFrame) -> DataFrame:
-        """Groups of a leader on one side and, on the other, the documents that share most bands with it."""
-        votes = members.where("doc_id != leader").repartition("doc_id").groupBy("doc_id", "load", "leader").count()
-        followers = votes.groupBy("doc_id", "load").agg(F.expr("min_by(leader, (-count, leader)) AS bucket"))
-        leaders = members.where("doc_id = leader").selectExpr("doc_id", "load", "leader AS bucket").distinct()
-        return followers.union(leaders).withColumn("side", F.expr("bigint(doc_id = bucket)"))
-
     def _unsettled(self, members: DataFrame, signed: DataFrame, found: Components) -> DataFrame:
-        """The members, with their class as `side`, that may yet be similar to another class in their bucket."""
+        """Groups of the members, with their class as `side`, that may yet be similar to another class in a bucket."""
 
         def mixed(rows: DataFrame, key: str) -> DataFrame:
             keys = rows.groupBy(key).agg(F.expr("min(side) < max(side) AS mixed")).where("mixed")
             return _joined(rows, keys.select(key), key)
 
         suspects = mixed(found.with_root(members.drop("leader"), "doc_id", "side"), "bucket")
-        values = self._parts(_joined(signed, suspects.select("doc_id", "side").distinct(), "doc_id"), 1, "value")
+        values = _signature_parts(_joined(signed, suspects.select("doc_id", "side").distinct(), "doc_id"), 1, "value")
         # A similar pair agrees in fewer values than this less often than it shares no band.
         size, chance = self.bands * self.band_size, self.threshold
         needed = size * chance - 5.5 * math.sqrt(size * chance * (1 - chance))
         hopeful = mixed(values, "value").groupBy("doc_id").count().where(F.col("count") >= needed)
-        return suspects.join(hopeful, "doc_id", "semi")
-
-    def _tiles(self, groups: DataFrame) -> DataFrame:
-        """Rows of `tile` and `doc_id`, such that any two documents on different sides of a bucket share a tile.
+        suspects = materialize(suspects.join(hopeful, "doc_id", "semi"))
+        # A large class dominates a bucket in every band. As one group, its texts are moved once for all of them.
+        merged = _joined(suspects, _layouts(suspects, self.block_shingles).select("bucket", "heaviest"), "bucket")
+        return merged.selectExpr("heaviest AS bucket", "doc_id", "load", "side").distinct()
 
-        A bucket's heaviest side and all its others are each cut into blocks. A tile is two blocks, at least one of
-        them of the others. Buckets of the same documents give the same tile, which is verified once.
-        """
-        groups = materialize(groups)
-        sides = groups.groupBy("bucket", "side").agg(F.sum("load").alias("load"))
-        layouts = sides.groupBy("bucket").agg(
-            F.expr("max_by(side, (load, side)) AS heaviest"),
-            F.ceil((F.sum("load") - F.max("load")) / self.block_shingles).alias("light"),
-            F.ceil(F.max("load") / self.block_shingles).alias("heavy"),
-        )
-        dealt = _joined(groups, layouts.where("light > 0"), "bucket").selectExpr(
-            "bucket",
-            "doc_id",
-            "if(side = heaviest, light + pmod(xxhash64(doc_id), heavy), pmod(xxhash64(doc_id), light)) AS block",
-            "explode(sequence(0, if(side = heaviest, light, light + heavy) - 1)) AS other",
-        )
-        pairs = dealt.where("block != other").groupBy("bucket", F.least("block", "other"), F.greatest("block", "other"))
-        tiles = pairs.agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
-        return tiles.withColumn("tile", F.xxhash64("ids")).select("tile", F.explode("ids").alias("doc_id"))
-
-    def _verify(self, texts: DataFrame, groups: DataFrame) -> DataFrame:
-        """Stored edges that connect whatever is similar within the tiles of `groups`."""
+    def _verify(self, texts: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Stored edges that connect whatever is similar within each tile."""
         shingle_words, threshold = self.shingle_words, self.threshold
 
         def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,5 +168,5 @@ class NearDuplicates:
                 yield pa.record_batch({"low": lows, "high": ids}).filter(lows != ids)
 
         verifiers = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiled = _joined(texts, self._tiles(groups), "doc_id").repartition(verifiers, "tile")
+        tiled = _joined(texts, tiles, "doc_id").repartition(verifiers, "tile")
         return materialize(tiled.sortWithinPartitions("tile", "doc_id").mapInArrow(verify, "low bigint, high bigint"))
