@@ -51,7 +51,7 @@ def test_a_plan_places_every_piece_once_within_the_window(histogram, bins):
 
 
 def test_sequences_give_back_every_documents_ids(spark):
-    rows = [(i, prose(i, 5 + i % 70, "ab"[i % 2] * 2)) for i in range(400)] + odd_rows()
+    rows = [(i, prose(i, 5 + i % 70, "ab"[i % 2] * 2)) for i in range(400)] + odd_rows() + [(-1, "~ a~b ~~")]
     pieces = packed(spark, rows, 256)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 0, 256).collect()}
     found, filled = defaultdict(list), Counter()

@@ -28,7 +28,8 @@ WINDOW = 4096
 
 _ID = np.dtype("<u4")
 _REMEMBERED_BYTES = 32 * MIB
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_MARK = "~"
 _TEXTS_PER_BATCH = 512
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = "length bigint, first_number bigint, pieces bigint, copies bigint, first_sequence bigint, first_offset bigint"
@@ -41,14 +42,22 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text("utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        sample = " One  two,\n3\t"
-        if self._ask([sample])[1].tolist() != self._ask(sample.split())[1].tolist():
+        sample, self._mark = f" One  {_MARK} two,\n3\t", self._ids(_MARK)
+        if self._ids(sample) != list(chain.from_iterable(map(self._ids, sample.split()))):
             raise ValueError(f"{tokenizer_path}: packing needs a tokenizer that splits at white space and drops it")
         self._known = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, _ID)
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _ask(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter(map(len, ids), np.int32), np.fromiter(chain.from_iterable(ids), _ID)
+        """The number of ids of each word, and all of them. One marked text is cheaper to encode than many words."""
+        ids = np.array(self._ids(f" {_MARK} ".join([*words, ""])), _ID)
+        marks = np.flatnonzero(np.isin(ids, self._mark))
+        if len(marks) == len(words):
+            return np.diff(marks, prepend=-1).astype(np.int32) - 1, np.delete(ids, marks)
+        one_by_one = list(map(self._ids, words))
+        return np.fromiter(map(len, one_by_one), np.int32), np.fromiter(chain.from_iterable(one_by_one), _ID)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and for each of the distinct `words` where its own start there and how many they are."""
