@@ -40,14 +40,14 @@ _TEXT_PER_SHARD = 16 * MIB
 _DOCUMENT = ["place", "version"]
 _RUN_FIELDS = {"anchor": "i8", "place": "i8", "version": "i4", "start": "i4", "windows": "i2", "shared": "?"}
 _RUNS = "anchor bigint, place bigint, version int, start int, windows smallint"
-_SEGMENTS = "place bigint, version int, group bigint, salted boolean, start int, content binary"
+_SEGMENTS = "place bigint, version int, group int, salted boolean, start int, content binary"
 _SPANS = "place bigint, version int, start int, end int, content binary"
 _CLEANED = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
 def window_anchors(data: np.ndarray, length: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchors of the first `count` windows, and whether each is the hash of its window's very last string."""
-    words = max(1, length // 24)
+    words = max(1, length // 32)
     mixed = mix(arrays.eight_bytes(data, beyond=length + 8))
     hashes = np.zeros(len(mixed) - 8 * words, np.uint64)
     for word in range(words):
@@ -82,10 +82,10 @@ def _anchor_runs(batch: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     return {name: column.astype(kind) for (name, kind), column in zip(_RUN_FIELDS.items(), columns)}
 
 
-def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
+def _shared_runs(texts: DataFrame, total_bytes: int, length: int) -> DataFrame:
     """The runs whose anchor occurs more than once. They travel as one compressed parcel per batch and shard."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(4 * partitions, (texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_PER_SHARD)
+    shards = max(4 * partitions, total_bytes // _TEXT_PER_SHARD)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches, 32 * MIB):
@@ -121,7 +121,7 @@ def _segments(texts: DataFrame, runs: DataFrame, length: int, runs_per_sort: int
     """The bytes of every run, with the `group` that it is sorted in and whether that is one of several `salted`."""
     crowded = runs.groupBy("anchor").agg(F.ceil(F.count("*") / runs_per_sort).alias("parts")).where("parts > 1")
     crowded, size = stored_lookup(crowded)
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.col("parts"))).alias("group")
+    group = F.hash("anchor", F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.col("parts"))).alias("group")
     run = F.struct(group, F.isnotnull("parts").alias("salted"), "start", "windows")
     by_document = lookup_join(runs, crowded, "anchor", size=size).repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
 
@@ -238,8 +238,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, runs_per_sort:
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
-    texts = texts_of(docs).select("*", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("place"), F.hash("text").alias("version"))
-    runs = materialize(_shared_runs(texts, min_length))
+    texts = texts_of(docs).withColumn("place", F.coalesce("doc_id", F.lit(2**63 - 1)))
+    places = texts.groupBy("place").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    total_bytes, ids_repeat = places.selectExpr("coalesce(sum(bytes), 0)", "max(rows) > 1").first()
+    # Every run and span names its document. A constant version costs nothing once a shuffle is compressed.
+    texts = texts.withColumn("version", F.hash("text").bitwiseAND(-1 if ids_repeat else 0))
+    runs = materialize(_shared_runs(texts, total_bytes, min_length))
     repeats = _repeats(_segments(texts, runs, min_length, runs_per_sort), min_length)
     # Both joins with the texts have the same keys and columns, so Spark shuffles the texts once and reuses that.
     return texts.join(repeats, _DOCUMENT, "left").mapInArrow(_cut_out, _CLEANED)
