@@ -69,7 +69,7 @@ def test_grams_are_whole_across_strides():
     strides = list(byte_grams(pa.array(texts), 2))
     assert sum(np.diff(offsets) for _, offsets in strides).tolist() == [len(text) + 1 for text in texts]
     expected = [int.from_bytes(gram) for text in texts for gram in grams_of(text, 2)]
-    assert len(strides) == 2 and np.concatenate([grams for grams, _ in strides]).tolist() == expected
+    assert len(strides) == 3 and np.concatenate([grams for grams, _ in strides]).tolist() == expected
 
 
 def test_held_out_prose_costs_less_than_its_reverse(spark):

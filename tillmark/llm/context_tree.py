@@ -37,7 +37,7 @@ def byte_grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.nda
     data, offsets = flat_bytes(texts)
     padded = np.insert(data, np.concatenate([np.repeat(offsets[:-1], depth), offsets[1:]]), BOUNDARY)
     offsets = offsets + np.arange(len(offsets))
-    for start, _, own in strides(offsets, 2 * MIB):
+    for start, _, own in strides(offsets, MIB):
         places = ranges(start + own[:-1] + depth * np.arange(len(texts)), np.diff(own))
         words = eight_bytes(padded[places[0] : places[-1] + depth + 1], byte_order=">") >> np.uint64(8 * (7 - depth))
         yield words.view(np.int64)[places - places[0]], own

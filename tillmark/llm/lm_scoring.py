@@ -24,8 +24,9 @@ from tillmark.llm.documents import texts_of
 from tillmark.sources.storage import materialize
 
 DEPTH = 4
-BROADCAST_ITEMS = 2**20
+BROADCAST_ITEMS = 2**19
 
+_BLOCK_BYTES = 6 * MIB
 _BROADCAST_WORD_BYTES = 32
 _COUNTS = "word binary, gram bigint, trained bigint, uses bigint"
 _PARTIAL_SCORES = """doc_id bigint, held_out boolean, n_bytes bigint, n_words bigint,
@@ -55,7 +56,7 @@ def corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
     """For every `word` and every `gram`, how often it is `trained` on and its `uses` in all texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 16 * MIB):
+        for block in blocks(batches, _BLOCK_BYTES):
             lowered, (held_out,) = pc.ascii_lower(block["text"]), numbers(block, "held_out")
             yield _word_counts(lowered, held_out)
             yield _gram_counts(lowered, held_out, depth)
@@ -121,7 +122,7 @@ def _partial_scores(texts: DataFrame, words: Broadcast, grams: Broadcast, depth:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, values = numbers(grams.value, "item", "value")
         frequent, values = pd.Index(items), np.append(values, 0.0)
-        for block in blocks(batches, 16 * MIB):
+        for block in blocks(batches, _BLOCK_BYTES):
             lowered = pc.ascii_lower(block["text"])
             columns = {
                 "doc_id": block["doc_id"],
