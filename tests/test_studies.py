@@ -22,7 +22,7 @@ def read_export(folder, name):
 
 def test_a_stopped_study_is_marked_and_a_rerun_leaves_one_consistent_set(spark, shop_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(TypeError):
-        broken.setattr(studies, "profile_file", None)
+        broken.setattr(studies.profiles, "profile_file", None)
         studies.six_method_study(spark, shop_dir, output=tmp_path, clusters=3, seed=7)
     assert read_stored(spark, tmp_path, "study_status").first().status == "running"
 
