@@ -52,25 +52,25 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     return followers.union(leaders).withColumn("side", F.expr("bigint(doc_id = bucket)"))
 
 
-def _layouts(groups: DataFrame, block_load: float) -> DataFrame:
-    """For each bucket of several sides: the `heaviest`, its `heavy` blocks and the `light` blocks of all others."""
-    sides = groups.groupBy("bucket", "side").agg(F.sum("load").alias("load"))
-    layouts = sides.groupBy("bucket").agg(
-        F.expr("max_by(side, (load, side)) AS heaviest"),
-        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("light"),
-        F.ceil(F.max("load") / block_load).alias("heavy"),
-    )
-    return layouts.where("light > 0")
+def _sides(groups: DataFrame) -> DataFrame:
+    """For each bucket of several sides: the `heaviest`, its `heavy` load and the `light` load of all others."""
+    loads = groups.groupBy("bucket", "side").agg(F.sum("load").alias("load"))
+    totals = "max_by(side, (load, side)) AS heaviest", "max(load) AS heavy", "sum(load) - max(load) AS light"
+    return loads.groupBy("bucket").agg(*map(F.expr, totals)).where("light > 0")
 
 
-def _tiles(groups: DataFrame, block_load: float) -> DataFrame:
+def _tiles(groups: DataFrame, block_load: int) -> DataFrame:
     """Rows of `tile` and `doc_id`, such that any two documents on different sides of a bucket share a tile.
 
-    A tile is two blocks, at least one of them light. Buckets of the same documents give the same tile, which is
-    verified once.
+    The heaviest side and the rest are each cut into blocks, and a tile is two blocks that are not both heavy.
+    Blocks have at most `block_load`, and down to an eighth of it where that gives every task a share of a crowded
+    bucket. Buckets of the same documents give the same tile, which is verified once.
     """
     groups = materialize(groups)
-    dealt = _joined(groups, _layouts(groups, block_load), "bucket").selectExpr(
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = f"least(greatest(sqrt(light * (light / 2 + heavy) / {2 * tasks}), {block_load / 8}), {block_load})"
+    layouts = _sides(groups).withColumns({side: F.expr(f"ceil({side} / {block})") for side in ("light", "heavy")})
+    dealt = _joined(groups, layouts, "bucket").selectExpr(
         "bucket",
         "doc_id",
         "if(side = heaviest, light + pmod(xxhash64(doc_id), heavy), pmod(xxhash64(doc_id), light)) AS block",
@@ -120,7 +120,7 @@ class NearDuplicates:
         banded = _signature_parts(signed, self.band_size, "bucket")
         buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
         members = materialize(_joined(banded, buckets.where("leader < last").drop("last"), "bucket"))
-        found = Components().linked(self._verify(texts, _tiles(_with_leaders(members), self.block_shingles / 4)))
+        found = Components().linked(self._verify(texts, _tiles(_with_leaders(members), self.block_shingles)))
         return found.linked(self._verify(texts, _tiles(self._unsettled(members, signed, found), self.block_shingles)))
 
     def _sign(self, texts: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ class NearDuplicates:
         hopeful = mixed(values, "value").groupBy("doc_id").count().where(F.col("count") >= needed)
         suspects = materialize(suspects.join(hopeful, "doc_id", "semi"))
         # A large class dominates a bucket in every band. As one group, its texts are moved once for all of them.
-        merged = _joined(suspects, _layouts(suspects, self.block_shingles).select("bucket", "heaviest"), "bucket")
+        merged = _joined(suspects, _sides(suspects).select("bucket", "heaviest"), "bucket")
         return merged.selectExpr("heaviest AS bucket", "doc_id", "load", "side").distinct()
 
     def _verify(self, texts: DataFrame, tiles: DataFrame) -> DataFrame:
