@@ -33,9 +33,10 @@ from tillmark.operators.joins import lookup_join, stored_lookup
 from tillmark.sources.storage import materialize
 
 MIN_LENGTH = 100
-RUNS_PER_SORT = 8192
+RUNS_PER_SORT = 2048
 
 _MAX_RUN = 128
+_RUNS_PER_BATCH = 4096
 _TEXT_PER_SHARD = 16 * MIB
 _DOCUMENT = ["place", "version"]
 _RUN_FIELDS = {"anchor": "i8", "place": "i8", "version": "i4", "start": "i4", "windows": "i2", "shared": "?"}
@@ -129,8 +130,10 @@ def _segments(texts: DataFrame, runs: DataFrame, length: int, runs_per_sort: int
         for batch in batches:
             data, offsets = flat_bytes(batch["text"])
             listed, owners = batch["runs"].flatten(), pc.list_parent_indices(batch["runs"]).to_numpy()
-            for first in range(0, len(listed), RUNS_PER_SORT):
-                own, some = owners[first : first + RUNS_PER_SORT], listed.slice(first, RUNS_PER_SORT)
+            # Side by side, the copies of a passage all but vanish in the shuffle's compression.
+            order = np.argsort(listed.field("group").to_numpy())
+            for chosen in np.array_split(order, len(order) // _RUNS_PER_BATCH + 1):
+                own, some = owners[chosen], listed.take(chosen)
                 sizes = some.field("windows").to_numpy().astype(int) + length - 1
                 content = data[ranges(offsets[own] + some.field("start").to_numpy(), sizes)]
                 columns = {name: batch[name].take(own) for name in _DOCUMENT}
@@ -190,7 +193,7 @@ def _repeats(segments: DataFrame, length: int) -> DataFrame:
     """For each document with repeats, the `spans` of them, which may overlap."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(batches, "group", RUNS_PER_SORT // 2):
+        for batch in arrays.whole_groups(batches, "group", _RUNS_PER_BATCH):
             yield from _judge_windows(batch, length)
 
     sorters = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
