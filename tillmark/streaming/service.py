@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillmark.session import session_defaults
 from tillmark.sources.storage import Output
 
 # State that never expires must not live on the heap. These apply unless the session sets its own.
@@ -28,20 +29,14 @@ class Service:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Run in the background, with any trigger that `DataStreamWriter.trigger` takes."""
-        settings, context = self.output.spark.conf, self.output.spark.sparkContext
+        context = self.output.spark.sparkContext
         wanted = dict(_STATE_SETTINGS)
         if context.master.startswith("local"):
             # Every shuffle partition opens a state store, and Spark's default of 200 is meant for a cluster.
             wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        added = {key: value for key, value in wanted.items() if settings.get(key, None) is None}
         writer = self.writer.option("checkpointLocation", self.output.path(f"{self.name}.checkpoint"))
-        for key, value in added.items():
-            settings.set(key, value)
-        try:
+        with session_defaults(self.output.spark, wanted):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in added:
-                settings.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
