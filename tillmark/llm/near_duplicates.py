@@ -116,6 +116,9 @@ class NearDuplicates:
         return without_rows(docs, doc_id, touched.select("doc_id")).union(repeated)
 
     def _components(self, texts: DataFrame) -> Components:
+        # Blocks are dealt by id, so the copies of a repeated row would all meet in one tile.
+        if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+            texts = materialize(texts.distinct())
         signed = materialize(self._sign(texts))
         banded = _signature_parts(signed, self.band_size, "bucket")
         buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))

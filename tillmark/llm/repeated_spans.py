@@ -169,7 +169,7 @@ def _judge_windows(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatc
 
     order = np.lexsort([starts, versions, places])
     ranks = np.empty(len(batch), int)
-    ranks[order] = np.cumsum(changes(places[order]) | changes(versions[order]) | changes(starts[order]))
+    ranks[order] = np.arange(len(batch))
     times = ranks[owners] * _MAX_RUN + steps
     earliest = np.full(classes.max() + 1, np.iinfo(int).max)
     np.minimum.at(earliest, classes, times)
@@ -246,7 +246,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, runs_per_sort:
     total_bytes, ids_repeat = places.selectExpr("coalesce(sum(bytes), 0)", "max(rows) > 1").first()
     # Every run and span names its document. A constant version costs nothing once a shuffle is compressed.
     texts = texts.withColumn("version", F.hash("text").bitwiseAND(-1 if ids_repeat else 0))
-    runs = materialize(_shared_runs(texts, total_bytes, min_length))
-    repeats = _repeats(_segments(texts, runs, min_length, runs_per_sort), min_length)
+    distinct = texts.dropDuplicates(_DOCUMENT) if ids_repeat else texts
+    runs = materialize(_shared_runs(distinct, total_bytes, min_length))
+    repeats = _repeats(_segments(distinct, runs, min_length, runs_per_sort), min_length)
     # Both joins with the texts have the same keys and columns, so Spark shuffles the texts once and reuses that.
     return texts.join(repeats, _DOCUMENT, "left").mapInArrow(_cut_out, _CLEANED)
