@@ -3,6 +3,8 @@
 Many texts are handled at once as one flat array with `offsets`: text i is `flat[offsets[i]:offsets[i + 1]]`.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -122,6 +124,13 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, indices, offsets
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and Arrow and glibc would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about `size` bytes of `column`."""
     for batch in batches:
@@ -129,6 +138,7 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -
         even_size = offsets[-1] // max(1, round(offsets[-1] / size)) + 1
         cuts = [*np.flatnonzero(changes(offsets[:-1] // even_size)), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+        _release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
@@ -144,6 +154,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
         waiting.append(batch.slice(begin))
     if waiting:
         yield pa.concat_batches(waiting)
+    _release_memory()
 
 
 def numbers(batch: pa.RecordBatch | pa.Table, *columns: str) -> list[np.ndarray]:

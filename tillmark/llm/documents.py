@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillmark.frames import require_columns
 from tillmark.operators.joins import lookup_join, stored_lookup
+from tillmark.session import session_defaults
+from tillmark.sources.storage import materialize
 
 
 def whole_text(column: str = "text") -> Column:
@@ -26,6 +28,12 @@ def unicode_texts_of(docs: DataFrame, **more: Column) -> DataFrame:
     return texts_of(docs, **more).withColumn("text", F.make_valid_utf8("text"))
 
 
+def store_in_small_batches(rows: DataFrame) -> DataFrame:
+    """`materialize` for a table that Python computes from texts. Spark would hand them over 64 MB at a time."""
+    with session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}):
+        return materialize(rows)
+
+
 def row_key(*more: str) -> Column:
     """A short name for a row by its id, its text and any further columns. It is never null."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text(), *more)))

@@ -32,9 +32,8 @@ from tillmark.llm.arrays import (
     ranges,
     strides,
 )
-from tillmark.llm.documents import row_key, unicode_texts_of, without_rows
+from tillmark.llm.documents import row_key, store_in_small_batches, unicode_texts_of, without_rows
 from tillmark.llm.sharing import broadcast_model
-from tillmark.sources.storage import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -143,7 +142,7 @@ class LanguageModels:
         """The cross-entropy of every whole text (rows) under every language (columns)."""
         grams, counted, offsets = character_grams(texts, self.order)
         bits = np.zeros((len(texts), len(self.languages)))
-        for start, end, own_offsets in strides(offsets, 2 * MIB):
+        for start, end, own_offsets in strides(offsets, MIB):
             gram_of, distinct = pd.factorize(_gram_hashes(grams[start:end]), size_hint=2**16)
             examples = np.empty(len(distinct), int)
             examples[gram_of] = np.arange(start, end)
@@ -187,7 +186,7 @@ class LanguageIdentifier:
         label = F.when(F.lit(True) if learn_from is None else learn_from, F.col("lang").cast("string"))
         texts = unicode_texts_of(docs, key=row_key(), label=label).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
         texts = texts.withColumns({"label": F.expr("if(lettered, label, NULL)"), "fold": F.expr("hash(text) & 1")})
-        scored = materialize(_score(texts, self._fit(texts.where("label IS NOT NULL"))))
+        scored = store_in_small_batches(_score(texts, self._fit(texts.where("label IS NOT NULL"))))
         judged = scored.join(F.broadcast(self._limits(scored)), "lang_pred", "left")
         is_foreign = f"(bits - most_bits) * characters > {MIN_EVIDENCE_BITS}"
         rejected = F.expr(f"bits IS NULL OR ({is_foreign}) IS TRUE AS rejected")

@@ -28,7 +28,7 @@ from tillmark.llm.arrays import (
     whole_groups,
     word_bounds,
 )
-from tillmark.llm.documents import row_key, texts_of, unused_name
+from tillmark.llm.documents import row_key, store_in_small_batches, texts_of, unused_name
 from tillmark.operators.joins import lookup_join
 from tillmark.sources.storage import materialize
 
@@ -114,7 +114,7 @@ def _plan(docs: DataFrame, weights: Weights, share: float, max_repeats: float, s
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     texts = texts_of(docs, key=row_key("source"), source=F.col("source").cast("string"))
-    sized = materialize(texts.mapInArrow(_count_words, _SIZED)).withColumn("source_key", F.expr(_SOURCE_KEY))
+    sized = store_in_small_batches(texts.mapInArrow(_count_words, _SIZED)).withColumn("source_key", F.expr(_SOURCE_KEY))
 
     totals = sized.groupBy("source_key", "source").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
     sources = sorted(collect_bounded(totals, MAX_SOURCES, "sources"), key=lambda row: (row.source is None, row.source))

@@ -23,7 +23,7 @@ from tillmark.frames import spread
 from tillmark.llm.arrays import MIB, binary_array, blocks, changes, numbers, whole_groups
 from tillmark.llm.bag_minhash import Bags, signatures, similar_groups
 from tillmark.llm.components import Components
-from tillmark.llm.documents import one_row_each, unicode_texts_of, without_rows
+from tillmark.llm.documents import one_row_each, store_in_small_batches, unicode_texts_of, without_rows
 from tillmark.operators.joins import lookup_join, stored_lookup
 from tillmark.sources.storage import materialize
 
@@ -119,7 +119,7 @@ class NearDuplicates:
         # Blocks are dealt by id, so the copies of a repeated row would all meet in one tile.
         if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
             texts = materialize(texts.distinct())
-        signed = materialize(self._sign(texts))
+        signed = store_in_small_batches(self._sign(texts))
         banded = _signature_parts(signed, self.band_size, "bucket")
         buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
         members = materialize(_joined(banded, buckets.where("leader < last").drop("last"), "bucket"))
@@ -172,4 +172,5 @@ class NearDuplicates:
 
         verifiers = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tiled = _joined(texts, tiles, "doc_id").repartition(verifiers, "tile")
-        return materialize(tiled.sortWithinPartitions("tile", "doc_id").mapInArrow(verify, "low bigint, high bigint"))
+        edges = tiled.sortWithinPartitions("tile", "doc_id").mapInArrow(verify, "low bigint, high bigint")
+        return store_in_small_batches(edges)

@@ -17,12 +17,11 @@ from tokenizers import Tokenizer
 
 from tillmark.frames import collect_bounded, require_columns, small_frame, spread
 from tillmark.llm.arrays import MIB, binary_array, blocks, distinct_words, offsets_of, part_sums, ranges
-from tillmark.llm.documents import unicode_texts_of
+from tillmark.llm.documents import store_in_small_batches, unicode_texts_of
 from tillmark.llm.groups import with_group_number
 from tillmark.llm.packing_plan import BINS, DEPTH, Pattern, plan_patterns
 from tillmark.llm.sharing import broadcast_model
 from tillmark.operators.joins import lookup_join, row_bytes
-from tillmark.sources.storage import materialize
 
 WINDOW = 4096
 
@@ -30,7 +29,7 @@ _ID = np.dtype("<u4")
 _REMEMBERED_BYTES = 32 * MIB
 _WORDS_PER_CALL = 256
 _MARK = "~"
-_TEXTS_PER_BATCH = 512
+_TEXTS_PER_BATCH = 256
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = "length bigint, first_number bigint, pieces bigint, copies bigint, first_sequence bigint, first_offset bigint"
 
@@ -62,7 +61,8 @@ class _WordEncoder:
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and for each of the distinct `words` where its own start there and how many they are."""
         known, lengths, ids = self._known
-        places = pc.index_in(words, known).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        hits, places = pc.index_in(known, words), np.full(len(words), -1)
+        places[hits.drop_null()] = pc.indices_nonzero(hits.is_valid())
         new = words.filter(places < 0).cast(known.type)
         places[places < 0] = len(known) + np.arange(len(new))
         calls = (new.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
@@ -91,7 +91,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
     encoder = broadcast_model(docs.sparkSession, _WordEncoder(tokenizer_path))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 16 * MIB):
+        for block in blocks(batches, 6 * MIB):
             words, indices, offsets = distinct_words(block["text"])
             ids, starts, lengths = encoder.value.encode(words)
             for first in range(0, len(block), _TEXTS_PER_BATCH):
@@ -126,7 +126,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH, bin
     stored once and shuffled once, so leave out what is not needed afterwards.
     """
     require_columns(pieces, ["length"], "pieces")
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = store_in_small_batches(pieces.drop("sequence_id", "offset"))
     histogram = dict(collect_bounded(stored.groupBy(F.zeroifnull("length")).count(), window, "piece lengths"))
     slots = list(_slots(plan_patterns(histogram, window, depth, bins)))
     plan = small_frame(pieces.sparkSession, slots, _SLOTS)
