@@ -35,7 +35,7 @@ def test_hash_arrays_give_the_recursive_kneser_ney_probabilities():
 
     probes = {"then zq 漢 erha": "Then, zq 漢 erha", "a ": "1. a $$$"}
     expected = [-np.mean([math.log2(probability(f"  {p}"[i : i + 3])) for i in range(len(p))]) for p in probes]
-    assert models.bits_per_character(pa.array(probes.values()))[:, 0] == pytest.approx(expected)
+    assert models.bits_per_character(pa.array(probes.values()))[0][:, 0] == pytest.approx(expected)
     every_next = np.column_stack([np.full((0x110000, 2), [ord("t"), ord("h")]), np.arange(0x110000)]).astype("u4")
     assert models.probabilities(every_next).sum() == pytest.approx(1)
 
@@ -43,6 +43,7 @@ def test_hash_arrays_give_the_recursive_kneser_ney_probabilities():
 def test_held_out_texts_are_identified_and_only_foreign_ones_rejected(spark):
     misleading = [(i, text, lang if i < 200 else "wrong") for i, text, lang in ROWS]
     others = [(500, "αβγ δεζ ηθι κλμ " * 9), (501, prose(1, 60) + prose(2, 25, "bb")), (502, "Ok?")]
+    others.append((503, prose(3, 60) + prose(4, 60, "bb") + prose(5, 60, "cc")))
     docs = documents(spark, misleading + others + odd_rows())
     result = LanguageIdentifier(sample_bytes=30_000).identify(docs, learn_from=F.col("doc_id") < 200)
     found = {row.doc_id: row for row in result.collect()}
@@ -50,7 +51,7 @@ def test_held_out_texts_are_identified_and_only_foreign_ones_rejected(spark):
         assert found[i].lang_pred == lang and 0.5 < found[i].score <= 1 and not found[i].rejected
     assert found[500].rejected and found[500].lang_pred in ("aa", "bb", "cc")
     assert [(found[i].lang_pred, found[i].rejected) for i in (501, 1011)] == [("aa", False)] * 2
-    assert not found[502].rejected
+    assert not found[502].rejected and not found[503].rejected
     assert {i for i, row in found.items() if row[1:] == ("und", 0, None, True)} == {1000, 1001, 1002, 1007}
 
 

@@ -1,8 +1,9 @@
 """Language identification with one interpolated Kneser-Ney character model per language (Chen and Goodman 1998).
 
 The models are fitted on a sample of bounded size, kept as sorted arrays of n-gram hashes and sent to every
-executor. A text gets the language under which it needs the fewest bits per character. It is rejected when even
-that is nearly as many as texts need under a wrong language, a limit that is calibrated on all labelled texts.
+executor. A text gets the language under which it needs the fewest bits per character. It is rejected when it
+needs nearly as many as texts do under a wrong language, a limit that is calibrated on all labelled texts. For that
+test it may change language from stretch to stretch, so that a text in two known languages stays.
 
 A model finds its own training text likely, be it junk or mislabelled. So the texts fall into two folds by their
 hash, and each fold is judged by models that were fitted on the other.
@@ -49,10 +50,11 @@ MAX_MARGIN_BITS = 10
 
 _CODE_POINTS = 0x110000
 _FOLDS = 2
+_STRETCH = 128
 _ENTRY = np.dtype([("hash", "<u8"), ("value", "<f4")])
 _TABLES = "label string, judged_fold int, grams array<binary>, contexts array<binary>"
 _SCORED = """doc_id bigint, key string, label string, characters int,
-    lang_pred string, score double, bits double, rival_bits double"""
+    lang_pred string, score double, bits double, mixed_bits double, rival_bits double"""
 
 
 def _gram_hashes(grams: np.ndarray) -> np.ndarray:
@@ -138,18 +140,25 @@ class LanguageModels:
                 shorter += direct.get(distinct, 0)[gram_of]
         return result
 
-    def bits_per_character(self, texts: pa.Array) -> np.ndarray:
-        """The cross-entropy of every whole text (rows) under every language (columns)."""
+    def bits_per_character(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The cross-entropy of every whole text (rows) under every language (columns), and under their mixture.
+
+        The mixture codes each stretch of a text in the language that suits that stretch best.
+        """
         grams, counted, offsets = character_grams(texts, self.order)
-        bits = np.zeros((len(texts), len(self.languages)))
-        for start, end, own_offsets in strides(offsets, MIB):
+        stretches = -(-np.diff(offsets) // _STRETCH)
+        starts = np.repeat(offsets[:-1], stretches) + ranges(0, stretches) * _STRETCH
+        bits = np.zeros((len(starts), len(self.languages)))
+        for start, end, own_offsets in strides(np.append(starts, offsets[-1]), MIB):
             gram_of, distinct = pd.factorize(_gram_hashes(grams[start:end]), size_hint=2**16)
             examples = np.empty(len(distinct), int)
             examples[gram_of] = np.arange(start, end)
             gram_of[~counted[start:end]] = len(distinct)
             for language, costs in enumerate(-np.log2(self.probabilities(grams[examples]))):
                 bits[:, language] += part_sums(np.append(costs, 0).take(gram_of), own_offsets, float)
-        return bits / np.maximum(np.diff(offsets) - self.order, 1)[:, None]
+        totals = np.add.reduceat(np.column_stack([bits, bits.min(axis=1)]), offsets_of(stretches)[:-1])
+        totals /= np.maximum(np.diff(offsets) - self.order, 1)[:, None]
+        return totals[:, :-1], totals[:, -1]
 
 
 @dataclass(frozen=True)
@@ -188,7 +197,7 @@ class LanguageIdentifier:
         texts = texts.withColumns({"label": F.expr("if(lettered, label, NULL)"), "fold": F.expr("hash(text) & 1")})
         scored = store_in_small_batches(_score(texts, self._fit(texts.where("label IS NOT NULL"))))
         judged = scored.join(F.broadcast(self._limits(scored)), "lang_pred", "left")
-        is_foreign = f"(bits - most_bits) * characters > {MIN_EVIDENCE_BITS}"
+        is_foreign = f"(mixed_bits - most_bits) * characters > {MIN_EVIDENCE_BITS}"
         rejected = F.expr(f"bits IS NULL OR ({is_foreign}) IS TRUE AS rejected")
         return judged.select("doc_id", "lang_pred", "score", F.col("bits").alias("bits_per_char"), rejected, "key")
 
@@ -236,9 +245,10 @@ def _score(texts: DataFrame, models: Sequence[LanguageModels]) -> DataFrame:
         names = np.array(languages or [UNDETERMINED], object)
         for block in blocks(batches, 4 * MIB):
             lettered, folds = numbers(block, "lettered", "fold")
-            bits = np.zeros((len(block), len(names)))
+            bits, mixed = np.zeros((len(block), len(names))), np.zeros(len(block))
             for fold in np.unique(folds) if languages else ():
-                bits[folds == fold] = shared.value[fold].bits_per_character(block["text"].filter(folds == fold))
+                own = folds == fold
+                bits[own], mixed[own] = shared.value[fold].bits_per_character(block["text"].filter(own))
             best = bits.min(axis=1)
             # The rival of an only language is the model that finds every character equally likely.
             rival = np.partition(bits, 1)[:, 1] if len(names) > 1 else np.full(len(block), np.log2(_CODE_POINTS))
@@ -249,6 +259,7 @@ def _score(texts: DataFrame, models: Sequence[LanguageModels]) -> DataFrame:
                     "lang_pred": pa.array(np.where(lettered, names[bits.argmin(axis=1)], UNDETERMINED), pa.string()),
                     "score": (lettered & bool(languages)) / np.exp2(best[:, None] - bits).sum(axis=1),
                     "bits": pa.array(best, mask=~lettered),
+                    "mixed_bits": mixed,
                     "rival_bits": rival,
                 }
             )
