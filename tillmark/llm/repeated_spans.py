@@ -30,6 +30,7 @@ from tillmark.llm.arrays import GOLDEN, MIB, binary_array, changes, flat_bytes,
 from tillmark.llm.documents import texts_of
 from tillmark.llm.suffix_sort import common_prefixes, suffix_array
 from tillmark.operators.joins import lookup_join, stored_lookup
+from tillmark.session import session_defaults
 from tillmark.sources.storage import materialize
 
 MIN_LENGTH = 100
@@ -247,7 +248,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, runs_per_sort:
     # Every run and span names its document. A constant version costs nothing once a shuffle is compressed.
     texts = texts.withColumn("version", F.hash("text").bitwiseAND(-1 if ids_repeat else 0))
     distinct = texts.dropDuplicates(_DOCUMENT) if ids_repeat else texts
-    runs = materialize(_shared_runs(distinct, total_bytes, min_length))
+    # Left alone, the shuffled anchors would stay on disk until the JVM happens to collect its garbage.
+    with session_defaults(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        runs = materialize(_shared_runs(distinct, total_bytes, min_length))
     repeats = _repeats(_segments(distinct, runs, min_length, runs_per_sort), min_length)
     # Both joins with the texts have the same keys and columns, so Spark shuffles the texts once and reuses that.
     return texts.join(repeats, _DOCUMENT, "left").mapInArrow(_cut_out, _CLEANED)
