@@ -63,12 +63,12 @@ def _tiles(groups: DataFrame, block_load: int) -> DataFrame:
     """Rows of `tile` and `doc_id`, such that any two documents on different sides of a bucket share a tile.
 
     The heaviest side and the rest are each cut into blocks, and a tile is two blocks that are not both heavy.
-    Blocks have at most `block_load`, and down to an eighth of it where that gives every task a share of a crowded
+    Blocks have at most `block_load`, and down to a quarter of it where that gives every task a share of a crowded
     bucket. Buckets of the same documents give the same tile, which is verified once.
     """
     groups = materialize(groups)
     tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = f"least(greatest(sqrt(light * (light / 2 + heavy) / {2 * tasks}), {block_load / 8}), {block_load})"
+    block = f"least(greatest(sqrt(light * (light / 2 + heavy) / {2 * tasks}), {block_load / 4}), {block_load})"
     layouts = _sides(groups).withColumns({side: F.expr(f"ceil({side} / {block})") for side in ("light", "heavy")})
     dealt = _joined(groups, layouts, "bucket").selectExpr(
         "bucket",
