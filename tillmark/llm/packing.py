@@ -26,7 +26,7 @@ from tillmark.operators.joins import lookup_join, row_bytes
 WINDOW = 4096
 
 _ID = np.dtype("<u4")
-_REMEMBERED_BYTES = 32 * MIB
+_REMEMBERED_BYTES = 20 * MIB
 _WORDS_PER_CALL = 256
 _MARK = "~"
 _TEXTS_PER_BATCH = 256
@@ -44,19 +44,20 @@ class _WordEncoder:
         sample, self._mark = f" One  {_MARK} two,\n3\t", self._ids(_MARK)
         if self._ids(sample) != list(chain.from_iterable(map(self._ids, sample.split()))):
             raise ValueError(f"{tokenizer_path}: packing needs a tokenizer that splits at white space and drops it")
-        self._known = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, _ID)
+        self._kind = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._known = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, self._kind)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _ask(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each word, and all of them. One marked text is cheaper to encode than many words."""
-        ids = np.array(self._ids(f" {_MARK} ".join([*words, ""])), _ID)
+        ids = np.array(self._ids(f" {_MARK} ".join([*words, ""])), self._kind)
         marks = np.flatnonzero(np.isin(ids, self._mark))
         if len(marks) == len(words):
             return np.diff(marks, prepend=-1).astype(np.int32) - 1, np.delete(ids, marks)
         one_by_one = list(map(self._ids, words))
-        return np.fromiter(map(len, one_by_one), np.int32), np.fromiter(chain.from_iterable(one_by_one), _ID)
+        return np.fromiter(map(len, one_by_one), np.int32), np.fromiter(chain.from_iterable(one_by_one), self._kind)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and for each of the distinct `words` where its own start there and how many they are."""
@@ -98,7 +99,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
                 bounds = offsets[first : first + _TEXTS_PER_BATCH + 1]
                 used = indices[bounds[0] : bounds[-1]]
                 sizes = part_sums(lengths[used], bounds - bounds[0])
-                ended = np.insert(ids[ranges(starts[used], lengths[used])], np.cumsum(sizes), end_id)
+                ended = np.insert(ids[ranges(starts[used], lengths[used])].astype(_ID), np.cumsum(sizes), end_id)
                 yield _pieces(block["doc_id"].slice(first, _TEXTS_PER_BATCH), ended, sizes + 1, window)
 
     return spread(unicode_texts_of(docs)).mapInArrow(cut, _PIECES)
