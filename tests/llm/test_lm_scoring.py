@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, repeated_rows
 from tests.support import assert_same_rows, rows_of
+from tillmark.llm import lm_scoring
 from tillmark.llm.context_tree import byte_grams
 from tillmark.llm.lm_scoring import score_texts
 
@@ -64,6 +65,21 @@ def test_scores_match_the_sequential_tree_however_much_is_broadcast(spark, depth
     assert_same_rows(scores, list(brute_force(rows, lambda i: (i or 0) > 1004, depth)))
 
 
+def test_a_long_word_that_every_text_has_stays_out_of_the_shuffle(spark, monkeypatch):
+    shuffled, rare_sums = Counter(), lm_scoring._SplitTable.rare_sums
+
+    def watched(table, partial, items, *sums):
+        if items == "rare_words":
+            shuffled.update(rows_of(partial.select(F.explode(items))))
+        return rare_sums(table, partial, items, *sums)
+
+    monkeypatch.setattr(lm_scoring._SplitTable, "rare_sums", watched)
+    rows = [(i, f"{'shared/' * 20} {'x' * (20 + i)}") for i in range(30)]
+    scores = score_texts(documents(spark, rows), F.col("doc_id") > 25, depth=2, broadcast_items=5)
+    assert_same_rows(scores, list(brute_force(rows, lambda i: i > 25, 2)))
+    assert list(shuffled.values()) == [1] * 30 and max(len(word) for (word,) in shuffled) == 32
+
+
 def test_grams_are_whole_across_strides():
     texts = ["", "ab" * 1_100_000, "", "c"]
     strides = list(byte_grams(pa.array(texts), 2))

@@ -2,9 +2,10 @@
 
 Both models are counted over all training text and never pruned, so they grow with the corpus. Scoring therefore
 splits each of them: a bounded number of the most used items is broadcast, which takes every hot key out of the
-way, and the rest is joined through a shuffle.
+way, and the rest is joined through a shuffle. Long words go by their digests, so that holds for them too.
 """
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ DEPTH = 4
 BROADCAST_ITEMS = 2**19
 
 _BLOCK_BYTES = 6 * MIB
-_BROADCAST_WORD_BYTES = 32
+_DIGEST_BYTES = 32
 _COUNTS = "word binary, gram bigint, trained bigint, uses bigint"
 _PARTIAL_SCORES = """doc_id bigint, held_out boolean, n_bytes bigint, n_words bigint,
     known bigint, word_sum double, gram_sum double, rare_words array<binary>, rare_grams array<bigint>"""
@@ -45,15 +46,24 @@ def _gram_counts(texts: pa.Array, held_out: np.ndarray, depth: int) -> pa.Record
     return pa.record_batch([pa.nulls(len(distinct), pa.binary()), distinct, *sums], ["word", "gram", "trained", "uses"])
 
 
-def _word_counts(texts: pa.Array, held_out: np.ndarray) -> pa.RecordBatch:
+def _word_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """As `distinct_words`, with its SHA-256 digest in place of every word that is not shorter than one."""
     words, indices, offsets = distinct_words(texts)
+    words = words.cast(pa.binary())
+    is_long = pc.greater_equal(pc.binary_length(words), _DIGEST_BYTES)
+    digests = [hashlib.sha256(word).digest() for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, pa.binary())), indices, offsets
+
+
+def _word_counts(texts: pa.Array, held_out: np.ndarray) -> pa.RecordBatch:
+    words, indices, offsets = _word_keys(texts)
     trained = np.bincount(indices[np.repeat(~held_out, np.diff(offsets))], minlength=len(words))
-    columns = [words.cast(pa.binary()), pa.nulls(len(words), pa.int64()), trained, np.bincount(indices)]
+    columns = [words, pa.nulls(len(words), pa.int64()), trained, np.bincount(indices)]
     return pa.record_batch(columns, ["word", "gram", "trained", "uses"])
 
 
 def corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
-    """For every `word` and every `gram`, how often it is `trained` on and its `uses` in all texts."""
+    """For every `word`, or its digest, and every `gram`, how often it is `trained` on and its `uses` in all texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
@@ -73,14 +83,14 @@ class _SplitTable:
     rare: DataFrame
 
     @classmethod
-    def of(cls, items: DataFrame, is_short: Column, at_most: int) -> "_SplitTable":
+    def of(cls, items: DataFrame, at_most: int) -> "_SplitTable":
         grade = F.floor(8 * F.log2("uses"))
         least, taken = math.inf, 0
-        for own_grade, count in sorted(items.where(is_short).groupBy(grade).count().collect(), reverse=True):
+        for own_grade, count in sorted(items.groupBy(grade).count().collect(), reverse=True):
             if (taken := taken + count) > at_most:
                 break
             least = own_grade
-        is_frequent = is_short & (grade >= least)
+        is_frequent = grade >= least
         frequent = items.where(is_frequent).select("item", "value").toArrow().combine_chunks()
         rare = items.where(~is_frequent).select("item", "value")
         return cls(items.sparkSession.sparkContext.broadcast(frequent), rare)
@@ -92,8 +102,7 @@ class _SplitTable:
 
 
 def _score_words(texts: pa.Array, frequent: pa.Table) -> dict:
-    words, indices, offsets = distinct_words(texts)
-    words = words.cast(pa.binary())
+    words, indices, offsets = _word_keys(texts)
     counts = frequent["value"].take(pc.index_in(words, frequent["item"])).fill_null(-1).to_numpy()
     is_rare = (counts < 0)[indices]
     return {
@@ -162,8 +171,7 @@ def score_texts(
     word_counts = counts.where("word IS NOT NULL").selectExpr("word AS item", "uses", "trained AS value")
     gram_counts = counts.where("gram IS NOT NULL").selectExpr("gram AS item", "trained", "uses")
     gram_scores = materialize(gram_log_probabilities(gram_counts, totals.get["distinct_grams"], depth))
-    words = _SplitTable.of(word_counts, F.octet_length("item") <= _BROADCAST_WORD_BYTES, broadcast_items)
-    grams = _SplitTable.of(gram_scores, F.lit(True), broadcast_items)
+    words, grams = _SplitTable.of(word_counts, broadcast_items), _SplitTable.of(gram_scores, broadcast_items)
 
     partial = materialize(_partial_scores(texts, words.frequent, grams.frequent, depth))
     ends = partial.where("NOT held_out").count()
