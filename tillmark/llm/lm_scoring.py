@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillmark.frames import spread
 from tillmark.llm.arrays import MIB, blocks, distinct_words, list_array, numbers, offsets_of, part_sums
 from tillmark.llm.context_tree import byte_grams, gram_log_probabilities
-from tillmark.llm.documents import texts_of
+from tillmark.llm.documents import store_in_small_batches, texts_of
 from tillmark.sources.storage import materialize
 
 DEPTH = 4
@@ -167,13 +167,13 @@ def score_texts(
         F.expr("count_if(word IS NOT NULL AND trained > 0) AS distinct_words"),
         F.expr("count(gram) AS distinct_grams"),
     )
-    counts = materialize(counts)
+    counts = store_in_small_batches(counts)
     word_counts = counts.where("word IS NOT NULL").selectExpr("word AS item", "uses", "trained AS value")
     gram_counts = counts.where("gram IS NOT NULL").selectExpr("gram AS item", "trained", "uses")
     gram_scores = materialize(gram_log_probabilities(gram_counts, totals.get["distinct_grams"], depth))
     words, grams = _SplitTable.of(word_counts, broadcast_items), _SplitTable.of(gram_scores, broadcast_items)
 
-    partial = materialize(_partial_scores(texts, words.frequent, grams.frequent, depth))
+    partial = store_in_small_batches(_partial_scores(texts, words.frequent, grams.frequent, depth))
     ends = partial.where("NOT held_out").count()
     tokens, vocabulary = totals.get["words"] + ends, totals.get["distinct_words"] + bool(ends)
     word_sums = "count_if(value > 0) AS known_rest", "sum(log10(value + 1)) AS word_rest"
