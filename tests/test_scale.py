@@ -3,12 +3,15 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import members_at, plan_of
 from tillmark.frames import collect_bounded
+from tillmark.models.points import PointSet
+from tillmark.models.segmenter import fit_clusterings
 from tillmark.operators.catalogue import FoldedCatalogue
 from tillmark.plans import prediction, reports, scores, segments
 from tillmark.session import run_together
@@ -56,6 +59,12 @@ def test_a_report_on_all_methods_is_one_pass_over_the_members(spark, shop_dir):
     assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1
 
 
+def test_fits_that_run_side_by_side_summarise_the_members_once(spark):
+    points = PointSet.standardised(members_at(spark, [(i, i % 7, i * i, i % 3) for i in range(40)]))
+    points.in_groups = Mock(wraps=points.in_groups)
+    assert len(fit_clusterings(points)) == 4 and points.in_groups.call_count == 1
+
+
 @pytest.mark.parametrize("job", [segments.threshold_sweep, scores.tier_shares, reports.monthly_spend_trend])
 def test_no_rows_are_paired_with_all_others(spark, shop_dir, job):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(operators(job(spark, shop_dir)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,8 @@ class PointSet:
         self.scaler = scaler
         self.rows = scaler.transform(members)
         self._coordinates = self.rows.select(*POINT)
+        self._summary: Summary | None = None
+        self._summarising = Lock()
 
     @classmethod
     def standardised(cls, members: DataFrame, sample: bool = False) -> "PointSet":
@@ -73,10 +76,12 @@ class PointSet:
             raise ValueError("there are no members to fit a model to")
         return found[()]
 
-    @cached_property
+    @property
     def summary(self) -> Summary:
-        """The summary that all the fits start from."""
-        return self.in_groups(START_GROUPS)
+        """The summary that all the fits start from. It is made once, also when they ask for it at the same time."""
+        with self._summarising:
+            self._summary = self._summary or self.in_groups(START_GROUPS)
+        return self._summary
 
     @cached_property
     def _tasks(self) -> int:

@@ -21,10 +21,12 @@ from tillmark.sources.storage import Output
 def fit_clusterings(
     points: PointSet, clusters: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
 ) -> dict[str, Clustering]:
-    """Best-of-ten k-means, the mixture and both numberings of one Ward cut, from one summary."""
-    kmeans = fit_kmeans(points, clusters, seed)
-    mixture, tree = run_together(
-        points.rows.sparkSession, lambda: fit_mixture(points, clusters, seed), lambda: fit_ward(points)
+    """Best-of-ten k-means, the mixture and both numberings of one Ward cut, side by side from one summary."""
+    kmeans, mixture, tree = run_together(
+        points.rows.sparkSession,
+        lambda: fit_kmeans(points, clusters, seed),
+        lambda: fit_mixture(points, clusters, seed),
+        lambda: fit_ward(points),
     )
     return {
         "KMeans": kmeans,
