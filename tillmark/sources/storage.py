@@ -23,6 +23,9 @@ _log = logging.getLogger(__name__)
 # Files for users get no checksum files beside them on a local or mounted disk.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# A rename is mostly waiting for the store to answer.
+_RENAMES_AT_ONCE = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -147,9 +150,16 @@ class Output:
         dealt = lines.repartitionById(writers + most_parts - 1, F.expr(f"int(pmod(hash({key}), {writers}) + part)"))
         in_order = dealt.sortWithinPartitions(key, order).select(key, "line")
         in_order.write.options(**_NO_CHECKSUM_FILES).partitionBy(key).mode("overwrite").text(self.path(name))
-        # Spark's CSV writer needs one layout for all files, and its text writer has no say in the extension.
+        self._name_as_csv(name)
+
+    def _name_as_csv(self, name: str) -> None:
+        """Spark's CSV writer needs one layout for all files, and its text writer has no say in the extension."""
         file_system, pattern = hadoop_path(self.spark, f"{literal_path(self.path(name))}/*/*.txt")
-        path_of = self.spark._jvm.org.apache.hadoop.fs.Path
-        for written in (status.getPath() for status in file_system.globStatus(pattern)):
-            if not file_system.rename(written, path_of(f"{written.toString().removesuffix('.txt')}.csv")):
-                raise OSError(f"could not rename {written}")
+        path_of, statuses = self.spark._jvm.org.apache.hadoop.fs.Path, file_system.globStatus(pattern)
+
+        def rename_share(first: int) -> None:
+            for written in (statuses[index].getPath() for index in range(first, len(statuses), _RENAMES_AT_ONCE)):
+                if not file_system.rename(written, path_of(f"{written.toString().removesuffix('.txt')}.csv")):
+                    raise OSError(f"could not rename {written}")
+
+        run_together(self.spark, *(partial(rename_share, first) for first in range(_RENAMES_AT_ONCE)))
