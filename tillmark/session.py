@@ -1,5 +1,6 @@
 """Start a Spark session and run independent jobs in it side by side."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,10 +19,15 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP every Python task waits some 40 ms longer. A cluster's work folders can be too deep for socket files.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Every job also runs in a session that the caller built."""
-    builder = SparkSession.builder.appName("tillmark").config(map={**_SETTINGS, **(settings or {})})
+    is_local = os.name == "posix" and (master or "").split("[")[0] == "local"
+    defaults = _SETTINGS | _LOCAL_SETTINGS if is_local else _SETTINGS
+    builder = SparkSession.builder.appName("tillmark").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
