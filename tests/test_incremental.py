@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from tillmark.operators.incremental import FeatureTable
+from tillmark.operators.incremental import FeatureTable, MemberTotals
 from tillmark.plans.features import customer_features, incremental_feature_merge
 from tillmark.plans.features_sql import INCREMENTAL_FEATURE_MERGE
+from tillmark.session import session_defaults
 from tillmark.sources.running_table import RunningTable
+from tillmark.sources.tables import read_purchases
 
 
 def counters(spark, path):
@@ -100,3 +102,43 @@ def test_small_loads_do_not_rewrite_the_table(spark, tmp_path):
     assert_matches_sql(incremental_feature_merge(spark, folder, output=tmp_path), INCREMENTAL_FEATURE_MERGE, folder)
     stored = sorted(path.name for path in tmp_path.glob("member_features/*-*"))
     assert stored == ["increment-000000202402", "increment-000000202403", "table-000000202401"]
+
+
+@pytest.mark.parametrize("monthly", [True, False])
+def test_many_lines_are_totalled_by_many_small_tasks(spark, tmp_path, monkeypatch, monthly):
+    lines = [(i if i % 2 else 0, "2024-01-01", 1, 1, datetime(2024, 1, 2)) for i in range(8000)]
+    folder = shop.write_tables(tmp_path / "data", purchase_lines=lines, products=shop.products())
+    increments, totals_by_task = MemberTotals._increments, []
+
+    def measured(*arguments):
+        totals = increments(*arguments)
+        totals_by_task.extend(count for _, count in rows_of(totals.groupBy(F.spark_partition_id()).count()))
+        return totals
+
+    monkeypatch.setattr("tillmark.session.ROWS_PER_REDUCER", 200, raising=False)
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        if monthly:
+            monkeypatch.setattr(MemberTotals, "_increments", measured)
+            assert_matches_sql(incremental_feature_merge(spark, folder), INCREMENTAL_FEATURE_MERGE, folder)
+        else:
+            table, (batch, catalogue) = MemberTotals(spark, str(tmp_path)), read_purchases(spark, folder)
+            table.upsert(0, batch, table.adopt(catalogue))
+            totals_by_task = [count for _, count in rows_of(table.read().groupBy(F.input_file_name()).count())]
+    assert sum(totals_by_task) == 4001 and max(totals_by_task) <= 200
+
+
+def test_merging_only_lowers_task_sizes_and_puts_them_back_after_a_failure(spark, shop_dir, monkeypatch):
+    own = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
+    seen = []
+
+    def fail(*_):
+        seen.extend(map(spark.conf.get, own))
+        raise OSError("disk full")
+
+    monkeypatch.setattr(FeatureTable, "_apply", fail)
+    with session_defaults(spark, own):
+        before = spark.conf.getAll
+        with pytest.raises(OSError, match="disk full"):
+            incremental_feature_merge(spark, shop_dir)
+        assert spark.conf.getAll == before
+    assert seen == ["1m", str(16 * 2**20)]

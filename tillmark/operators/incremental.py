@@ -20,6 +20,7 @@ from tillmark.functions.money import MONEY
 from tillmark.names import FEATURES, MEMBER
 from tillmark.operators.catalogue import CategoryBits, FoldedCatalogue
 from tillmark.operators.joins import lookup_join, row_bytes
+from tillmark.session import bounded_tasks
 from tillmark.sources.running_table import RunningTable
 from tillmark.sources.storage import materialize, stage_scope
 from tillmark.sources.tables import ddl
@@ -56,7 +57,8 @@ class MemberTotals:
     def upsert(self, version: int, lines: DataFrame, catalogue: FoldedCatalogue) -> None:
         """Add a numbered batch of lines, priced by an adopted catalogue, unless it was added before."""
         increment = self._increments(lines.where(F.isnotnull(MEMBER)), catalogue).drop("lines")
-        self._table.upsert(version, increment, {"categories": asdict(self._categories)})
+        with bounded_tasks(lines.sparkSession, lines.count()):
+            self._table.upsert(version, increment, {"categories": asdict(self._categories)})
 
     def read(self) -> DataFrame:
         """Every member's `last_date`, frequency, monetary value and category diversity."""
@@ -122,13 +124,16 @@ class FeatureTable(MemberTotals):
 
         The lines of closed loads are excluded by a filter that reaches the scan. Those of the open load
         are read again, so `lines` must still hold all of them.
+
+        There can be a total per member and month for every line, so the number of tasks follows the lines
+        and the stored rows that they are merged with.
         """
         if closed := self._table.notes.get("load_month"):
             lines = lines.where(f"received_at >= '{_first_day_after(closed)}'")
         if through:
             lines = lines.where(f"received_at < '{_first_day_after(through)}'")
         by_load = F.expr("year(received_at) * 100 + month(received_at) AS load")
-        with stage_scope():
+        with stage_scope(), bounded_tasks(self._spark, lines.count() + self._table.unmerged().count()):
             increments = materialize(self._increments(lines, self.adopt(catalogue), by_load), partition_by="load")
             loads = increments.groupBy("load").agg(
                 F.expr("printf('%04d-%02d', load div 100, load % 100) AS month"),

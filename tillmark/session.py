@@ -1,5 +1,6 @@
 """Start a Spark session and run independent jobs in it side by side."""
 
+import math
 import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,18 @@ _SETTINGS = {
 # Over TCP every Python task waits some 40 ms longer. A cluster's work folders can be too deep for socket files.
 _LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
+ROWS_PER_REDUCER = 1_000_000
+
+_REDUCER_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+# Spark sizes tasks by compressed bytes, and short rows take some fifteen times as much in a hash table.
+# The cost of opening a file shrinks with the split, so that a task still reads as many small files.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.files.openCostInBytes": 2**19,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Every job also runs in a session that the caller built."""
@@ -46,6 +59,30 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """For the time of a block that groups or sorts up to `rows` rows, make more rows mean more tasks, not larger ones.
+
+    Unlike a `repartition`, this keeps the partial sums before each shuffle, which is what makes a hot key harmless.
+    Settings of the session that give smaller tasks stay as they are.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    reducers = math.ceil(rows / ROWS_PER_REDUCER)
+    tighter = {key: most for key, most in _TASK_BYTES.items() if as_bytes(spark.conf.get(key)) > most}
+    tighter |= {key: reducers for key in _REDUCER_COUNTS if int(spark.conf.get(key) or reducers) < reducers}
+    own = {key: spark.conf.get(key, None) for key in tighter}
+    for key, value in tighter.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in own.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at once, and return their results in order.
 
