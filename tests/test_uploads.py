@@ -7,6 +7,7 @@ from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from tests import shop
@@ -15,7 +16,9 @@ from tests.uploads import FILES, SCORE_WORKBOOK, workbook
 from tillmark.functions.rules import SEGMENTS, Thresholds
 from tillmark.plans import segments, uploads
 from tillmark.sources.decoding import UnreadableFileError, decode
+from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_stored
+from tillmark.sources.text_files import write_batches
 from tillmark.sources.uploads import RECORDS_PER_CHUNK, Uploads, chunks_of, read_upload_folder
 
 VIP, LOYAL, AT_RISK, REGULAR = SEGMENTS
@@ -170,6 +173,25 @@ def test_a_large_file_keeps_every_record_in_order(spark, tmp_path):
     assert [record[:-1] for part in parts for record in part[1:]] == rows
 
 
+def test_tasks_put_value_files_in_place_and_a_rerun_keeps_no_earlier_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Output, "_name_as_csv", lambda *_: pytest.fail("files are renamed outside the tasks"))
+    header, output = ["Recency", "Frequency", "Monetary"], tmp_path / "café 100% #1"
+    for ids in (range(40), range(-5, 20)):
+        files = [(i, "raw_values", "a.csv", shop.NOON, as_csv(header, [[i, 10, 3000]])) for i in ids]
+        uploads.bulk_value_files(spark, shop.write_tables(tmp_path / str(len(ids)), upload_files=files), output=output)
+        assert {path.name for path in output.glob("scored_files/*")} == {"_SUCCESS", *(f"file_id={i}" for i in ids)}
+        assert all(written_back(output, i) == [[*header, "Segment"], [str(i), "10", "3000", VIP]] for i in ids)
+
+
+def test_a_repeated_or_cancelled_task_leaves_one_whole_file(tmp_path):
+    lines = pa.record_batch({"file": ["a/b.csv"] * 2, "line": [b"R\n", b"4\n"], "is_last": [False, True]})
+    for _ in range(2):
+        write_batches(str(tmp_path), [lines[:1], lines[1:]])
+    with pytest.raises(OSError, match="ended early"):
+        write_batches(str(tmp_path), [lines[:1]])
+    assert {path.name: path.read_bytes() for path in tmp_path.glob("a/*")} == {"b.csv": b"R\n4\n"}
+
+
 def test_uploaded_sales_are_segmented_like_stored_ones(spark, shop_dir, tmp_path):
     lines = [line[:4] for line in shop.purchase_lines()]
     header = ["Member_number", "Date", "productId", "items"]

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tillmark.session import run_together
 from tillmark.sources.csv_files import CSV_OPTIONS, literal_path
+from tillmark.sources.text_files import NO_CHECKSUM_FILES, write_text_files
 
 _log = logging.getLogger(__name__)
 
-# Files for users get no checksum files beside them on a local or mounted disk.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# How Spark names the folder of a null key.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A rename is mostly waiting for the store to answer.
 _RENAMES_AT_ONCE = 16
@@ -141,15 +142,24 @@ class Output:
         return self.spark.read.options(**CSV_OPTIONS).csv(path, rows.schema, multiLine=line_breaks, mode="FAILFAST")
 
     def csv_parts(self, name: str, lines: DataFrame, key: str, order: str, most_parts: int) -> None:
-        """Write one UTF-8 file per `key` and `part` to `<name>/<key>=<value>/`, holding its `line` texts in `order`.
+        """Write one UTF-8 file per integer `key` and `part` to `<name>/<key>=<value>/`: its `line` texts in `order`.
 
-        Parts count from 0. Those of one key go to consecutive tasks, so the files' names sort as they do.
+        Parts count from 0, and the files' names sort as they do. On a local or mounted disk the tasks put the
+        files in place themselves. Any other store is reached through Spark's writer, with a rename per file.
         """
         # The cost is in the number of files, so the writers must not be merged for having few bytes.
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        file_system, folder = hadoop_path(self.spark, self.path(name))
+        location = file_system.makeQualified(folder).toUri()
+        if location.getScheme() == "file":
+            value = F.coalesce(F.col(key).cast("string"), F.lit(_NULL_PARTITION))
+            file = F.concat(F.lit(f"{key}="), value, F.lit("/part-"), F.lpad("part", 10, "0"), F.lit(".csv"))
+            write_text_files(lines.withColumn("file", file), location.getPath(), order, writers + most_parts - 1)
+            return
+        # Spark names a file after its task, so the parts of one key go to consecutive tasks.
         dealt = lines.repartitionById(writers + most_parts - 1, F.expr(f"int(pmod(hash({key}), {writers}) + part)"))
         in_order = dealt.sortWithinPartitions(key, order).select(key, "line")
-        in_order.write.options(**_NO_CHECKSUM_FILES).partitionBy(key).mode("overwrite").text(self.path(name))
+        in_order.write.options(**NO_CHECKSUM_FILES).partitionBy(key).mode("overwrite").text(self.path(name))
         self._name_as_csv(name)
 
     def _name_as_csv(self, name: str) -> None:
