@@ -18,7 +18,7 @@ from tillmark.plans import segments, uploads
 from tillmark.sources.decoding import UnreadableFileError, decode
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_stored
-from tillmark.sources.text_files import write_batches
+from tillmark.sources.text_files import NO_CHECKSUM_FILES, write_batches
 from tillmark.sources.uploads import RECORDS_PER_CHUNK, Uploads, chunks_of, read_upload_folder
 
 VIP, LOYAL, AT_RISK, REGULAR = SEGMENTS
@@ -45,6 +45,16 @@ def as_csv(header, rows):
     return text.getvalue().encode()
 
 
+def as_remote_store(spark, folder):
+    """A path to the folder that only Hadoop can open. Like a real store, it keeps no checksum files."""
+    settings = spark._jvm.org.apache.hadoop.conf.Configuration()
+    for key, value in {**NO_CHECKSUM_FILES, "fs.viewfs.mounttable.uploads.link./shop": folder.as_uri()}.items():
+        settings.set(key, value)
+    root = spark._jvm.org.apache.hadoop.fs.Path("viewfs://uploads/shop")
+    assert root.getFileSystem(settings).exists(root)
+    return root.toString()
+
+
 def test_every_upload_gets_a_verdict_and_bad_ones_are_quarantined(spark, upload_dir, tmp_path):
     accepted = {1: (3, 5), 2: (3, 4), 3: (0, 3), 13: (3, 4), 14: (2, 4), 15: (2, 4)}
     expected = [(file_id, "ok", "", *shape) for file_id, shape in accepted.items()]
@@ -183,6 +193,21 @@ def test_tasks_put_value_files_in_place_and_a_rerun_keeps_no_earlier_one(spark,
         assert all(written_back(output, i) == [[*header, "Segment"], [str(i), "10", "3000", VIP]] for i in ids)
 
 
+@pytest.mark.parametrize("on_disk", [True, False])
+def test_score_files_come_in_ordered_parts_on_any_store(spark, tmp_path, monkeypatch, on_disk):
+    monkeypatch.setattr("tillmark.operators.records.RECORDS_PER_PART", 2)
+    if on_disk:
+        monkeypatch.setattr(Output, "_name_as_csv", lambda *_: pytest.fail("files are renamed outside the tasks"))
+    rows = [[str(i), "3", "3", "4"] for i in range(23)]
+    files = [(file_id, "scores", "a.csv", shop.NOON, as_csv(["Ref", *"RFM"], rows)) for file_id in (7, None)]
+    folder = shop.write_tables(tmp_path, upload_files=files)
+    uploads.bulk_score_files(spark, folder, output=f"{tmp_path if on_disk else as_remote_store(spark, tmp_path)}/out")
+    for file_id in (7, "__HIVE_DEFAULT_PARTITION__"):
+        parts = written_parts(tmp_path / "out", file_id)
+        assert [part[0] for part in parts] == [["Ref", *"RFM", "Segment"]] * 12
+        assert [record for part in parts for record in part[1:]] == [[*row, VIP] for row in rows]
+
+
 def test_a_repeated_or_cancelled_task_leaves_one_whole_file(tmp_path):
     lines = pa.record_batch({"file": ["a/b.csv"] * 2, "line": [b"R\n", b"4\n"], "is_last": [False, True]})
     for _ in range(2):
