@@ -1,20 +1,23 @@
 """Properties of plans and storage that only matter at scale, and that small results would not reveal."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import members_at, plan_of
-from tillmark.frames import collect_bounded
+from tests.support import members_at, plan_of, rows_of
+from tillmark.frames import collect_bounded, spread
 from tillmark.models.points import PointSet
 from tillmark.models.segmenter import fit_clusterings
 from tillmark.operators.catalogue import FoldedCatalogue
 from tillmark.plans import prediction, reports, scores, segments
-from tillmark.session import run_together
+from tillmark.session import run_together, session_defaults
 from tillmark.sources.storage import Output, materialize, shared_folder, stage_scope
 from tillmark.sources.tables import read_purchases
 from tillmark.streaming.purchases import batch_spend
@@ -54,6 +57,23 @@ def test_a_filter_on_the_key_reaches_the_scan_below_a_prediction(spark, shop_dir
     assert "EqualTo(prospect_id,7)" in plan_of(job(spark, shop_dir).where("prospect_id = 7 AND cluster = 1"))
 
 
+@pytest.mark.parametrize("layout", ["one row group", "filtered to one row group", "even row groups"])
+def test_rows_are_spread_over_the_cores_however_they_are_stored(spark, tmp_path, layout):
+    cores, path = spark.sparkContext.defaultParallelism, tmp_path / "rows.parquet"
+    stored = 8000 * cores
+    wanted = 1000 if layout == "filtered to one row group" else stored
+    pq.write_table(pa.table({"id": range(stored)}), path, row_group_size=stored if layout == "one row group" else 1000)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(path.stat().st_size // (2 * cores))}):
+        rows = spark.read.parquet(str(path)).where(f"id < {wanted}")
+        assert rows.rdd.getNumPartitions() >= cores
+        dealt = spread(rows, "id")
+        ids, tasks = zip(*rows_of(dealt.selectExpr("id", "spark_partition_id()")), strict=True)
+    assert sorted(ids) == list(range(wanted))
+    assert max(Counter(tasks).values()) <= 2 * wanted / cores
+    if layout == "even row groups":
+        assert "Exchange" not in operators(dealt)
+
+
 def test_a_report_on_all_methods_is_one_pass_over_the_members(spark, shop_dir):
     steps = operators(reports.cluster_profiles(spark, shop_dir))
     assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1

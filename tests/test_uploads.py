@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, rows_of
 from tests.uploads import FILES, SCORE_WORKBOOK, workbook
 from tillmark.functions.rules import SEGMENTS, Thresholds
 from tillmark.plans import segments, uploads
+from tillmark.session import session_defaults
 from tillmark.sources.decoding import UnreadableFileError, decode
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_stored
@@ -183,6 +184,18 @@ def test_a_large_file_keeps_every_record_in_order(spark, tmp_path):
     assert [record[:-1] for part in parts for record in part[1:]] == rows
 
 
+def test_uploads_stored_in_one_row_group_are_not_left_to_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [(i, "scores", "a.csv", shop.NOON, as_csv("RFM", [[i + 3, 3, 4]])) for i in range(50 * cores)]
+    folder = shop.write_tables(tmp_path, upload_files=files)
+    split_bytes = (tmp_path / "upload_files.parquet").stat().st_size // cores
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        scored = uploads.bulk_score_files(spark, folder, output=tmp_path / "out")
+        assert_same_rows(scored, [(i, 1, i + 3.0, 3.0, 4.0, VIP) for i, *_ in files])
+        files_per_task = dict(rows_of(scored.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+    assert max(files_per_task.values()) <= 2 * len(files) / cores
+
+
 def test_tasks_put_value_files_in_place_and_a_rerun_keeps_no_earlier_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Output, "_name_as_csv", lambda *_: pytest.fail("files are renamed outside the tasks"))
     header, output = ["Recency", "Frequency", "Monetary"], tmp_path / "café 100% #1"

@@ -1,5 +1,6 @@
 """Checks on DataFrames, and the guarded ways in and out of them for model-sized data."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -36,6 +37,20 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give costly per-row work at least one task per core. Large inputs have that and are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    """Share costly per-row work among all cores. Rows that are already shared out are not shuffled.
+
+    Finding that out may take a count of the rows, so they should come from a stored table.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits < cores:
+        return rows.repartition(cores, *keys)
+    return rows.repartition(cores * math.ceil(splits / cores), *keys) if _is_crowded(rows, cores) else rows
+
+
+def _is_crowded(rows: DataFrame, cores: int) -> bool:
+    """Whether one task holds more than twice a core's share of the rows.
+
+    Spark splits a file by bytes, but a Parquet row group goes whole to one split and leaves the others empty.
+    """
+    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return bool(sizes.selectExpr(f"max(count) * {cores} > 2 * sum(count)").first()[0])
