features_from_csv: read uniform line files once

Symptom: Every purchase line was read twice: as text, to group the files by header and quoted line breaks, and then as CSV.
Evidence: On 9.76 million lines, the text scan read 9,763,307 of the query's 30,585,501 rows and took 7 of its 39.2 CPU seconds.
Fix: When the header has just the declared columns and ends in a number, parse straight away; the strict reader refuses other headers and cut records, and only then are the files grouped and read again.
Effect: at 1 GB of input CPU 769 -> 609 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 3.72 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2996 -> 2408 s, shuffle 3.93 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 40.41 -> 22.31 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 638 -> 558 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 3.71 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,7 +11,7 @@ from tillmark.operators.features import member_features, recovered_recency, rfm_
 from tillmark.operators.histograms import histograms
 from tillmark.operators.incremental import FeatureTable
 from tillmark.operators.lines import count_date_texts, enrich, misdated, table_shapes
-from tillmark.sources.csv_files import read_catalogue_csv, read_lines_csv
+from tillmark.sources.csv_files import read_catalogue_csv, read_lines_csv, uniform_first
 from tillmark.sources.storage import Output
 from tillmark.sources.tables import read_purchases, read_stored, read_table
 
@@ -104,9 +104,13 @@ def features_from_csv(
 
     Each input is a headered file or a folder of them. Returns the rows of `customer_features.csv`.
     """
-    lines = read_lines_csv(spark, f"{data_dir}/purchase_lines.csv", date_layout)
-    catalogue = read_catalogue_csv(spark, f"{data_dir}/products.csv")
-    return Output(spark, output, "features").csv("customer_features", member_features(lines, catalogue))
+
+    def features(uniform: bool) -> DataFrame:
+        lines = read_lines_csv(spark, f"{data_dir}/purchase_lines.csv", date_layout, uniform)
+        catalogue = read_catalogue_csv(spark, f"{data_dir}/products.csv")
+        return member_features(lines, catalogue)
+
+    return Output(spark, output, "features").csv("customer_features", uniform_first(spark, features))
 
 
 def incremental_feature_merge(

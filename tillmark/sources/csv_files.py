@@ -1,19 +1,25 @@
 """Headered UTF-8 CSV folders: the shops' exports going in and the reports going out."""
 
+import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.frames import require_columns
 from tillmark.functions.dates import parse_date
 from tillmark.sources.tables import TABLES, ddl
 
+_log = logging.getLogger(__name__)
+
+_CASE_SENSITIVE = "spark.sql.caseSensitive"
+
 # RFC 4180 quoting, with no text trimmed and nulls as empty fields.
 CSV_OPTIONS = {
     "header": True,
@@ -61,31 +67,80 @@ def _alike_files(spark: SparkSession, path: str, names: Iterable[str]) -> list[t
     return sorted((sorted(files), spans) for (_, spans), files in groups.items()) or [([path], False)]
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def _strict_reader(spark: SparkSession, **options: bool) -> DataFrameReader:
+    return spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST", **options)
+
+
+def _typed_rows(reader: DataFrameReader, files: list[str], header: list[str], types: Mapping[str, str]) -> DataFrame:
+    rows = reader.schema(ddl({name: types.get(name, "string") for name in header})).csv(files)
+    return rows.select(*types, F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
+def _uniform_rows(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame | None:
+    """All files by the first one's header, or None if that read could overlook a file that is unlike the first."""
+    text = spark.read.text(path)
+    first = text.first()
+    header = first.value.replace('"', "").split(",") if first else []
+    # A record cut at a quoted line break lacks fields or ends in a quote, which only a last text column would accept.
+    if sorted(header) != sorted(types) or types[header[-1]] == "string":
+        return None
+    # Spark's header check passes over blank files, and over letter case if the session insists.
+    too_short = text.where(F.col("_metadata.file_size") < len(first.value))
+    if not too_short.isEmpty() or spark.conf.get(_CASE_SENSITIVE, "true") != "true":
+        return None
+    files = sorted(literal_path(unquote(file)) for file in text.inputFiles())
+    return _typed_rows(_strict_reader(spark, columnPruning=False, ignoreCorruptFiles=False), files, header, types)
+
+
+def uniform_first(spark: SparkSession, job: Callable[[bool], DataFrame]) -> DataFrame:
+    """Run a job that takes its CSV files to be uniform, and again without that assumption if the read fails.
+
+    The job hands its argument to `read_csv` as `uniform`, and must have read all rows, unfiltered, when it returns.
+    """
+    context = spark.sparkContext
+    own = context.getLocalProperty(_CASE_SENSITIVE)
+    # The tasks then compare headers in their exact spelling, and other threads of the session are not affected.
+    context.setLocalProperty(_CASE_SENSITIVE, "true")
+    try:
+        return job(True)
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    finally:
+        context.setLocalProperty(_CASE_SENSITIVE, own)
+    _log.warning("the CSV files could not be read as uniform; grouping them by header and line breaks")
+    return job(False)
+
+
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], uniform: bool = False) -> DataFrame:
     """The columns with the declared `types` of a CSV file or folder, and when each row's file was `modified_at`.
 
     Columns are matched by header name, so files may differ in their order and in other columns. A missing
     column stops the job at once; so does, when it is read, a value of the wrong type. Files are split over
     tasks, except those that have a line break inside quotes.
+
+    Telling such files apart takes a scan of its own. With `uniform`, for use under `uniform_first`, that scan
+    is left out where another header or a quoted line break would make the read fail anyway. A quote that is
+    opened before a line's last number and never closed then goes unreported, and the number is read.
     """
+    if uniform and (rows := _uniform_rows(spark, path, types)) is not None:
+        return rows
     parts = []
     for files, line_breaks in _alike_files(spark, path, types):
-        options = {**CSV_OPTIONS, "multiLine": line_breaks, "enforceSchema": False, "mode": "FAILFAST"}
-        header = spark.read.options(**options).csv(files[0])
+        reader = _strict_reader(spark, multiLine=line_breaks)
+        header = reader.csv(files[0])
         require_columns(header, types, files[0])
-        schema = ddl({name: types.get(name, "string") for name in header.columns})
-        rows = spark.read.options(**options).schema(schema).csv(files)
-        parts.append(rows.select(*types, F.col("_metadata.file_modification_time").alias("modified_at")))
+        parts.append(_typed_rows(reader, files, header.columns, types))
     return reduce(DataFrame.union, parts)
 
 
-def read_lines_csv(spark: SparkSession, path: str, date_layout: str | None = None) -> DataFrame:
+def read_lines_csv(spark: SparkSession, path: str, date_layout: str | None = None, uniform: bool = False) -> DataFrame:
     """Purchase lines from CSV, each received when its file was last changed.
 
     Dates in another `date_layout` are rewritten as yyyy-MM-dd. Texts that do not fit it stay as they are,
     so that the date check can report them.
     """
-    lines = _read_as(spark, path, LINE_HEADERS, TABLES["purchase_lines"])
+    lines = _read_as(spark, path, LINE_HEADERS, TABLES["purchase_lines"], uniform)
     if date_layout:
         rewritten = parse_date("purchase_date", date_layout).cast("string")
         lines = lines.withColumn("purchase_date", F.coalesce(rewritten, "purchase_date"))
@@ -97,6 +152,8 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_as(spark, path, CATALOGUE_HEADERS, TABLES["products"]).drop("modified_at")
 
 
-def _read_as(spark: SparkSession, path: str, headers: Mapping[str, str], table: Mapping[str, str]) -> DataFrame:
-    rows = read_csv(spark, path, {header: table[column] for header, column in headers.items()})
+def _read_as(
+    spark: SparkSession, path: str, headers: Mapping[str, str], table: Mapping[str, str], uniform: bool = False
+) -> DataFrame:
+    rows = read_csv(spark, path, {header: table[column] for header, column in headers.items()}, uniform)
     return rows.toDF(*headers.values(), "modified_at")
